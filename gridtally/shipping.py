@@ -1,0 +1,30 @@
+"""Make this package importable on executors, for the few steps that run Python there."""
+
+import tempfile
+import zipfile
+from functools import cache
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+_PACKAGE = Path(__file__).parent
+_served: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Hand Spark the package's source, once per application, to distribute to all executors."""
+    context = spark.sparkContext
+    if context not in _served:
+        context.addPyFile(_archive())
+        _served.add(context)
+
+
+@cache
+def _archive() -> str:
+    path = Path(tempfile.mkdtemp(prefix="gridtally-")) / "gridtally-source.zip"
+    with zipfile.ZipFile(path, "w") as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    return str(path)
