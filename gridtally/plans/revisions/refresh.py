@@ -50,6 +50,8 @@ class AnnualVersions:
                 loads=sorted({*self.applied_loads(), load_year}),
                 landed_through=landed_through.isoformat(),
             )
+        if not self._table.exists():
+            self._table.add(self._next_versions(pending))
 
     def versions(self) -> DataFrame:
         """Per load, year and zone: the rows it brought, and the statistics up to and with it."""

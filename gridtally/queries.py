@@ -17,6 +17,7 @@ from gridtally.plans.comparisons.trends import (
     year_over_year_change,
     zone_carbon_trend,
 )
+from gridtally.plans.ingest.backfill import hourly_points_retention
 from gridtally.plans.ingest.export import country_csv_export
 from gridtally.plans.ingest.folders import (
     converted_parquet_normalize,
@@ -105,6 +106,7 @@ _ALL = (
     monthly_report_parquet,
     monthly_points_export,
     # ingest
+    hourly_points_retention,
     country_csv_export,
     converted_parquet_normalize,
     file_country_inventory,

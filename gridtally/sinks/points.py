@@ -64,16 +64,16 @@ class FolderSink:
     def deliver(self, target: Target, points: DataFrame) -> None:
         """Store the points that are new or changed and have not expired.
 
-        A target that already exists keeps the retention it was created with.
+        Further columns are stored with them. A target keeps the retention it was created with.
         """
         if not self._folder.exists(f"{target.name}.json"):
             self._folder.write_json(f"{target.name}.json", {"retention_days": target.retention_days})
         table = self._table(target.name)
-        points = points.select("series", "time_ns", "line").where(self._is_retained(target.name))
+        points = points.where(self._is_retained(target.name))
         if not table.exists():
             table.replace(points)
             return
-        changed = materialize(points.join(table.read(), points.columns, "left_anti"))
+        changed = materialize(points.join(table.read(), "line", "left_anti"))
         if not changed.isEmpty():
             table.add(changed)
         self.expire(target.name)
@@ -94,14 +94,10 @@ class FolderSink:
 
     def _is_retained(self, name: str) -> Column:
         days = self._folder.read_json(f"{name}.json")["retention_days"]
-        return is_retained(days, self._now or datetime.now(UTC).replace(tzinfo=None))
-
-
-def is_retained(retention_days: int, now: datetime) -> Column:
-    """Whether a point is at most `retention_days` old at the naive UTC time `now`."""
-    if not retention_days:
-        return F.lit(True)
-    return F.col("time_ns") >= epoch_nanos(time_literal(now - timedelta(days=retention_days)))
+        if not days:
+            return F.lit(True)
+        now = self._now or datetime.now(UTC).replace(tzinfo=None)
+        return F.col("time_ns") >= epoch_nanos(time_literal(now - timedelta(days=days)))
 
 
 class PointClient(Protocol):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtally.sources.folders import read_text_folder
 from gridtally.storage.filesystem import Folder
 
-PREVIEW_LINES = 10
+PREVIEW_ROWS = 10
 
 
 def lay_out(rows: DataFrame, *order: str) -> DataFrame:
@@ -66,13 +66,11 @@ def unfinished(lines: DataFrame, result_dir: str, pattern: str) -> DataFrame:
     return lines.where(~F.col("file_name").isin([row.file_name for row in finished]))
 
 
-def show(
-    spark: SparkSession, result_dir: str, names: Iterable[str], n_lines: int = PREVIEW_LINES
-) -> None:
-    """Print the start of published files."""
+def show(spark: SparkSession, result_dir: str, names: Iterable[str]) -> None:
+    """Print the header and the first rows of published files."""
     folder = Folder(spark, result_dir)
     for name in names:
-        print(f"==> {name} <==", *folder.first_lines(name, n_lines), sep="\n")
+        print(f"==> {name} <==", *folder.first_lines(name, 1 + PREVIEW_ROWS), sep="\n")
 
 
 def _digests(lines: DataFrame) -> DataFrame:

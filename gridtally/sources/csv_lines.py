@@ -30,6 +30,16 @@ _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*FIELD_NAMES, "malformed"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 _MAX_LOGGED_FILES = 100
 
+# Spark's CSV parser fails the job on a line of over 20,480 fields, so a line that could have as
+# many keeps just one surplus field. It also takes a quote that opens at the very end for text.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+'
+_PARSABLE_LINE = f"""
+    CASE WHEN octet_length(line_text) > 20000
+        THEN regexp_replace(line_text, '(?s)^((?:{_FIELD},){{{len(FIELD_NAMES)}}}).*', '$1')
+    WHEN endswith(line_text, ',"') THEN left(line_text, length(line_text) - 1)
+    ELSE line_text END
+"""
+
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text, less one leading byte-order mark."""
@@ -123,9 +133,7 @@ class CheckedFiles:
 
 def _tokens() -> Column:
     """The line's eleven fields as text, and `malformed`, which is set if it has more or fewer."""
-    # The CSV parser would keep a quote that opens at the very end of a line as that field's text.
-    line = F.expr("""IF(endswith(line_text, ',"'), left(line_text, length(line_text) - 1), line_text)""")
-    return F.inline(F.array(F.from_csv(line, _TEXT_SCHEMA, _CSV_OPTIONS)))
+    return F.inline(F.array(F.from_csv(F.expr(_PARSABLE_LINE), _TEXT_SCHEMA, _CSV_OPTIONS)))
 
 
 def _typed(fields: tuple[str, ...]) -> Column:

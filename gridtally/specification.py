@@ -7,16 +7,20 @@ the Spark jobs, and are what the tests hold the jobs to.
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_SHARED = _PACKAGE / "shared_views.sql"
+_SHARED_VIEWS = _PACKAGE / "shared_views.sql"
 
 
 def specified_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(path.stem for path in _PACKAGE.rglob("*.sql") if path != _SHARED)
+    return sorted(path.stem for path in _PACKAGE.rglob("*.sql") if path != _SHARED_VIEWS)
 
 
 def specification_sql(name: str) -> str:
     """One self-contained statement for the named query."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
-    shared, statement = (file.read_text(encoding="utf-8") for file in (_SHARED, path))
-    return f"{shared}\nSELECT * FROM (\n{statement})"
+    return with_shared_views(path.read_text(encoding="utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
+    """Put the views that all statements share in front of one."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{statement}\n)"

@@ -19,7 +19,8 @@ class Folder:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(self._conf)
-        if self._fs.getUri().getScheme() == "file":
+        self._is_local = self._fs.getUri().getScheme() == "file"
+        if self._is_local:
             # Hadoop's local file system would leave a checksum file beside each published file.
             self._fs = self._fs.getRawFileSystem()
 
@@ -41,15 +42,10 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         """Put a finished file in place in one step, so readers see the old or the new content."""
         source_path, target_path = self._resolve(source), self._resolve(target)
-        if not self._fs.exists(target_path) and self._fs.rename(source_path, target_path):
-            return
-        option = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self._java("java.lang.reflect.Array").newInstance(option._java_lang_class, 1)
-        options[0] = option.OVERWRITE
-        context = self._java("org.apache.hadoop.fs.FileContext")
-        context.getFileContext(self._fs.getUri(), self._conf).rename(
-            source_path, target_path, options
-        )
+        if not self._is_local and self._fs.exists(target_path):
+            self._rename_over(source_path, target_path)
+        elif not self._fs.rename(source_path, target_path):
+            raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -78,6 +74,14 @@ class Folder:
             stream.write(json.dumps(content).encode() + b"\n")
         self.move(draft, name)
 
+    def _rename_over(self, source, target) -> None:
+        """Off the local disk, only Hadoop's `FileContext` can rename onto an existing file."""
+        option = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._java("java.lang.reflect.Array").newInstance(option._java_lang_class, 1)
+        options[0] = option.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._fs.getUri(), self._conf).rename(source, target, options)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))
 
