@@ -1,3 +1,11 @@
 """Spark jobs for the hourly carbon intensity of electricity grid zones."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The few functions that run Python on executors travel inside their tasks, so the package has to be
+# installed only where a job is started.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """Run the jobs from a shell."""
 
 import argparse
+import inspect
 import logging
 import os
 import time
@@ -8,16 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from gridtally.plans.ingest import backfill
 from gridtally.plans.ingest.export import export
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.plans.reports import all_countries, annual, monthly
 from gridtally.plans.reports.inputs import Format, Mode, is_text_mode, read_as_table
-from gridtally.queries import QUERIES
+from gridtally.queries import QUERIES, STREAMS, SUBJECTS
 from gridtally.schema import FIELD_NAMES
 from gridtally.session import build_session
 from gridtally.sinks.http_points import HttpPointClient
-from gridtally.sinks.points import ClientSink, FolderSink, PointSink
+from gridtally.sinks.points import ClientSink, FolderSink, PointSink, Target
 from gridtally.sources.folders import read_text_folder, stream_text_folder
+from gridtally.sources.warehouse import READINGS
 from gridtally.streaming.landing import LiveIngest
 
 logger = logging.getLogger(__name__)
@@ -29,8 +32,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then start Spark and run the command."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "mode" in args:
-        _check_report_arguments(parser, args)
+    if args.command == "describe":
+        print(_description(args.name))
+        return
+    if fault := _fault_in(args):
+        parser.error(fault)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gridtally").setLevel(logging.INFO)
     started = time.monotonic()
@@ -46,10 +52,8 @@ def _annual(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one country's monthly means and its highest and lowest months."""
-    sink = _point_sink(spark, args)
-    monthly.run(
-        spark, args.input, args.output, args.mode, args.format, args.save_points, sink, args.country
-    )
+    options = {"sink": _point_sink(spark, args), "country": args.country, "strict": args.strict}
+    monthly.run(spark, args.input, args.output, args.mode, args.format, args.save_points, **options)
 
 
 def _all_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,31 +80,63 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(export(readings, args.output).location())
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver the current hourly readings of the warehouse tables as time-series points."""
+    target = Target(backfill.TARGET.name, args.retention_days)
+    backfill.backfill(READINGS.read(spark, args.input), _point_sink(spark, args), target)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the warehouse tables with a streaming job, from where it last stopped."""
+    job = STREAMS[args.name](spark, args.output)
+    job.start(job.source.stream(spark, args.input), args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on the warehouse tables."""
-    rows = QUERIES[args.name](spark, args.input)
-    if args.output:
-        rows.write.parquet(args.output)
+    """Run a named query on the warehouse tables, and show or save its rows."""
+    options = {"output_dir": args.output} if args.output else {}
+    rows = QUERIES[args.name](spark, args.input, **options)
+    if args.save_rows:
+        rows.write.parquet(args.save_rows)
     else:
         rows.show(truncate=False)
 
 
-def _point_sink(spark: SparkSession, args: argparse.Namespace) -> PointSink | None:
+def _description(name: str | None) -> str:
+    if name:
+        return inspect.getdoc(QUERIES[name])
+    lines = []
+    for subject, queries in SUBJECTS.items():
+        lines.append(subject)
+        lines += [f"  {query.__name__}: {query.__doc__.splitlines()[0]}" for query in queries]
+    return "\n".join(lines)
+
+
+def _point_sink(spark: SparkSession, args: argparse.Namespace) -> PointSink:
     if args.points_url:
         token = os.environ[TOKEN_VARIABLE]
         return ClientSink(HttpPointClient(args.points_url, args.points_org, token))
-    return FolderSink(spark, args.points_dir) if args.points_dir else None
+    return FolderSink(spark, args.points_dir or f"{args.output}/points")
+
+
+def _fault_in(args: argparse.Namespace) -> str | None:
+    """Why the arguments do not go together, if they do not."""
+    if "mode" in args:
+        try:
+            is_text_mode(args.mode, args.format)
+        except ValueError as error:
+            return str(error)
+        if (args.points_url or args.points_dir) and not args.save_points:
+            return "--points-url and --points-dir need --save-points"
+    if getattr(args, "points_url", None) and not (args.points_org and TOKEN_VARIABLE in os.environ):
+        return f"--points-url needs --points-org and a token in ${TOKEN_VARIABLE}"
+    if args.command == "query" and args.output and not _writes_files(args.name):
+        return f"{args.name} writes no files of its own; use --save-rows to keep its rows"
+    return None
 
 
-def _check_report_arguments(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
-    try:
-        is_text_mode(args.mode, args.format)
-    except ValueError as error:
-        parser.error(str(error))
-    if (args.points_url or args.points_dir) and not args.save_points:
-        parser.error("--points-url and --points-dir need --save-points")
-    if args.points_url and not (args.points_org and TOKEN_VARIABLE in os.environ):
-        parser.error(f"--points-url needs --points-org and a token in ${TOKEN_VARIABLE}")
+def _writes_files(name: str) -> bool:
+    return "output_dir" in inspect.signature(QUERIES[name]).parameters
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,28 +144,49 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, has_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--input", required=True, help="folder to read")
-        sub.add_argument("--output", required=needs_output, help="folder to write")
+        if has_output:
+            sub.add_argument("--output", required=True, help="folder to write")
         return sub
 
-    reports = command("annual", _annual), command("monthly", _monthly)
-    for report in reports:
+    annual_report, monthly_report = command("annual", _annual), command("monthly", _monthly)
+    for report in (annual_report, monthly_report):
         report.add_argument("--mode", choices=[mode.value for mode in Mode], required=True)
-        report.add_argument("--save-points", action="store_true", help="also deliver points")
-        where = report.add_mutually_exclusive_group()
-        where.add_argument("--points-dir", help="folder for the points (default: OUTPUT/points)")
-        where.add_argument("--points-url", help="database for the points")
-        report.add_argument("--points-org", help="organisation in that database")
-    reports[1].add_argument("--country", default=monthly.DEFAULT_COUNTRY, help="two-letter code")
-    for sub in (*reports, command("all-reports", _all_reports), command("export", _export)):
+        report.add_argument(
+            "--save-points", action="store_true", help="also deliver points (to OUTPUT/points)"
+        )
+        _add_point_options(report, required=False)
+    monthly_report.add_argument("--country", default=monthly.DEFAULT_COUNTRY, help="two capitals")
+    monthly_report.add_argument("--strict", action="store_true", help="require all four measures")
+    all_reports, csv_export = command("all-reports", _all_reports), command("export", _export)
+    for sub in (annual_report, monthly_report, all_reports, csv_export):
         sub.add_argument("--format", choices=[kind.value for kind in Format], default="csv")
 
     command("ingest", _ingest)
-    command("watch", _watch).add_argument("--every", help="keep running, such as '5 minutes'")
-    command("query", _query, needs_output=False).add_argument(
-        "name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s"
-    )
+    watch, stream = command("watch", _watch), command("stream", _stream)
+    stream.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
+    for sub in (watch, stream):
+        sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    points = command("backfill", _backfill, has_output=False)
+    points.add_argument("--retention-days", type=int, default=0, help="0 keeps points for ever")
+    _add_point_options(points, required=True)
+
+    query = command("query", _query, has_output=False)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see `gridtally describe`")
+    query.add_argument("--output", help="folder for the files and tables that the query writes")
+    query.add_argument("--save-rows", metavar="FOLDER", help="new folder for the rows, as Parquet")
+
+    describe = commands.add_parser("describe", help="List the named queries, or explain one.")
+    describe.add_argument("name", choices=QUERIES, metavar="NAME", nargs="?")
     return parser
+
+
+def _add_point_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    where = parser.add_mutually_exclusive_group(required=required)
+    where.add_argument("--points-dir", help="folder for the points")
+    where.add_argument("--points-url", help=f"database for the points; token in ${TOKEN_VARIABLE}")
+    parser.add_argument("--points-org", help="organisation in that database")

@@ -4,32 +4,35 @@ A session is a row with `zone_id`, `start` and `end` (microseconds since 1970).
 split of the events merge into the sessions of all of them, so a stream keeps sessions, not events.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import floor_div
+from gridtally.operators.stats import combined
 
 
 def merge_sessions(
-    pieces: DataFrame, max_gap: int, summaries: Mapping[str, str] | None = None
+    pieces: DataFrame,
+    max_gap: int,
+    summaries: Mapping[str, str] | None = None,
+    keys: Sequence[str] = ("zone_id",),
 ) -> DataFrame:
-    """Join each zone's pieces that overlap or lie at most `max_gap` apart.
+    """Join each key's pieces that overlap or lie at most `max_gap` apart.
 
     A single event is a piece whose `start` is its `end`. `summaries` maps further columns to
     `sum`, `min` or `max`. Pieces that start in the same slot of `max_gap` always belong together
-    and are merged before the shuffle, so the calendar bounds what a zone's window sees.
+    and are merged before the shuffle, so the calendar bounds what a key's window sees.
     """
-    merged = {"start": "min", "end": "max", **(summaries or {})}
-    aggregates = [F.expr(f"{how}({name}) AS {name}") for name, how in merged.items()]
-    slots = pieces.groupBy("zone_id", floor_div("start", max_gap).alias("slot")).agg(*aggregates)
-    in_time = Window.partitionBy("zone_id").orderBy("slot")
+    aggregates = combined({"start": "min", "end": "max", **(summaries or {})})
+    slots = pieces.groupBy(*keys, floor_div("start", max_gap).alias("slot")).agg(*aggregates)
+    in_time = Window.partitionBy(*keys).orderBy("slot")
     reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         slots.withColumn("opens", F.when(F.col("start") - reached <= max_gap, 0).otherwise(1))
         .withColumn("session", F.sum("opens").over(in_time))
-        .groupBy("zone_id", "session")
+        .groupBy(*keys, "session")
         .agg(*aggregates)
         .drop("session")
     )

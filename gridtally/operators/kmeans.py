@@ -6,10 +6,10 @@ under fixed numbers need a fixed start and an exact stop, which this provides.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centres = list[tuple[float, ...]]
+Centres = list[list[float]]
 
 
 def cluster_from(
@@ -20,29 +20,26 @@ def cluster_from(
     A pass is one aggregate over the materialized `points` that returns a row per cluster. It moves
     each centre to the mean of its points; an empty one stays. Passes end when no point moves.
     """
-    assignment = "-1"
+    assignment = F.lit(-1)
     for _ in range(max_passes):
         previous, assignment = assignment, _nearest(axes, centres)
-        clusters = (
-            points.groupBy(F.expr(assignment))
-            .agg(F.expr(f"count_if({assignment} != {previous})"), *map(F.avg, axes))
-            .collect()
-        )
-        means = {cluster: tuple(mean) for cluster, _, *mean in clusters}
+        n_moved = F.count_if(assignment != previous).alias("n_moved")
+        mean = F.array(*map(F.avg, axes)).alias("mean")
+        clusters = points.groupBy(assignment.alias("cluster")).agg(n_moved, mean).collect()
+        means = {row.cluster: row.mean for row in clusters}
         centres = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
-        if not any(n_moved for _, n_moved, *_ in clusters):
+        if not any(row.n_moved for row in clusters):
             break
-    return points.withColumn("cluster", F.expr(assignment)).withColumn(
-        "centre", F.expr(f"{_spelt(centres)}[cluster]")
+    return points.withColumn("cluster", assignment).withColumn(
+        "centre", F.lit(centres)[F.col("cluster")]
     )
 
 
-def _nearest(axes: Sequence[str], centres: Centres) -> str:
+def _nearest(axes: Sequence[str], centres: Centres) -> Column:
     """The centres enter as one array, so that every pass reuses the same generated code."""
-    squared = " + ".join(f"({axis} - c[{i}]) * ({axis} - c[{i}])" for i, axis in enumerate(axes))
-    return f"array_min(transform({_spelt(centres)}, (c, j) -> struct({squared} AS d, j AS j))).j"
 
+    def entry(centre: Column, index: Column) -> Column:
+        squared = sum((F.col(axis) - centre[i]) ** 2 for i, axis in enumerate(axes))
+        return F.struct(squared.alias("squared"), index.alias("index"))
 
-def _spelt(centres: Centres) -> str:
-    arrays = (", ".join(f"double('{value!r}')" for value in centre) for centre in centres)
-    return f"array({', '.join(f'array({values})' for values in arrays)})"
+    return F.array_min(F.transform(F.lit(centres), entry))["index"]

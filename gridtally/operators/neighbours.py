@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by a forest of random projection trees (Dasgupta and Freund, 2008).
+"""Approximate nearest neighbours by random projection trees (Dasgupta and Freund, 2008).
 
 Each tree halves the points again and again, at the median of a random direction, until its leaves
 are small. Points are compared within leaves only, and a point keeps the best it met in any tree.
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.ranking import top_k
 from gridtally.operators.skew import lookup_side
-from gridtally.shipping import ship_package
 from gridtally.storage.workspace import materialize
 
 LEAF_SIZE = 1024
 N_TREES = 4
 
+_NODE = ["scope", "tree", "node"]
+
 
 def nearest_neighbours(
     points: DataFrame, k: int, leaf_size: int = LEAF_SIZE, n_trees: int = N_TREES, seed: int = 0
@@ -31,7 +32,6 @@ def nearest_neighbours(
     """
     if leaf_size < 4 * (k + 1):
         raise ValueError("leaves must be large enough to keep k others after being halved")
-    ship_package(points.sparkSession)
     points = materialize(points)
     scopes = points.groupBy("scope", F.size("vector").alias("dimensions")).count()
     largest, dimensions = scopes.agg(F.max("count"), F.max("dimensions")).first()
@@ -43,26 +43,27 @@ def nearest_neighbours(
         nodes = _halve(materialize(nodes.withColumn("height", _height(directions))), leaf_size)
 
     schema = "scope int, id string, neighbour_id string, distance double"
-    met = nodes.groupBy("scope", "tree", "node").applyInPandas(lambda leaf: _search(leaf, k), schema)
+    met = nodes.groupBy(*_NODE).applyInPandas(lambda leaf: _search(leaf, k), schema)
     distinct = met.groupBy("scope", "id", "neighbour_id").agg(F.min("distance").alias("distance"))
     return top_k(distinct, ["scope", "id"], ["distance", "neighbour_id"], k)
 
 
 def _height(directions: np.ndarray) -> Column:
     """The projection on the tree's direction, nudged by the id so that equal points differ."""
-    spelt = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in directions.tolist())
-    products = f"zip_with(vector, array({spelt})[tree], (x, y) -> x * y)"
-    nudge = "xxhash64(id, tree, node) / pow(2, 63) * 1e-8"
-    return F.expr(f"reduce({products}, 0D, (sum, x) -> sum + x, h -> h + (abs(h) + 1) * {nudge})")
+    direction = F.lit(directions.tolist())[F.col("tree")]
+    products = F.zip_with("vector", direction, lambda x, y: x * y)
+    height = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    nudge = F.xxhash64("id", "tree", "node") * (1e-8 / 2**63)
+    return height + (F.abs(height) + 1) * nudge
 
 
 def _halve(nodes: DataFrame, leaf_size: int) -> DataFrame:
-    keys = ["scope", "tree", "node"]
-    cuts = nodes.groupBy(*keys).agg(
+    """Send each point to the lower or upper child of its node. A leaf has only a lower child."""
+    cuts = nodes.groupBy(*_NODE).agg(
         F.when(F.count("*") > leaf_size, F.percentile_approx("height", 0.5)).alias("cut")
     )
     child = F.expr("2 * node + IF(height > cut, 1, 0)")
-    return nodes.join(lookup_side(cuts), keys).withColumn("node", child).drop("height", "cut")
+    return nodes.join(lookup_side(cuts), _NODE).withColumn("node", child).drop("height", "cut")
 
 
 def _search(leaf: pd.DataFrame, k: int) -> pd.DataFrame:

@@ -1,55 +1,56 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size.
+
+Spark's own exact percentile holds all of a group's values in one task. Here values are counted per
+narrow band instead. The counts tell which bands hold the wanted positions, and only the distinct
+values of those few bands are sorted.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import stage
 
 # Bands are equally wide on a logarithmic scale, about 0.1 % of their value, so they need no
 # knowledge of the data, and all doubles together fill fewer than 1.5 million of them.
-_BAND = "floor(signum(value) * log1p(abs(value)) * 1024) AS band"
+_BANDS_PER_LOG_UNIT = 1024
 
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per non-null key, `n_rows` and one interpolated percentile of `value` per named fraction.
-
-    Spark's own exact percentile holds all of a group's values in one task. Here values are counted
-    per narrow band instead. The counts tell which bands hold the wanted positions, and only the
-    distinct values of those few bands are sorted.
-    """
-    histogram = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    histogram = histogram.selectExpr("*", _BAND)
-    positions = {name: f"{fraction!r}D * (n_rows - 1)" for name, fraction in fractions.items()}
-
-    def holds(index: str) -> str:
-        return f"{index} BETWEEN below AND below + count - 1"
+    """Per non-null key, `n_rows` and one interpolated percentile of `value` per named fraction."""
+    band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT)
+    counts = stage(rows.groupBy(*keys, F.col(value).alias("value")).count())
+    counts = counts.withColumn("band", band)
+    positions = {name: fraction * (F.col("n_rows") - 1) for name, fraction in fractions.items()}
 
     group = Window.partitionBy(*keys)
+    wanted = [_holds(side(place)) for place in positions.values() for side in (F.floor, F.ceil)]
     bands = (
-        histogram.groupBy(*keys, "band")
+        counts.groupBy(*keys, "band")
         .agg(F.sum("count").alias("count"))
-        .withColumns(
-            {
-                "below": F.sum("count").over(group.orderBy("band")) - F.col("count"),
-                "n_rows": F.sum("count").over(group),
-            }
-        )
-        .where(" OR ".join(holds(f"{f}({p})") for p in positions.values() for f in ("floor", "ceil")))
+        .withColumn("n_rows", F.sum("count").over(group))
+        .withColumn("n_below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
+        .where(F.greatest(*wanted))
         .drop("count")
     )
     in_band = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
-    values = histogram.join(bands, [*keys, "band"]).withColumn(
-        "below", F.col("below") + in_band - F.col("count")
+    return (
+        counts.join(bands, [*keys, "band"])
+        .withColumn("n_below", F.col("n_below") + in_band - F.col("count"))
+        .groupBy(*keys, "n_rows")
+        .agg(*(_interpolated(position).alias(name) for name, position in positions.items()))
     )
 
-    def interpolated(position: str) -> str:
-        low, high = (f"max(IF({holds(f'{f}({position})')}, value, NULL))" for f in ("floor", "ceil"))
-        return f"{low} + ({position} - floor({position})) * ({high} - {low})"
 
-    return values.groupBy(*keys, "n_rows").agg(
-        *(F.expr(interpolated(position)).alias(name) for name, position in positions.items())
-    )
+def _holds(index: Column) -> Column:
+    """Whether the group's value of this index, from 0, is among those that the row counts."""
+    return index.between(F.col("n_below"), F.col("n_below") + F.col("count") - 1)
+
+
+def _interpolated(position: Column) -> Column:
+    low = F.max(F.when(_holds(F.floor(position)), F.col("value")))
+    high = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
+    return low + (position - F.floor(position)) * (high - low)

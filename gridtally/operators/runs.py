@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import HOUR, from_epoch_micros
+from gridtally.operators.stats import combined
 from gridtally.operators.timeline import block_order, in_blocks
 
 
@@ -28,33 +29,35 @@ def find_runs(
     `length` and the summarised columns, for the runs that meet the SQL condition `keep`.
     """
     summaries = summaries or {}
-    merged = {"start": "min", "end": "max", "length": "sum", "is_edge": "max", **summaries}
+    aggregates = combined(
+        {"start": "min", "end": "max", "length": "sum", "is_edge": "max", **summaries}
+    )
 
-    def fuse(pieces: DataFrame, scope: str, may_continue: str) -> DataFrame:
-        order = f"OVER (PARTITION BY zone_id, {scope} ORDER BY start)"
-        tests = [may_continue, *(f"{name} = lag({name}) {{order}}" for name in alike)]
+    def fuse(pieces: DataFrame, scope: str) -> DataFrame:
+        in_time = Window.partitionBy("zone_id", scope).orderBy("start")
+        continues = F.lit(True)
+        for name in alike:
+            continues &= F.col(name) == F.lag(name).over(in_time)
         if hourly:
-            tests.append(f"start - lag(end) {{order}} = {HOUR}")
-        continues = " AND ".join(tests).format(order=order)
-        so_far = Window.partitionBy("zone_id", scope).orderBy("start")
+            continues &= F.col("start") - F.lag("end").over(in_time) == HOUR
+        if scope != "block":
+            # Two pieces of one block have been compared already, or have others between them.
+            continues &= F.col("block") != F.lag("block").over(in_time)
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            pieces.withColumn("opens", F.expr(f"IF({continues}, 0, 1)"))
-            .withColumn("run", F.sum("opens").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+            pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
+            .withColumn("run", F.sum("opens").over(so_far))
             .groupBy("zone_id", scope, "run", *alike)
-            .agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in merged.items()))
+            .agg(*aggregates)
         )
 
     is_edge = F.isnull(F.lag("at").over(block_order())) | F.isnull(F.lead("at").over(block_order()))
     readings = in_blocks(series).withColumns(
         {"start": F.col("at"), "end": F.col("at"), "length": F.lit(1), "is_edge": is_edge}
     )
-    pieces = (
-        fuse(readings, "block", "true")
-        .where(f"is_edge OR ({keep})")
-        .withColumn("meeting", F.expr("IF(is_edge, NULL, block)"))
-    )
-    # Two pieces of one block have been compared already, or have other pieces between them.
-    runs = fuse(pieces, "meeting", "block != lag(block) {order}")
+    pieces = fuse(readings, "block").where(F.col("is_edge") | F.expr(keep))
+    # A zone's edge pieces all meet under null. The other pieces are final and stay apart.
+    runs = fuse(pieces.withColumn("meeting", F.when(~F.col("is_edge"), F.col("block"))), "meeting")
     return runs.where(keep).select(
         "zone_id",
         *alike,

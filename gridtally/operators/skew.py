@@ -1,12 +1,14 @@
 """Decisions that depend on how large something really is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.storage.workspace import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_GROUP_ROWS = 1_000_000
 
@@ -39,3 +41,16 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame
     """The keys of groups too large for one task, ready to be joined; None if there are none."""
     hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
     return None if hot.isEmpty() else broadcast_if_small(hot)
+
+
+def treat_hot_apart(
+    rows: DataFrame, hot: DataFrame | None, ordinary: Step, distributed: Step
+) -> DataFrame:
+    """Apply `distributed` to the rows of the `hot` groups, and the cheaper `ordinary` to the rest.
+
+    The two steps must give the same result for the same rows.
+    """
+    if hot is None:
+        return ordinary(rows)
+    others, members = (rows.join(hot, hot.columns, how) for how in ("left_anti", "left_semi"))
+    return ordinary(others).unionByName(distributed(members))

@@ -4,6 +4,8 @@ A partial holds a count and each measure's sum, minimum and maximum. Partials of
 rows merge into the same totals, so hours are scanned once and everything coarser is derived.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,11 @@ from gridtally.operators.readings import usable
 MEASURES = {"carbon": "ci_direct", "cfe": "cfe_pct"}
 MEANS = ("carbon_mean", "cfe_mean")
 STATISTICS = ("carbon_mean", "carbon_min", "carbon_max", "cfe_mean", "cfe_min", "cfe_max")
-PARTIALS = ("n_rows", "carbon_sum", "carbon_min", "carbon_max", "cfe_sum", "cfe_min", "cfe_max")
+# The columns of a partial, each with the function that merges it.
+PARTIALS = {
+    "n_rows": "sum",
+    **{f"{measure}_{kind}": kind for measure in MEASURES for kind in ("sum", "min", "max")},
+}
 
 
 def aggregates(*kinds: str) -> list[Column]:
@@ -32,6 +38,11 @@ def row_count(name: str = "n_rows") -> Column:
     return F.expr(f"count(*) AS {name}")
 
 
+def combined(functions: Mapping[str, str]) -> list[Column]:
+    """Each column under its own name, reduced by its function: `sum`, `min` or `max`."""
+    return [F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()]
+
+
 def statistics(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Per key, `n_rows` and the six statistics."""
     return rows.groupBy(*keys).agg(row_count(), *aggregates("mean", "min", "max"))
@@ -42,17 +53,9 @@ def partials(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.groupBy(*keys).agg(row_count(), *aggregates("sum", "min", "max"))
 
 
-def merged_partials() -> list[Column]:
-    """The aggregates that merge partials into coarser ones."""
-    return [
-        F.expr("sum(n_rows) AS n_rows"),
-        *(F.expr(f"{name.rpartition('_')[2]}({name}) AS {name}") for name in PARTIALS[1:]),
-    ]
-
-
 def merge(parts: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Merge partials per key."""
-    return parts.groupBy(*keys).agg(*merged_partials())
+    return parts.groupBy(*keys).agg(*combined(PARTIALS))
 
 
 def finish(parts: DataFrame) -> DataFrame:

@@ -82,25 +82,28 @@ def with_decayed_mean(series: DataFrame, value: str, half_life: int, name: str)
     overflow. Earlier blocks enter through their totals, scaled down by their distance.
     """
     length = _HALF_LIVES_PER_BLOCK * half_life
-    rows = in_blocks(series, length=length).withColumn(
-        "weight", F.expr(f"pow(2, (at - (block + 1) * {length}) / {half_life})")
-    )
+    age = (F.col("block") + 1) * length - F.col("at")
+    rows = in_blocks(series, length=length).withColumn("weight", F.pow(0.5, age / half_life))
     terms = {"weighted": F.col("weight") * F.col(value), "weights": F.col("weight")}
     totals = rows.groupBy("zone_id", "block").agg(
         *(F.sum(term).alias(total) for total, term in terms.items())
     )
     past = Window.partitionBy("zone_id").orderBy("block").rangeBetween(-_BLOCKS_TO_UNDERFLOW, -1)
-    decay = f"pow(2, {_HALF_LIVES_PER_BLOCK} * (old.block - block))"
     carried = totals.withColumn(
         "past", F.collect_list(F.struct("block", *terms)).over(past)
-    ).selectExpr(
-        "zone_id",
-        "block",
-        *(f"reduce(past, 0D, (sum, old) -> sum + old.{x} * {decay}) AS {x}" for x in terms),
-    )
+    ).select("zone_id", "block", *(_decayed_past(total).alias(total) for total in terms))
     so_far = block_order().rowsBetween(Window.unboundedPreceding, 0)
     weighted, weights = (F.col(total) + F.sum(term).over(so_far) for total, term in terms.items())
     # A merge join shuffles by the window's own keys, so the window needs no shuffle of its own.
-    return rows.join(carried.hint("merge"), ["zone_id", "block"]).select(
+    # An inner join would push a null check into one side only, and both would scan the input.
+    return rows.join(carried.hint("merge"), ["zone_id", "block"], "left").select(
         *series.columns, (weighted / weights).alias(name)
     )
+
+
+def _decayed_past(total: str) -> Column:
+    def add(so_far: Column, old: Column) -> Column:
+        half_lives = _HALF_LIVES_PER_BLOCK * (F.col("block") - old["block"])
+        return so_far + old[total] * F.pow(0.5, half_lives)
+
+    return F.aggregate("past", F.lit(0.0), add)

@@ -24,9 +24,8 @@ def yearly_percentiles(readings: DataFrame) -> DataFrame:
 def duration_curve(series: DataFrame, band_width: int = 25) -> DataFrame:
     """Per zone, year and band of carbon intensity, the readings in it and at or above it."""
     # A value so absurd that its band overflows 64 bits gets a null band and does not fail the job.
-    bands = series.groupBy(
-        "zone_id", F.year("ts").alias("year"), F.floor(F.col("ci_direct") / band_width).alias("band")
-    ).agg(stats.row_count("n_readings"))
+    year, band = F.year("ts").alias("year"), F.floor(F.col("ci_direct") / band_width).alias("band")
+    bands = series.groupBy("zone_id", year, band).agg(stats.row_count("n_readings"))
     zone_year = Window.partitionBy("zone_id", "year")
     at_or_above = F.sum("n_readings").over(zone_year.orderBy(F.desc("band")))
     return bands.select(
@@ -69,15 +68,27 @@ def carbon_by_cfe(readings: DataFrame) -> DataFrame:
 
 
 def country_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact yearly percentiles per country, which spikes do not distort as they do extremes."""
+    """Exact yearly percentiles per country, which spikes do not distort as they do extremes.
+
+    One row per country, year and measure (`carbon` or `cfe`), from the 5th to the 95th percentile,
+    interpolated linearly between neighbouring values.
+    """
     return yearly_percentiles(READINGS.read(spark, data_dir))
 
 
 def intensity_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each year a zone spends at or above each level of carbon intensity."""
+    """How much of each year a zone spends at or above each level of carbon intensity.
+
+    One row per zone, year and band of 25 g that holds current readings, with the count and the
+    share of the readings in this band and all higher ones.
+    """
     return duration_curve(current_readings(READINGS.read(spark, data_dir)))
 
 
 def carbon_cfe_relation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly the carbon-free share drives carbon intensity, per zone and year."""
+    """How strongly the carbon-free share drives carbon intensity, per zone and year.
+
+    Gives the slope and intercept of the least-squares line, and the Pearson correlation. What a
+    constant input leaves undefined is null, never NaN.
+    """
     return carbon_by_cfe(READINGS.read(spark, data_dir))

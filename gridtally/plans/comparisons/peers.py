@@ -67,10 +67,18 @@ def against_base(readings: DataFrame, base: str = DEFAULT_COUNTRY) -> DataFrame:
 
 
 def zone_vs_country_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone compared, hour by hour, with the other zones of its country."""
+    """Each zone compared, hour by hour, with the other zones of its country.
+
+    One row per country, zone and year, over the current readings for which another zone has one at
+    the same time: its mean, its peers' mean, and how often it alone was cleanest or dirtiest.
+    """
     return gap_to_peers(READINGS.read(spark, data_dir))
 
 
 def country_hourly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country compared month by month with the monthly report's country."""
+    """Every country compared month by month with country IT, on equal terms.
+
+    Only times that both have are used, and each weighs the same however many zones report it. One
+    row per other country code and month, with its means and those of the base.
+    """
     return against_base(READINGS.read(spark, data_dir))

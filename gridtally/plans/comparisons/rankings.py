@@ -30,6 +30,7 @@ def league_table(readings: DataFrame) -> DataFrame:
     )
     numbered = number_rows(years, "year", "score", "zone_id")
     ties = numbered.groupBy("year", "score").agg(F.min("row_no").alias("tie_start"))
+    # One row per calendar year, which bounds the broadcast.
     fields = numbered.groupBy("year").agg(
         F.min("row_no").alias("year_start"), stats.row_count("n_zones")
     )
@@ -39,10 +40,8 @@ def league_table(readings: DataFrame) -> DataFrame:
         .withColumn("place", F.expr("tie_start - year_start + 1"))
     )
     year_before = Window.partitionBy("zone_id").orderBy("year").rangeBetween(-1, -1)
-    gained = F.first("place").over(year_before) - F.col("place")
-    return placed.select(
-        "year", "zone_id", "n_rows", "carbon_mean", "place", "n_zones", gained.alias("places_gained")
-    )
+    gained = (F.first("place").over(year_before) - F.col("place")).alias("places_gained")
+    return placed.select("year", "zone_id", "n_rows", "carbon_mean", "place", "n_zones", gained)
 
 
 def extreme_hours(landed: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -55,15 +54,27 @@ def extreme_hours(landed: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def monthly_rankings_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly report's four top-five lists, for every zone."""
+    """Each zone's best and worst months: the monthly report's four top-five lists, per zone.
+
+    One row per zone, ranking and position. Means are compared at six decimals, and a tie goes to
+    the earlier month.
+    """
     return zone_month_rankings(READINGS.read(spark, data_dir))
 
 
 def zone_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone's yearly place by carbon intensity, and how it moved since the year before."""
+    """Every zone's yearly place by mean carbon intensity, to see who is catching up.
+
+    Place 1 is the cleanest, and zones that are equal at six decimals share a place. `places_gained`
+    is positive for a zone that rose, and null if it had no place in the year before.
+    """
     return league_table(READINGS.read(spark, data_dir))
 
 
 def extreme_hours_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when each country's yearly extremes occurred."""
+    """Where and when each country's yearly extremes occurred, which the reports do not tell.
+
+    Per country and year, the five dirtiest (`carbon_desc`) and five cleanest (`carbon_asc`) current
+    readings. A tie goes to the earlier time, then to the smaller zone id.
+    """
     return extreme_hours(READINGS.read(spark, data_dir))

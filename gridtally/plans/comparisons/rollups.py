@@ -20,10 +20,11 @@ def drill_down(readings: DataFrame) -> DataFrame:
     parts = stats.partials(rows, "country", "zone_id", month_number("ts").alias("month"))
     areas = ([], ["country"], ["country", "zone_id"])
     periods = ([], ["year"], ["year", "month"])
+    groupings = [area + period for area in areas for period in periods]
     totals = (
         parts.withColumn("year", year_of_month("month"))
-        .groupingSets([area + period for area in areas for period in periods], *areas[-1], *periods[-1])
-        .agg(*stats.merged_partials())
+        .groupingSets(groupings, *groupings[-1])
+        .agg(*stats.combined(stats.PARTIALS))
     )
     level = F.when(F.isnotnull("zone_id"), "zone").when(F.isnotnull("country"), "country")
     return stats.finish(totals).select(
@@ -50,10 +51,18 @@ def typical_day(readings: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One drill-down table over three levels of area and three kinds of period."""
+    """One table of the six statistics that a dashboard can drill through.
+
+    It crosses three levels of area (all, country, zone) with three kinds of period (`all`, year,
+    month). `country` and `zone_id` are empty where the level does not use them.
+    """
     return drill_down(READINGS.read(spark, data_dir))
 
 
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's typical day in local time."""
+    """Each country's typical day in local time, when demand and sunshine really occur.
+
+    One row per country code, weekday or weekend, and local hour. Local time comes from the
+    register's fixed offset, and countries that the register lacks are left out.
+    """
     return typical_day(READINGS.read(spark, data_dir), COUNTRIES.read(spark, data_dir))

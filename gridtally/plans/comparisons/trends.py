@@ -47,13 +47,12 @@ def seasonal_slopes(readings: DataFrame) -> DataFrame:
         .withColumn("earlier", earlier)
         .select("*", F.posexplode_outer("earlier").alias("index", "old"))
     )
+    years_apart = (F.col("month") - F.col("old.month")) / 12
+    changes = {name: F.col(f"{name}_mean") - F.col(f"old.{name}_mean") for name in stats.MEASURES}
     return pairs.groupBy("zone_id").agg(
         F.expr("count_if(coalesce(index, 0) = 0) AS n_months"),
         F.expr("count(old) AS n_pairs"),
-        *(
-            F.expr(f"median(({x}_mean - old.{x}_mean) / ((month - old.month) / 12)) AS {x}_per_year")
-            for x in stats.MEASURES
-        ),
+        *(F.median(changes[name] / years_apart).alias(f"{name}_per_year") for name in changes),
     )
 
 
@@ -75,15 +74,27 @@ def trend_and_season(readings: DataFrame) -> DataFrame:
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's monthly means against the year before and the year to date."""
+    """Each zone's months against the same month a year earlier, which cancels the season.
+
+    One row per zone and month, with the carbon mean of its year so far. The ratio is null where
+    last year's month is missing or practically zero.
+    """
     return against_last_year(READINGS.read(spark, data_dir))
 
 
 def zone_carbon_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each zone decarbonises, undistorted by seasons and odd months."""
+    """How fast each zone decarbonises, undistorted by seasons and odd months.
+
+    One row per zone: the median yearly change of both monthly means, over all pairs of like months
+    in different years. It is null for a zone without such a pair.
+    """
     return seasonal_slopes(READINGS.read(spark, data_dir))
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend, season and seasonally adjusted carbon intensity per country and month."""
+    """Each country's monthly carbon intensity with the season taken out, for fair comparison.
+
+    `trend` needs the six months on either side. `seasonal` is the usual distance from the trend in
+    that month of the year, and `adjusted` is the mean less that.
+    """
     return trend_and_season(READINGS.read(spark, data_dir))

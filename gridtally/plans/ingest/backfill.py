@@ -22,8 +22,14 @@ def backfill(landed: DataFrame, sink: PointSink, target: Target = TARGET) -> Non
     sink.deliver(target, points.drop("ts", "landed_at"))
 
 
-def hourly_points_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill as of New Year 2025, and return the points that two years' retention leaves."""
-    sink = FolderSink(spark, run_folder(spark, "points"), now=BACKFILL_TIME)
+def hourly_points_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Backfill the hourly readings as points, and return those that retention leaves.
+
+    The target keeps 730 days, counted back from New Year 2025. One row per zone and time, with the
+    current reading's two measures and its `line` in line protocol.
+    """
+    sink = FolderSink(spark, output_dir or run_folder(spark, "points"), now=BACKFILL_TIME)
     backfill(READINGS.read(spark, data_dir), sink)
     return sink.read(TARGET.name).select("zone_id", "time_ns", "ci_direct", "cfe_pct", "line")

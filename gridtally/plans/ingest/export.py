@@ -17,6 +17,13 @@ def export(readings: DataFrame, path: str) -> CsvExport:
     return target
 
 
-def country_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings, and return them as read back from the files."""
-    return export(READINGS.read(spark, data_dir), run_folder(spark, "csv-export")).read()
+def country_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the readings for tools that want CSV, and return them as read back from the files.
+
+    Every row with a time is exported, repeats included. Texts and numbers survive exactly, except
+    that times lose their fractions, and empty texts, NaN and infinities come back as null.
+    """
+    path = output_dir or run_folder(spark, "csv-export")
+    return export(READINGS.read(spark, data_dir), path).read()

@@ -72,18 +72,30 @@ def _stack(sources: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 
 
 def converted_parquet_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted folder under the canonical names and types, with each row's country."""
+    """A converter's Parquet under the canonical names and types, so that any job can read it.
+
+    No row is dropped and no value fails the job: a time or number that is not spelt properly
+    becomes null, and so does empty text. `country_code` is added from the file name.
+    """
     return normalize(CONVERTED.read(spark, data_dir)).select("*", country_code())
 
 
 def file_country_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file, with the country its name gives and the reports that select it."""
+    """Every landed file with the country its name gives, to find misnamed files.
+
+    One row per table and file: its rows, whether the annual and the monthly report would read it,
+    and how many files of that table share its country code.
+    """
     tables = (READINGS, CSV_LINES, CONVERTED)
     return inventory({table.name: table.read(spark, data_dir) for table in tables})
 
 
 def mixed_source_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly zone statistics over the typed, CSV and converted folders together."""
+    """Yearly zone statistics over the typed, CSV and converted folders together.
+
+    One row per year and zone id, with the number of rows that each folder contributed. An hour that
+    lies in several folders counts in each.
+    """
     return combined_statistics(
         {
             "typed": READINGS.read(spark, data_dir),
@@ -94,6 +106,10 @@ def mixed_source_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_parquet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the CSV and the typed folder hold the same readings."""
+    """Whether the CSV and the typed folder hold the same readings, to catch a lossy conversion.
+
+    Rows match if time, zone id and both reported numbers are equal, and each row matches at most
+    once. One row per zone and year counts the matches and what is left on either side.
+    """
     csv = csv_as_table(CSV_LINES.read(spark, data_dir), _COMPARED_FIELDS)
     return reconcile(csv, READINGS.read(spark, data_dir))

@@ -1,12 +1,12 @@
 """Load landed CSV files into a validated, typed Parquet store, with a quarantine and a ledger."""
 
-import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.paths import country_code
+from gridtally.operators.skew import lookup_side
 from gridtally.schema import FIELD_NAMES
 from gridtally.sources.csv_lines import CheckedFiles
 from gridtally.sources.warehouse import CSV_LINES
@@ -43,29 +43,22 @@ class ReadingStore:
     def load(self, lines: DataFrame, **progress: Any) -> None:
         """Load whole files, replacing whatever earlier loads took from the same paths."""
         checked = CheckedFiles(lines).log_refusals()
-        load_id = F.lit(uuid.uuid4().hex)
+        load_no = self._lines.progress().get("load_no", 0) + 1
         is_rejected = F.isnotnull("reason")
         rows = checked.validated().withColumns(
             {
                 "line_text": F.when(is_rejected, F.col("line_text")),
-                "load_id": load_id,
+                "load_no": F.lit(load_no),
                 "country_code": F.when(is_rejected, _REJECTED).otherwise(country_code()),
             }
         )
-        written = self._lines.add(rows.hint("rebalance", "country_code"))
-        loaded_ts = F.when(~is_rejected, F.col("ts"))
-        counts = written.groupBy("file_path").agg(
-            F.count(loaded_ts).alias("n_loaded"),
-            F.count("reason").alias("n_rejected"),
-            F.min(loaded_ts).alias("first_ts"),
-            F.max(loaded_ts).alias("last_ts"),
-        )
-        entries = (
-            checked.files.select("file_path", "is_refused")
-            .join(counts, "file_path", "left")
-            .fillna(0, ["n_loaded", "n_rejected"])
-        )
-        self._ledger.add(entries.withColumn("load_id", load_id), **progress)
+        # Rebalancing gathers a small country into few files and spreads a large one over many.
+        written = self._lines.add(rows.hint("rebalance", "country_code"), load_no=load_no)
+
+        done = self.progress()
+        stopped = [*done.get("stopped_loads", []), *range(done.get("load_no", 0) + 1, load_no)]
+        entries = self._ledger_entries(checked.files, written).withColumn("load_no", F.lit(load_no))
+        self._ledger.add(entries, load_no=load_no, stopped_loads=stopped, **progress)
 
     def readings(self) -> DataFrame:
         """The accepted lines, typed. A filter on `country_code` opens that country's files only."""
@@ -78,11 +71,38 @@ class ReadingStore:
 
     def ledger(self) -> DataFrame:
         """Per file: whether it was refused, its line counts, and the times it covers."""
-        return self._ledger.read().drop("load_id")
+        return self._ledger.read().drop("is_reload", "load_no")
+
+    def _ledger_entries(self, files: DataFrame, written: DataFrame) -> DataFrame:
+        loaded_ts = F.when(F.isnull("reason"), F.col("ts"))
+        counts = written.groupBy("file_path").agg(
+            F.count(loaded_ts).alias("n_loaded"),
+            F.count("reason").alias("n_rejected"),
+            F.min(loaded_ts).alias("first_ts"),
+            F.max(loaded_ts).alias("last_ts"),
+        )
+        known = files.limit(0)
+        if self.exists():
+            known = self._ledger.matching(files, ["file_path"], span="file_path")
+        return (
+            files.select("file_path", "is_refused")
+            .join(counts, "file_path", "left")
+            .join(known.select("file_path", F.lit(True).alias("is_reload")), "file_path", "left")
+            .fillna({"n_loaded": 0, "n_rejected": 0, "is_reload": False})
+        )
 
     def _current(self) -> DataFrame:
-        ledger = self._ledger.read()
-        return self._lines.read().join(ledger, ["file_path", "load_id"], "left_semi")
+        """The lines that count. Only files loaded more than once have to be looked up for this."""
+        lines, done = self._lines.read(), self.progress()
+        is_complete = F.col("load_no") <= done.get("load_no", 0)
+        reloads = (
+            self._ledger.read()
+            .where(F.col("is_reload") & is_complete)
+            .selectExpr("file_path AS reloaded_path", "load_no AS reload_no")
+        )
+        is_replaced = F.expr("file_path = reloaded_path AND load_no < reload_no")
+        completed = lines.where(is_complete & ~F.col("load_no").isin(done["stopped_loads"]))
+        return completed.join(lookup_side(reloads), is_replaced, "left_anti")
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
@@ -91,13 +111,26 @@ def quarantine(lines: DataFrame, path: str) -> DataFrame:
     return Table(lines.sparkSession, path).replace(rejected.select(*QUARANTINE_COLUMNS))
 
 
-def csv_to_parquet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV files into a new store and return its readings."""
-    store = ReadingStore(spark, run_folder(spark, "reading-store"))
+def csv_to_parquet_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the CSV files into a typed store, so that later jobs never parse text again.
+
+    Returns one row per accepted line, with its file and line number, as read back from the store. A
+    line needs exactly eleven fields, a valid time, a zone id and both reported numbers.
+    """
+    store = ReadingStore(spark, output_dir or run_folder(spark, "reading-store"))
     store.load(CSV_LINES.read(spark, data_dir))
     return store.readings()
 
 
-def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CSV line that cannot become a reading, with the reason, so that it can be repaired."""
-    return quarantine(CSV_LINES.read(spark, data_dir), run_folder(spark, "quarantine"))
+def csv_line_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return every CSV line that cannot become a reading, so that it can be repaired.
+
+    `reason` is its first fault, in this order: `bad_header` (for all lines of a refused file),
+    `blank`, `repeated_header`, `field_count`, `bad_time`, `no_zone`, `bad_number`.
+    """
+    path = output_dir or run_folder(spark, "quarantine")
+    return quarantine(CSV_LINES.read(spark, data_dir), path)

@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.validity import finite_or_null
@@ -18,9 +18,8 @@ from gridtally.operators.readings import DELIVERY_ORDER, STRICT_FIELDS, greatest
 from gridtally.operators.skew import lookup_side
 from gridtally.plans.quality.files import plausibility_rules
 from gridtally.schema import MEASURE_NAMES
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import READINGS
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import stage
 
 REVIEW_SCORE = 6.0
 MIN_TRAINING_HOURS = 24
@@ -32,8 +31,6 @@ RELATIVE_NOISE = 0.01
 _AXES = range(len(MEASURE_NAMES))
 _PAIRS = list(combinations_with_replacement(_AXES, 2))
 _OPTIONAL_AXES = [MEASURE_NAMES.index(name) for name in STRICT_FIELDS]
-# Which optional measures a row lacks, as bits. Each pattern has a model without those measures.
-_PATTERN = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(STRICT_FIELDS))
 
 
 def score_hours(landed: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
@@ -42,10 +39,9 @@ def score_hours(landed: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
     `suspect` names the measure that the others explain least, and `expected` is the value they
     suggest for it. All three are null for a zone with too few sound hours to learn from.
     """
-    ship_package(landed.sparkSession)
     rows = usable(landed, "zone_id").withColumns({x: finite_or_null(x) for x in STRICT_FIELDS})
     current = greatest_per_key(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, *STRICT_FIELDS])
-    hours = materialize(current.select("zone_id", "ts", *MEASURE_NAMES))
+    hours = stage(current.select("zone_id", "ts", *MEASURE_NAMES))
 
     sound = hours.dropna().where(~F.greatest(*plausibility_rules().values()))
     normal = _scored(sound, _fit(sound)).where(F.col("score") <= review_score)
@@ -59,27 +55,35 @@ def score_hours(landed: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
 
 
 def _fit(hours: DataFrame) -> DataFrame:
-    """Per zone and pattern: the means `m<i>` and the inverse covariances `p<i><j>`."""
-    covariances = (f"covar_pop({MEASURE_NAMES[i]}, {MEASURE_NAMES[j]})" for i, j in _PAIRS)
+    """Per zone and `pattern`, the measures' means and the inverse of their covariance matrix.
+
+    A pattern has a bit for each optional measure that a row lacks, and its model leaves those out.
+    """
+    covariances = (F.covar_pop(MEASURE_NAMES[i], MEASURE_NAMES[j]) for i, j in _PAIRS)
     moments = hours.groupBy("zone_id").agg(
-        F.expr("count(*) AS n_hours"),
+        F.count("*").alias("n_hours"),
         F.array(*map(F.avg, MEASURE_NAMES)).alias("means"),
-        F.expr(f"array({', '.join(covariances)}) AS covariances"),
+        F.array(*covariances).alias("covariances"),
     )
     invert = F.pandas_udf(_precisions, "array<double>")
     return lookup_side(
         moments.where(F.col("n_hours") >= MIN_TRAINING_HOURS)
-        .withColumn("pattern", F.expr(f"explode(sequence(0, {2 ** len(STRICT_FIELDS) - 1}))"))
-        .withColumn("precision", invert("means", "covariances", "pattern"))
-        .selectExpr(
+        .withColumn("pattern", F.explode(F.lit(list(range(2 ** len(STRICT_FIELDS))))))
+        .withColumn("inverse", invert("means", "covariances", "pattern"))
+        .select(
             "zone_id",
             "pattern",
-            *(f"means[{i}] AS m{i}" for i in _AXES),
-            *(f"precision[{index}] AS p{i}{j}" for index, (i, j) in enumerate(_PAIRS)),
+            *(F.col("means")[i].alias(f"mean_{i}") for i in _AXES),
+            *(F.col("inverse")[n].alias(_precision(i, j)) for n, (i, j) in enumerate(_PAIRS)),
         )
     )
 
 
+def _precision(i: int, j: int) -> str:
+    """The model's column for an entry of the inverse covariance matrix, which is symmetric."""
+    return f"precision_{min(i, j)}_{max(i, j)}"
+
+
 def _precisions(means: pd.Series, covariances: pd.Series, patterns: pd.Series) -> pd.Series:
     rows, columns = np.transpose(_PAIRS)
     matrices = np.zeros((len(means), len(_AXES), len(_AXES)))
@@ -94,26 +98,34 @@ def _precisions(means: pd.Series, covariances: pd.Series, patterns: pd.Series) -
 
 
 def _scored(hours: DataFrame, model: DataFrame) -> DataFrame:
-    offsets = [f"coalesce({name} - m{i}, 0)" for i, name in enumerate(MEASURE_NAMES)]
-    pulls = [" + ".join(f"p{min(i, j)}{max(i, j)} * {offsets[j]}" for j in _AXES) for i in _AXES]
-    squared = " + ".join(f"{offsets[i]} * pull{i}" for i in _AXES)
-    candidates = ", ".join(
-        f"struct(try_divide(abs(pull{i}), sqrt(p{i}{i})) AS surprise, '{name}' AS suspect, "
-        f"{name} - try_divide(pull{i}, p{i}{i}) AS expected)"
-        for i, name in enumerate(MEASURE_NAMES)
-    )
+    """Add `score` and `worst`. The pulls are the inverse covariance matrix times the offsets."""
+    pattern = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(STRICT_FIELDS))
+    offsets = [F.nvl(F.col(MEASURE_NAMES[i]) - F.col(f"mean_{i}"), F.lit(0.0)) for i in _AXES]
+    pulls = {f"pull_{i}": sum(F.col(_precision(i, j)) * offsets[j] for j in _AXES) for i in _AXES}
+    squared = sum(offsets[i] * F.col(f"pull_{i}") for i in _AXES)
+    worst = F.when(F.isnotnull("mean_0"), F.greatest(*map(_judged_by_the_others, _AXES)))
     return (
-        hours.withColumn("pattern", F.expr(_PATTERN))
+        hours.withColumn("pattern", pattern)
         .join(model, ["zone_id", "pattern"], "left")
-        .selectExpr("*", *(f"{pull} AS pull{i}" for i, pull in enumerate(pulls)))
-        .selectExpr(
-            *hours.columns,
-            f"sqrt(abs({squared})) AS score",
-            f"IF(m0 IS NULL, NULL, greatest({candidates})) AS worst",
-        )
+        .withColumns(pulls)
+        .select(*hours.columns, F.sqrt(F.abs(squared)).alias("score"), worst.alias("worst"))
+    )
+
+
+def _judged_by_the_others(axis: int) -> Column:
+    """How many standard deviations a measure lies from the value that the others suggest."""
+    name, pull, precision = MEASURE_NAMES[axis], f"pull_{axis}", _precision(axis, axis)
+    return F.struct(
+        F.try_divide(F.abs(pull), F.sqrt(precision)).alias("surprise"),
+        F.lit(name).alias("suspect"),
+        (F.col(name) - F.try_divide(pull, precision)).alias("expected"),
     )
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each zone hour is, and which measure to look at first."""
+    """How unusual each zone hour is, and which measure to look at first.
+
+    One row per current reading. `score` counts standard deviations from what the zone's four
+    measures normally do together, and above six the hour `needs_review`.
+    """
     return score_hours(READINGS.read(spark, data_dir))

@@ -13,7 +13,7 @@ from gridtally.operators.ranking import number_rows
 from gridtally.operators.readings import current_readings
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.table import Table
-from gridtally.storage.workspace import materialize, run_folder
+from gridtally.storage.workspace import materialize, run_folder, stage
 
 # Grams per kWh that count as much as one percentage point of carbon-free energy.
 CARBON_SCALE = 10
@@ -31,8 +31,8 @@ def classify_zone_years(readings: DataFrame, n_classes: int = 4, max_passes: int
     points = materialize(number_rows(years, as_published("carbon_mean"), "zone_id", "year"))
     n_points = points.count()
     places = [(2 * j + 1) * n_points // (2 * n_classes) for j in range(n_classes)]
-    found = {p.row_no: (p.x, p.y) for p in points.where(F.col("row_no").isin(places)).collect()}
-    centres = [found.get(place, (0.0, 0.0)) for place in places]
+    found = {p.row_no: [p.x, p.y] for p in points.where(F.col("row_no").isin(places)).collect()}
+    centres = [found.get(place, [0.0, 0.0]) for place in places]
     return cluster_from(points, ["x", "y"], centres, max_passes).selectExpr(
         "zone_id",
         "year",
@@ -64,16 +64,17 @@ def cluster_days(series: DataFrame, shapes_path: str, k: int = 8, seed: int = 0)
 
     The mean shapes replace the table at `shapes_path`.
     """
-    days = materialize(daily_shapes(series)).withColumn("features", array_to_vector(F.col("shape")))
+    days = stage(daily_shapes(series)).withColumn("features", array_to_vector(F.col("shape")))
     if days.isEmpty():
         labelled = days.withColumn("cluster", F.lit(0))
     else:
         labelled = KMeans(k=k, seed=seed, predictionCol="cluster").fit(days).transform(days)
-    mean_shape = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(24))}) AS mean_shape"
+    mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(24)))
     means = Table(series.sparkSession, shapes_path).replace(
-        labelled.groupBy("cluster").agg(stats.row_count("n_days"), F.expr(mean_shape))
+        labelled.groupBy("cluster").agg(stats.row_count("n_days"), mean_shape.alias("mean_shape"))
     )
     squares = "zip_with(shape, mean_shape, (x, y) -> (x - y) * (x - y))"
+    # The broadcast has at most `k` rows.
     return labelled.join(F.broadcast(means), "cluster").selectExpr(
         "zone_id",
         "day",
@@ -84,11 +85,21 @@ def cluster_days(series: DataFrame, shapes_path: str, k: int = 8, seed: int = 0)
 
 
 def zone_year_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone year in one of four classes, from clean to dirty."""
+    """Every zone year in one of four classes, from clean (0) to dirty (3).
+
+    Classes come from k-means on the two yearly means, with 10 g counting as much as one percentage
+    point. Each row also has the centre of its class.
+    """
     return classify_zone_years(READINGS.read(spark, data_dir))
 
 
-def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete zone day labelled with a typical curve, such as a midday dip."""
+def daily_shape_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label each zone day with one of eight typical carbon curves, such as a midday dip.
+
+    One row per day that has all 24 hours and is not flat. Days are standardised, so only their
+    shape matters; `distance` tells how far it is from the cluster's mean shape, which is stored.
+    """
     series = current_readings(READINGS.read(spark, data_dir))
-    return cluster_days(series, run_folder(spark, "daily-shapes"))
+    return cluster_days(series, output_dir or run_folder(spark, "daily-shapes"))

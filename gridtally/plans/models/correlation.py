@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import month_number
-from gridtally.operators import stats
 from gridtally.operators.components import smallest_connected
 from gridtally.operators.readings import usable, with_country_register
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import COUNTRIES, READINGS
 from gridtally.storage.workspace import materialize
 
@@ -31,7 +29,6 @@ def correlated_groups(
     readings: DataFrame, countries: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Per grid area and zone: its links, and the name and size of its group."""
-    ship_package(readings.sparkSession)
     zones = materialize(
         with_country_register(usable(readings, "zone_id"), countries)
         .groupBy(*_ZONE, month_number("ts").alias("month"))
@@ -119,5 +116,9 @@ def _first_connected(links: np.ndarray) -> np.ndarray:
 
 
 def correlated_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones connected by chains of monthly correlations of at least 0.8 within a grid area."""
+    """Zones of a grid area that move together, as those that share plants or weather do.
+
+    Two zones are linked if their monthly carbon means correlate by at least 0.8 over six or more
+    shared months. A group is all that links connect, and is named after its smallest zone id.
+    """
     return correlated_groups(READINGS.read(spark, data_dir), COUNTRIES.read(spark, data_dir))

@@ -13,7 +13,6 @@ from gridtally.functions.calendar import DAY, day_of, epoch_micros, month_label,
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
 from gridtally.plans.models import HOLDOUT_START
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import materialize
 
@@ -99,7 +98,6 @@ def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFra
         margin = RANGE_WIDTH * error
         return outlook.assign(forecast=forecast, low=forecast - margin, high=forecast + margin)
 
-    ship_package(readings.sparkSession)
     schema = (
         "zone_id string, month int, carbon_mean double, baseline double, "
         "forecast double, low double, high double"
@@ -132,10 +130,18 @@ def _extend(history: pd.Series, months: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly forecasts a day ahead, fitted before 2024 and returned from 2024 on."""
+    """Hourly carbon intensity forecast a day ahead, for planning loads; tested from 2024 on.
+
+    One row per current reading from 2024 on that has one 24 hours earlier, its `baseline`. The
+    model is fitted before 2024, and a forecast sees no reading of its last 24 hours.
+    """
     return forecast_next_day(current_readings(READINGS.read(spark, data_dir)))
 
 
 def monthly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's months of 2024 as they would have been projected at the end of 2023."""
+    """Each zone's months of 2024 as they would have been projected at the end of 2023.
+
+    One row per zone and month: the forecast with a 90 percent range, the outcome, and the same
+    month of 2023 as the baseline to beat.
+    """
     return project_year(READINGS.read(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The level of a series: where a zone's level shifts, and a country's level as zones come and go."""
+"""Where a zone's level shifts, and what a country's level is while its zones come and go."""
 
 from collections.abc import Iterator
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import day_of, month_label
 from gridtally.operators import stats
 from gridtally.operators.readings import usable
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import READINGS
 
 
@@ -28,7 +27,6 @@ def level_segments(readings: DataFrame, min_days: int = 14, min_shift: float = 3
             for start, stop in _segments(means, min_days, min_shift)
         )
 
-    ship_package(readings.sparkSession)
     schema = "zone_id string, first_day date, last_day date, n_days bigint, carbon_mean double"
     return (
         usable(readings, "zone_id")
@@ -69,7 +67,6 @@ def coverage_adjusted_levels(readings: DataFrame) -> DataFrame:
     alone, whose coefficients are sums over zones. Spark adds those up, and each country is then
     one system of months by months, however many zones it has.
     """
-    ship_package(readings.sparkSession)
     zone = Window.partitionBy("country", "zone_id")
     cells = stats.monthly_statistics(readings, "country", "zone_id").withColumns(
         {
@@ -103,10 +100,18 @@ def _solve_levels(entries: pd.DataFrame) -> pd.DataFrame:
 
 
 def level_shift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's history, cut where it moved to a new level, as when plants open or close."""
+    """Each zone's history, cut where it moved to a new level, as when plants open or close.
+
+    One row per segment of daily carbon means. A cut leaves at least 14 days on either side, whose
+    means differ by more than 30 g.
+    """
     return level_segments(READINGS.read(spark, data_dir))
 
 
 def coverage_adjusted_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly country series that does not jump when zones start or stop reporting."""
+    """A monthly country series that does not jump when zones start or stop reporting.
+
+    One row per country and month. `plain_mean` averages the zones that reported; `adjusted_mean`
+    also allows for how clean or dirty those zones usually are.
+    """
     return coverage_adjusted_levels(READINGS.read(spark, data_dir))

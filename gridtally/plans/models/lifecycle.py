@@ -30,7 +30,6 @@ SPIKE_FACTOR = 1.5
 MAX_DEPARTURE = 20
 
 _RETURNED = ("zone_id", "ts", "ci_direct", "cfe_pct")
-_IS_SOUND = "ci_direct BETWEEN 0 AND lifecycle AND cfe_pct BETWEEN 0 AND 100"
 _NO_DEPARTURE = 2 * MAX_DEPARTURE + 1
 
 
@@ -44,27 +43,26 @@ def impute_lifecycle(readings: DataFrame, holdout_start: datetime = HOLDOUT_STAR
     rows = _labelled(readings).fillna(False, "is_estimated")
     is_training = (F.col("ts") < time_literal(holdout_start)) & F.isnotnull("lifecycle")
     lines = materialize(
-        rows.where(is_training & F.expr(_IS_SOUND))
+        rows.where(is_training & F.col("is_sound"))
         .groupBy(*keys)
         .agg(
-            *_line_moments("true"),
-            F.expr("max(ci_direct) AS highest"),
-            F.expr("regr_slope(ci_direct, cfe_pct) AS per_cfe"),
-            F.expr("regr_intercept(ci_direct, cfe_pct) AS at_no_cfe"),
+            *_line_moments(F.col("lifecycle")),
+            F.max("ci_direct").alias("highest"),
+            F.regr_slope("ci_direct", "cfe_pct").alias("per_cfe"),
+            F.regr_intercept("ci_direct", "cfe_pct").alias("at_no_cfe"),
         )
     )
-    direct = f"""
-        IF(per_cfe IS NOT NULL AND ci_direct NOT BETWEEN 0 AND {SPIKE_FACTOR} * highest,
-           greatest(0, at_no_cfe + per_cfe * cfe_pct), ci_direct)
-    """
+    is_faulty = ~F.col("ci_direct").between(0, SPIKE_FACTOR * F.col("highest"))
+    implied = F.expr("greatest(0, at_no_cfe + per_cfe * cfe_pct)")
+    direct = F.when(is_faulty & F.isnotnull("per_cfe"), implied).otherwise(F.col("ci_direct"))
     return (
         rows.where(~is_training)
         .join(broadcast_if_small(lines), keys, "left")
-        .selectExpr(
+        .select(
             *_RETURNED,
-            "IF(lifecycle IS NULL, 'missing', 'test') AS role",
-            "lifecycle AS actual",
-            f"{_on_line(lines, direct)} AS predicted",
+            F.when(F.isnull("lifecycle"), "missing").otherwise("test").alias("role"),
+            F.col("lifecycle").alias("actual"),
+            _on_line(lines, direct).alias("predicted"),
         )
     )
 
@@ -75,32 +73,29 @@ def score_estimates(readings: DataFrame, holdout_start: datetime = HOLDOUT_START
     Naive Bayes on two facts: how often the zone sends estimates, and how far the row lies from the
     line of the zone's measured rows. Both are plain counts, so fitting takes two scans.
     """
-    rows = _labelled(readings)
-    is_training = (F.col("ts") < time_literal(holdout_start)) & F.isnotnull("is_estimated")
-    class_sizes = [F.expr("count_if(is_estimated) AS n_yes"), F.expr("count_if(!is_estimated) AS n_no")]
+    rows, is_estimated = _labelled(readings), F.col("is_estimated")
+    is_training = (F.col("ts") < time_literal(holdout_start)) & is_estimated.isNotNull()
+    class_sizes = [F.count_if(is_estimated).alias("n_yes"), F.count_if(~is_estimated).alias("n_no")]
+    measured = F.when(~is_estimated & F.col("is_sound"), F.col("lifecycle"))
     zones = materialize(
-        rows.where(is_training)
-        .groupBy("zone_id")
-        .agg(*class_sizes, *_line_moments(f"NOT is_estimated AND {_IS_SOUND}"))
+        rows.where(is_training).groupBy("zone_id").agg(*class_sizes, *_line_moments(measured))
+    )
+    rows = rows.join(broadcast_if_small(zones), "zone_id", "left").withColumn(
+        "departure", _departure(_on_line(zones, F.col("ci_direct")))
     )
-    percent = f"rint(100 * (try_divide(lifecycle, {_on_line(zones, 'ci_direct')}) - 1))"
-    departure = f"""
-        IF(lifecycle IS NULL OR mean_x IS NULL, {_NO_DEPARTURE},
-           int(greatest(least({percent}, {MAX_DEPARTURE}), -{MAX_DEPARTURE})) + {MAX_DEPARTURE})
-    """
-    rows = rows.join(broadcast_if_small(zones), "zone_id", "left")
-    rows = rows.withColumn("departure", F.expr(departure))
 
+    # One row for each of the few sizes of departure.
     counts = rows.where(is_training).groupBy("departure").agg(*class_sizes).collect()
     n_yes, n_no = (1 + sum(row[name] for row in counts) for name in ("n_yes", "n_no"))
     share = n_yes / (n_yes + n_no)
+
+    def odds(yes, no):
+        return (yes + SHARE_PRIOR * share) / (no + SHARE_PRIOR * (1 - share))
+
     evidence = [0.0] * (_NO_DEPARTURE + 1)
     for row in counts:
-        odds = (row.n_yes + SHARE_PRIOR * share) / (row.n_no + SHARE_PRIOR * (1 - share))
-        evidence[row.departure] = math.log(odds * n_no / n_yes)
-
-    zone_odds = (F.col("n_yes") + SHARE_PRIOR * share) / (F.col("n_no") + SHARE_PRIOR * (1 - share))
-    log_odds = F.log(zone_odds) + F.lit(evidence)[F.col("departure")]
+        evidence[row.departure] = math.log(odds(row.n_yes, row.n_no) * n_no / n_yes)
+    log_odds = F.log(odds(F.col("n_yes"), F.col("n_no"))) + F.lit(evidence)[F.col("departure")]
     return (
         rows.where(~is_training)
         .fillna(0, ["n_yes", "n_no"])
@@ -109,41 +104,57 @@ def score_estimates(readings: DataFrame, holdout_start: datetime = HOLDOUT_START
 
 
 def _labelled(readings: DataFrame) -> DataFrame:
+    lifecycle = finite_or_null("ci_lifecycle")
+    is_sound = F.col("ci_direct").between(0, lifecycle) & F.col("cfe_pct").between(0, 100)
     return usable(readings, "zone_id").select(
         *_RETURNED,
-        finite_or_null("ci_lifecycle").alias("lifecycle"),
+        lifecycle.alias("lifecycle"),
+        is_sound.alias("is_sound"),
         parse_flag("data_estimated").alias("is_estimated"),
     )
 
 
-def _line_moments(condition: str) -> list[Column]:
-    names = {"mean_x": "regr_avgx", "mean_y": "regr_avgy", "sxx": "regr_sxx", "sxy": "regr_sxy"}
-    return [
-        F.expr(f"{function}(lifecycle, ci_direct) FILTER (WHERE {condition}) AS {name}")
-        for name, function in names.items()
-    ]
+def _line_moments(lifecycle: Column) -> list[Column]:
+    """What it takes to fit a line through the rows where `lifecycle` is not null."""
+    moments = {"mean_x": F.regr_avgx, "mean_y": F.regr_avgy, "sxx": F.regr_sxx, "sxy": F.regr_sxy}
+    return [moment(lifecycle, "ci_direct").alias(name) for name, moment in moments.items()]
 
 
-def _on_line(lines: DataFrame, direct: str) -> str:
-    """SQL for the line's value at `direct`, in rows joined with `lines`; pooled if they had none."""
-    mean_x, mean_y, slope = (
-        f"double('{value!r}')"
-        for value in lines.selectExpr(
-            "coalesce(avg(mean_x), 0)",
-            "coalesce(avg(mean_y), 0)",
-            "coalesce(try_divide(sum(sxy), sum(sxx)), 1)",
-        ).first()
+def _on_line(lines: DataFrame, direct: Column) -> Column:
+    """The line's value at `direct`, in rows joined with `lines`; the pooled line's without one."""
+    pooled = lines.selectExpr(
+        "coalesce(avg(mean_x), 0) AS mean_x",
+        "coalesce(avg(mean_y), 0) AS mean_y",
+        "coalesce(try_divide(sum(sxy), sum(sxx)), 1) AS slope",
+    ).first()
+    own_slope = (F.col("sxy") + SLOPE_PRIOR * pooled.slope) / (F.col("sxx") + SLOPE_PRIOR)
+    return F.coalesce(
+        F.col("mean_y") + own_slope * (direct - F.col("mean_x")),
+        pooled.mean_y + pooled.slope * (direct - pooled.mean_x),
     )
-    own_slope = f"(sxy + {SLOPE_PRIOR} * {slope}) / (sxx + {SLOPE_PRIOR})"
-    pooled = f"{mean_y} + {slope} * ({direct} - {mean_x})"
-    return f"coalesce(mean_y + {own_slope} * ({direct} - mean_x), {pooled})"
+
+
+def _departure(expected: Column) -> Column:
+    """How far the life-cycle value lies from `expected`, as an index from 0 to `_NO_DEPARTURE`."""
+    percent = F.rint(100 * (F.try_divide("lifecycle", expected) - 1))
+    bounded = F.greatest(F.least(percent, F.lit(MAX_DEPARTURE)), F.lit(-MAX_DEPARTURE))
+    is_known = F.isnotnull("lifecycle") & F.isnotnull("mean_x")
+    return F.when(is_known, bounded.cast("int") + MAX_DEPARTURE).otherwise(_NO_DEPARTURE)
 
 
 def lifecycle_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life-cycle intensities for rows the strict check would drop, tested from 2024 on."""
+    """Life-cycle intensities for the rows that the strict check would drop for lack of one.
+
+    Returns those rows (`missing`) and, so that the model can be judged, all rows from 2024 on that
+    have the value (`test`). It is fitted on the rest.
+    """
     return impute_lifecycle(READINGS.read(spark, data_dir))
 
 
 def estimated_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each unflagged row is an estimate, tested on the rows from 2024 on."""
+    """How likely a row is an estimate and not a measurement, for rows whose flag is lost.
+
+    Returns those rows and, so that the model can be judged, all flagged rows from 2024 on. `score`
+    runs from 0 to 1 and uses neither the row's flag nor its estimation method.
+    """
     return score_estimates(READINGS.read(spark, data_dir))

@@ -2,75 +2,75 @@
 
 A missing hour of a long outage is the sum of four parts:
 
-* the zone's daily and yearly cycle;
-* how far the other zones of its grid area departed from their cycle at that hour, scaled by how
-  closely this zone follows them;
+* the zone's trend and its daily and yearly cycle;
+* how far the other zones of its grid area departed from their own cycle and level at that hour,
+  scaled by how closely this zone follows them;
 * the zone's level in the weeks on either side of the outage;
 * the zone's last and next departures, which fade over a day or so.
 
-Spark sums up the related zones per hour, so zones are never paired. A zone is then fitted in one
-task, which sees one row per hour of the calendar however often those hours were delivered.
+Spark sums up the related zones per hour, so zones are never paired. Each decade of a zone is then
+fitted by itself: a task sees at most 87,672 hours, however long the history is and however often
+its hours were delivered. A decade without any reading has nothing to be rebuilt from.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import (
     HOUR,
+    floor_div,
     from_epoch_micros,
     hour_number,
     is_on_the_hour,
     month_number,
+    month_start,
     period_label,
     year_of_month,
 )
 from gridtally.operators.readings import current_readings, with_country_register
+from gridtally.operators.skew import lookup_side
 from gridtally.operators.stats import MEASURES
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import COUNTRIES, READINGS
 from gridtally.storage.table import Table
-from gridtally.storage.workspace import materialize, run_folder
+from gridtally.storage.workspace import run_folder, stage
 
 METHODS = ["reported", "interpolated", "from_related", "from_season"]
 
-# Readings at most this far apart are joined by a straight line.
+# Readings at most this many hours apart are joined by a straight line.
 MAX_INTERPOLATED_STEP = 7
-# A zone that is silent for longer has stopped reporting, and nothing is made up for that time.
-MAX_OUTAGE_HOURS = 366 * 24
-LEVEL_HOURS = 14 * 24
-FADE_HOURS = 24.0
-RIDGE = 10.0
-
+# The times in which a reading's bearing on the level, and on a single hour, falls to 1/e.
+LEVEL_DAYS = 30
+FADE_HOURS = 30
+# Estimates are drawn towards zero as if that were backed by so many readings or zones.
+RIDGE = 50
+LEVEL_PRIOR = 12
+AREA_PRIOR = 3
+# No zone moves its grid area by more than so many standard deviations, so spikes do not spread.
+MAX_SCORE = 3.0
+
+_FIT = ["zone_id", "decade"]
+_MONTHS_PER_DECADE = 120
 _HOURS_PER_YEAR = 8766
 _UPPER_LIMITS = {"ci_direct": np.inf, "cfe_pct": 100.0}
 
 
 def complete_series(landed: DataFrame, countries: DataFrame) -> DataFrame:
-    """Every hour from each zone's first reading to its last, with the `method` that gave it."""
-    ship_package(landed.sparkSession)
-    readings = materialize(_standardised(landed, countries))
-    regions = readings.groupBy("region", "hour").agg(
-        F.count("*").alias("n_zones"), *(F.sum(f"{x}_score").alias(f"{x}_total") for x in _UPPER_LIMITS)
-    )
-    calendar = readings.withColumnRenamed("hour", "read_at").withColumn(
-        "hour", F.expr(f"explode(sequence(read_at, IF(step <= {MAX_OUTAGE_HOURS}, read_at + step - 1, read_at)))")
-    )
-    hours = calendar.join(regions, ["region", "hour"], "left").selectExpr(
-        "zone_id",
-        "hour",
-        *(f"IF(hour = read_at, {x}, NULL) AS {x}" for x in _UPPER_LIMITS),
-        *(
-            f"IF(hour = read_at, try_divide({x}_total - {x}_score, n_zones - 1), {x}_total / n_zones)"
-            f" AS {x}_related"
-            for x in _UPPER_LIMITS
-        ),
-    )
+    """Every hour from each zone's first month to its last, with the `method` that gave it."""
+    readings = stage(_standardised(landed, countries))
+    areas = readings.dropna(subset="grid_area").groupBy("grid_area", "hour")
+    totals = (F.sum(f"{name}_score").alias(f"{name}_total") for name in _UPPER_LIMITS)
+    area_hours = lookup_side(areas.agg(F.count("*").alias("n_zones"), *totals))
+    calendar = _calendar(readings).join(area_hours, ["grid_area", "hour"], "left")
+    # Naming the columns anew tells them apart from the readings' own, which they derive from.
+    calendar = calendar.toDF(*calendar.columns)
+
+    hours, known = (rows.drop("grid_area", "month").groupBy(*_FIT) for rows in (calendar, readings))
     schema = "zone_id string, hour long, ci_direct double, cfe_pct double, method int"
     return (
-        hours.groupBy("zone_id")
-        .applyInPandas(_complete_zone, schema)
+        hours.cogroup(known)
+        .applyInPandas(_complete, schema)
         .select(
             "zone_id",
             from_epoch_micros(F.col("hour") * HOUR).alias("ts"),
@@ -82,111 +82,164 @@ def complete_series(landed: DataFrame, countries: DataFrame) -> DataFrame:
 
 def period_means(series: DataFrame) -> DataFrame:
     """Per zone, by month and by year: the means of a complete series, and what they rest on."""
+
+    def total(column: str, method: str) -> Column:
+        return F.sum(F.when(F.col("method") == method, F.col(column)).otherwise(0))
+
     months = series.groupBy("zone_id", month_number("ts").alias("month"), "method").agg(
         F.count("*").alias("n"), *(F.sum(column).alias(name) for name, column in MEASURES.items())
     )
+    columns = {"n_hours": F.sum("n")}
+    columns |= {f"n_{method}": total("n", method) for method in METHODS}
+    columns |= {f"{name}_mean": F.sum(name) / F.sum("n") for name in MEASURES}
+    columns |= {
+        f"reported_{name}_mean": F.try_divide(total(name, "reported"), total("n", "reported"))
+        for name in MEASURES
+    }
     keys = ["zone_id", "year", "month"]
-    aggregates = [
-        "sum(n) AS n_hours",
-        *(f"sum(IF(method = '{method}', n, 0)) AS n_{method}" for method in METHODS),
-        *(f"sum({name}) / sum(n) AS {name}_mean" for name in MEASURES),
-        *(
-            f"sum({name}) FILTER (WHERE method = 'reported')"
-            f" / sum(n) FILTER (WHERE method = 'reported') AS reported_{name}_mean"
-            for name in MEASURES
-        ),
-    ]
-    periods = (
+    return (
         months.withColumn("year", year_of_month("month"))
         .groupingSets([keys[:2], keys], *keys)
-        .agg(*map(F.expr, aggregates))
+        .agg(*(aggregate.alias(name) for name, aggregate in columns.items()))
+        .select("zone_id", period_label("year", "month").alias("period"), *columns)
     )
-    period = period_label("year", "month").alias("period")
-    return periods.select("zone_id", period, *periods.columns[len(keys) :])
 
 
 def _standardised(landed: DataFrame, countries: DataFrame) -> DataFrame:
-    """Hourly readings with their `region`, the `step` to the next, and a standard score each."""
+    """Hourly readings with their zone's usual `grid_area`, and a score for each measure."""
     readings = current_readings(landed.where(is_on_the_hour("ts")), country=F.max("country"))
-    zone = Window.partitionBy("zone_id")
-    alike = Window.partitionBy("zone_id", F.pmod("hour", 24))
-    scores = {
-        f"{x}_score": (F.col(x) - F.avg(x).over(alike)) / (F.stddev_pop(x).over(alike) + 1e-9)
-        for x in _UPPER_LIMITS
-    }
+    hours = with_country_register(readings, countries, "left").select(
+        "zone_id",
+        floor_div(month_number("ts"), _MONTHS_PER_DECADE).alias("decade"),
+        "grid_area",
+        month_number("ts").alias("month"),
+        hour_number("ts").alias("hour"),
+        *_UPPER_LIMITS,
+    )
+    schema = hours.withColumns({f"{name}_score": F.col(name) for name in _UPPER_LIMITS}).schema
+    return hours.groupBy(*_FIT).applyInPandas(_score, schema)
+
+
+def _calendar(readings: DataFrame) -> DataFrame:
+    """The hours that each fit must cover. They are made where they are used, never shuffled."""
+    zone, decade_start = Window.partitionBy("zone_id"), F.col("decade") * _MONTHS_PER_DECADE
+    first = F.greatest(F.min("first").over(zone), decade_start)
+    beyond = F.least(F.max("last").over(zone) + 1, decade_start + _MONTHS_PER_DECADE)
+    start, stop = (F.unix_date(month_start(x.cast("int"))) * 24 for x in (first, beyond))
+    # With a fixed number of partitions, Spark does not merge these few rows before they multiply.
+    n_partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        with_country_register(readings, countries, "left")
-        .withColumn("hour", hour_number("ts"))
-        .withColumns(
-            {
-                "region": F.coalesce(F.mode("grid_area", True).over(zone), "zone_id"),
-                "step": F.lead("hour").over(zone.orderBy("hour")) - F.col("hour"),
-            }
-        )
-        .withColumns({name: F.greatest(F.least(x, F.lit(3)), F.lit(-3)) for name, x in scores.items()})
-        .select("zone_id", "region", "hour", "step", *_UPPER_LIMITS, *scores)
+        readings.groupBy(*_FIT, "grid_area")
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        .withColumns({"start": start, "stop": stop})
+        .repartition(n_partitions, *_FIT)
+        .select(*_FIT, "grid_area", F.expr("explode(sequence(start, stop - 1L)) AS hour"))
     )
 
 
-def _complete_zone(zone: pd.DataFrame) -> pd.DataFrame:
-    zone = zone.sort_values("hour", ignore_index=True)
-    hours, is_known = zone["hour"].to_numpy(), zone["ci_direct"].notna().to_numpy()
-    known_hours = hours[is_known]
-    before = np.searchsorted(known_hours, hours, side="right") - 1
-    after = np.searchsorted(known_hours, hours)
-    is_short = known_hours[after] - known_hours[before] <= MAX_INTERPOLATED_STEP
-    fade_before, fade_after = (
-        np.exp(-np.abs(hours - known_hours[side]) / FADE_HOURS) for side in (before, after)
-    )
-    cycles = _cycles(hours)
-
-    for measure, upper_limit in _UPPER_LIMITS.items():
-        values, related = zone[measure].to_numpy(), zone[f"{measure}_related"].to_numpy()
-        expected = _fit_cycle(cycles, values)
-        departure = np.nan_to_num(related - _fit_cycle(cycles, related))
-        left, shared = _tamed((values - expected)[is_known]), departure[is_known]
-        response = (left @ shared) / (shared @ shared + RIDGE)
-        left -= response * shared
-        level = pd.Series(left).rolling(LEVEL_HOURS, 1, center=True).mean().to_numpy()
-        left -= level
-        rebuilt = expected + response * departure + np.interp(hours, known_hours, level)
-        rebuilt += (left[before] * fade_before + left[after] * fade_after) / np.maximum(
-            1, fade_before + fade_after
-        )
-        straight = np.interp(hours, known_hours, values[is_known])
-        zone[measure] = np.where(is_short, straight, rebuilt.clip(0, upper_limit))
+def _score(zone: pd.DataFrame) -> pd.DataFrame:
+    """A score is how many standard deviations a reading lies from the zone's cycle and level."""
+    hours = zone["hour"].to_numpy()
+    patterns = _patterns(hours)
+    for name in _UPPER_LIMITS:
+        values = zone[name].to_numpy()
+        departure = _tamed(values - _regress(patterns, values))
+        departure -= _level(hours, departure)
+        zone[f"{name}_score"] = (departure / (departure.std() + 1e-6)).clip(-MAX_SCORE, MAX_SCORE)
+    return zone.assign(grid_area=zone["grid_area"].mode().get(0))
+
 
-    has_related = zone["ci_direct_related"].notna()
-    zone["method"] = np.select([is_known, is_short, has_related], [0, 1, 2], 3).astype("int32")
+def _complete(calendar: pd.DataFrame, readings: pd.DataFrame) -> pd.DataFrame:
+    zone = calendar.merge(readings.drop(columns=_FIT), "left", "hour", sort=True)
+    hours, is_known = zone["hour"].to_numpy(), zone["ci_direct"].notna().to_numpy()
+    patterns = _patterns(hours)
+    is_short = sum(_hours_to_neighbours(hours, is_known)) <= MAX_INTERPOLATED_STEP
+    n_related = zone["n_zones"] - is_known
+
+    for name, upper_limit in _UPPER_LIMITS.items():
+        values = zone[name].to_numpy()
+        others = zone[f"{name}_total"] - zone[f"{name}_score"].fillna(0)
+        related = (others / (n_related + AREA_PRIOR)).fillna(0).to_numpy()
+        rebuilt = _rebuilt(hours, values, patterns, related).clip(0, upper_limit)
+        straight = np.interp(hours, hours[is_known], values[is_known])
+        zone[name] = np.where(is_short, straight, rebuilt)
+
+    zone["method"] = np.select([is_known, is_short, n_related > 0], [0, 1, 2], 3).astype("int32")
     return zone[["zone_id", "hour", *_UPPER_LIMITS, "method"]]
 
 
-def _cycles(hours: np.ndarray) -> np.ndarray:
-    """Three daily harmonics, one yearly harmonic, and their products."""
+def _rebuilt(
+    hours: np.ndarray, values: np.ndarray, patterns: np.ndarray, related: np.ndarray
+) -> np.ndarray:
+    """The four parts, each fitted to what the others leave. NaN marks a missing value."""
+    cycle = _regress(patterns, values)
+    departure = _tamed(values - cycle)
+    shared = _regress(related[:, None], departure - _level(hours, departure))
+    level = _level(hours, departure - shared)
+    return cycle + shared + level + _fading(hours, departure - shared - level)
+
+
+def _patterns(hours: np.ndarray) -> np.ndarray:
+    """A trend, a yearly wave, and six daily harmonics of which three change with the year."""
 
-    def waves(period: int, harmonics: int) -> np.ndarray:
-        angles = np.outer(hours % period, np.arange(1, harmonics + 1)) * (2 * np.pi / period)
-        return np.column_stack([np.ones(len(hours)), np.cos(angles), np.sin(angles)])
+    def waves(period: int, harmonics: range) -> np.ndarray:
+        angles = np.outer(np.arange(period), harmonics) * (2 * np.pi / period)
+        return np.hstack([np.cos(angles), np.sin(angles)])[hours % period]
 
-    products = waves(24, 3)[:, :, None] * waves(_HOURS_PER_YEAR, 1)[:, None, :]
-    return products.reshape(len(hours), -1)
+    yearly, broad = waves(_HOURS_PER_YEAR, range(1, 2)), waves(24, range(1, 4))
+    seasonal = (broad[:, :, None] * yearly[:, None, :]).reshape(len(hours), -1)
+    return np.column_stack([hours / _HOURS_PER_YEAR, yearly, waves(24, range(1, 7)), seasonal])
 
 
-def _fit_cycle(cycles: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _regress(features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every row, the prediction of a ridge regression on the rows whose value is known."""
     is_known = ~np.isnan(values)
-    if not is_known.any():
-        return values
-    x, y = cycles[is_known], _tamed(values[is_known])
-    weights = np.linalg.solve(x.T @ x + RIDGE * np.eye(x.shape[1]), x.T @ (y - y.mean()))
-    return y.mean() + cycles @ weights
+    centre = features[is_known].mean(axis=0)
+    x, y = features[is_known] - centre, _tamed(values[is_known])
+    weights = np.linalg.solve(x.T @ x + RIDGE * np.eye(len(centre)), x.T @ y)
+    return y.mean() + features @ weights - centre @ weights
+
+
+def _level(hours: np.ndarray, departures: np.ndarray) -> np.ndarray:
+    """For every hour, the mean of the known departures, weighted by how many days away they are."""
+    days, is_known = hours // 24 - hours.min() // 24, ~np.isnan(departures)
+    kernel = np.exp(-np.abs(np.arange(-days.max(), days.max() + 1)) / LEVEL_DAYS)
+    total, weight = (
+        np.convolve(np.bincount(days, terms), kernel, "valid")
+        for terms in (np.nan_to_num(departures), is_known)
+    )
+    return (total / (weight + LEVEL_PRIOR))[days]
+
+
+def _fading(hours: np.ndarray, departures: np.ndarray) -> np.ndarray:
+    """For every hour, what is left of the last known departure and of the next."""
+    since, until = _hours_to_neighbours(hours, ~np.isnan(departures))
+    back, ahead = np.exp(-since / FADE_HOURS), np.exp(-until / FADE_HOURS)
+    known = pd.Series(departures)
+    carried = known.ffill().fillna(0) * back + known.bfill().fillna(0) * ahead
+    return carried.to_numpy() / np.maximum(1, back + ahead)
+
+
+def _hours_to_neighbours(hours: np.ndarray, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hours since the last reading and until the next; infinite where there is none."""
+    known = pd.Series(hours).where(is_known)
+    last, following = known.ffill().fillna(-np.inf), known.bfill().fillna(np.inf)
+    return hours - last.to_numpy(), following.to_numpy() - hours
 
 
 def _tamed(values: np.ndarray) -> np.ndarray:
     """The values with the outermost ones pulled in, so that spikes do not shape a fit."""
-    return values.clip(*np.quantile(values, [0.005, 0.995]))
+    return values.clip(*np.nanquantile(values, [0.005, 0.995]))
+
 
+def long_gap_reconstruction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Monthly and yearly zone means over every hour, so that an outage does not bias them.
 
-def long_gap_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every zone's complete hourly series, and return its monthly and yearly means."""
+    Stores each zone's complete hourly series, and returns one row per zone and period: the means,
+    how many hours were reported, interpolated or rebuilt, and the means of the reported hours.
+    """
     series = complete_series(READINGS.read(spark, data_dir), COUNTRIES.read(spark, data_dir))
-    return period_means(Table(spark, run_folder(spark, "complete-series")).replace(series))
+    table = Table(spark, output_dir or run_folder(spark, "complete-series"))
+    return period_means(table.replace(series))

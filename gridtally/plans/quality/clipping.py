@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators.readings import usable
-from gridtally.operators.skew import MAX_GROUP_ROWS, hot_groups, lookup_side
+from gridtally.operators.skew import MAX_GROUP_ROWS, hot_groups, lookup_side, treat_hot_apart
 from gridtally.plans.quality.outliers import MARGIN
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import READINGS
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import stage
 
 DEVIATIONS = 3
 MAX_PASSES = 10
@@ -31,12 +30,13 @@ _SCHEMA = (
 
 def clip_spikes(readings: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per zone and year, the carbon statistics of the values that survive, and how many did not."""
-    ship_package(readings.sparkSession)
     values = usable(readings, "zone_id").selectExpr("zone_id", "year(ts) AS year", "ci_direct")
     hot = hot_groups(values, _GROUP, max_group_rows)
-    small = values if hot is None else values.join(hot, _GROUP, "left_anti")
-    clipped = small.groupBy(*_GROUP).applyInArrow(_clip_in_memory, _SCHEMA)
-    return clipped if hot is None else clipped.unionByName(_clip_distributed(values, hot))
+    return treat_hot_apart(values, hot, _clip_group_by_group, _clip_distributed)
+
+
+def _clip_group_by_group(values: DataFrame) -> DataFrame:
+    return values.groupBy(*_GROUP).applyInArrow(_clip_in_memory, _SCHEMA)
 
 
 def _clip_in_memory(key: tuple, group: pa.Table) -> pa.Table:
@@ -60,9 +60,9 @@ def _clip_in_memory(key: tuple, group: pa.Table) -> pa.Table:
     )
 
 
-def _clip_distributed(values: DataFrame, groups: DataFrame) -> DataFrame:
-    values = materialize(values.join(groups, _GROUP, "left_semi"))
-    bounds = groups.withColumns(
+def _clip_distributed(values: DataFrame) -> DataFrame:
+    values = stage(values)
+    bounds = lookup_side(values.select(*_GROUP).distinct()).withColumns(
         {"low": F.lit(-math.inf), "high": F.lit(math.inf), "n_rounds": F.lit(0)}
     )
     kept = F.when(F.col("ci_direct").between(F.col("low"), F.col("high")), F.col("ci_direct"))
@@ -92,5 +92,9 @@ def _clip_distributed(values: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def clipped_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly carbon statistics per zone, without the spikes."""
+    """Yearly carbon statistics per zone without the spikes, which distort the plain report.
+
+    One row per zone and year: the values kept and removed, the passes that removed any (`n_rounds`,
+    at most ten), and the mean, minimum and maximum of what is left.
+    """
     return clip_spikes(READINGS.read(spark, data_dir))

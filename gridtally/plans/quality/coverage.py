@@ -72,10 +72,18 @@ def completeness(readings: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing stretches of each zone's series, so that they can be requested again."""
+    """The missing stretches of each zone's series, so that they can be requested again.
+
+    One row per gap, with the first and the last missing hour. The time before a zone's first usable
+    row and after its last is no gap.
+    """
     return missing_stretches(READINGS.read(spark, data_dir))
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete the hours behind each monthly mean are, months without data included."""
+    """How complete the hours behind each monthly mean are, to know how far it can be trusted.
+
+    One row per zone and month from its first to its last, empty months included. `surplus_rows`
+    counts the usable rows beyond one per covered hour.
+    """
     return completeness(READINGS.read(spark, data_dir))

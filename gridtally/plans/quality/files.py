@@ -84,15 +84,27 @@ def audit_plausibility(readings: DataFrame) -> DataFrame:
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV files whose header is reordered, incomplete, missing or repeated."""
+    """Find CSV files with an odd header, before reading them by position gives wrong numbers.
+
+    One row per file. `status` is `standard`, `rearranged` (all eleven names are there),
+    `incomplete` or `absent` (none is). `n_repeated` counts later lines that equal the header.
+    """
     return audit_headers(CSV_LINES.read(spark, data_dir))
 
 
 def required_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows each required-field rule keeps, which explains why report modes disagree."""
+    """The rows that each required-field rule keeps, which explains why report modes disagree.
+
+    One row per file. All rules ask for a time and both reported numbers; the annual ones add the
+    zone's id or name, and the strict monthly one adds the other two measures.
+    """
     return audit_required_fields(READINGS.read(spark, data_dir))
 
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Physically impossible values, most of which pass the reports' checks and distort them."""
+    """Physically impossible values, most of which pass the reports' checks and distort them.
+
+    One row per file and broken rule (see `plausibility_rules`), with how many of its rows break it
+    and their first and last time. A missing value breaks no rule.
+    """
     return audit_plausibility(READINGS.read(spark, data_dir))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.percentiles import exact_percentiles
-from gridtally.operators.readings import current_readings, usable
+from gridtally.operators.readings import current_readings
 from gridtally.operators.runs import find_runs
-from gridtally.operators.skew import MAX_GROUP_ROWS, hot_groups, lookup_side
+from gridtally.operators.skew import MAX_GROUP_ROWS, hot_groups, lookup_side, treat_hot_apart
 from gridtally.sources.warehouse import READINGS
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import stage
 
 # Keeps a value that sits on a threshold from being flagged for its floating-point error.
 MARGIN = 1e-6
@@ -36,14 +36,10 @@ def unusual_for_the_hour(
     A zone's hour of the day usually has one reading per day, and its medians come from a window.
     Groups of more than `max_group_rows` rows get the same medians from distributed counts.
     """
-    hot = hot_groups(usable(landed, "zone_id").withColumn("hour", F.hour("ts")), _GROUP, max_group_rows)
-    readings = current_readings(landed).select("zone_id", F.hour("ts").alias("hour"), "ts", "ci_direct")
-    if hot is None:
-        described = _describe_in_one_task(readings)
-    else:
-        described = _describe_in_one_task(readings.join(hot, _GROUP, "left_anti")).unionByName(
-            _describe_distributed(materialize(readings.join(hot, _GROUP, "left_semi")))
-        )
+    hour = F.hour("ts").alias("hour")
+    hot = hot_groups(landed.select("zone_id", hour).dropna(), _GROUP, max_group_rows)
+    readings = current_readings(landed).select("zone_id", hour, "ts", "ci_direct")
+    described = treat_hot_apart(readings, hot, _describe_in_one_task, _describe_distributed)
     is_far = F.expr(_DEVIATION) - spreads * F.col("spread") > MARGIN
     return described.where((F.col("n_rows") >= min_readings) & is_far).select(
         "zone_id", "ts", "ci_direct", "typical", "spread"
@@ -58,6 +54,7 @@ def _describe_in_one_task(readings: DataFrame) -> DataFrame:
 
 
 def _describe_distributed(readings: DataFrame) -> DataFrame:
+    readings = stage(readings)
     typical = exact_percentiles(readings, _GROUP, "ci_direct", {"typical": 0.5})
     centred = readings.join(lookup_side(typical), _GROUP)
     deviations = centred.withColumn("deviation", F.expr(_DEVIATION))
@@ -66,10 +63,18 @@ def _describe_distributed(readings: DataFrame) -> DataFrame:
 
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frozen meters: six or more hours in a row with identical values."""
+    """Frozen meters: six or more hours in a row with the very same two values.
+
+    One row per run of current readings. Runs at zero are listed too, since a wholly clean zone
+    cannot be told from a dead meter by its values.
+    """
     return frozen_runs(current_readings(READINGS.read(spark, data_dir)))
 
 
 def hour_of_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings far from what is usual for their zone at that time of day."""
+    """Readings far from what is usual for their zone at that time of day, for review.
+
+    `typical` is the median for the zone and UTC hour, and `spread` the median distance from it. A
+    current reading is listed if it is over six spreads away, in a group of at least ten.
+    """
     return unusual_for_the_hour(READINGS.read(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.parsing import parse_flag
+from gridtally.functions.validity import filled_or_null
 from gridtally.sources.warehouse import READINGS
 
 NO_SOURCE = "(none)"
@@ -23,21 +24,27 @@ def estimated_shares(readings: DataFrame) -> DataFrame:
     )
     pieces = F.transform(F.split("data_source", ";"), lambda piece: F.trim(piece))
     bodies = F.array_distinct(F.array_remove(pieces, ""))
+    method = F.when(F.col("flag"), filled_or_null("estimation_method")).alias("method")
+    counts = (F.expr(f"sum(IF({test}, count, 0)) AS {name}") for name, test in _FLAG_COUNTS.items())
     by_method = (
         combinations.withColumn("flag", parse_flag("data_estimated"))
         .withColumn("source", F.explode_outer(bodies))
         .fillna(NO_SOURCE, "source")
-        .groupBy("source", "year", F.expr("IF(flag, nullif(estimation_method, ''), NULL) AS method"))
-        .agg(*(F.expr(f"sum(IF({test}, count, 0)) AS {name}") for name, test in _FLAG_COUNTS.items()))
+        .groupBy("source", "year", method)
+        .agg(*counts)
     )
+    most_used_first = F.when(F.isnotnull("method"), F.struct(-F.col("n_estimated"), "method"))
     return by_method.groupBy("source", "year").agg(
         *(F.sum(name).alias(name) for name in _FLAG_COUNTS),
         F.expr("try_divide(sum(n_estimated), sum(n_estimated + n_measured)) AS estimated_share"),
-        F.min_by("method", F.when(F.isnotnull("method"), F.struct(-F.col("n_estimated"), "method")))
-        .alias("top_method"),
+        F.min_by("method", most_used_first).alias("top_method"),
     )
 
 
 def estimated_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each reporting body's data is estimated rather than measured, per year."""
+    """How much of each reporting body's data is estimated rather than measured, per year.
+
+    A row counts once for each body that its `data_source` lists, or for `(none)`. Rows with an
+    unreadable flag are counted apart and left out of the share.
+    """
     return estimated_shares(READINGS.read(spark, data_dir))

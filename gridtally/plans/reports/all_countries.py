@@ -64,6 +64,12 @@ def _file_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def all_reports_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the annual, monthly and ranking files of every country; return their manifest."""
-    return publish(READINGS.read(spark, data_dir), run_folder(spark, "all-reports"))
+def all_reports_resumable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the annual, monthly and ranking files of every country, and return their manifest.
+
+    One row per file: its country, its number of data lines, their first and last date, and the sums
+    of their means as a checksum. A restart in the same folder writes only what is missing or stale.
+    """
+    return publish(READINGS.read(spark, data_dir), output_dir or run_folder(spark, "all-reports"))

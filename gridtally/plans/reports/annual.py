@@ -12,13 +12,15 @@ from gridtally.functions.parsing import parse_leading_year, parse_number
 from gridtally.functions.paths import is_result_path
 from gridtally.functions.validity import filled_or_null, is_filled
 from gridtally.operators import stats
+from gridtally.operators.ranking import top_k
 from gridtally.operators.readings import CORE_FIELDS, usable
 from gridtally.plans.reports.inputs import csv_as_table, is_text_mode, read_as_table
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
+from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import split_by_position
-from gridtally.sources.folders import read_text_folder
-from gridtally.sources.warehouse import CSV_LINES, READINGS
+from gridtally.sources.folders import scan_text_folder
+from gridtally.sources.warehouse import CONVERTED, CSV_LINES, READINGS
 from gridtally.storage.workspace import materialize, run_folder
 
 # Names that the consumers of the files and the dashboards rely on.
@@ -45,7 +47,7 @@ def run(
     """
     is_input = ~is_result_path()
     if is_text_mode(mode, file_format):
-        rows, zone = rows_from_text(read_text_folder(spark, input_dir, is_input)), "zone_id"
+        rows, zone = rows_from_text(scan_text_folder(spark, input_dir, is_input)), "zone_id"
     else:
         fields = (*CORE_FIELDS, "zone_name", "zone_id")
         table = read_as_table(spark, input_dir, file_format, fields, is_input)
@@ -64,7 +66,7 @@ def rows_from_text(lines: DataFrame) -> DataFrame:
         "cfe_pct": parse_number,
     }
     rows = split_by_position(lines.where(~is_result_path()), parsers)
-    return rows.dropna().withColumnRenamed("ts", "date")
+    return rows.withColumnRenamed("ts", "date")
 
 
 def rows_from_table(readings: DataFrame) -> DataFrame:
@@ -115,36 +117,76 @@ def zone_statistics(readings: DataFrame, zone: str = "zone_id") -> DataFrame:
 
 
 def annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly statistics per country and zone id, in the order of the report."""
+    """How clean each zone was in each year: the annual report without its files.
+
+    One row per country code, year (`date`) and zone id, in that order, with the mean, minimum and
+    maximum of carbon intensity and of the carbon-free share. Repeated rows all count.
+    """
     return zone_statistics(READINGS.read(spark, data_dir)).orderBy(
         "country_code", "date", "zone_id"
     )
 
 
-def annual_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual report by zone id, from CSV lines read by position."""
+def annual_report_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the annual report by zone id from raw CSV text, and return its rows.
+
+    Fields are taken by position, cutting at every comma, so files with any header are read. A line
+    counts if it starts with four digits (its year) and has a zone id and both numbers.
+    """
     rows = rows_from_text(CSV_LINES.read(spark, data_dir))
-    return publish(rows, "zone_id", run_folder(spark, "annual-report"))
+    return publish(rows, "zone_id", output_dir or run_folder(spark, "annual-report"))
+
 
+def annual_report_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the annual report by zone name from checked CSV files, and return its rows.
 
-def annual_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual report by zone name, from CSV files with checked headers."""
+    Files without the standard header are logged as errors and skipped. Quotes are honoured, and a
+    line counts if it has a valid time, a zone name and both numbers.
+    """
     lines = CSV_LINES.read(spark, data_dir).where(~is_result_path())
     rows = rows_from_table(csv_as_table(lines, (*CORE_FIELDS, "zone_name")))
-    return publish(rows, "zone_name", run_folder(spark, "annual-report"))
+    return publish(rows, "zone_name", output_dir or run_folder(spark, "annual-report"))
+
 
+def annual_report_parquet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the annual report by zone name from the typed readings, and return its rows.
 
-def annual_report_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual report by zone name, from the typed readings."""
+    One row per country code, year and zone name. In the files the name stands under the heading
+    `zone_id`, so that both modes give files of one layout.
+    """
     rows = rows_from_table(READINGS.read(spark, data_dir))
-    return publish(rows, "zone_name", run_folder(spark, "annual-report"))
+    return publish(rows, "zone_name", output_dir or run_folder(spark, "annual-report"))
+
+
+def annual_report_converted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the annual report by zone name from a converter's Parquet, and return its rows.
+
+    Those files hold every value as text. Values are parsed first, so minima and maxima are those of
+    the numbers and not of their spelling.
+    """
+    rows = rows_from_table(normalize(CONVERTED.read(spark, data_dir)))
+    return publish(rows, "zone_name", output_dir or run_folder(spark, "annual-report"))
 
 
-def annual_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the report by zone id and return the text of its files, line by line."""
+def annual_result_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the annual report by zone id, and return its files as consumers will read them.
+
+    One row per country code and line. Line 1 is the header, with null `year` and `zone_id`. Numbers
+    have six decimals, and an id is quoted only if it holds a comma, a quote or a line break.
+    """
     report = materialize(zone_statistics(READINGS.read(spark, data_dir)))
     lines = report_files.lay_out(file_rows(report, "zone_id"), "date", "zone_id")
-    report_files.publish(lines, run_folder(spark, "annual-report"))
+    report_files.publish(lines, output_dir or run_folder(spark, "annual-report"))
     return lines.selectExpr(
         "country_code",
         "line_no",
@@ -154,9 +196,24 @@ def annual_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def annual_points_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every zone's yearly statistics as time-series points, and return them."""
+def annual_points_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver each zone's yearly statistics to the dashboards' target, and return the points.
+
+    One row per year and zone id, with its `line` in line protocol. A point is stamped 1 January of
+    the year before, and replaces an earlier point of that zone and time.
+    """
     rows = rows_from_table(READINGS.read(spark, data_dir))
     yearly = materialize(points(stats.partials(rows, "date", "zone_id")))
-    FolderSink(spark, run_folder(spark, "points")).deliver(TARGET, yearly)
+    FolderSink(spark, output_dir or run_folder(spark, "points")).deliver(TARGET, yearly)
     return yearly.select("year", "zone_id", "time_ns", *stats.STATISTICS, "line")
+
+
+def annual_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of each country's annual report, to look over before it is published.
+
+    The rows are those of `annual_stats`, with their `position` in the country's file.
+    """
+    report = zone_statistics(READINGS.read(spark, data_dir))
+    return top_k(report, ["country_code"], ["date", "zone_id"], report_files.PREVIEW_ROWS)

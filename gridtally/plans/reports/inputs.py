@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.sources.csv_lines import CheckedFiles
-from gridtally.sources.folders import read_parquet_folder, read_text_folder
+from gridtally.sources.folders import read_parquet_folder, scan_text_folder
 
 
 class Mode(StrEnum):
@@ -40,15 +41,22 @@ def read_as_table(
     file_format: str,
     fields: Sequence[str],
     only: Column | None = None,
+    country: str | None = None,
 ) -> DataFrame:
     """`file_path` and the typed `fields` from the files whose path meets `only`.
 
-    A Parquet folder may hold landed files or be a store that the ingest job has filled.
+    A Parquet folder may hold landed files or be a store that the ingest job has filled. Of a store,
+    only the partition of `country` is opened, if one is given.
     """
     if Format(file_format) is Format.CSV:
-        return csv_as_table(read_text_folder(spark, folder, only), fields)
+        return csv_as_table(scan_text_folder(spark, folder, only), fields)
     store = ReadingStore(spark, folder)
-    rows = store.readings() if store.exists() else read_parquet_folder(spark, folder)
+    if not store.exists():
+        rows = read_parquet_folder(spark, folder)
+    elif country:
+        rows = store.readings().where(F.col("country_code") == country)
+    else:
+        rows = store.readings()
     return (rows if only is None else rows.where(only)).select("file_path", *fields)
 
 

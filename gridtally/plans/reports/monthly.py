@@ -17,9 +17,10 @@ from gridtally.operators.readings import CORE_FIELDS, STRICT_FIELDS, usable
 from gridtally.plans.reports.inputs import csv_as_table, is_text_mode, read_as_table
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
+from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import split_by_position
-from gridtally.sources.folders import read_text_folder
-from gridtally.sources.warehouse import CSV_LINES, READINGS
+from gridtally.sources.folders import scan_text_folder
+from gridtally.sources.warehouse import CONVERTED, CSV_LINES, READINGS
 from gridtally.storage.workspace import materialize, run_folder
 
 # Names and orders that the consumers of the files and the dashboards rely on.
@@ -41,17 +42,20 @@ def run(
     save_points: bool = False,
     sink: PointSink | None = None,
     country: str = DEFAULT_COUNTRY,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish a country's monthly report from a folder of hourly files, and return its rows.
 
-    With `save_points` the means also go to `sink`, by default to `<result_dir>/points`.
+    With `save_points` the means also go to `sink`, by default to `<result_dir>/points`. Text mode
+    always asks for all four measures, and table mode does if it is `strict`.
     """
     is_input = is_of_country(country)
     if is_text_mode(mode, file_format):
-        months = means_from_text(read_text_folder(spark, input_dir, is_input), country)
+        months = means_from_text(scan_text_folder(spark, input_dir, is_input), country)
     else:
-        table = read_as_table(spark, input_dir, file_format, CORE_FIELDS, is_input)
-        months = means_from_table(table, country)
+        fields = (*CORE_FIELDS, *STRICT_FIELDS) if strict else CORE_FIELDS
+        table = read_as_table(spark, input_dir, file_format, fields, is_input, country)
+        months = means_from_table(table, country, strict)
     if not save_points:
         return publish(months, result_dir)
     return publish(months, result_dir, sink or FolderSink(spark, f"{result_dir}/points"))
@@ -71,7 +75,6 @@ def means_from_text(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFra
     parsers |= dict.fromkeys(STRICT_FIELDS, filled_or_null)
     return (
         split_by_position(lines.where(is_of_country(country)), parsers)
-        .dropna()
         .groupBy(F.col("ts").alias("date"))
         .agg(*stats.aggregates("mean"))
         .select(F.lit(country).alias("country_code"), "*")
@@ -92,6 +95,14 @@ def means_from_table(
     )
 
 
+def means_of_all_countries(readings: DataFrame, *required: str) -> DataFrame:
+    """Per `country_code` and month (`date`), the means of the rows that also have `required`."""
+    rows = usable(readings, *required).withColumn("month", month_number("ts"))
+    return stats.finish(stats.country_partials(rows, "month")).select(
+        "country_code", month_label("month").alias("date"), "n_rows", *stats.MEANS
+    )
+
+
 def sections(months: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per `country_code`, all months in order (`full`) and the four rankings, with `position`."""
     in_order = F.row_number().over(Window.partitionBy("country_code").orderBy("date"))
@@ -143,26 +154,90 @@ def export_points(months: DataFrame, sink: PointSink) -> DataFrame:
     return points.select("date", "time_ns", *stats.MEANS, "line")
 
 
-def monthly_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly report from CSV lines read by position, with the strict field check."""
+def monthly_report_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the monthly report of country IT from raw CSV text, and return its sections.
+
+    Section `full` lists all months, and four more list the five highest and lowest by each mean.
+    Fields are taken by position, and a line must fill all four measures. A time that cannot be read
+    is reported as a date of its own, so that damaged input shows.
+    """
     months = means_from_text(CSV_LINES.read(spark, data_dir))
-    return publish(months, run_folder(spark, "monthly-report"))
+    return publish(months, output_dir or run_folder(spark, "monthly-report"))
+
 
+def monthly_report_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the monthly report of country IT from checked CSV files, and return its sections.
 
-def monthly_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly report from CSV files with checked headers."""
+    Files without the standard header are logged as errors and skipped. Quotes are honoured, and a
+    line counts if it has a valid time and both numbers.
+    """
     lines = CSV_LINES.read(spark, data_dir).where(is_of_country(DEFAULT_COUNTRY))
     months = means_from_table(csv_as_table(lines, CORE_FIELDS))
-    return publish(months, run_folder(spark, "monthly-report"))
+    return publish(months, output_dir or run_folder(spark, "monthly-report"))
 
 
-def monthly_report_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly report from the typed readings."""
+def monthly_report_parquet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the monthly report of country IT from the typed readings, and return its sections.
+
+    One row per section and position. Months are ranked by their means as published, at six
+    decimals, and a tie goes to the earlier month. A month can stand in several rankings.
+    """
     months = means_from_table(READINGS.read(spark, data_dir))
-    return publish(months, run_folder(spark, "monthly-report"))
+    return publish(months, output_dir or run_folder(spark, "monthly-report"))
+
+
+def monthly_report_converted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the monthly report of country IT from a converter's Parquet; return its sections.
+
+    Sanitised column names and text values are brought to the canonical ones first. A row whose time
+    or numbers cannot be read is left out.
+    """
+    months = means_from_table(normalize(CONVERTED.read(spark, data_dir)))
+    return publish(months, output_dir or run_folder(spark, "monthly-report"))
 
 
-def monthly_points_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the monthly means of text mode as time-series points, and return them."""
+def monthly_points_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver the monthly means of text mode to the dashboards' target, and return the points.
+
+    One row per date of country IT, stamped with the start of its month, or with 0 if it is no
+    month. Delivering the same means again adds nothing.
+    """
     months = materialize(means_from_text(CSV_LINES.read(spark, data_dir)))
-    return export_points(months, FolderSink(spark, run_folder(spark, "points")))
+    return export_points(months, FolderSink(spark, output_dir or run_folder(spark, "points")))
+
+
+def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's monthly means side by side, without writing any file.
+
+    One row per country code and month (`date`), with the number of rows behind its two means.
+    """
+    return means_of_all_countries(READINGS.read(spark, data_dir))
+
+
+def monthly_means_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's monthly means over only the rows that have all four measures.
+
+    This is the field check of text mode applied to typed readings, so that figures from the two
+    kinds of input can be compared. The columns are those of `monthly_means`.
+    """
+    return means_of_all_countries(READINGS.read(spark, data_dir), *STRICT_FIELDS)
+
+
+def monthly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's five highest and lowest months by both means, without writing any file.
+
+    One row per country code, ranking and position, ranked as in the monthly report.
+    """
+    return extreme_months(monthly_means(spark, data_dir), ["country_code"], "date").select(
+        "country_code", "ranking", "position", "date", *stats.MEANS
+    )

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import month_label, month_number, time_literal
-from gridtally.operators.readings import DELIVERY_ORDER, MESSAGE_ORDER, current_readings, usable
+from gridtally.operators.readings import (
+    DELIVERY_ORDER,
+    MESSAGE_ORDER,
+    current_readings,
+    greatest_per_key,
+    usable,
+)
+from gridtally.operators.stats import MEASURES, row_count
 from gridtally.sources.warehouse import FEED, READINGS
 
 AUDIT_DATE = datetime(2024, 2, 1)
@@ -55,11 +62,67 @@ def means_as_of(landed: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def repeat_bias(landed: DataFrame) -> DataFrame:
+    """Yearly zone means over all delivered rows, beside those that count each hour once."""
+    sums = {f"{name}_sum": F.sum(column) for name, column in MEASURES.items()}
+    readings = current_readings(landed, n_rows=F.count("*"), **sums)
+    return readings.groupBy(F.year("ts").alias("year"), "zone_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_readings"),
+        (F.sum("carbon_sum") / F.sum("n_rows")).alias("carbon_all_rows"),
+        F.avg("ci_direct").alias("carbon_current"),
+        (F.sum("cfe_sum") / F.sum("n_rows")).alias("cfe_all_rows"),
+        F.avg("cfe_pct").alias("cfe_current"),
+    )
+
+
+def standing_by_file(landed: DataFrame) -> DataFrame:
+    """Per file with usable rows, how many of them are the current reading of their hour.
+
+    Of equal deliveries, the one with the greatest path stands, so two copies are never both spare.
+    """
+    rows = usable(landed, "zone_id")
+    current = greatest_per_key(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, "file_path"])
+    return (
+        rows.groupBy("file_path")
+        .agg(row_count("n_usable"))
+        .join(current.groupBy("file_path").agg(row_count("n_current")), "file_path", "left")
+        .fillna(0, "n_current")
+        .withColumn("is_superseded", F.col("n_current") == 0)
+    )
+
+
 def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which published monthly zone means the feed changes, and to what."""
+    """Which published monthly zone means the feed changes, and to what.
+
+    One row per zone and month in which the feed adds an hour, or alters one with a message at least
+    as recent as its file. The means before are null for a month that only the feed has.
+    """
     return restatements(READINGS.read(spark, data_dir), FEED.read(spark, data_dir))
 
 
 def annual_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly means as known on 1 February 2024, beside today's."""
+    """The yearly means as known on 1 February 2024, beside today's, to explain why they moved.
+
+    One row per year and zone. Both sides count each hour once; the past side (`_then`) sees only
+    the files that had landed before that day.
+    """
     return means_as_of(READINGS.read(spark, data_dir), AUDIT_DATE)
+
+
+def annual_repeat_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and revised deliveries pull the yearly means.
+
+    The reports count every delivered row. One row per year and zone sets those means beside the
+    means of the current readings, with both counts.
+    """
+    return repeat_bias(READINGS.read(spark, data_dir))
+
+
+def superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed files later deliveries have replaced entirely, and so can be archived.
+
+    One row per file with usable rows. Taking away all files that are `is_superseded` changes no
+    current reading.
+    """
+    return standing_by_file(READINGS.read(spark, data_dir))

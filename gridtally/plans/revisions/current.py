@@ -13,7 +13,7 @@ from gridtally.operators.readings import (
 )
 from gridtally.sources.warehouse import FEED, READINGS
 from gridtally.storage.table import Table
-from gridtally.storage.workspace import run_folder
+from gridtally.storage.workspace import materialize, run_folder
 
 _KEY = ["zone_id", "ts"]
 
@@ -58,12 +58,15 @@ class CurrentReadings:
 
         A message wins a tie against a file, but not against itself, so a repeat changes nothing.
         """
-        stored = self._table.read().selectExpr(*_KEY, "updated_at", "message_id AS stored_id")
+        messages = materialize(current_messages(feed))
+        stored = self._table.matching(messages, _KEY, span="ts").selectExpr(
+            *_KEY, "updated_at", "message_id AS stored_id"
+        )
         is_newer = """
             updated_at IS NULL OR received_at > updated_at
             OR (received_at = updated_at AND (stored_id IS NULL OR message_id > stored_id))
         """
-        winners = current_messages(feed).join(stored, _KEY, "left").where(is_newer)
+        winners = messages.join(stored, _KEY, "left").where(is_newer)
         self._table.add(
             winners.selectExpr(
                 *_KEY,
@@ -80,15 +83,27 @@ class CurrentReadings:
         return self._table.read().drop("message_id")
 
 
-def latest_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one current reading per zone and time, collapsing repeats and revisions."""
-    table = Table(spark, run_folder(spark, "latest-readings"))
+def latest_readings_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return one current reading per zone and time, without repeats and revisions.
+
+    The usable row that landed last stands. `n_rows` counts the hour's usable deliveries, and
+    `n_values` the different pairs of values among them; more than one means that it was revised.
+    """
+    table = Table(spark, output_dir or run_folder(spark, "latest-readings"))
     return table.replace(collapse_deliveries(READINGS.read(spark, data_dir)))
 
 
-def feed_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed readings, merge the feed into them, and return the outcome."""
-    stored = CurrentReadings(spark, run_folder(spark, "current-readings"))
+def feed_upsert_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the landed readings, merge the feed's news into them, and return the outcome.
+
+    One row per zone and time. `action` is `inserted` for an hour that only the feed has, `updated`
+    if its last message is at least as recent as its file, and otherwise `kept`.
+    """
+    stored = CurrentReadings(spark, output_dir or run_folder(spark, "current-readings"))
     stored.rebuild(READINGS.read(spark, data_dir))
     stored.merge(FEED.read(spark, data_dir))
     return stored.read()

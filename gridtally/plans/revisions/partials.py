@@ -26,17 +26,29 @@ def country_years(monthly_partials: DataFrame) -> DataFrame:
     totals = monthly_partials.groupBy("country_code", year).agg(
         F.count_distinct("month").cast("int").alias("n_months"),
         F.count_distinct("zone_id").alias("n_zones"),
-        *stats.merged_partials(),
+        *stats.combined(stats.PARTIALS),
     )
     return stats.finish(totals)
 
 
-def monthly_partials_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store mergeable counts, sums and extremes per country, zone and month."""
-    readings = READINGS.read(spark, data_dir)
-    return store_monthly_partials(readings, run_folder(spark, "monthly-partials"))
+def monthly_partials_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return monthly totals from which any coarser report can be derived.
 
+    One row per country code, zone and month: the row count, and the sum, minimum and maximum of
+    both measures. All files count.
+    """
+    path = output_dir or run_folder(spark, "monthly-partials")
+    return store_monthly_partials(READINGS.read(spark, data_dir), path)
 
-def annual_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly country statistics, rolled up from the stored monthly partials alone."""
-    return country_years(monthly_partials_store(spark, data_dir))
+
+def annual_from_partials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Yearly country statistics, rolled up from the stored monthly totals alone.
+
+    One row per country code and year, with its numbers of months, zones and rows. Each month weighs
+    by its rows, so the means equal those of a direct pass over the hours.
+    """
+    return country_years(monthly_partials_store(spark, data_dir, output_dir))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import time_literal
@@ -24,7 +24,7 @@ class AnnualVersions:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, key=["load_year", *_GROUP])
+        self._table = Table(spark, path)
 
     def applied_loads(self) -> list[int]:
         """The load years merged so far."""
@@ -43,6 +43,7 @@ class AnnualVersions:
                 *stats.aggregates("sum", "min", "max"),
             )
         )
+        # One row per calendar year.
         loads = pending.groupBy("load_year").agg(F.max("landed_at")).collect()
         for load_year, landed_through in sorted(loads):
             self._table.add(
@@ -55,30 +56,34 @@ class AnnualVersions:
 
     def versions(self) -> DataFrame:
         """Per load, year and zone: the rows it brought, and the statistics up to and with it."""
-        return stats.finish(self._table.read())
+        keys = ["load_year", *_GROUP]
+        last = self._newest(keys, n_new=F.sum("n_new"))
+        return stats.finish(last.select(*keys, "n_new", *stats.PARTIALS))
+
+    def _newest(self, keys: list[str], **extras: Column) -> DataFrame:
+        """A partial starts with its row count, which rises with every version."""
+        return greatest_per_key(self._table.read(), keys, list(stats.PARTIALS), **extras)
 
     def _next_versions(self, load: DataFrame) -> DataFrame:
-        parts = load.selectExpr("load_year", *_GROUP, "n_rows AS n_new", *stats.PARTIALS)
+        parts = load.selectExpr(*_GROUP, "load_year", "n_rows AS n_new", *stats.PARTIALS)
         if not self._table.exists():
             return parts
-        newest = greatest_per_key(
-            self._table.read(), _GROUP, ["load_year", "n_new", *stats.PARTIALS]
-        )
-        carried = newest.join(load.selectExpr(*_GROUP, "load_year AS next_load"), _GROUP).selectExpr(
-            "next_load AS load_year",
-            *_GROUP,
-            "IF(load_year = next_load, n_new, 0) AS n_new",
-            *stats.PARTIALS,
-        )
         return (
-            parts.union(carried)
-            .groupBy("load_year", *_GROUP)
-            .agg(F.sum("n_new").alias("n_new"), *stats.merged_partials())
+            parts.unionByName(self._newest(_GROUP), allowMissingColumns=True)
+            .groupBy(*_GROUP)
+            .agg(*stats.combined({"load_year": "max", "n_new": "sum", **stats.PARTIALS}))
+            .where("n_new > 0")
         )
 
 
-def incremental_annual_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all loads in order and return every version that was published on the way."""
-    log = AnnualVersions(spark, run_folder(spark, "annual-versions"))
+def incremental_annual_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the yearly zone statistics up to date, and return every version published so far.
+
+    One row per load (a year of landing), year and zone that the load touched: the rows it brought,
+    and the statistics with it. A rerun in the same folder reads only what has landed since.
+    """
+    log = AnnualVersions(spark, output_dir or run_folder(spark, "annual-versions"))
     log.refresh(READINGS.read(spark, data_dir))
     return log.versions()

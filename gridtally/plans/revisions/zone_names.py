@@ -25,5 +25,9 @@ def name_versions(landed: DataFrame) -> DataFrame:
 
 
 def zone_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every name each zone has had, and when."""
+    """Every name each zone has had, and when, to link reports by name with reports by id.
+
+    One row per zone and version. An hour's name is that of its last delivery, and missing hours do
+    not end a version. `valid_to` is the start of the next version, and null for the current one.
+    """
     return name_versions(READINGS.read(spark, data_dir))

@@ -1,4 +1,4 @@
 """Each zone's readings as a time series: curves, patterns, gap filling and downsampling.
 
-The functions here take the output of `operators.readings.current_readings`.
+An argument called `series` is the output of `operators.readings.current_readings`.
 """

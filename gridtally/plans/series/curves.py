@@ -5,21 +5,28 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import DAY, HOUR, WEEK, from_epoch_micros, is_on_the_hour
 from gridtally.operators.readings import current_readings
+from gridtally.operators.skew import hot_groups, treat_hot_apart
 from gridtally.operators.timeline import block_order, in_blocks, with_decayed_mean, with_trailing
 from gridtally.sources.warehouse import READINGS
 
 NEGLIGIBLE = 1e-6
+# A zone with more rows than this off the hour may have far more than 168 readings in a week.
+MAX_OFF_HOUR_ROWS = 2000
 
+# Long blocks keep the week that is copied into each of them a small share of the shuffle.
+_TRAILING_BLOCK = 13 * WEEK
 
-def trailing_means(series: DataFrame) -> DataFrame:
-    """For every reading, statistics of the day and the week that end with it.
 
-    Missing hours shrink a span; they are not filled.
+def trailing_means(landed: DataFrame, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS) -> DataFrame:
+    """For every current reading, statistics of the day and the week that end with it.
+
+    Missing hours shrink a span; they are not filled. Sliding frames are quickest for hourly zones,
+    but their work grows with the square of the readings in a span. Zones that report much more
+    often get the same sums from running aggregates.
     """
-    carbon = F.col("ci_direct")
-    day_sums = {"n_day": F.lit(1), "carbon_day": carbon, "cfe_day": F.col("cfe_pct")}
-    days = with_trailing(series, DAY, day_sums, {"carbon_day_max": carbon})
-    return with_trailing(days, WEEK, {"n_week": F.lit(1), "carbon_week": carbon}).selectExpr(
+    dense = hot_groups(landed.where(~is_on_the_hour("ts")), ["zone_id"], max_off_hour_rows)
+    series = current_readings(landed).drop("landed_at")
+    return treat_hot_apart(series, dense, _sliding_totals, _running_totals).selectExpr(
         "zone_id",
         "ts",
         "n_day",
@@ -31,6 +38,27 @@ def trailing_means(series: DataFrame) -> DataFrame:
     )
 
 
+def _sliding_totals(series: DataFrame) -> DataFrame:
+    day, week = (block_order().rangeBetween(1 - span, 0) for span in (DAY, WEEK))
+    totals = {
+        "n_day": F.count("*").over(day),
+        "carbon_day": F.sum("ci_direct").over(day),
+        "carbon_day_max": F.max("ci_direct").over(day),
+        "cfe_day": F.sum("cfe_pct").over(day),
+        "n_week": F.count("*").over(week),
+        "carbon_week": F.sum("ci_direct").over(week),
+    }
+    blocks = in_blocks(series, before=WEEK, length=_TRAILING_BLOCK)
+    return blocks.withColumns(totals).where("is_home").select(*series.columns, *totals)
+
+
+def _running_totals(series: DataFrame) -> DataFrame:
+    carbon = F.col("ci_direct")
+    day_sums = {"n_day": F.lit(1), "carbon_day": carbon, "cfe_day": F.col("cfe_pct")}
+    days = with_trailing(series, DAY, day_sums, {"carbon_day_max": carbon})
+    return with_trailing(days, WEEK, {"n_week": F.lit(1), "carbon_week": carbon})
+
+
 def smooth(series: DataFrame, half_life_hours: int = 24) -> DataFrame:
     """Carbon intensity averaged over the zone's whole past, with weights that fade with age."""
     rows = series.select("zone_id", "ts", "ci_direct")
@@ -62,15 +90,27 @@ def fill_short_gaps(series: DataFrame, max_step_hours: int = 7) -> DataFrame:
 
 
 def rolling_day_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing day and week averages for every zone hour."""
-    return trailing_means(current_readings(READINGS.read(spark, data_dir)))
+    """Trailing day and week averages for every zone hour, as calm curves for dashboards.
+
+    One row per current reading. Its day is the 24 hours that end with it and its week the 168,
+    across month and year ends; `n_day` and `n_week` tell how many readings they hold.
+    """
+    return trailing_means(READINGS.read(spark, data_dir))
 
 
 def smoothed_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's carbon intensity, exponentially smoothed with a half-life of one day."""
+    """Each zone's carbon intensity, exponentially smoothed with a half-life of one day.
+
+    One row per current reading. Weights follow the time that has passed and not the number of rows,
+    so after an outage the old readings count for little. A result below a millionth is given as 0.
+    """
     return smooth(current_readings(READINGS.read(spark, data_dir)))
 
 
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular hourly series per zone, with outages of up to six hours interpolated."""
+    """A regular hourly series per zone, for tools that cannot take holes.
+
+    It has the current on-the-hour readings, and straight lines across outages of up to six hours,
+    marked `is_filled`. Longer outages stay empty; see `long_gap_reconstruction` for those.
+    """
     return fill_short_gaps(current_readings(READINGS.read(spark, data_dir)))

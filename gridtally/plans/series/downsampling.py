@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import day_of, month_label, month_number
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
-from gridtally.shipping import ship_package
 from gridtally.sources.warehouse import READINGS
 
 _CURVE_SCHEMA = (
@@ -55,7 +54,6 @@ def step_curves(series: DataFrame, tolerance: float = 10) -> DataFrame:
             }
         )
 
-    ship_package(series.sparkSession)
     return (
         series.select("zone_id", month_number("ts").alias("month"), "ts", "ci_direct")
         .groupBy("zone_id", "month")
@@ -81,10 +79,18 @@ def _steps(values: Iterable[float], tolerance: float) -> Iterator[tuple[int, flo
 
 
 def dashboard_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly series reduced to days, keeping first, last, lowest and highest."""
+    """The hourly series reduced to days, without losing the peaks that a chart must show.
+
+    One row per zone and UTC day: the means of its current readings, and its first, last, lowest and
+    highest carbon values, the last two with the time at which they first occurred.
+    """
     return daily_outline(current_readings(READINGS.read(spark, data_dir)))
 
 
 def compressed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's carbon intensity as a step curve that is never more than 10 g off."""
+    """Each zone's carbon intensity as a step curve that is never more than 10 g off, to archive.
+
+    One row per zone and month. A current reading is represented by the entry of `levels` that
+    belongs to the last of `starts` at or before it.
+    """
     return step_curves(current_readings(READINGS.read(spark, data_dir)))

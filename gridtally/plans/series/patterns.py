@@ -73,15 +73,27 @@ def monthly_ramps(series: DataFrame) -> DataFrame:
 
 
 def cleanest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's cleanest four hours of every day, for scheduling flexible loads."""
+    """Each zone's cleanest four hours of every day, for scheduling flexible loads.
+
+    One row per zone and UTC day on which four successive hourly readings start, with the slot's
+    mean beside the whole day's.
+    """
     return cleanest_slots(current_readings(READINGS.read(spark, data_dir)))
 
 
 def carbon_free_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a zone ran at least 90 percent carbon-free without a break."""
+    """The periods in which a zone ran at least 90 percent carbon-free without a break.
+
+    One row per streak of current readings exactly one hour apart, however short. A missing hour
+    ends a streak, since nothing is known about it.
+    """
     return clean_streaks(current_readings(READINGS.read(spark, data_dir)))
 
 
 def steepest_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's sharpest hourly rise and fall in carbon intensity per month."""
+    """How fast each zone's carbon intensity moves, which tells how soon a reading is stale.
+
+    A ramp is the change since the reading exactly one hour earlier. One row per zone and month has
+    their mean size, and the sharpest rise and fall with the time of each.
+    """
     return monthly_ramps(current_readings(READINGS.read(spark, data_dir)))

@@ -34,5 +34,9 @@ def sample_zone_years(series: DataFrame, size: int = 50, seed: int = 0) -> DataF
 
 
 def stratified_reading_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 50 readings of every zone and year, for quick exploration."""
+    """Up to 50 current readings of every zone and year, for quick exploration.
+
+    Within a zone and year every reading is equally likely, and `weight` says how many readings a
+    row stands for. A rerun draws the same rows.
+    """
     return sample_zone_years(current_readings(READINGS.read(spark, data_dir)))

@@ -29,5 +29,9 @@ def similar_zones(readings: DataFrame, k: int = 3, leaf_size: int = LEAF_SIZE) -
 
 
 def approx_similar_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three peers for every zone and year, for benchmarking."""
+    """Three peers from anywhere for every zone and year, to benchmark it against.
+
+    Zones are compared by their mean carbon intensity in each hour of the day. `distance` is exact;
+    with over a thousand zones in a year, a peer may be near rather than nearest.
+    """
     return similar_zones(READINGS.read(spark, data_dir))

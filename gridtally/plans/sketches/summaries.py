@@ -62,12 +62,20 @@ def distinct_zone_hours(rows: DataFrame) -> DataFrame:
 
 
 def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of carbon intensity per country and period, from one pass."""
+    """Cheap quantiles of carbon intensity per country, by month, by year and overall.
+
+    One row per country and period. `n_rows` is exact, and the rank of each quantile is well within
+    half a percent of it.
+    """
     return carbon_quantiles(READINGS.read(spark, data_dir))
 
 
 def approx_distinct_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct zone hours the files and the feed hold together."""
+    """About how many zone hours the files and the feed cover together, to watch duplication.
+
+    One row per country and period (a year, or `all`), with the exact number of rows beside an
+    estimate whose standard error is under one percent.
+    """
     files, feed = (
         table.read(spark, data_dir).select("country", "zone_id", "ts") for table in (READINGS, FEED)
     )

@@ -1,189 +1,153 @@
-"""All named queries. Each takes a session and the folder of the warehouse tables."""
+"""All named queries, by subject.
 
-from gridtally.plans.comparisons.distributions import (
-    carbon_cfe_relation,
-    country_percentiles,
-    intensity_duration_curve,
-)
-from gridtally.plans.comparisons.peers import country_hourly_comparison, zone_vs_country_gap
-from gridtally.plans.comparisons.rankings import (
-    extreme_hours_by_country,
-    monthly_rankings_by_zone,
-    zone_league_table,
-)
-from gridtally.plans.comparisons.rollups import calendar_rollup, local_hour_profile
-from gridtally.plans.comparisons.trends import (
-    seasonal_decomposition,
-    year_over_year_change,
-    zone_carbon_trend,
-)
-from gridtally.plans.ingest.backfill import hourly_points_retention
-from gridtally.plans.ingest.export import country_csv_export
-from gridtally.plans.ingest.folders import (
-    converted_parquet_normalize,
-    csv_parquet_reconciliation,
-    file_country_inventory,
-    mixed_source_annual_stats,
-)
-from gridtally.plans.ingest.store import csv_line_quarantine, csv_to_parquet_ingest
-from gridtally.plans.models.anomalies import learned_anomaly_scores
-from gridtally.plans.models.clusters import daily_shape_clusters, zone_year_clusters
-from gridtally.plans.models.correlation import correlated_zone_groups
-from gridtally.plans.models.forecasts import day_ahead_forecast, monthly_outlook
-from gridtally.plans.models.levels import coverage_adjusted_monthly_means, level_shift_segments
-from gridtally.plans.models.lifecycle import estimated_flag_classifier, lifecycle_imputation
-from gridtally.plans.models.reconstruction import long_gap_reconstruction
-from gridtally.plans.quality.clipping import clipped_annual_means
-from gridtally.plans.quality.coverage import coverage_gaps, monthly_completeness
-from gridtally.plans.quality.files import (
-    csv_header_audit,
-    implausible_readings,
-    required_field_audit,
-)
-from gridtally.plans.quality.outliers import hour_of_day_outliers, stuck_value_runs
-from gridtally.plans.quality.provenance import estimated_share_by_source
-from gridtally.plans.reports.all_countries import all_reports_resumable
-from gridtally.plans.reports.annual import (
-    annual_points_export,
-    annual_report_csv,
-    annual_report_parquet,
-    annual_report_text,
-    annual_result_lines,
-    annual_stats,
-)
-from gridtally.plans.reports.monthly import (
-    monthly_points_export,
-    monthly_report_csv,
-    monthly_report_parquet,
-    monthly_report_text,
-)
-from gridtally.plans.revisions.audits import annual_stats_as_of, monthly_restatements
-from gridtally.plans.revisions.current import feed_upsert_readings, latest_readings_table
-from gridtally.plans.revisions.partials import annual_from_partials, monthly_partials_store
-from gridtally.plans.revisions.refresh import incremental_annual_refresh
-from gridtally.plans.revisions.zone_names import zone_name_history
-from gridtally.plans.series.curves import gap_filled_series, rolling_day_means, smoothed_intensity
-from gridtally.plans.series.downsampling import compressed_series, dashboard_daily_series
-from gridtally.plans.series.patterns import (
-    carbon_free_streaks,
-    cleanest_daily_window,
-    steepest_ramps,
-)
-from gridtally.plans.sketches.sampling import stratified_reading_sample
-from gridtally.plans.sketches.similar_zones import approx_similar_zones
-from gridtally.plans.sketches.summaries import (
-    approx_distinct_zone_hours,
-    approx_intensity_quantiles,
-)
-from gridtally.streaming.landing import (
-    stream_annual_stats,
-    stream_csv_ingest,
-    stream_monthly_rankings,
-)
-from gridtally.streaming.means import (
-    stream_daily_means_late_split,
-    stream_revised_monthly_means,
-    stream_sliding_country_means,
-)
-from gridtally.streaming.monitors import (
-    stream_estimate_errors,
-    stream_high_carbon_episodes,
-    stream_latest_per_zone,
-    stream_silent_zones,
-)
+Each takes a session and the folder of the warehouse tables, and returns a DataFrame. One that
+writes files or tables also takes an `output_dir`; without it, it uses a new folder under
+`spark.checkpoint.dir`.
+"""
 
-_ALL = (
-    # reports
-    all_reports_resumable,
-    annual_stats,
-    annual_report_text,
-    annual_report_csv,
-    annual_report_parquet,
-    annual_result_lines,
-    annual_points_export,
-    monthly_report_text,
-    monthly_report_csv,
-    monthly_report_parquet,
-    monthly_points_export,
-    # ingest
-    hourly_points_retention,
-    country_csv_export,
-    converted_parquet_normalize,
-    file_country_inventory,
-    mixed_source_annual_stats,
-    csv_parquet_reconciliation,
-    csv_to_parquet_ingest,
-    csv_line_quarantine,
-    # revisions
-    monthly_restatements,
-    annual_stats_as_of,
-    latest_readings_table,
-    feed_upsert_readings,
-    monthly_partials_store,
-    annual_from_partials,
-    incremental_annual_refresh,
-    zone_name_history,
-    # comparisons
-    country_percentiles,
-    intensity_duration_curve,
-    carbon_cfe_relation,
-    zone_vs_country_gap,
-    country_hourly_comparison,
-    monthly_rankings_by_zone,
-    zone_league_table,
-    extreme_hours_by_country,
-    calendar_rollup,
-    local_hour_profile,
-    year_over_year_change,
-    zone_carbon_trend,
-    seasonal_decomposition,
-    # series
-    rolling_day_means,
-    smoothed_intensity,
-    gap_filled_series,
-    dashboard_daily_series,
-    compressed_series,
-    cleanest_daily_window,
-    carbon_free_streaks,
-    steepest_ramps,
-    # quality
-    clipped_annual_means,
-    coverage_gaps,
-    monthly_completeness,
-    csv_header_audit,
-    required_field_audit,
-    implausible_readings,
-    stuck_value_runs,
-    hour_of_day_outliers,
-    estimated_share_by_source,
-    # sketches
-    stratified_reading_sample,
-    approx_similar_zones,
-    approx_intensity_quantiles,
-    approx_distinct_zone_hours,
-    # models
-    learned_anomaly_scores,
-    zone_year_clusters,
-    daily_shape_clusters,
-    correlated_zone_groups,
-    day_ahead_forecast,
-    monthly_outlook,
-    level_shift_segments,
-    coverage_adjusted_monthly_means,
-    lifecycle_imputation,
-    estimated_flag_classifier,
-    long_gap_reconstruction,
-    # streaming
-    stream_annual_stats,
-    stream_monthly_rankings,
-    stream_csv_ingest,
-    stream_daily_means_late_split,
-    stream_sliding_country_means,
-    stream_revised_monthly_means,
-    stream_latest_per_zone,
-    stream_high_carbon_episodes,
-    stream_silent_zones,
-    stream_estimate_errors,
+from gridtally.plans.comparisons import distributions, peers, rankings, rollups, trends
+from gridtally.plans.ingest import backfill, export, folders, store
+from gridtally.plans.models import (
+    anomalies,
+    clusters,
+    correlation,
+    forecasts,
+    levels,
+    lifecycle,
+    reconstruction,
 )
+from gridtally.plans.quality import clipping, coverage, delays, files, modes, outliers, provenance
+from gridtally.plans.reports import all_countries, annual, monthly
+from gridtally.plans.revisions import audits, current, partials, refresh, zone_names
+from gridtally.plans.series import curves, downsampling, patterns
+from gridtally.plans.sketches import sampling, similar_zones, summaries
+from gridtally.streaming import landing, means, monitors
+
+SUBJECTS = {
+    "Reports": (
+        annual.annual_stats,
+        annual.annual_report_text,
+        annual.annual_report_csv,
+        annual.annual_report_parquet,
+        annual.annual_report_converted,
+        annual.annual_result_lines,
+        annual.annual_points_export,
+        annual.annual_report_preview,
+        monthly.monthly_report_text,
+        monthly.monthly_report_csv,
+        monthly.monthly_report_parquet,
+        monthly.monthly_report_converted,
+        monthly.monthly_points_export,
+        monthly.monthly_means,
+        monthly.monthly_means_strict,
+        monthly.monthly_rankings,
+        all_countries.all_reports_resumable,
+    ),
+    "Ingest and export": (
+        store.csv_to_parquet_ingest,
+        store.csv_line_quarantine,
+        folders.converted_parquet_normalize,
+        folders.file_country_inventory,
+        folders.mixed_source_annual_stats,
+        folders.csv_parquet_reconciliation,
+        export.country_csv_export,
+        backfill.hourly_points_retention,
+    ),
+    "Revisions": (
+        current.latest_readings_table,
+        current.feed_upsert_readings,
+        partials.monthly_partials_store,
+        partials.annual_from_partials,
+        refresh.incremental_annual_refresh,
+        audits.monthly_restatements,
+        audits.annual_stats_as_of,
+        audits.annual_repeat_bias,
+        audits.superseded_files,
+        zone_names.zone_name_history,
+    ),
+    "Quality": (
+        files.csv_header_audit,
+        files.required_field_audit,
+        files.implausible_readings,
+        modes.report_mode_differences,
+        coverage.coverage_gaps,
+        coverage.monthly_completeness,
+        outliers.stuck_value_runs,
+        outliers.hour_of_day_outliers,
+        clipping.clipped_annual_means,
+        provenance.estimated_share_by_source,
+        delays.feed_delay_percentiles,
+    ),
+    "Comparisons": (
+        rankings.monthly_rankings_by_zone,
+        rankings.zone_league_table,
+        rankings.extreme_hours_by_country,
+        rollups.calendar_rollup,
+        rollups.local_hour_profile,
+        distributions.country_percentiles,
+        distributions.intensity_duration_curve,
+        distributions.carbon_cfe_relation,
+        peers.zone_vs_country_gap,
+        peers.country_hourly_comparison,
+        trends.year_over_year_change,
+        trends.zone_carbon_trend,
+        trends.seasonal_decomposition,
+    ),
+    "Time series": (
+        curves.rolling_day_means,
+        curves.smoothed_intensity,
+        curves.gap_filled_series,
+        patterns.cleanest_daily_window,
+        patterns.carbon_free_streaks,
+        patterns.steepest_ramps,
+        downsampling.dashboard_daily_series,
+        downsampling.compressed_series,
+    ),
+    "Sketches": (
+        summaries.approx_intensity_quantiles,
+        summaries.approx_distinct_zone_hours,
+        sampling.stratified_reading_sample,
+        similar_zones.approx_similar_zones,
+    ),
+    "Models": (
+        clusters.zone_year_clusters,
+        clusters.daily_shape_clusters,
+        correlation.correlated_zone_groups,
+        levels.level_shift_segments,
+        levels.coverage_adjusted_monthly_means,
+        forecasts.day_ahead_forecast,
+        forecasts.monthly_outlook,
+        lifecycle.lifecycle_imputation,
+        lifecycle.estimated_flag_classifier,
+        anomalies.learned_anomaly_scores,
+        reconstruction.long_gap_reconstruction,
+    ),
+    "Streams": (
+        landing.stream_annual_stats,
+        landing.stream_monthly_rankings,
+        landing.stream_csv_ingest,
+        means.stream_daily_means_late_split,
+        means.stream_sliding_country_means,
+        means.stream_revised_monthly_means,
+        monitors.stream_latest_per_zone,
+        monitors.stream_high_carbon_episodes,
+        monitors.stream_silent_zones,
+        monitors.stream_estimate_errors,
+    ),
+}
+
+QUERIES = {query.__name__: query for queries in SUBJECTS.values() for query in queries}
 
-QUERIES = {query.__name__: query for query in _ALL}
+# The jobs behind the streaming queries, for running them without an end.
+STREAMS = {
+    "stream_annual_stats": landing.LiveAnnualStats,
+    "stream_monthly_rankings": landing.LiveMonthlyRankings,
+    "stream_csv_ingest": landing.LiveIngest,
+    "stream_daily_means_late_split": means.LiveDailyMeans,
+    "stream_sliding_country_means": means.LiveCountryWindows,
+    "stream_revised_monthly_means": means.LiveRevisedMonths,
+    "stream_latest_per_zone": monitors.LiveBoard,
+    "stream_high_carbon_episodes": monitors.LiveEpisodes,
+    "stream_silent_zones": monitors.LiveSilences,
+    "stream_estimate_errors": monitors.LiveEstimateErrors,
+}

@@ -143,7 +143,7 @@ report_months AS (
         UNION ALL
         SELECT kind, country_code, coalesce(strftime(ts, '%Y_%m'), fields[1]), ci_direct, cfe_pct
         FROM measured_records
-        WHERE (kind = 'csv' AND ts IS NOT NULL)
+        WHERE (kind IN ('csv', 'converted') AND ts IS NOT NULL)
             OR (kind = 'split' AND fields[1] <> '' AND fields[6] <> '' AND fields[8] <> '')
     )
     WHERE country_code = 'IT'

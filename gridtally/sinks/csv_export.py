@@ -43,10 +43,10 @@ class CsvExport:
         """Export readings that have `country_code` and `year`. Times lose their fractions."""
         name = f"export-{uuid.uuid4().hex}"
         fields = [_CLEANERS[field.type](field.name).alias(field.heading) for field in FIELDS]
-        # Rebalancing gathers a small country into few files and spreads a large one over many tasks.
+        # Rebalancing gathers a small country into few files and spreads a large one over many.
         rows = readings.select(*fields, *_PARTITIONS).hint("rebalance", *_PARTITIONS)
-        writer = rows.write.partitionBy(*_PARTITIONS)
-        writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv(self._folder.child(name))
+        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
+        writer.partitionBy(*_PARTITIONS).csv(self._folder.child(name))
         self._folder.write_json(_POINTER, {"folder": name})
 
     def location(self) -> str:

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import epoch_nanos, time_literal
 from gridtally.functions.formatting import point_line, series_key
-from gridtally.shipping import ship_package
 from gridtally.storage.filesystem import Folder
 from gridtally.storage.table import Table
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import stage
 
 # The years that points may be stamped with, well inside the range of 64-bit nanoseconds.
 FIRST_YEAR = 1700
@@ -66,14 +65,17 @@ class FolderSink:
 
         Further columns are stored with them. A target keeps the retention it was created with.
         """
-        if not self._folder.exists(f"{target.name}.json"):
-            self._folder.write_json(f"{target.name}.json", {"retention_days": target.retention_days})
+        settings = f"{target.name}.json"
+        if not self._folder.exists(settings):
+            self._folder.write_json(settings, {"retention_days": target.retention_days})
         table = self._table(target.name)
         points = points.where(self._is_retained(target.name))
         if not table.exists():
             table.replace(points)
             return
-        changed = materialize(points.join(table.read(), "line", "left_anti"))
+        points = stage(points)
+        stored = table.matching(points, table.key, span="time_ns")
+        changed = stage(points.join(stored, "line", "left_anti").select(*points.columns))
         if not changed.isEmpty():
             table.add(changed)
         self.expire(target.name)
@@ -119,11 +121,11 @@ class ClientSink:
 
     def deliver(self, target: Target, points: DataFrame) -> None:
         """Send every point at least once; a retried task merely overwrites its own points."""
+        client, batch_size = self.client, self.batch_size
 
         def send(rows: Iterator[Row]) -> None:
-            for batch in batched((row.line for row in rows), self.batch_size):
-                self.client.write(target, batch)
+            for batch in batched((row.line for row in rows), batch_size):
+                client.write(target, batch)
 
-        ship_package(points.sparkSession)
-        self.client.ensure_target(target)
+        client.ensure_target(target)
         points.select("line").foreachPartition(send)

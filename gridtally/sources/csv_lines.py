@@ -6,12 +6,14 @@ There are three readings of the same text, from lenient to strict:
 * `CheckedFiles.records` needs the standard header and honours quotes (their table mode);
 * `CheckedFiles.validated` also gives every line that is not a sound reading a reason.
 
-Lines are never shuffled by file. What has to be known about a file is aggregated first and then
-joined back, so one huge file is spread over as many tasks as any other text of its size.
+Lines are never gathered by file, so a huge file is spread over as many tasks as any other text of
+its size. A first pass finds the files that start in an unusual way, and only that list is joined
+back, so the number of ordinary files does not matter either.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +26,17 @@ from gridtally.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+Parsers = Mapping[str, Callable[[Column], Column]]
+
 BYTE_ORDER_MARK = "\ufeff"
 
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*FIELD_NAMES, "malformed"))
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+_FIELD_PATTERN = '(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+'
+# Spark's CSV parser fails the whole job on a line of more fields than this.
+_MAX_PARSED_FIELDS = 20_000
 _MAX_LOGGED_FILES = 100
 
-# Spark's CSV parser fails the job on a line of over 20,480 fields, so a line that could have as
-# many keeps just one surplus field. It also takes a quote that opens at the very end for text.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+'
-_PARSABLE_LINE = f"""
-    CASE WHEN octet_length(line_text) > 20000
-        THEN regexp_replace(line_text, '(?s)^((?:{_FIELD},){{{len(FIELD_NAMES)}}}).*', '$1')
-    WHEN endswith(line_text, ',"') THEN left(line_text, length(line_text) - 1)
-    ELSE line_text END
-"""
-
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text, less one leading byte-order mark."""
@@ -51,48 +48,47 @@ def first_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("first_line"))
 
 
-def split_by_position(
-    lines: DataFrame, parsers: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """`file_path` and the named fields, each made by its parser from the text at its position.
+def split_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
+    """`file_path` and the named fields of the lines for which every parser gives a value.
 
-    A file's first line is taken to be its header and is dropped wherever it recurs. Where a line
-    is too short, the parser is given null.
+    Each parser gets the text at its field's position, or null where the line is too short. A
+    file's first line is taken to be its header and is dropped wherever it recurs.
     """
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        pieces = rows.select("*", _once(pieces=F.split(_leading_text(parsers), ",")))
+        fields = {name: parse(_piece(name)) for name, parse in parsers.items()}
+        return pieces.select("file_path", "line_text", _once(**fields)).dropna()
+
+    # A real header fails the parsers by itself. Only first lines that pass have to be looked up.
     headers = first_lines(lines).withColumnRenamed("first_line", "line_text")
-    body = lines.join(lookup_side(headers), ["file_path", "line_text"], "left_anti")
-    pieces = body.select("file_path", _once(pieces=F.split("line_text", ",")))
-    fields = {
-        name: parse(F.get("pieces", FIELD_NAMES.index(name))) for name, parse in parsers.items()
-    }
-    return pieces.select("file_path", _once(**fields))
+    passing = lookup_side(parsed(headers).select("file_path", "line_text"))
+    return parsed(lines.join(passing, ["file_path", "line_text"], "left_anti")).drop("line_text")
 
 
 class CheckedFiles:
     """CSV files whose headers have been checked. Creating this reads them once.
 
     A file is refused unless its first line, byte-order mark aside, is the standard header: any
-    other layout would silently put numbers under the wrong names.
+    other layout would silently put numbers under the wrong names. `files` has each file's verdict.
     """
 
     def __init__(self, lines: DataFrame) -> None:
         self._lines = lines
-        is_header = F.col("line_text").isin(STANDARD_HEADER, BYTE_ORDER_MARK + STANDARD_HEADER)
         self.files = materialize(
             lines.groupBy("file_path").agg(
                 F.min("line_no").alias("header_line_no"),
-                F.min_by(~is_header, "line_no").alias("is_refused"),
+                F.min_by(~_is_standard_header(), "line_no").alias("is_refused"),
             )
         )
 
-    def log_refusals(self) -> "CheckedFiles":
+    def log_refusals(self) -> Self:
         """Report refused files as errors. `files` has the full list, should the log cut it off."""
-        refused = self.files.where("is_refused").select("file_path")
-        shown = refused.orderBy("file_path").take(_MAX_LOGGED_FILES)
+        shown = self._refused().orderBy("file_path").take(_MAX_LOGGED_FILES)
         for row in shown:
             logger.error("refused %s: its first line is not the standard header", row.file_path)
         if len(shown) == _MAX_LOGGED_FILES:
-            logger.error("refused %d files in all", refused.count())
+            logger.error("refused %d files in all", self._refused().count())
         return self
 
     def records(self, *fields: str) -> DataFrame:
@@ -100,44 +96,84 @@ class CheckedFiles:
 
         Missing and unreadable fields are null; extra ones are ignored.
         """
-        body = self._body().where(~F.col("is_refused"))
-        return body.select("file_path", _tokens()).select("file_path", _typed(fields))
+        accepted = self._lines.join(broadcast_if_small(self._refused()), "file_path", "left_anti")
+        body = accepted.where(~_is_standard_header())
+        tokens = body.select("file_path", _tokens(_leading_text(fields)))
+        return tokens.select("file_path", _typed(fields))
 
     def validated(self) -> DataFrame:
         """Every line except accepted headers, with its typed fields and a `reason`.
 
         The reason is null for a sound reading, and otherwise names the first fault.
         """
-        source = ["file_path", "line_no", "line_text"]
+        unusual = self.files.where("is_refused OR header_line_no != 1")
         typed = (
-            self._body()
-            .select(*source, "is_refused", _tokens())
-            .select(*source, "is_refused", "malformed", _typed(FIELD_NAMES))
+            self._lines.join(broadcast_if_small(unusual), "file_path", "left")
+            .where("is_refused OR line_no > coalesce(header_line_no, 1)")
+            .select("*", _tokens(F.col("line_text")))
+            .select("*", _typed(FIELD_NAMES))
+        )
+        has_other_length = (F.array_size("pieces") != len(FIELD_NAMES)) | F.isnotnull(
+            "quoted.malformed"
         )
         reason = (
             F.when(F.col("is_refused"), "bad_header")
             .when(F.trim("line_text") == "", "blank")
             .when(F.col("line_text") == STANDARD_HEADER, "repeated_header")
-            .when(F.isnotnull("malformed"), "field_count")
+            .when(has_other_length, "field_count")
             .when(F.isnull("ts"), "bad_time")
             .when(F.isnull("zone_id"), "no_zone")
             .when(F.isnull("ci_direct") | F.isnull("cfe_pct"), "bad_number")
         )
-        return typed.withColumn("reason", reason).drop("is_refused", "malformed")
+        return typed.select(*self._lines.columns, *FIELD_NAMES, reason.alias("reason"))
 
-    def _body(self) -> DataFrame:
-        return self._lines.join(broadcast_if_small(self.files), "file_path").where(
-            "is_refused OR line_no > header_line_no"
-        )
+    def _refused(self) -> DataFrame:
+        return self.files.where("is_refused").select("file_path")
+
+
+def _is_standard_header() -> Column:
+    return F.col("line_text").isin(STANDARD_HEADER, BYTE_ORDER_MARK + STANDARD_HEADER)
 
 
-def _tokens() -> Column:
-    """The line's eleven fields as text, and `malformed`, which is set if it has more or fewer."""
-    return F.inline(F.array(F.from_csv(F.expr(_PARSABLE_LINE), _TEXT_SCHEMA, _CSV_OPTIONS)))
+def _leading_text(fields: Collection[str]) -> Column:
+    """The line up to the last of `fields`, if no comma is quoted. The long texts come after."""
+    return F.substring_index("line_text", ",", 1 + max(map(FIELD_NAMES.index, fields)))
 
 
-def _typed(fields: tuple[str, ...]) -> Column:
-    return _once(**{name: parse_as(name, FIELD_TYPES[name]) for name in fields})
+def _piece(field: str) -> Column:
+    return F.get("pieces", FIELD_NAMES.index(field))
+
+
+def _tokens(wanted_text: Column) -> Column:
+    """The line as `pieces` if the wanted part has no quote, or else as the struct `quoted`.
+
+    Most lines have none, and cutting at commas costs a third of what the CSV parser does.
+    """
+    has_quote = wanted_text.contains('"')
+    return _once(
+        pieces=F.when(~has_quote, F.split(wanted_text, ",", len(FIELD_NAMES) + 1)),
+        quoted=F.when(has_quote, F.from_csv(_parsable_line(), _TEXT_SCHEMA, _CSV_OPTIONS)),
+    )
+
+
+def _parsable_line() -> Column:
+    """The line without the two things that Spark's CSV parser mishandles.
+
+    A line that could have too many fields keeps just one surplus field. A quote that opens at the
+    very end, which the parser would take for text, is dropped.
+    """
+    line = F.col("line_text")
+    all_fields = f"(?s)^((?:{_FIELD_PATTERN},){{{len(FIELD_NAMES)}}}).*"
+    return (
+        F.when(F.octet_length(line) > _MAX_PARSED_FIELDS, F.regexp_replace(line, all_fields, "$1"))
+        .when(line.endswith(',"'), F.left(line, F.length(line) - 1))
+        .otherwise(line)
+    )
+
+
+def _typed(fields: Collection[str]) -> Column:
+    texts = {name: F.coalesce(_piece(name), F.col("quoted")[name]) for name in fields}
+    return _once(**{name: parse_as(text, FIELD_TYPES[name]) for name, text in texts.items()})
 
 
 def _once(**columns: Column) -> Column:

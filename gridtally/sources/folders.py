@@ -32,6 +32,18 @@ def read_text_folder(
     return number_lines(lines if only is None else lines.where(only))
 
 
+def scan_text_folder(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+    """Like `read_text_folder`, for jobs that only have to know which line of a file is the first.
+
+    That line has the file's lowest `line_no`; the other numbers mean nothing and may be null. It
+    saves the pass that counts the lines.
+    """
+    lines = _locate_lines(spark.read.text(folder))
+    order = F.when(F.col("split") == 0, F.monotonically_increasing_id())
+    wanted = lines if only is None else lines.where(only)
+    return wanted.select("file_path", order.alias("line_no"), "line_text")
+
+
 def stream_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they arrive. `number_lines` completes each batch."""
     return _locate_lines(spark.readStream.text(folder))

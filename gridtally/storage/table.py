@@ -1,9 +1,10 @@
 """A stored Parquet table that can be replaced, appended to and upserted into without risk.
 
-Each write goes to a new sub-folder and then publishes a small numbered manifest that lists the
-sub-folders the table now consists of. A write that stops half way is never listed, so it neither
-shows nor blocks the next one, and no write touches rows that are already stored. The manifest
-also carries the writer's progress, which lets a restarted job see exactly what is applied.
+Spark's own overwrite removes the old rows before the new ones exist, and its append repeats rows
+when a job is restarted. Here each write goes to a new sub-folder and then publishes a small
+numbered manifest that lists the sub-folders the table now consists of. A write that stops half way
+is never listed, so it neither shows nor blocks the next one. The manifest also carries the writer's
+progress, which lets a restarted job see exactly what is applied.
 
 A table has one writer at a time. Nothing is ever removed; `superseded` tells what may go.
 """
@@ -14,10 +15,11 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.operators.skew import lookup_side
 from gridtally.storage.filesystem import Folder
 
 # So many sub-folders of the same generation are merged into one of the next generation. Readers
@@ -61,10 +63,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned frame."""
-        manifest = self._manifest()
-        if not manifest.version:
-            raise FileNotFoundError(f"nothing has been written to {self._folder.path} yet")
-        return self._combine(manifest.folders, StructType.fromJson(manifest.schema))
+        return self._standing(self._all_writes())
+
+    def matching(self, wanted: DataFrame, on: Sequence[str], span: str) -> DataFrame:
+        """The rows that agree with some row of the materialized `wanted` in the columns `on`.
+
+        This is how a small batch looks into a large table. Files outside the range that `wanted`
+        has in the column `span` are skipped, and the rest is not shuffled unless `wanted` is too
+        large to broadcast. In a table with a key, `on` and `span` must be part of it.
+        """
+        keys = lookup_side(wanted.select(*on).distinct())
+        candidates = self._all_writes().where(_is_in_range_of(wanted, span))
+        return self._standing(candidates.join(keys, list(on), "left_semi"))
 
     def replace(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -79,7 +89,7 @@ class Table:
         added = self._write(rows)
         folders, generations = [*previous.folders, added], [*previous.generations, 0]
         while generations[-MERGE_WIDTH:] == [generations[-1]] * MERGE_WIDTH:
-            merged = self._combine(folders[-MERGE_WIDTH:], rows.schema)
+            merged = self._standing(self._writes(folders[-MERGE_WIDTH:], rows.schema))
             folders[-MERGE_WIDTH:] = [self._write(merged.hint("rebalance", *self._partition_by))]
             generations[-MERGE_WIDTH:] = [generations[-1] + 1]
         self._publish(previous, folders, generations, rows.schema, progress)
@@ -87,8 +97,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Paths that the table no longer needs, to be cleared while no job is using it."""
-        live = set(self._manifest().folders)
-        return [self._folder.child(name) for name in self._folder.find("rows-*") if name not in live]
+        unlisted = set(self._folder.find("rows-*")) - set(self._manifest().folders)
+        return [self._folder.child(name) for name in sorted(unlisted)]
 
     def _write(self, rows: DataFrame) -> str:
         name = f"rows-{uuid.uuid4().hex}"
@@ -99,22 +109,30 @@ class Table:
         rows = self._spark.read.schema(schema).parquet(self._folder.child(folder))
         return rows.select(*schema.names) if self._partition_by else rows
 
-    def _combine(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        scans = [self._scan(folder, schema) for folder in folders]
-        if len(scans) == 1 or not self.key:
-            return reduce(DataFrame.union, scans)
-        layers = [scan.withColumn("_layer", F.lit(number)) for number, scan in enumerate(scans)]
-        rows = reduce(DataFrame.union, layers).alias("rows")
-        # Only the keys of later writes are gathered: a large first write is merely filtered.
-        newest = (
-            reduce(DataFrame.union, layers[1:])
-            .groupBy(*self.key)
-            .agg(F.max("_layer").alias("_newest"))
-            .alias("newest")
+    def _all_writes(self) -> DataFrame:
+        manifest = self._manifest()
+        if not manifest.version:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path} yet")
+        return self._writes(manifest.folders, StructType.fromJson(manifest.schema))
+
+    def _writes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of the folders, with `_write` counting the folders from 0."""
+        scans = (
+            self._scan(folder, schema).withColumn("_write", F.lit(number))
+            for number, folder in enumerate(folders)
         )
-        same_key = [F.col(f"rows.{name}") == F.col(f"newest.{name}") for name in self.key]
-        is_outdated = [*same_key, F.col("_layer") < F.col("_newest")]
-        return rows.join(newest, is_outdated, "left_anti").drop("_layer")
+        return reduce(DataFrame.union, scans)
+
+    def _standing(self, writes: DataFrame) -> DataFrame:
+        """The rows that no later write has replaced."""
+        if not self.key:
+            return writes.drop("_write")
+        # Only the keys of later writes are gathered: a large first write is merely filtered.
+        later = writes.where("_write > 0").groupBy(*self.key).agg(F.max("_write").alias("_newest"))
+        same_key = [F.col(f"rows.{name}") == F.col(f"later.{name}") for name in self.key]
+        is_replaced = [*same_key, F.col("_write") < F.col("_newest")]
+        standing = writes.alias("rows").join(later.alias("later"), is_replaced, "left_anti")
+        return standing.drop("_write")
 
     def _publish(
         self,
@@ -148,3 +166,10 @@ class Table:
 
 def _manifest_name(version: int) -> str:
     return f"_manifest-{version:010d}.json"
+
+
+def _is_in_range_of(rows: DataFrame, name: str) -> Column:
+    """A filter that reaches the Parquet reader. As text, the ends escape Python's time zone."""
+    ends = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    low, high = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
+    return F.col(name).between(low, high)

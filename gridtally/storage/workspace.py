@@ -28,6 +28,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and cut their lineage with a reliable checkpoint."""
+    """Compute an aggregate once, now, and cut its lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for results about as large as the input.
+
+    They are written as Parquet, so that each later step reads only the columns and rows it needs.
+    """
+    path = run_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,9 @@
 """Structured Streaming jobs that keep result tables current.
 
 Corrections arrive years after their hour, so no job sets a watermark: each result is the same for
-any order and batching of its input. A job's named query runs it until the input is used up.
+any order and batching of its input. Spark's state store could then never forget anything, and so
+it is given one row per result row and no more. What grows with the messages is kept in Parquet.
+
+A job's named query runs it until the input is used up. Given the same `output_dir` again, it
+carries on from there with the files that have arrived since.
 """

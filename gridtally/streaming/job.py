@@ -1,22 +1,15 @@
 """What all streaming jobs share: saved progress, and result tables written exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.operators.readings import usable
+from gridtally.sources.warehouse import FEED, WarehouseTable
 from gridtally.storage.table import Table
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from gridtally.storage.workspace import materialize, run_folder
 
 
 class StreamJob(ABC):
@@ -26,17 +19,23 @@ class StreamJob(ABC):
     taken in the same step as the rows, so a replay skips what is already written.
     """
 
+    source: WarehouseTable = FEED
+    """The warehouse table that the job follows."""
     key: Sequence[str] = ()
     """The columns by which new result rows replace old ones. Without any, rows are appended."""
     output_mode = "update"
-    has_large_state = False
-    """Whether state grows with the messages, and so belongs on disk rather than on the heap."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self.table = Table(spark, f"{path}/result", key=self.key)
 
+    @classmethod
+    def run(cls, spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+        """Catch up with the warehouse, from scratch unless `path` holds an earlier run."""
+        job = cls(spark, path or run_folder(spark, cls.__name__))
+        return job.catch_up(cls.source.stream(spark, data_dir))
+
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part: from input rows to the rows of each batch."""
@@ -56,17 +55,27 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run every `interval`, such as `1 minute`; without one, until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes(stream).writeStream.trigger(**trigger).foreachBatch(self._take)
-        with _unless_configured(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
-            return writer.start(
-                outputMode=self.output_mode, checkpointLocation=f"{self.path}/checkpoint"
-            )
+        return (
+            self.changes(stream)
+            .writeStream.trigger(**trigger)
+            .foreachBatch(self._take)
+            .start(outputMode=self.output_mode, checkpointLocation=f"{self.path}/checkpoint")
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def merged_with_stored(
+        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Fold a batch's `rows` into the stored rows of the same keys, which end in a time."""
+        if not self.table.exists():
+            return rows
+        rows = materialize(rows)
+        return merge(rows.unionByName(self.table.matching(rows, self.key, span=self.key[-1])))
+
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         if self.has_stored(batch_id):
             # Spark saves a batch's state only as its rows are read.
@@ -75,28 +84,41 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
-def has_taken(progress: dict, batch_id: int) -> bool:
-    """Whether a table with this progress already holds the batch."""
-    return progress.get("batch", -1) >= batch_id
+class MessageJob(StreamJob):
+    """A job that must count each feed message once, however often and late it is repeated.
 
+    The messages taken so far are kept in the table `messages`. A streaming `dropDuplicates` would
+    hold every id on the executors for ever, and would shuffle all copies of a message to one task.
+    Here copies collapse before the shuffle, and since ids rise, the look-up of a batch's ids
+    mostly touches the newest files.
+    """
 
-def first_deliveries(feed: DataFrame, required: str, *kept: str) -> DataFrame:
-    """Each usable message that has the `required` field, once, however late it is repeated.
+    output_mode = "append"
 
-    Only the ids are remembered, and only the core fields and those in `kept` are shuffled.
-    """
-    columns = ("message_id", "ts", "ci_direct", "cfe_pct", required, *kept)
-    return usable(feed, required).select(*columns).dropDuplicates(["message_id"])
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a query starts and copies them."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.messages = Table(spark, f"{path}/messages")
+
+    @abstractmethod
+    def updates(self, new_messages: DataFrame) -> DataFrame:
+        """The result rows that the messages add or change. They are in `messages` already."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.add(self.updates(self.first_deliveries(batch, batch_id)), batch=batch_id)
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record and return the messages that this batch is the first to bring."""
+        if has_taken(self.messages.progress(), batch_id):
+            return self.messages.read().where(F.col("batch_id") == batch_id)
+        new = batch.dropDuplicates(["message_id"])
+        if self.messages.exists():
+            new = materialize(new)
+            known = self.messages.matching(new, ["message_id"], span="message_id")
+            new = new.join(known, "message_id", "left_anti")
+        numbered = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return self.messages.add(numbered, batch=batch_id)
+
+
+def has_taken(progress: dict, batch_id: int) -> bool:
+    """Whether a table with this progress already holds the batch."""
+    return progress.get("batch", -1) >= batch_id

@@ -11,13 +11,13 @@ from gridtally.operators.readings import usable
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.sources.folders import number_lines
 from gridtally.sources.warehouse import CSV_LINES, READINGS
-from gridtally.storage.workspace import run_folder
 from gridtally.streaming.job import StreamJob, has_taken
 
 
 class LiveAnnualStats(StreamJob):
     """The annual report's statistics by zone id. Each batch upserts the groups it changed."""
 
+    source = READINGS
     key = ("country_code", "year", "zone_id")
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ class LiveMonthlyRankings(StreamJob):
     The state is one row per country code and month, so all of it is ranked afresh each time.
     """
 
+    source = READINGS
     output_mode = "complete"
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -50,6 +51,7 @@ class LiveIngest(StreamJob):
     The stream must bring whole files: as numbered lines, or from `stream_text_folder`.
     """
 
+    source = CSV_LINES
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -70,19 +72,34 @@ class LiveIngest(StreamJob):
         return self.readings.ledger()
 
 
-def stream_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly zone statistics, kept current while hourly files keep landing."""
-    job = LiveAnnualStats(spark, run_folder(spark, "live-annual-stats"))
-    return job.catch_up(READINGS.stream(spark, data_dir))
+def stream_annual_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The annual report's figures, kept current while hourly files keep landing.
 
+    One row per country code, year and zone id, with its row count and the six statistics. Files
+    whose path contains `result` are skipped; a file that is years late still counts.
+    """
+    return LiveAnnualStats.run(spark, data_dir, output_dir)
+
+
+def stream_monthly_rankings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every country's five highest and lowest months by both means, kept current as files land.
+
+    One row per country code, ranking and position. The lists are replaced as a whole, so a month
+    that drops out is gone.
+    """
+    return LiveMonthlyRankings.run(spark, data_dir, output_dir)
 
-def stream_monthly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's four top-five lists of months, kept current as files land."""
-    job = LiveMonthlyRankings(spark, run_folder(spark, "live-monthly-rankings"))
-    return job.catch_up(READINGS.stream(spark, data_dir))
 
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load each arriving CSV file exactly once, and account for all of its lines.
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV files as they arrive, and return the ledger."""
-    job = LiveIngest(spark, run_folder(spark, "live-ingest"))
-    return job.catch_up(CSV_LINES.stream(spark, data_dir))
+    Sound lines go to a Parquet store and the others to its quarantine. Returns the ledger: one row
+    per file, with whether it was refused, both line counts and the times it covers.
+    """
+    return LiveIngest.run(spark, data_dir, output_dir)

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import day_of, hours, month_label, month_number
 from gridtally.operators import stats
-from gridtally.operators.readings import MESSAGE_ORDER, greatest_per_key
-from gridtally.sources.warehouse import FEED
+from gridtally.operators.readings import CORE_FIELDS, MESSAGE_ORDER, greatest_per_key, usable
 from gridtally.storage.table import Table
-from gridtally.storage.workspace import materialize, run_folder
-from gridtally.streaming.job import StreamJob, first_deliveries, has_taken
+from gridtally.streaming.job import MessageJob, has_taken
 
 LATE_AFTER_HOURS = 48
+WINDOW_LENGTH = "24 hours"
+WINDOW_STEP = "6 hours"
 
+_ZONE_MESSAGE = ("message_id", "received_at", "zone_id", *CORE_FIELDS)
 
-class LiveDailyMeans(StreamJob):
+
+class LiveDailyMeans(MessageJob):
     """Daily zone means over the messages that came on time. The others go to the table `late`.
 
     Lateness is the message's own delay, not its place in the stream, so a replay agrees with it.
     """
 
     key = ("zone_id", "day")
-    output_mode = "append"
-    has_large_state = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -30,99 +30,106 @@ class LiveDailyMeans(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("ts") + hours(LATE_AFTER_HOURS)
-        return first_deliveries(stream, "zone_id", "received_at").withColumn("is_late", is_late)
+        return usable(stream, "zone_id").select(*_ZONE_MESSAGE, is_late.alias("is_late"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        messages = materialize(batch)
+        new_messages = self.first_deliveries(batch, batch_id)
         if not has_taken(self.late.progress(), batch_id):
-            late = messages.where("is_late").drop("is_late")
-            self.late.add(late.hint("rebalance"), batch=batch_id)
-        terms = {
-            "n_on_time": "IF(is_late, 0L, 1L)",
-            "n_late": "IF(is_late, 1L, 0L)",
-            "carbon_sum": "IF(is_late, 0, ci_direct)",
-            "cfe_sum": "IF(is_late, 0, cfe_pct)",
+            self.late.add(new_messages.where("is_late").select(*_ZONE_MESSAGE), batch=batch_id)
+        self.table.add(self.updates(new_messages), batch=batch_id)
+
+    def updates(self, new_messages: DataFrame) -> DataFrame:
+        is_on_time = ~F.col("is_late")
+        totals = {
+            "n_on_time": F.count_if(is_on_time),
+            "n_late": F.count_if("is_late"),
+            "carbon_sum": F.sum(F.when(is_on_time, F.col("ci_direct"))),
+            "cfe_sum": F.sum(F.when(is_on_time, F.col("cfe_pct"))),
         }
-        days = messages.groupBy("zone_id", day_of("ts").alias("day")).agg(
-            *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
+        days = new_messages.groupBy("zone_id", day_of("ts").alias("day")).agg(
+            *(total.alias(name) for name, total in totals.items())
         )
-        if self.table.exists():
-            so_far = self.table.read().join(days, list(self.key), "left_semi")
-            days = days.unionByName(so_far).groupBy(*self.key).agg(*(F.sum(x).alias(x) for x in terms))
-        self.table.add(days, batch=batch_id)
+        sums = stats.combined(dict.fromkeys(totals, "sum"))
+        return self.merged_with_stored(days, lambda both: both.groupBy(*self.key).agg(*sums))
 
     def result(self) -> DataFrame:
         means = (f"try_divide({name}_sum, n_on_time) AS {name}_mean" for name in stats.MEASURES)
         return self.table.read().selectExpr(*self.key, "n_on_time", "n_late", *means)
 
 
-class LiveCountryWindows(StreamJob):
+class LiveCountryWindows(MessageJob):
     """Each country's averages over windows of 24 hours that start every six."""
 
     key = ("country", "window_start")
-    has_large_state = True
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        windows = first_deliveries(stream, "country").groupBy(
-            "country", F.window("ts", "24 hours", "6 hours")["start"].alias("window_start")
-        )
-        return windows.agg(
-            stats.row_count("n_messages"),
-            F.avg("ci_direct").alias("carbon_mean"),
-            F.max("ci_direct").alias("carbon_max"),
-            F.avg("cfe_pct").alias("cfe_mean"),
+        return usable(stream, "country").select("message_id", "country", *CORE_FIELDS)
+
+    def updates(self, new_messages: DataFrame) -> DataFrame:
+        start = F.window("ts", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
+        windows = stats.partials(new_messages, "country", start)
+        return self.merged_with_stored(windows, lambda both: stats.merge(both, *self.key))
+
+    def result(self) -> DataFrame:
+        return stats.finish(self.table.read()).selectExpr(
+            *self.key, "n_rows AS n_messages", "carbon_mean", "carbon_max", "cfe_mean"
         )
 
 
-class LiveRevisedMonths(StreamJob):
+class LiveRevisedMonths(MessageJob):
     """Monthly zone statistics in which a revision takes the place of the hour's earlier value.
 
-    A minimum cannot be un-merged, so the standing message of each hour is kept in the table
-    `standing`, and the months that a batch touches are recomputed from it.
+    A minimum cannot be un-merged, so the months that a batch touches are recomputed from their
+    stored messages.
     """
 
     key = ("zone_id", "month")
-    has_large_state = True
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.standing = Table(spark, f"{path}/standing", key=["zone_id", "month", "ts"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = first_deliveries(stream, "zone_id", "received_at")
-        standing = greatest_per_key(messages, ["zone_id", "ts"], MESSAGE_ORDER, n_messages=F.count("*"))
-        return standing.withColumn("month", month_number("ts"))
+        return usable(stream, "zone_id").select(*_ZONE_MESSAGE, month_number("ts").alias("month"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Upserting the same hours again is harmless, so a replay needs no check here.
-        changed = self.standing.add(batch.sortWithinPartitions("month", "zone_id"))
-        months = [row.month for row in changed.select("month").distinct().collect()]
-        touched = (
-            self.standing.read()
-            .where(F.col("month").isin(months))
-            .join(changed.select(*self.key).distinct(), list(self.key), "left_semi")
-        )
-        totals = touched.groupBy(*self.key).agg(
+    def updates(self, new_messages: DataFrame) -> DataFrame:
+        touched = new_messages
+        if self.table.exists():
+            touched = self.messages.matching(new_messages, self.key, span="month")
+        standing = greatest_per_key(touched, [*self.key, "ts"], MESSAGE_ORDER, n_sent=F.count("*"))
+        months = standing.groupBy(*self.key).agg(
             stats.row_count("n_readings"),
-            F.expr("sum(n_messages - 1) AS n_superseded"),
+            F.sum(F.col("n_sent") - 1).alias("n_superseded"),
             *stats.aggregates("mean", "min", "max"),
         )
-        self.table.add(totals.withColumn("month", month_label("month")), batch=batch_id)
+        return months.withColumn("month", month_label("month"))
 
 
-def stream_daily_means_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live daily zone means, with repeats removed and late messages set aside."""
-    job = LiveDailyMeans(spark, run_folder(spark, "live-daily-means"))
-    return job.catch_up(FEED.stream(spark, data_dir))
+def stream_daily_means_late_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Live daily zone means that a straggling correction does not move.
 
+    One row per zone and UTC day, with its on-time and late messages counted apart. The means cover
+    those received within 48 hours of their hour, and are null if there are none. Late messages are
+    kept in a side table. A repeated message counts once; different messages for an hour all count.
+    """
+    return LiveDailyMeans.run(spark, data_dir, output_dir)
 
-def stream_sliding_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live 24-hour country averages, moving on every six hours."""
-    job = LiveCountryWindows(spark, run_folder(spark, "live-country-windows"))
-    return job.catch_up(FEED.stream(spark, data_dir))
 
+def stream_sliding_country_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Live 24-hour country averages, which even out the daily cycle.
 
-def stream_revised_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live monthly zone statistics that keep no trace of superseded values."""
-    job = LiveRevisedMonths(spark, run_folder(spark, "live-revised-months"))
-    return job.catch_up(FEED.stream(spark, data_dir))
+    One row per country and window. Windows start every six hours from midnight UTC, so a message
+    counts in four of them, once in each and however late it comes.
+    """
+    return LiveCountryWindows.run(spark, data_dir, output_dir)
+
+
+def stream_revised_monthly_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Live monthly zone statistics that keep no trace of superseded values.
+
+    One row per zone and month. Of the messages for a zone and time only the last received stands;
+    `n_superseded` counts the others.
+    """
+    return LiveRevisedMonths.run(spark, data_dir, output_dir)

@@ -1,21 +1,20 @@
 """Live views for those who watch the grid and the feed: the board, alerts and estimate quality."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.calendar import HOUR, epoch_micros, floor_div, from_epoch_micros
+from gridtally.functions.calendar import HOUR, WEEK, epoch_micros, floor_div, from_epoch_micros
 from gridtally.functions.parsing import parse_flag
 from gridtally.operators.intervals import merge_sessions
 from gridtally.operators.readings import MESSAGE_ORDER, greatest_per_key, usable
-from gridtally.sources.warehouse import FEED
-from gridtally.storage.workspace import materialize, run_folder
-from gridtally.streaming.job import StreamJob, first_deliveries
+from gridtally.streaming.job import MessageJob, StreamJob
 
 HIGH_CARBON = 400
-MAX_QUIET_HOURS = 3
-MAX_MEASUREMENT_DELAY_HOURS = 72
+MAX_QUIET = 3 * HOUR
+MAX_MEASUREMENT_DELAY = 72 * HOUR
 
 
 class LiveBoard(StreamJob):
@@ -24,44 +23,53 @@ class LiveBoard(StreamJob):
     key = ("zone_id",)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = usable(stream, "zone_id").withColumn("is_estimated", parse_flag("data_estimated"))
-        return greatest_per_key(messages, self.key, ["ts", *MESSAGE_ORDER, "is_estimated"])
+        flagged = usable(stream, "zone_id").withColumn("is_estimated", parse_flag("data_estimated"))
+        return greatest_per_key(flagged, self.key, ["ts", *MESSAGE_ORDER, "is_estimated"])
 
 
 class _LiveSessions(StreamJob):
     """Keeps each zone's sessions of events that are at most three hours apart.
 
-    Spark's session windows need a watermark to emit changes. Here the stored sessions of the
-    zones in a batch are merged with its events, so a late event can still join two of them.
+    Spark's session windows need a watermark to emit changes, so a late event could not join two
+    of them. Here sessions are stored per week: a batch rewrites only the weeks it touches, and
+    sessions that cross into another week are joined when they are read.
     """
 
-    key = ("zone_id",)
+    key = ("zone_id", "week")
     output_mode = "append"
     summaries: Mapping[str, str] = {}
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        sessions = merge_sessions(batch, MAX_QUIET_HOURS * HOUR, self.summaries)
-        if self.table.exists():
-            new = materialize(sessions)
-            old = self.table.read().join(new.select("zone_id").distinct(), "zone_id", "left_semi")
-            sessions = merge_sessions(new.unionByName(old), MAX_QUIET_HOURS * HOUR, self.summaries)
-        self.table.add(sessions, batch=batch_id)
+    def updated_weeks(self, events: DataFrame) -> DataFrame:
+        """All sessions of the weeks in which the events, which have a `start`, fall."""
+        merge = partial(merge_sessions, max_gap=MAX_QUIET, summaries=self.summaries, keys=self.key)
+        pieces = events.withColumns({"end": F.col("start"), "week": floor_div("start", WEEK)})
+        return self.merged_with_stored(merge(pieces), merge)
 
+    def sessions(self) -> DataFrame:
+        """The whole sessions as of the last completed batch."""
+        return merge_sessions(self.table.read(), MAX_QUIET, self.summaries)
 
-class LiveEpisodes(_LiveSessions):
+
+class LiveEpisodes(MessageJob, _LiveSessions):
     """One alert per zone and episode of high carbon intensity."""
 
-    has_large_state = True
     summaries = {"n_messages": "sum", "carbon_max": "max"}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        high = first_deliveries(stream.where(F.col("ci_direct") >= HIGH_CARBON), "zone_id")
-        return high.withColumn("start", epoch_micros("ts")).selectExpr(
-            "zone_id", "start", "start AS end", "1L AS n_messages", "ci_direct AS carbon_max"
+        high = usable(stream, "zone_id").where(F.col("ci_direct") >= HIGH_CARBON)
+        return high.select("message_id", "zone_id", "ts", "ci_direct")
+
+    def updates(self, new_messages: DataFrame) -> DataFrame:
+        events = new_messages.select(
+            "zone_id",
+            epoch_micros("ts").alias("start"),
+            F.lit(1).alias("n_messages"),
+            F.col("ci_direct").alias("carbon_max"),
         )
+        return self.updated_weeks(events)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(
+        return self.sessions().select(
             "zone_id",
             from_epoch_micros("start").alias("start_ts"),
             from_epoch_micros("end").alias("end_ts"),
@@ -74,18 +82,19 @@ class LiveSilences(_LiveSessions):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # Messages without a zone are kept under the empty id, as they still show the feed's clock.
-        return stream.withColumn("start", epoch_micros("received_at")).selectExpr(
-            "coalesce(zone_id, '') AS zone_id", "start", "start AS end"
-        )
+        return stream.select("zone_id", epoch_micros("received_at").alias("start")).fillna("")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.add(self.updated_weeks(batch), batch=batch_id)
 
     def result(self) -> DataFrame:
-        sessions = self.table.read()
-        now = F.lit(sessions.agg(F.max("end")).first()[0])
+        now = F.lit(self.table.read().agg(F.max("end")).first()[0])
         resumed = F.lead("start").over(Window.partitionBy("zone_id").orderBy("start"))
         return (
-            sessions.where("zone_id != ''")
+            self.sessions()
+            .where("zone_id != ''")
             .withColumn("resumed", resumed)
-            .where(F.coalesce("resumed", now) - F.col("end") > MAX_QUIET_HOURS * HOUR)
+            .where(F.coalesce("resumed", now) - F.col("end") > MAX_QUIET)
             .select(
                 "zone_id",
                 from_epoch_micros("end").alias("silent_from"),
@@ -94,64 +103,103 @@ class LiveSilences(_LiveSessions):
         )
 
 
-class LiveEstimateErrors(StreamJob):
-    """Each estimate paired with every measurement of its hour that follows within three days."""
+class LiveEstimateErrors(MessageJob):
+    """Each estimate paired with every measurement of its hour that follows within three days.
 
-    output_mode = "append"
-    has_large_state = True
+    A pair is appended by the batch that brings the second of its two messages.
+    """
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        max_delay = MAX_MEASUREMENT_DELAY_HOURS * HOUR
-        timed = stream.withColumn("received", epoch_micros("received_at")).withColumn(
-            "period", floor_div("received", max_delay)
-        )
-        is_estimate = parse_flag("data_estimated")
-        kept = ("zone_id", "received", "period")
-        # A partner is received in the estimate's own period or the next. Joining on the period
-        # keeps an hour that is sent again and again from being compared with all its messages.
-        estimates = first_deliveries(timed.where(is_estimate), *kept, "estimation_method").selectExpr(
+        flagged = usable(stream, "zone_id").select(
+            "message_id",
             "zone_id",
             "ts",
-            "explode(array(period, period + 1)) AS period",
-            "received AS estimated_at",
-            "message_id AS estimate_id",
-            "ci_direct AS estimated_carbon",
+            "ci_direct",
             "estimation_method",
+            epoch_micros("received_at").alias("received"),
+            parse_flag("data_estimated").alias("is_estimate"),
         )
-        measurements = first_deliveries(timed.where(~is_estimate), *kept).selectExpr(
-            *kept, "ts", "message_id AS measurement_id", "ci_direct AS measured_carbon"
-        )
-        pairs = estimates.join(measurements, ["zone_id", "ts", "period"])
-        return pairs.where(f"received - estimated_at BETWEEN 0 AND {max_delay}").selectExpr(
-            "estimate_id",
-            "measurement_id",
+        return flagged.dropna(subset="is_estimate")
+
+    def updates(self, new_messages: DataFrame) -> DataFrame:
+        among_new = _pairs(new_messages, new_messages)
+        if not self.table.exists():
+            return among_new
+        reach = F.array(*(F.col("received") + side * MAX_MEASUREMENT_DELAY for side in (-1, 1)))
+        wanted = new_messages.withColumn("received", F.explode(reach))
+        same_hours = self.messages.matching(wanted, ["zone_id", "ts"], span="received")
+        earlier = same_hours.where(F.col("batch_id") <= self.table.progress()["batch"])
+        return among_new.union(_pairs(earlier, new_messages)).union(_pairs(new_messages, earlier))
+
+
+def _pairs(estimates_from: DataFrame, measurements_from: DataFrame) -> DataFrame:
+    """Match the estimates among some messages with the measurements among others.
+
+    Time is cut into periods as long as the allowed delay, so a partner is received in the
+    estimate's own period or the next. Joining on the period keeps an hour that is sent again and
+    again from being compared with all its messages.
+    """
+    period = floor_div("received", MAX_MEASUREMENT_DELAY)
+    estimates = estimates_from.where("is_estimate").withColumn(
+        "period", F.explode(F.array(period, period + 1))
+    )
+    measurements = measurements_from.where("NOT is_estimate").withColumn("period", period)
+    return (
+        estimates.alias("estimate")
+        .join(measurements.alias("measurement"), ["zone_id", "ts", "period"])
+        .where(F.expr("measurement.received - estimate.received").between(0, MAX_MEASUREMENT_DELAY))
+        .selectExpr(
+            "estimate.message_id AS estimate_id",
+            "measurement.message_id AS measurement_id",
             "zone_id",
             "ts",
-            "estimation_method",
-            "estimated_carbon",
-            "measured_carbon",
-            "abs(estimated_carbon - measured_carbon) AS abs_error",
+            "estimate.estimation_method",
+            "estimate.ci_direct AS estimated_carbon",
+            "measurement.ci_direct AS measured_carbon",
+            "abs(estimate.ci_direct - measurement.ci_direct) AS abs_error",
         )
+    )
 
 
-def stream_latest_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live board. A correction of an old hour never displaces a newer hour."""
-    return LiveBoard(spark, run_folder(spark, "live-board")).catch_up(FEED.stream(spark, data_dir))
+def stream_latest_per_zone(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The live board: what each zone reported last.
 
+    One row per zone, from the message with the latest hour and, within it, the latest receipt. A
+    correction of an old hour therefore never displaces a newer hour.
+    """
+    return LiveBoard.run(spark, data_dir, output_dir)
 
-def stream_high_carbon_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings of 400 g or more, grouped into one alert per episode and zone."""
-    job = LiveEpisodes(spark, run_folder(spark, "live-episodes"))
-    return job.catch_up(FEED.stream(spark, data_dir))
 
+def stream_high_carbon_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Readings of 400 g or more, grouped so that a dirty spell raises one alert and not many.
 
-def stream_silent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which a zone sent nothing for more than three hours, open ones included."""
-    job = LiveSilences(spark, run_folder(spark, "live-silences"))
-    return job.catch_up(FEED.stream(spark, data_dir))
+    One row per zone and episode, open ones included. An episode ends when more than three hours
+    pass without such a reading, and a late message can still join two episodes.
+    """
+    return LiveEpisodes.run(spark, data_dir, output_dir)
 
 
-def stream_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far live estimates were from the measurements that followed them."""
-    job = LiveEstimateErrors(spark, run_folder(spark, "live-estimate-errors"))
-    return job.catch_up(FEED.stream(spark, data_dir))
+def stream_silent_zones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Feed outages: periods of more than three hours in which nothing came from a zone.
+
+    One row per outage, by time of receipt; any message is a sign of life, usable or not.
+    `resumed_at` is null while a zone is still silent, judged by the newest message of the feed.
+    """
+    return LiveSilences.run(spark, data_dir, output_dir)
+
+
+def stream_estimate_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How far live estimates were from the measurements that followed, to judge their methods.
+
+    One row per estimate and measurement of the same zone and hour, where the measurement was
+    received no earlier than the estimate and at most 72 hours later.
+    """
+    return LiveEstimateErrors.run(spark, data_dir, output_dir)

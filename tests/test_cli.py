@@ -1,9 +1,14 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from gridtally.cli import main
-from tests.support import csv_row, write_csv
+from gridtally.queries import QUERIES
+from gridtally.sinks.points import FolderSink
+from gridtally.specification import specification_sql
+from tests.support import assert_same_rows, csv_row, to_pandas, write_csv
 
 
 def test_files_go_from_landing_through_the_store_to_reports_and_export(spark, tmp_path, capsys):
@@ -29,12 +34,49 @@ def test_files_go_from_landing_through_the_store_to_reports_and_export(spark, tm
 
 
 def test_a_named_query_is_written_as_parquet(awkward, tmp_path):
-    main(["query", "annual_stats", "--input", awkward.path, "--output", str(tmp_path / "out")])
+    main(["query", "annual_stats", "--input", awkward.path, "--save-rows", str(tmp_path / "out")])
 
     written = awkward.spark.read.parquet(str(tmp_path / "out"))
     assert written.count() == len(awkward.query("annual_stats"))
 
 
+def test_a_named_query_keeps_its_files_where_it_is_told(awkward, tmp_path, capsys):
+    folders = ["--input", awkward.path, "--output", str(tmp_path)]
+
+    main(["query", "monthly_report_parquet", *folders])
+    with pytest.raises(SystemExit):
+        main(["query", "annual_stats", *folders])
+
+    assert {path.name for path in tmp_path.iterdir()} == {"query2_IT_full.csv", "query2_IT_rk.csv"}
+    assert "writes no files" in capsys.readouterr().err
+
+
+def test_a_stream_and_its_named_query_share_their_progress(awkward, tmp_path):
+    name = "stream_sliding_country_means"
+
+    main(["stream", name, "--input", awkward.path, "--output", str(tmp_path)])
+    files = sorted(tmp_path.rglob("*.parquet"))
+    rows = QUERIES[name](awkward.spark, awkward.path, str(tmp_path))
+
+    assert_same_rows(to_pandas(rows), awkward.execute(specification_sql(name)))
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_backfill_without_retention_keeps_every_hour(awkward, tmp_path):
+    main(["backfill", "--input", awkward.path, "--points-dir", str(tmp_path)])
+
+    points = FolderSink(awkward.spark, str(tmp_path)).read("hourly")
+    assert points.count() == len(awkward.sql("FROM readings WHERE year <= 2200"))
+
+
+def test_every_query_is_described(capsys):
+    main(["describe"])
+    assert re.findall(r"^  (\w+): \w", capsys.readouterr().out, re.MULTILINE) == list(QUERIES)
+
+    main(["describe", "coverage_gaps"])
+    assert "One row per gap" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [

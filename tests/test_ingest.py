@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -10,10 +11,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from gridtally.functions.paths import is_of_country
+from gridtally.functions.paths import COUNTRY_FILE_PATTERN, country_code, is_of_country
 from gridtally.plans.ingest.export import export
 from gridtally.plans.ingest.store import ReadingStore
-from gridtally.plans.reports import annual
+from gridtally.plans.reports import annual, monthly
 from gridtally.schema import HEADINGS, STANDARD_HEADER
 from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import CheckedFiles
@@ -23,6 +24,7 @@ from gridtally.storage.table import Table
 from tests.support import at, csv_row, frame, reading, settings_of, tuples, write_csv
 
 TRICKY = st.sampled_from(' ,"\\#\t\'é東\U0001f50c')
+PATH_PARTS = st.sampled_from(["/", "/IT_", "SE_", "it_", "É", "x", "\n", ".csv", ".parquet"])
 FEW_EXAMPLES = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
@@ -50,6 +52,30 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("mode", ["text", "table"])
+def test_reports_find_the_first_line_of_a_file_read_in_many_splits(spark, tmp_path, mode):
+    body = [csv_row(carbon=str(number)) for number in range(1, 60)]
+    write_csv(tmp_path / "in" / "IT_a.csv", *body, STANDARD_HEADER)
+    write_csv(tmp_path / "in" / "SE_headless.csv", STANDARD_HEADER, *body, header=body[-1])
+
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        report = annual.run(spark, str(tmp_path / "in"), str(tmp_path / "out"), mode, "csv")
+
+    expected = [("IT", 30, 59), ("SE", 29.5, 58)] if mode == "text" else [("IT", 30, 59)]
+    assert tuples(report, "country_code", "carbon_mean", "carbon_max") == expected
+
+
+@FEW_EXAMPLES
+@given(st.lists(st.lists(PATH_PARTS, max_size=7).map("".join), min_size=100, max_size=200))
+@example(["IT_a.csv", "/IT_a.csv", "/SE_x/IT_a.csv", "/SE_x/a.csv", "/IT_\n.csv", "/IT_.parquet"])
+def test_the_country_of_any_path_is_what_the_pattern_captures(spark, paths):
+    rows = spark.createDataFrame([(path,) for path in paths], "file_path string")
+
+    for path, code in rows.select("file_path", country_code()).collect():
+        match = re.match(COUNTRY_FILE_PATTERN, path)
+        assert code == (match[1] if match else "unknown")
+
+
 def test_files_of_other_countries_are_not_opened(spark, tmp_path):
     write_csv(tmp_path / "IT_a.csv", csv_row())
     # Made up to fail as soon as anything tries to decompress it.
@@ -59,7 +85,7 @@ def test_files_of_other_countries_are_not_opened(spark, tmp_path):
 
 
 def test_only_the_names_that_are_present_are_normalized(spark):
-    rows = spark.createDataFrame([("Z", " 1e2 ", "")], "Zone_id string, cfe_pct string, note string")
+    rows = spark.createDataFrame([("Z", " 1e2 ", "")], ["Zone_id", "cfe_pct", "note"])
 
     assert normalize(rows).first().asDict() == {"zone_id": "Z", "cfe_pct": 100.0, "note": ""}
 
@@ -109,11 +135,14 @@ def test_a_load_that_stops_before_its_ledger_shows_nothing(spark, tmp_path, monk
             raise KeyboardInterrupt
         return add(table, rows, **progress)
 
-    monkeypatch.setattr(Table, "add", add_except_to_the_ledger)
-    with pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "add", add_except_to_the_ledger)
         store.load(lines(spark, IT_a=[csv_row(carbon="7")], IT_b=[csv_row()]))
 
-    assert tuples(ReadingStore(spark, str(tmp_path)).readings(), "ci_direct") == [(100,)]
+    restarted = ReadingStore(spark, str(tmp_path))
+    assert tuples(restarted.readings(), "ci_direct") == [(100,)]
+    restarted.load(lines(spark, IT_b=[csv_row(carbon="8")]))
+    assert tuples(restarted.readings(), "ci_direct") == [(8,), (100,)]
 
 
 def test_one_country_is_read_alone_and_reports_read_the_store(spark, tmp_path):
@@ -126,6 +155,8 @@ def test_one_country_is_read_alone_and_reports_read_the_store(spark, tmp_path):
     (swedish,) = tmp_path.rglob("country_code=SE/*.parquet")
     swedish.write_text("made up to fail if it is opened")
     assert tuples(store.readings().where("country_code = 'IT'"), "ci_direct") == [(100,)]
+    report = monthly.run(spark, str(tmp_path / "store"), str(tmp_path / "out"), "table", "parquet")
+    assert set(tuples(report, "carbon_intensity")) == {(100,)}
 
 
 @FEW_EXAMPLES

@@ -64,7 +64,8 @@ def test_daily_shapes_form_tight_clusters(warehouse, tmp_path):
     assert set(days["cluster"]) <= set(range(8))
     assert np.allclose(days["carbon_mean"], hours.mean(axis=1))
     assert np.allclose(np.stack(stored["mean_shape"]), means)
-    assert np.allclose(days["distance"], np.linalg.norm(shapes - means.loc[days["cluster"]], axis=1))
+    own_means = means.loc[days["cluster"]]
+    assert np.allclose(days["distance"], np.linalg.norm(shapes - own_means, axis=1))
     assert (days["distance"] ** 2).sum() <= 0.5 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
     nearest = np.linalg.norm(shapes[:, None] - means.to_numpy(), axis=2).min(axis=1)
     assert np.isclose(nearest, days["distance"]).mean() >= 0.95
@@ -169,8 +170,8 @@ def test_day_ahead_forecasts_beat_yesterday_without_seeing_the_last_day(sample):
     again = to_pandas(forecast_next_day(current_readings(altered)))
 
     assert rms(found["forecast"] - found["actual"]) < 0.9 * rms(found["baseline"] - found["actual"])
-    early = [rows[rows["ts"] < "2024-06-01 12:00"].drop(columns="actual") for rows in (found, again)]
-    assert_same_rows(*early)
+    early = (rows[rows["ts"] < "2024-06-01 12:00"] for rows in (found, again))
+    assert_same_rows(*(rows.drop(columns="actual") for rows in early))
 
 
 def test_every_month_with_a_baseline_gets_an_outlook(warehouse):
@@ -304,12 +305,27 @@ def test_a_complete_series_keeps_readings_and_covers_every_hour(awkward):
     assert tuples(series.where("method = 'reported'"), "ts", "ci_direct") == [
         (at(hour), hour % 24) for hour in hours
     ]
+    whole_months = pd.date_range("2023-01-01", "2025-04-30 23:00", freq="h")
+    assert [ts for (ts,) in tuples(series, "ts")] == list(whole_months)
     counts = ("n_hours", "n_reported", "n_interpolated", "n_from_related", "n_from_season")
-    assert tuples(period_means(series), "period", *counts) == [
-        ("2023", 744, 141, 3, 200, 400),
+    assert tuples(period_means(series).where("n_reported > 0"), "period", *counts) == [
+        ("2023", 8760, 141, 3, 200, 8416),
         ("2023_01", 744, 141, 3, 200, 400),
-        ("2025", 1, 1, 0, 0, 0),
-        ("2025_04", 1, 1, 0, 0, 0),
+        ("2025", 2880, 1, 0, 0, 2879),
+        ("2025_04", 720, 1, 0, 0, 719),
+    ]
+
+
+def test_an_outage_across_the_end_of_a_decade_is_rebuilt_from_both_sides(awkward):
+    rows = [reading(datetime(2019, 12, 20), 10), reading(datetime(2020, 1, 5), 30)]
+
+    series = complete_series(frame(awkward.spark, rows), awkward.read(COUNTRIES))
+
+    assert tuples(period_means(series), "period", "n_hours", "carbon_mean") == [
+        ("2019", 744, 10),
+        ("2019_12", 744, 10),
+        ("2020", 744, 30),
+        ("2020_01", 744, 30),
     ]
 
 

@@ -97,7 +97,7 @@ def test_long_chains_are_connected_within_their_scope_only(spark):
 def test_sessions_merge_when_they_touch_or_nest(spark):
     spans = [(0, 100), (10, 20), (103, 103), (107, 110), (-7, -4)]
     pieces = spark.createDataFrame(
-        [("z", start, end, 1) for start, end in spans], "zone_id string, start long, end long, n int"
+        [("z", *span, 1) for span in spans], "zone_id string, start long, end long, n int"
     )
 
     sessions = merge_sessions(pieces, 3, {"n": "sum"})

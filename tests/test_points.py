@@ -3,6 +3,8 @@
 import io
 import json
 import re
+import subprocess
+import sys
 import uuid
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,6 +13,7 @@ from urllib.error import HTTPError
 
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from gridtally.operators.stats import MEANS, STATISTICS
 from gridtally.plans.ingest.backfill import backfill
@@ -33,7 +36,7 @@ def assert_lines_spell_their_rows(points: pd.DataFrame, measurement: str, fields
 def test_annual_points_are_stamped_a_year_early(warehouse):
     points = warehouse.query("annual_points_export")
     expected = warehouse.sql("""
-        SELECT year, zone_id, try(epoch_ns(make_date(year - 1, 1, 1))) AS time_ns,
+        SELECT year, zone_id, epoch_us(make_date(year - 1, 1, 1)) * 1000 AS time_ns,
             avg(ci_direct) AS carbon_mean, min(ci_direct) AS carbon_min,
             max(ci_direct) AS carbon_max, avg(cfe_pct) AS cfe_mean, min(cfe_pct) AS cfe_min,
             max(cfe_pct) AS cfe_max
@@ -64,7 +67,7 @@ def test_monthly_points_fall_back_to_the_epoch(warehouse):
 def test_hourly_points_cover_the_retention_period(warehouse):
     points = warehouse.query("hourly_points_retention")
     expected = warehouse.sql("""
-        SELECT zone_id, try(epoch_ns(ts)) AS time_ns, ci_direct, cfe_pct FROM readings
+        SELECT zone_id, epoch_us(ts) * 1000 AS time_ns, ci_direct, cfe_pct FROM readings
         WHERE ts >= TIMESTAMP '2025-01-01' - INTERVAL 730 DAY AND year < 2201
     """)
 
@@ -173,3 +176,15 @@ def test_http_client_does_not_hide_a_refusal():
 
     with pytest.raises(HTTPError):
         client.ensure_target(Target("Q1"))
+
+
+def test_a_client_can_be_used_where_the_package_is_not_installed(tmp_path):
+    pickled = cloudpickle.dumps(HttpPointClient("http://db.invalid", "grid", token="made-up"))
+    script = "import pickle, sys; sys.modules['gridtally'] = None; "
+    script += "print(pickle.load(sys.stdin.buffer).org)"
+
+    elsewhere = subprocess.run(
+        [sys.executable, "-c", script], input=pickled, capture_output=True, cwd=tmp_path, check=True
+    )
+
+    assert elsewhere.stdout.strip() == b"grid"

@@ -97,7 +97,7 @@ def test_table_mode_reports_and_skips_a_file_with_swapped_columns(spark, tmp_pat
     report = annual.run(spark, str(tmp_path / "in"), str(out), "table", "csv")
 
     assert tuples(report, "carbon_max") == [(10,)]
-    assert [record.levelname for record in caplog.records if "IT_bad" in record.message] == ["ERROR"]
+    assert [entry.levelname for entry in caplog.records if "IT_bad" in entry.message] == ["ERROR"]
 
 
 @pytest.mark.parametrize("mode", ["text", "table"])

@@ -6,6 +6,8 @@ import pytest
 
 from gridtally.plans.quality.clipping import clip_spikes
 from gridtally.plans.quality.outliers import unusual_for_the_hour
+from gridtally.plans.series.curves import trailing_means
+from gridtally.specification import specification_sql
 from tests.support import assert_same_rows, frame, reading, to_pandas, tuples
 
 
@@ -40,7 +42,8 @@ def test_step_curves_stay_in_tolerance_with_the_fewest_steps(warehouse):
         times, values = readings["ts"].to_numpy(), readings["ci_direct"].to_numpy()
         assert n_readings == len(readings)
         assert starts[0] == times[0] and np.array_equal(starts, np.intersect1d(starts, times))
-        assert np.abs(levels[np.searchsorted(starts, times, "right") - 1] - values).max() <= 10 + 1e-9
+        shown = levels[np.searchsorted(starts, times, "right") - 1]
+        assert np.abs(shown - values).max() <= 10 + 1e-9
         assert len(starts) == len(levels) == fewest_steps(values)
 
 
@@ -85,3 +88,13 @@ def test_hot_hours_of_the_day_get_the_same_medians(awkward):
     mixed = unusual_for_the_hour(awkward.read(), max_group_rows=20)
 
     assert_same_rows(to_pandas(mixed), awkward.query("hour_of_day_outliers"))
+
+
+def test_dense_zones_get_the_same_trailing_means(awkward):
+    rows = awkward.sql("FROM landed WHERE ts <> date_trunc('hour', ts)")
+    off_hour_rows = rows.groupby("zone_id").size()
+    assert off_hour_rows.nunique() > 1
+
+    mixed = trailing_means(awkward.read(), max_off_hour_rows=int(off_hour_rows.min()))
+
+    assert_same_rows(to_pandas(mixed), awkward.execute(specification_sql("rolling_day_means")))

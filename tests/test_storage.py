@@ -11,7 +11,7 @@ from gridtally.plans.revisions.refresh import AnnualVersions
 from gridtally.sources.warehouse import FEED
 from gridtally.storage.table import MERGE_WIDTH, Table
 from gridtally.storage.workspace import shared_folder
-from tests.support import assert_same_rows, at, frame, reading, to_pandas, tuples
+from tests.support import assert_same_rows, at, frame, plan_of, reading, to_pandas, tuples
 
 
 def pairs(spark, *rows):
@@ -30,6 +30,19 @@ def test_newer_rows_replace_all_older_rows_of_their_key(spark, tmp_path):
     assert tuples(before) == [("a", 1), ("a", 2), ("b", 3)]
 
 
+def test_a_look_up_gives_the_standing_rows_of_the_wanted_keys(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["k"])
+    table.replace(pairs(spark, ("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)))
+    assert "Join" not in plan_of(table.read())
+    table.add(pairs(spark, ("b", 6), ("c", 7)))
+
+    found = table.matching(pairs(spark, ("b", 0), ("b", 0), ("d", 0)), ["k"], span="k")
+
+    assert tuples(found) == [("b", 6), ("d", 4)]
+    assert "GreaterThanOrEqual(k,b), LessThanOrEqual(k,d)" in plan_of(found)
+    assert table.matching(pairs(spark), ["k"], span="k").isEmpty()
+
+
 @pytest.mark.parametrize("key", [[], ["k"]])
 def test_many_small_writes_are_merged(spark, tmp_path, key):
     rows = [("ab"[number % 2], number) for number in range(MERGE_WIDTH + 1)]

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridtally.queries import STREAMS
 from gridtally.sources.folders import stream_text_folder
-from gridtally.sources.warehouse import CSV_LINES, FEED, READINGS
+from gridtally.sources.warehouse import CSV_LINES, FEED
 from gridtally.specification import specification_sql
-from gridtally.streaming.landing import LiveAnnualStats, LiveIngest, LiveMonthlyRankings
-from gridtally.streaming.means import LiveCountryWindows, LiveDailyMeans, LiveRevisedMonths
-from gridtally.streaming.monitors import LiveBoard, LiveEpisodes, LiveEstimateErrors, LiveSilences
+from gridtally.streaming.landing import LiveIngest
+from gridtally.streaming.means import LiveDailyMeans
+from gridtally.streaming.monitors import LiveEpisodes, LiveEstimateErrors
 from tests.awkward import awkward_tables
 from tests.support import (
     as_arrow,
@@ -25,19 +26,6 @@ from tests.support import (
     write_csv,
 )
 
-JOBS = {
-    "stream_annual_stats": (LiveAnnualStats, READINGS),
-    "stream_monthly_rankings": (LiveMonthlyRankings, READINGS),
-    "stream_csv_ingest": (LiveIngest, CSV_LINES),
-    "stream_daily_means_late_split": (LiveDailyMeans, FEED),
-    "stream_sliding_country_means": (LiveCountryWindows, FEED),
-    "stream_revised_monthly_means": (LiveRevisedMonths, FEED),
-    "stream_latest_per_zone": (LiveBoard, FEED),
-    "stream_high_carbon_episodes": (LiveEpisodes, FEED),
-    "stream_silent_zones": (LiveSilences, FEED),
-    "stream_estimate_errors": (LiveEstimateErrors, FEED),
-}
-
 
 def land(folder, table, rows) -> None:
     target = folder / f"{table.name}.parquet"
@@ -53,9 +41,9 @@ def stop_after(step):
     return stopped
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_scattered_batches_with_a_replay_give_the_batch_answer(awkward, tmp_path, name):
-    spark, (job_type, table) = awkward.spark, JOBS[name]
+    spark, job_type, table = awkward.spark, STREAMS[name], STREAMS[name].source
     parts = [[], [], []]
     for number, row in enumerate(awkward_tables()[table.name]):
         random.Random(row["file_path"] if table is CSV_LINES else number).choice(parts).append(row)
@@ -89,6 +77,36 @@ def test_a_late_message_is_set_aside_once_despite_a_stop_between_the_tables(spar
     assert tuples(resumed.late.read(), "message_id") == [(1,)]
 
 
+def test_a_pair_is_appended_once_despite_a_stop_after_its_message_was_recorded(spark, tmp_path):
+    estimate = reading(message_id=1, received_at=at(1), data_estimated="true")
+    land(tmp_path, FEED, [estimate])
+    stopped = LiveEstimateErrors(spark, str(tmp_path / "job"))
+    stopped.catch_up(FEED.stream(spark, str(tmp_path)))
+    land(tmp_path, FEED, [estimate, reading(ci_direct=90, message_id=2, received_at=at(73))])
+    stopped.messages.add = stop_after(stopped.messages.add)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stopped.catch_up(FEED.stream(spark, str(tmp_path)))
+
+    land(tmp_path, FEED, [estimate])
+    pairs = LiveEstimateErrors.run(spark, str(tmp_path), str(tmp_path / "job"))
+
+    assert tuples(pairs, "estimate_id", "measurement_id", "abs_error") == [(1, 2, 10)]
+
+
+def test_a_late_message_joins_episodes_and_rewrites_only_its_own_week(spark, tmp_path):
+    high = [reading(at(hour), 500, message_id=hour) for hour in range(0, 600, 3)]
+    job = LiveEpisodes(spark, str(tmp_path / "job"))
+    land(tmp_path, FEED, high[:100] + high[101:])
+    assert job.catch_up(FEED.stream(spark, str(tmp_path))).count() == 2
+    earlier_files = set(job.table.read().inputFiles())
+
+    land(tmp_path, FEED, high[99:101])
+    episodes = job.catch_up(FEED.stream(spark, str(tmp_path)))
+
+    assert tuples(episodes, "start_ts", "end_ts", "n_messages") == [(at(0), at(597), 200)]
+    assert spark.read.parquet(*set(job.table.read().inputFiles()) - earlier_files).count() == 1
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     folder, job = tmp_path / "in", LiveIngest(spark, str(tmp_path / "store"))
     write_csv(folder / "IT_a.csv", *(csv_row(carbon=str(number)) for number in range(2, 40)), "bad")
