@@ -13,7 +13,7 @@ from gridtally.plans.ingest import backfill
 from gridtally.plans.ingest.export import export
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.plans.reports import all_countries, annual, monthly
-from gridtally.plans.reports.inputs import Format, Mode, is_text_mode, read_as_table
+from gridtally.plans.reports.inputs import FileChoice, Format, LandingFolder, Mode, is_text_mode
 from gridtally.queries import QUERIES, STREAMS, SUBJECTS
 from gridtally.schema import FIELD_NAMES
 from gridtally.session import build_session
@@ -76,7 +76,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export readings as standard CSV files per country and year."""
-    readings = read_as_table(spark, args.input, args.format, FIELD_NAMES)
+    readings = LandingFolder(spark, args.input).table(args.format, FIELD_NAMES, FileChoice())
     print(export(readings, args.output).location())
 
 

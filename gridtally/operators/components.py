@@ -7,6 +7,7 @@ only ever aggregated or joined, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.operators.skew import join_back
 from gridtally.storage.workspace import materialize
 
 
@@ -32,7 +33,7 @@ def _downwards(edges: DataFrame, scope: str) -> DataFrame:
 
 def _with_smallest_neighbour(edges: DataFrame, scope: str) -> DataFrame:
     smallest = edges.groupBy(scope, "node").agg(F.min(F.least("node", "other")).alias("smallest"))
-    return edges.join(smallest, [scope, "node"])
+    return join_back(edges, smallest, [scope, "node"])
 
 
 def _large_star(edges: DataFrame, scope: str) -> DataFrame:

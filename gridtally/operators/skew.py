@@ -2,30 +2,35 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.storage.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 48 * 2**20
 MAX_GROUP_ROWS = 1_000_000
 
 _BYTES_PER_CELL = 16
+_WRITE_SALTS = 16
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure flat, materialized rows, and mark them for broadcast if they fit `max_bytes`.
-
-    Beyond that a join with them is an ordinary one, whose hot keys adaptive execution splits.
-    """
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure flat, materialized rows, and tell whether they fit `max_bytes`."""
     text_bytes = [
         f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"
     ]
     row_bytes = " + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *text_bytes])
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark materialized rows for broadcast if they are measured to fit `max_bytes`.
+
+    Beyond that a join with them is an ordinary one, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -37,10 +42,27 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def join_back(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate per key onto rows, lazily, so that a hot key is split over many tasks.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle. An aggregate
+    on the join keys does not, so it is given a shuffle of its own.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
+
+
+def groups_having(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame | None:
+    """The keys whose aggregates meet the condition, ready to be joined; None if there are none."""
+    found = rows.groupBy(*keys).agg(condition.alias("is_met")).where("is_met")
+    found = materialize(found.select(*keys))
+    return None if found.isEmpty() else broadcast_if_small(found)
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys of groups too large for one task, ready to be joined; None if there are none."""
-    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
-    return None if hot.isEmpty() else broadcast_if_small(hot)
+    """The keys of groups too large for one task; None if there are none."""
+    return groups_having(rows, keys, F.count("*") > max_rows)
 
 
 def treat_hot_apart(
@@ -54,3 +76,13 @@ def treat_hot_apart(
         return ordinary(rows)
     others, members = (rows.join(hot, hot.columns, how) for how in ("left_anti", "left_semi"))
     return ordinary(others).unionByName(distributed(members))
+
+
+def gathered_for_writing(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Arrange rows so that a small output partition gets few files and a hot one many tasks.
+
+    The salt follows the input split, so it scatters only the partitions that fill many splits.
+    Adaptive execution cuts up whatever is still too large.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITE_SALTS)
+    return salted.hint("rebalance", *partitions, "_salt").drop("_salt")

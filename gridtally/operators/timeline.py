@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import WEEK, epoch_micros, floor_div
 
+MAX_EXACT_VALUE = 1e12
+
 _HALF_LIVES_PER_BLOCK = 32
 # Across this many blocks a weight falls below the smallest double, so older ones add exactly 0.
 _BLOCKS_TO_UNDERFLOW = 34
@@ -42,6 +44,26 @@ def value_at(column: str, offset: int) -> Column:
     return F.first(column).over(block_order().rangeBetween(offset, offset))
 
 
+def trailing_count(span: int) -> Column:
+    """The rows later than `span` before each row and not later than it, within its block."""
+    return _growth(F.count("*"), span)
+
+
+def trailing_sum(column: str, span: int) -> Column:
+    """The sum over those rows, for values below `MAX_EXACT_VALUE` in size.
+
+    Whole and fractional parts are added up apart, so that the running totals lose no digits.
+    """
+    whole = F.rint(column)
+    return _growth(F.sum(whole), span) + _growth(F.sum(F.col(column) - whole), span)
+
+
+def _growth(total: Column, span: int) -> Column:
+    """The difference of two running totals, which unlike a sliding frame takes linear time."""
+    now, then = (block_order().rangeBetween(Window.unboundedPreceding, end) for end in (0, -span))
+    return total.over(now) - F.coalesce(total.over(then), F.lit(0))
+
+
 def with_trailing(
     series: DataFrame,
     span: int,
@@ -52,7 +74,7 @@ def with_trailing(
 
     With blocks as long as the span, such a stretch is the end of the block before plus the start of
     the row's own block. Two running aggregates, one in each direction, then give it in linear
-    time, where a sliding frame would revisit every row of the stretch for every row.
+    time. It costs more than `trailing_sum`, but subtracts nothing and so takes any values.
     """
     block = Window.partitionBy("zone_id", "block").rowsBetween(Window.unboundedPreceding, 0)
     forwards = block.orderBy("phase", "is_home")

@@ -1,12 +1,13 @@
 """Zones against their neighbours and countries against a base, over the same hours."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import month_label, month_number
 from gridtally.functions.paths import country_code
 from gridtally.operators import stats
 from gridtally.operators.readings import DELIVERY_ORDER, greatest_per_key, usable
+from gridtally.operators.skew import join_back
 from gridtally.plans.reports.monthly import DEFAULT_COUNTRY
 from gridtally.sources.warehouse import READINGS
 
@@ -19,19 +20,14 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
     """
     rows = usable(landed, "country", "zone_id")
     readings = greatest_per_key(rows, ["country", "ts", "zone_id"], DELIVERY_ORDER)
-
-    def sole_zone(lowest: str) -> str:
-        first, last = f"min(struct({lowest}, zone_id))", f"max(struct(-({lowest}), zone_id))"
-        return f"IF({first}.zone_id = {last}.zone_id, {first}.zone_id, NULL)"
-
     hours = readings.groupBy("country", "ts").agg(
         stats.row_count("n_zones"),
         F.sum("ci_direct").alias("total"),
-        F.expr(sole_zone("ci_direct")).alias("cleanest"),
-        F.expr(sole_zone("-ci_direct")).alias("dirtiest"),
+        _sole_lowest_zone(F.col("ci_direct")).alias("cleanest"),
+        _sole_lowest_zone(-F.col("ci_direct")).alias("dirtiest"),
     )
     return (
-        readings.join(hours.where("n_zones > 1"), ["country", "ts"])
+        join_back(readings, hours.where("n_zones > 1"), ["country", "ts"])
         .groupBy("country", "zone_id", F.year("ts").alias("year"))
         .agg(
             stats.row_count("n_readings"),
@@ -43,6 +39,13 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
     )
 
 
+def _sole_lowest_zone(value: Column) -> Column:
+    """Of the zones with the lowest value, the first, provided that it is also the last."""
+    first = F.min(F.struct(value, "zone_id"))["zone_id"]
+    last = F.max(F.struct(-value, "zone_id"))["zone_id"]
+    return F.when(first == last, first)
+
+
 def against_base(readings: DataFrame, base: str = DEFAULT_COUNTRY) -> DataFrame:
     """Per country and month, its means and the base's over only the times that both have.
 

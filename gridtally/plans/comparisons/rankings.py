@@ -8,6 +8,7 @@ from gridtally.functions.formatting import as_published
 from gridtally.operators import stats
 from gridtally.operators.ranking import TOP_K, extreme_months, extremes, number_rows
 from gridtally.operators.readings import current_readings
+from gridtally.operators.skew import join_back
 from gridtally.sources.warehouse import READINGS
 
 
@@ -35,7 +36,7 @@ def league_table(readings: DataFrame) -> DataFrame:
         F.min("row_no").alias("year_start"), stats.row_count("n_zones")
     )
     placed = (
-        numbered.join(ties, ["year", "score"])
+        join_back(numbered, ties, ["year", "score"])
         .join(F.broadcast(fields), "year")
         .withColumn("place", F.expr("tie_start - year_start + 1"))
     )

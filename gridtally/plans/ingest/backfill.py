@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.calendar import time_literal
 from gridtally.operators.readings import current_readings
-from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
+from gridtally.sinks.points import LAST_YEAR, FolderSink, PointSink, Target, as_points
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import run_folder
 
@@ -16,8 +17,12 @@ BACKFILL_TIME = datetime(2025, 1, 1)
 
 
 def backfill(landed: DataFrame, sink: PointSink, target: Target = TARGET) -> None:
-    """Deliver every current reading as a point tagged with its zone."""
-    readings = current_readings(landed.where(F.year("ts").between(FIRST_YEAR, LAST_YEAR)))
+    """Deliver every current reading as a point tagged with its zone.
+
+    Hours that would expire at once are skipped by the Parquet reader.
+    """
+    start, end = time_literal(sink.earliest(target)), time_literal(datetime(LAST_YEAR + 1, 1, 1))
+    readings = current_readings(landed.where((F.col("ts") >= start) & (F.col("ts") < end)))
     points = as_points(readings, MEASUREMENT, ["zone_id"], ["cfe_pct", "ci_direct"], F.col("ts"))
     sink.deliver(target, points.drop("ts", "landed_at"))
 

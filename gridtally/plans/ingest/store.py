@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.paths import country_code
-from gridtally.operators.skew import lookup_side
+from gridtally.operators.skew import gathered_for_writing, lookup_side
 from gridtally.schema import FIELD_NAMES
 from gridtally.sources.csv_lines import CheckedFiles
 from gridtally.sources.warehouse import CSV_LINES
@@ -52,8 +52,7 @@ class ReadingStore:
                 "country_code": F.when(is_rejected, _REJECTED).otherwise(country_code()),
             }
         )
-        # Rebalancing gathers a small country into few files and spreads a large one over many.
-        written = self._lines.add(rows.hint("rebalance", "country_code"), load_no=load_no)
+        written = self._lines.add(gathered_for_writing(rows, "country_code"), load_no=load_no)
 
         done = self.progress()
         stopped = [*done.get("stopped_loads", []), *range(done.get("load_no", 0) + 1, load_no)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import month_number
 from gridtally.operators.components import smallest_connected
 from gridtally.operators.readings import usable, with_country_register
+from gridtally.operators.skew import join_back
 from gridtally.sources.warehouse import COUNTRIES, READINGS
 from gridtally.storage.workspace import materialize
 
@@ -54,9 +55,10 @@ def correlated_groups(
         .join(roots.withColumnRenamed("node", "zone_id"), _ZONE, "left")
         .withColumn("root", F.coalesce("root", "zone_id"))
     )
-    return members.join(
-        roots.groupBy("grid_area", "root").count(), ["grid_area", "root"], "left"
-    ).selectExpr(*_ZONE, "n_links", "root AS group_id", "coalesce(count, 0) + 1 AS group_size")
+    group = ["grid_area", "root"]
+    return join_back(members, roots.groupBy(*group).count(), group, "left").selectExpr(
+        *_ZONE, "n_links", "root AS group_id", "coalesce(count, 0) + 1 AS group_size"
+    )
 
 
 def _compare(zones: pd.DataFrame) -> pd.DataFrame:

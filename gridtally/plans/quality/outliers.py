@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.percentiles import exact_percentiles
-from gridtally.operators.readings import current_readings
+from gridtally.operators.readings import DELIVERY_ORDER, current_readings, greatest_per_key, usable
 from gridtally.operators.runs import find_runs
 from gridtally.operators.skew import MAX_GROUP_ROWS, hot_groups, lookup_side, treat_hot_apart
 from gridtally.sources.warehouse import READINGS
@@ -36,25 +36,31 @@ def unusual_for_the_hour(
     A zone's hour of the day usually has one reading per day, and its medians come from a window.
     Groups of more than `max_group_rows` rows get the same medians from distributed counts.
     """
-    hour = F.hour("ts").alias("hour")
-    hot = hot_groups(landed.select("zone_id", hour).dropna(), _GROUP, max_group_rows)
-    readings = current_readings(landed).select("zone_id", hour, "ts", "ci_direct")
-    described = treat_hot_apart(readings, hot, _describe_in_one_task, _describe_distributed)
+    timed = landed.withColumn("hour", F.hour("ts"))
+    hot = hot_groups(timed.dropna(subset=_GROUP), _GROUP, max_group_rows)
+    described = treat_hot_apart(timed, hot, _describe_in_one_task, _describe_distributed)
     is_far = F.expr(_DEVIATION) - spreads * F.col("spread") > MARGIN
     return described.where((F.col("n_rows") >= min_readings) & is_far).select(
         "zone_id", "ts", "ci_direct", "typical", "spread"
     )
 
 
-def _describe_in_one_task(readings: DataFrame) -> DataFrame:
+def _current(landed: DataFrame) -> DataFrame:
+    readings = greatest_per_key(usable(landed, "zone_id"), [*_GROUP, "ts"], DELIVERY_ORDER)
+    return readings.select(*_GROUP, "ts", "ci_direct")
+
+
+def _describe_in_one_task(landed: DataFrame) -> DataFrame:
+    """These groups are small even with their repeats, so one shuffle can serve both steps."""
+    readings = _current(landed.repartition(*_GROUP))
     group = Window.partitionBy(*_GROUP)
     return readings.withColumns(
         {"n_rows": F.count("*").over(group), "typical": F.median("ci_direct").over(group)}
     ).withColumn("spread", F.median(F.expr(_DEVIATION)).over(group))
 
 
-def _describe_distributed(readings: DataFrame) -> DataFrame:
-    readings = stage(readings)
+def _describe_distributed(landed: DataFrame) -> DataFrame:
+    readings = stage(_current(landed))
     typical = exact_percentiles(readings, _GROUP, "ci_direct", {"typical": 0.5})
     centred = readings.join(lookup_side(typical), _GROUP)
     deviations = centred.withColumn("deviation", F.expr(_DEVIATION))

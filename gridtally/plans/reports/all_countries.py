@@ -9,18 +9,19 @@ from gridtally.functions.validity import is_filled
 from gridtally.operators import stats
 from gridtally.operators.readings import CORE_FIELDS, usable
 from gridtally.plans.reports import annual, monthly
-from gridtally.plans.reports.inputs import read_as_table
+from gridtally.plans.reports.inputs import FileChoice, HourlyInput, WarehouseInput, as_input
 from gridtally.sinks import report_files
-from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import materialize, run_folder
 
 _ANY_REPORT = "query[12]_*.csv"
 
 
-def run(spark: SparkSession, input_dir: str, file_format: str, result_dir: str) -> DataFrame:
-    """Publish all reports from a folder of hourly files, and return their manifest."""
-    readings = read_as_table(spark, input_dir, file_format, (*CORE_FIELDS, "zone_id"))
-    return publish(readings, result_dir)
+def run(
+    spark: SparkSession, source: HourlyInput | str, file_format: str, result_dir: str
+) -> DataFrame:
+    """Publish all reports from `source`, usually a folder's path, and return their manifest."""
+    fields = (*CORE_FIELDS, "zone_id")
+    return publish(as_input(spark, source).table(file_format, fields, FileChoice()), result_dir)
 
 
 def publish(readings: DataFrame, result_dir: str) -> DataFrame:
@@ -72,4 +73,5 @@ def all_reports_resumable(
     One row per file: its country, its number of data lines, their first and last date, and the sums
     of their means as a checksum. A restart in the same folder writes only what is missing or stale.
     """
-    return publish(READINGS.read(spark, data_dir), output_dir or run_folder(spark, "all-reports"))
+    result_dir = output_dir or run_folder(spark, "all-reports")
+    return run(spark, WarehouseInput(spark, data_dir), "parquet", result_dir)

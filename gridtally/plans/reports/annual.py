@@ -14,13 +14,19 @@ from gridtally.functions.validity import filled_or_null, is_filled
 from gridtally.operators import stats
 from gridtally.operators.ranking import top_k
 from gridtally.operators.readings import CORE_FIELDS, usable
-from gridtally.plans.reports.inputs import csv_as_table, is_text_mode, read_as_table
+from gridtally.plans.reports.inputs import (
+    FileChoice,
+    Format,
+    HourlyInput,
+    Mode,
+    WarehouseInput,
+    as_input,
+    is_text_mode,
+)
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
-from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import split_by_position
-from gridtally.sources.folders import scan_text_folder
-from gridtally.sources.warehouse import CONVERTED, CSV_LINES, READINGS
+from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import materialize, run_folder
 
 # Names that the consumers of the files and the dashboards rely on.
@@ -34,24 +40,25 @@ YEAR_OFFSET = -1
 
 def run(
     spark: SparkSession,
-    input_dir: str,
+    source: HourlyInput | str,
     result_dir: str,
     mode: str,
     file_format: str,
     save_points: bool = False,
     sink: PointSink | None = None,
 ) -> DataFrame:
-    """Publish the annual report from a folder of hourly files, and return its rows.
+    """Publish the annual report, show the start of each file, and return its rows.
 
-    With `save_points` the statistics also go to `sink`, by default to `<result_dir>/points`.
+    `source` is usually the path of a folder of hourly files. Files whose path contains `result` are
+    skipped. With `save_points` the statistics also go to `sink`, by default to
+    `<result_dir>/points`.
     """
-    is_input = ~is_result_path()
+    source, files = as_input(spark, source), FileChoice(skip_results=True)
     if is_text_mode(mode, file_format):
-        rows, zone = rows_from_text(scan_text_folder(spark, input_dir, is_input)), "zone_id"
+        rows, zone = rows_from_text(source.lines(files)), "zone_id"
     else:
-        fields = (*CORE_FIELDS, "zone_name", "zone_id")
-        table = read_as_table(spark, input_dir, file_format, fields, is_input)
-        rows, zone = rows_from_table(table), "zone_name"
+        fields = [*CORE_FIELDS, "zone_name", *(["zone_id"] if save_points else [])]
+        rows, zone = rows_from_table(source.table(file_format, fields, files)), "zone_name"
     if not save_points:
         return publish(rows, zone, result_dir)
     return publish(rows, zone, result_dir, sink or FolderSink(spark, f"{result_dir}/points"))
@@ -135,8 +142,9 @@ def annual_report_text(
     Fields are taken by position, cutting at every comma, so files with any header are read. A line
     counts if it starts with four digits (its year) and has a zone id and both numbers.
     """
-    rows = rows_from_text(CSV_LINES.read(spark, data_dir))
-    return publish(rows, "zone_id", output_dir or run_folder(spark, "annual-report"))
+    source = WarehouseInput(spark, data_dir)
+    result_dir = output_dir or run_folder(spark, "annual-report")
+    return run(spark, source, result_dir, Mode.TEXT, Format.CSV)
 
 
 def annual_report_csv(
@@ -147,9 +155,9 @@ def annual_report_csv(
     Files without the standard header are logged as errors and skipped. Quotes are honoured, and a
     line counts if it has a valid time, a zone name and both numbers.
     """
-    lines = CSV_LINES.read(spark, data_dir).where(~is_result_path())
-    rows = rows_from_table(csv_as_table(lines, (*CORE_FIELDS, "zone_name")))
-    return publish(rows, "zone_name", output_dir or run_folder(spark, "annual-report"))
+    source = WarehouseInput(spark, data_dir)
+    result_dir = output_dir or run_folder(spark, "annual-report")
+    return run(spark, source, result_dir, Mode.TABLE, Format.CSV)
 
 
 def annual_report_parquet(
@@ -160,8 +168,9 @@ def annual_report_parquet(
     One row per country code, year and zone name. In the files the name stands under the heading
     `zone_id`, so that both modes give files of one layout.
     """
-    rows = rows_from_table(READINGS.read(spark, data_dir))
-    return publish(rows, "zone_name", output_dir or run_folder(spark, "annual-report"))
+    source = WarehouseInput(spark, data_dir)
+    result_dir = output_dir or run_folder(spark, "annual-report")
+    return run(spark, source, result_dir, Mode.TABLE, Format.PARQUET)
 
 
 def annual_report_converted(
@@ -172,8 +181,9 @@ def annual_report_converted(
     Those files hold every value as text. Values are parsed first, so minima and maxima are those of
     the numbers and not of their spelling.
     """
-    rows = rows_from_table(normalize(CONVERTED.read(spark, data_dir)))
-    return publish(rows, "zone_name", output_dir or run_folder(spark, "annual-report"))
+    source = WarehouseInput(spark, data_dir, converted=True)
+    result_dir = output_dir or run_folder(spark, "annual-report")
+    return run(spark, source, result_dir, Mode.TABLE, Format.PARQUET)
 
 
 def annual_result_lines(

@@ -1,14 +1,19 @@
-"""The ways a report can read its input folder."""
+"""Where a report takes its hourly data from, and the ways it can read them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.paths import is_of_country, is_result_path
 from gridtally.plans.ingest.store import ReadingStore
+from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import CheckedFiles
 from gridtally.sources.folders import read_parquet_folder, scan_text_folder
+from gridtally.sources.warehouse import CONVERTED, CSV_LINES, READINGS
 
 
 class Mode(StrEnum):
@@ -21,7 +26,7 @@ class Mode(StrEnum):
 
 
 class Format(StrEnum):
-    """The kind of files in the input folder."""
+    """The kind of files that hold the input."""
 
     CSV = "csv"
     PARQUET = "parquet"
@@ -35,29 +40,78 @@ def is_text_mode(mode: str, file_format: str) -> bool:
     return choice[0] is Mode.TEXT
 
 
-def read_as_table(
-    spark: SparkSession,
-    folder: str,
-    file_format: str,
-    fields: Sequence[str],
-    only: Column | None = None,
-    country: str | None = None,
-) -> DataFrame:
-    """`file_path` and the typed `fields` from the files whose path meets `only`.
+@dataclass(frozen=True)
+class FileChoice:
+    """Which landed files a job wants; by default all."""
 
-    A Parquet folder may hold landed files or be a store that the ingest job has filled. Of a store,
-    only the partition of `country` is opened, if one is given.
+    country: str | None = None
+    skip_results: bool = False
+
+    def condition(self) -> Column:
+        """True for the rows whose `file_path` is wanted."""
+        is_wanted = is_of_country(self.country) if self.country else F.lit(True)
+        return is_wanted & ~is_result_path() if self.skip_results else is_wanted
+
+
+class HourlyInput(ABC):
+    """Landed hourly files, wherever they are kept."""
+
+    @abstractmethod
+    def lines(self, files: FileChoice) -> DataFrame:
+        """`file_path`, `line_no` and `line_text` of the chosen CSV files."""
+
+    @abstractmethod
+    def readings(self, files: FileChoice) -> DataFrame:
+        """`file_path` and the typed fields of the chosen Parquet files."""
+
+    def table(self, file_format: str, fields: Sequence[str], files: FileChoice) -> DataFrame:
+        """`file_path` and the typed `fields` of the chosen files of either format."""
+        if Format(file_format) is Format.CSV:
+            return csv_as_table(self.lines(files), fields)
+        return self.readings(files).select("file_path", *fields)
+
+
+@dataclass(frozen=True)
+class LandingFolder(HourlyInput):
+    """A folder of CSV or Parquet files, or a store that the ingest job has filled.
+
+    Files that are not chosen are dropped from the listing and never opened.
     """
-    if Format(file_format) is Format.CSV:
-        return csv_as_table(scan_text_folder(spark, folder, only), fields)
-    store = ReadingStore(spark, folder)
-    if not store.exists():
-        rows = read_parquet_folder(spark, folder)
-    elif country:
-        rows = store.readings().where(F.col("country_code") == country)
-    else:
-        rows = store.readings()
-    return (rows if only is None else rows.where(only)).select("file_path", *fields)
+
+    spark: SparkSession
+    path: str
+
+    def lines(self, files: FileChoice) -> DataFrame:
+        return scan_text_folder(self.spark, self.path, files.condition())
+
+    def readings(self, files: FileChoice) -> DataFrame:
+        store = ReadingStore(self.spark, self.path)
+        if not store.exists():
+            return read_parquet_folder(self.spark, self.path).where(files.condition())
+        rows = store.readings().where(files.condition())
+        return rows.where(F.col("country_code") == files.country) if files.country else rows
+
+
+@dataclass(frozen=True)
+class WarehouseInput(HourlyInput):
+    """The landed files as the warehouse tables hold them: typed, or as `converted` to text."""
+
+    spark: SparkSession
+    data_dir: str
+    converted: bool = False
+
+    def lines(self, files: FileChoice) -> DataFrame:
+        return CSV_LINES.read(self.spark, self.data_dir).where(files.condition())
+
+    def readings(self, files: FileChoice) -> DataFrame:
+        if self.converted:
+            return normalize(CONVERTED.read(self.spark, self.data_dir).where(files.condition()))
+        return READINGS.read(self.spark, self.data_dir).where(files.condition())
+
+
+def as_input(spark: SparkSession, source: HourlyInput | str) -> HourlyInput:
+    """The input itself, or the landing folder of that path."""
+    return source if isinstance(source, HourlyInput) else LandingFolder(spark, str(source))
 
 
 def csv_as_table(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

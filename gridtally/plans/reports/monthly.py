@@ -14,13 +14,19 @@ from gridtally.functions.validity import filled_or_null
 from gridtally.operators import stats
 from gridtally.operators.ranking import TOP_K, extreme_months
 from gridtally.operators.readings import CORE_FIELDS, STRICT_FIELDS, usable
-from gridtally.plans.reports.inputs import csv_as_table, is_text_mode, read_as_table
+from gridtally.plans.reports.inputs import (
+    FileChoice,
+    Format,
+    HourlyInput,
+    Mode,
+    WarehouseInput,
+    as_input,
+    is_text_mode,
+)
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
-from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import split_by_position
-from gridtally.sources.folders import scan_text_folder
-from gridtally.sources.warehouse import CONVERTED, CSV_LINES, READINGS
+from gridtally.sources.warehouse import CSV_LINES, READINGS
 from gridtally.storage.workspace import materialize, run_folder
 
 # Names and orders that the consumers of the files and the dashboards rely on.
@@ -35,7 +41,7 @@ TARGET = Target("Q2")
 
 def run(
     spark: SparkSession,
-    input_dir: str,
+    source: HourlyInput | str,
     result_dir: str,
     mode: str,
     file_format: str = "csv",
@@ -44,18 +50,18 @@ def run(
     country: str = DEFAULT_COUNTRY,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish a country's monthly report from a folder of hourly files, and return its rows.
+    """Publish a country's monthly report, show the start of both files, and return its rows.
 
-    With `save_points` the means also go to `sink`, by default to `<result_dir>/points`. Text mode
-    always asks for all four measures, and table mode does if it is `strict`.
+    `source` is usually the path of a folder of hourly files. Text mode always asks for all four
+    measures, and table mode does if it is `strict`. With `save_points` the means also go to `sink`,
+    by default to `<result_dir>/points`.
     """
-    is_input = is_of_country(country)
+    source, files = as_input(spark, source), FileChoice(country)
     if is_text_mode(mode, file_format):
-        months = means_from_text(scan_text_folder(spark, input_dir, is_input), country)
+        months = means_from_text(source.lines(files), country)
     else:
         fields = (*CORE_FIELDS, *STRICT_FIELDS) if strict else CORE_FIELDS
-        table = read_as_table(spark, input_dir, file_format, fields, is_input, country)
-        months = means_from_table(table, country, strict)
+        months = means_from_table(source.table(file_format, fields, files), country, strict)
     if not save_points:
         return publish(months, result_dir)
     return publish(months, result_dir, sink or FolderSink(spark, f"{result_dir}/points"))
@@ -163,8 +169,9 @@ def monthly_report_text(
     Fields are taken by position, and a line must fill all four measures. A time that cannot be read
     is reported as a date of its own, so that damaged input shows.
     """
-    months = means_from_text(CSV_LINES.read(spark, data_dir))
-    return publish(months, output_dir or run_folder(spark, "monthly-report"))
+    source = WarehouseInput(spark, data_dir)
+    result_dir = output_dir or run_folder(spark, "monthly-report")
+    return run(spark, source, result_dir, Mode.TEXT, Format.CSV)
 
 
 def monthly_report_csv(
@@ -175,9 +182,9 @@ def monthly_report_csv(
     Files without the standard header are logged as errors and skipped. Quotes are honoured, and a
     line counts if it has a valid time and both numbers.
     """
-    lines = CSV_LINES.read(spark, data_dir).where(is_of_country(DEFAULT_COUNTRY))
-    months = means_from_table(csv_as_table(lines, CORE_FIELDS))
-    return publish(months, output_dir or run_folder(spark, "monthly-report"))
+    source = WarehouseInput(spark, data_dir)
+    result_dir = output_dir or run_folder(spark, "monthly-report")
+    return run(spark, source, result_dir, Mode.TABLE, Format.CSV)
 
 
 def monthly_report_parquet(
@@ -188,8 +195,9 @@ def monthly_report_parquet(
     One row per section and position. Months are ranked by their means as published, at six
     decimals, and a tie goes to the earlier month. A month can stand in several rankings.
     """
-    months = means_from_table(READINGS.read(spark, data_dir))
-    return publish(months, output_dir or run_folder(spark, "monthly-report"))
+    source = WarehouseInput(spark, data_dir)
+    result_dir = output_dir or run_folder(spark, "monthly-report")
+    return run(spark, source, result_dir, Mode.TABLE, Format.PARQUET)
 
 
 def monthly_report_converted(
@@ -200,8 +208,9 @@ def monthly_report_converted(
     Sanitised column names and text values are brought to the canonical ones first. A row whose time
     or numbers cannot be read is left out.
     """
-    months = means_from_table(normalize(CONVERTED.read(spark, data_dir)))
-    return publish(months, output_dir or run_folder(spark, "monthly-report"))
+    source = WarehouseInput(spark, data_dir, converted=True)
+    result_dir = output_dir or run_folder(spark, "monthly-report")
+    return run(spark, source, result_dir, Mode.TABLE, Format.PARQUET)
 
 
 def monthly_points_export(

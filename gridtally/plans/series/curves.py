@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import DAY, HOUR, WEEK, from_epoch_micros, is_on_the_hour
-from gridtally.operators.readings import current_readings
-from gridtally.operators.skew import hot_groups, treat_hot_apart
-from gridtally.operators.timeline import block_order, in_blocks, with_decayed_mean, with_trailing
+from gridtally.operators.readings import current_readings, usable
+from gridtally.operators.skew import groups_having, treat_hot_apart
+from gridtally.operators.timeline import (
+    MAX_EXACT_VALUE,
+    block_order,
+    in_blocks,
+    trailing_count,
+    trailing_sum,
+    with_decayed_mean,
+    with_trailing,
+)
 from gridtally.sources.warehouse import READINGS
 
 NEGLIGIBLE = 1e-6
@@ -20,13 +28,15 @@ _TRAILING_BLOCK = 13 * WEEK
 def trailing_means(landed: DataFrame, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS) -> DataFrame:
     """For every current reading, statistics of the day and the week that end with it.
 
-    Missing hours shrink a span; they are not filled. Sliding frames are quickest for hourly zones,
-    but their work grows with the square of the readings in a span. Zones that report much more
-    often get the same sums from running aggregates.
+    Missing hours shrink a span; they are not filled. An hourly zone takes a single window. Zones
+    that report much more often, or that hold absurd values, take a slower way that suits any rows.
     """
-    dense = hot_groups(landed.where(~is_on_the_hour("ts")), ["zone_id"], max_off_hour_rows)
+    is_absurd = F.greatest(F.abs("ci_direct"), F.abs("cfe_pct")) >= MAX_EXACT_VALUE
+    odd_rows = usable(landed, "zone_id").where(~is_on_the_hour("ts") | is_absurd)
+    is_irregular = (F.count("*") > max_off_hour_rows) | F.bool_or(is_absurd)
+    irregular = groups_having(odd_rows, ["zone_id"], is_irregular)
     series = current_readings(landed).drop("landed_at")
-    return treat_hot_apart(series, dense, _sliding_totals, _running_totals).selectExpr(
+    return treat_hot_apart(series, irregular, _hourly_totals, _general_totals).selectExpr(
         "zone_id",
         "ts",
         "n_day",
@@ -38,21 +48,20 @@ def trailing_means(landed: DataFrame, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS
     )
 
 
-def _sliding_totals(series: DataFrame) -> DataFrame:
-    day, week = (block_order().rangeBetween(1 - span, 0) for span in (DAY, WEEK))
+def _hourly_totals(series: DataFrame) -> DataFrame:
     totals = {
-        "n_day": F.count("*").over(day),
-        "carbon_day": F.sum("ci_direct").over(day),
-        "carbon_day_max": F.max("ci_direct").over(day),
-        "cfe_day": F.sum("cfe_pct").over(day),
-        "n_week": F.count("*").over(week),
-        "carbon_week": F.sum("ci_direct").over(week),
+        "n_day": trailing_count(DAY),
+        "carbon_day": trailing_sum("ci_direct", DAY),
+        "carbon_day_max": F.max("ci_direct").over(block_order().rangeBetween(1 - DAY, 0)),
+        "cfe_day": trailing_sum("cfe_pct", DAY),
+        "n_week": trailing_count(WEEK),
+        "carbon_week": trailing_sum("ci_direct", WEEK),
     }
     blocks = in_blocks(series, before=WEEK, length=_TRAILING_BLOCK)
     return blocks.withColumns(totals).where("is_home").select(*series.columns, *totals)
 
 
-def _running_totals(series: DataFrame) -> DataFrame:
+def _general_totals(series: DataFrame) -> DataFrame:
     carbon = F.col("ci_direct")
     day_sums = {"n_day": F.lit(1), "carbon_day": carbon, "cfe_day": F.col("cfe_pct")}
     days = with_trailing(series, DAY, day_sums, {"carbon_day_max": carbon})

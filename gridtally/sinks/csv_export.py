@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridtally.functions.validity import filled_or_null, finite_or_null
+from gridtally.operators.skew import gathered_for_writing
 from gridtally.schema import FIELD_NAMES, FIELDS, NUMBER, TEXT, TIME, TIME_FORMAT
 from gridtally.sources.columns import canonical_names
 from gridtally.storage.filesystem import Folder
@@ -43,8 +44,7 @@ class CsvExport:
         """Export readings that have `country_code` and `year`. Times lose their fractions."""
         name = f"export-{uuid.uuid4().hex}"
         fields = [_CLEANERS[field.type](field.name).alias(field.heading) for field in FIELDS]
-        # Rebalancing gathers a small country into few files and spreads a large one over many.
-        rows = readings.select(*fields, *_PARTITIONS).hint("rebalance", *_PARTITIONS)
+        rows = gathered_for_writing(readings.select(*fields, *_PARTITIONS), *_PARTITIONS)
         writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
         writer.partitionBy(*_PARTITIONS).csv(self._folder.child(name))
         self._folder.write_json(_POINTER, {"folder": name})

@@ -5,7 +5,7 @@ It replaces an earlier point of the same series and time, so any delivery can be
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import batched
 from typing import Protocol
@@ -23,6 +23,8 @@ from gridtally.storage.workspace import stage
 FIRST_YEAR = 1700
 LAST_YEAR = 2200
 
+_START_OF_TIME = datetime(1678, 1, 1)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -31,6 +33,13 @@ class Target:
     name: str
     retention_days: int = 0
 
+    def earliest(self, now: datetime | None = None) -> datetime:
+        """The time of the oldest point kept at the naive UTC time `now`, by default the clock's."""
+        if not self.retention_days:
+            return _START_OF_TIME
+        now = now or datetime.now(UTC).replace(tzinfo=None)
+        return now - min(timedelta(days=self.retention_days), now - _START_OF_TIME)
+
 
 def as_points(
     rows: DataFrame, measurement: str, tags: Sequence[str], fields: Sequence[str], time: Column
@@ -45,6 +54,9 @@ def as_points(
 class PointSink(Protocol):
     """Somewhere points can go."""
 
+    def earliest(self, target: Target) -> datetime:
+        """The time before which points would expire at once, so that they need not be made."""
+
     def deliver(self, target: Target, points: DataFrame) -> None:
         """Create the target if it is missing and store points, one per series and time, in it."""
 
@@ -60,16 +72,18 @@ class FolderSink:
         self._folder = Folder(spark, path)
         self._now = now
 
-    def deliver(self, target: Target, points: DataFrame) -> None:
-        """Store the points that are new or changed and have not expired.
+    def earliest(self, target: Target) -> datetime:
+        """The time of the oldest point kept. A target keeps the retention it was created with."""
+        if self._folder.exists(f"{target.name}.json"):
+            target = Target(**self._folder.read_json(f"{target.name}.json"))
+        return target.earliest(self._now)
 
-        Further columns are stored with them. A target keeps the retention it was created with.
-        """
-        settings = f"{target.name}.json"
-        if not self._folder.exists(settings):
-            self._folder.write_json(settings, {"retention_days": target.retention_days})
+    def deliver(self, target: Target, points: DataFrame) -> None:
+        """Store the points that are new or changed and have not expired, with all their columns."""
+        if not self._folder.exists(f"{target.name}.json"):
+            self._folder.write_json(f"{target.name}.json", asdict(target))
         table = self._table(target.name)
-        points = points.where(self._is_retained(target.name))
+        points = points.where(_is_not_before(self.earliest(target)))
         if not table.exists():
             table.replace(points)
             return
@@ -82,7 +96,7 @@ class FolderSink:
 
     def expire(self, name: str) -> None:
         """Take the points that have outlived the retention period out of a target."""
-        table, is_retained = self._table(name), self._is_retained(name)
+        table, is_retained = self._table(name), _is_not_before(self.earliest(Target(name)))
         points = table.read()
         if not points.where(~is_retained).isEmpty():
             table.replace(points.where(is_retained))
@@ -94,13 +108,6 @@ class FolderSink:
     def _table(self, name: str) -> Table:
         return Table(self._spark, self._folder.child(name), key=["series", "time_ns"])
 
-    def _is_retained(self, name: str) -> Column:
-        days = self._folder.read_json(f"{name}.json")["retention_days"]
-        if not days:
-            return F.lit(True)
-        now = self._now or datetime.now(UTC).replace(tzinfo=None)
-        return F.col("time_ns") >= epoch_nanos(time_literal(now - timedelta(days=days)))
-
 
 class PointClient(Protocol):
     """A connection to a time-series database. It is pickled and used on the executors."""
@@ -119,8 +126,12 @@ class ClientSink:
     client: PointClient
     batch_size: int = 5000
 
+    def earliest(self, target: Target) -> datetime:
+        """The time of the oldest point that the database would still accept."""
+        return target.earliest()
+
     def deliver(self, target: Target, points: DataFrame) -> None:
-        """Send every point at least once; a retried task merely overwrites its own points."""
+        """Send every unexpired point at least once; a retried task overwrites its own points."""
         client, batch_size = self.client, self.batch_size
 
         def send(rows: Iterator[Row]) -> None:
@@ -128,4 +139,8 @@ class ClientSink:
                 client.write(target, batch)
 
         client.ensure_target(target)
-        points.select("line").foreachPartition(send)
+        points.where(_is_not_before(self.earliest(target))).select("line").foreachPartition(send)
+
+
+def _is_not_before(moment: datetime) -> Column:
+    return F.col("time_ns") >= epoch_nanos(time_literal(moment))

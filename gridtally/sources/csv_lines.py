@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import ColumnOrName
 from gridtally.functions.parsing import parse_as
 from gridtally.operators.skew import broadcast_if_small, lookup_side
-from gridtally.schema import FIELD_NAMES, FIELD_TYPES, STANDARD_HEADER
+from gridtally.schema import FIELD_NAMES, FIELD_TYPES, STANDARD_HEADER, TEXT
 from gridtally.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ class CheckedFiles:
         accepted = self._lines.join(broadcast_if_small(self._refused()), "file_path", "left_anti")
         body = accepted.where(~_is_standard_header())
         tokens = body.select("file_path", _tokens(_leading_text(fields)))
-        return tokens.select("file_path", _typed(fields))
+        return _with_typed(tokens, fields).select("file_path", *fields)
 
     def validated(self) -> DataFrame:
         """Every line except accepted headers, with its typed fields and a `reason`.
@@ -111,21 +111,19 @@ class CheckedFiles:
             self._lines.join(broadcast_if_small(unusual), "file_path", "left")
             .where("is_refused OR line_no > coalesce(header_line_no, 1)")
             .select("*", _tokens(F.col("line_text")))
-            .select("*", _typed(FIELD_NAMES))
-        )
-        has_other_length = (F.array_size("pieces") != len(FIELD_NAMES)) | F.isnotnull(
-            "quoted.malformed"
+            .transform(_with_typed, FIELD_NAMES)
         )
+        is_miscounted = F.array_size("pieces") != len(FIELD_NAMES)
         reason = (
             F.when(F.col("is_refused"), "bad_header")
             .when(F.trim("line_text") == "", "blank")
             .when(F.col("line_text") == STANDARD_HEADER, "repeated_header")
-            .when(has_other_length, "field_count")
+            .when(is_miscounted | F.isnotnull("quoted.malformed"), "field_count")
             .when(F.isnull("ts"), "bad_time")
             .when(F.isnull("zone_id"), "no_zone")
             .when(F.isnull("ci_direct") | F.isnull("cfe_pct"), "bad_number")
         )
-        return typed.select(*self._lines.columns, *FIELD_NAMES, reason.alias("reason"))
+        return typed.select(*self._lines.columns, *FIELD_NAMES, _once(reason=reason))
 
     def _refused(self) -> DataFrame:
         return self.files.where("is_refused").select("file_path")
@@ -171,11 +169,19 @@ def _parsable_line() -> Column:
     )
 
 
-def _typed(fields: Collection[str]) -> Column:
-    texts = {name: F.coalesce(_piece(name), F.col("quoted")[name]) for name in fields}
-    return _once(**{name: parse_as(text, FIELD_TYPES[name]) for name, text in texts.items()})
+def _with_typed(tokens: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Add the fields. Only times and numbers are costly enough to need `_once`."""
+    columns = {
+        name: parse_as(F.coalesce(_piece(name), F.col("quoted")[name]), FIELD_TYPES[name])
+        for name in fields
+    }
+    texts = {name: columns.pop(name) for name in fields if FIELD_TYPES[name] == TEXT}
+    return (tokens.select("*", _once(**columns)) if columns else tokens).withColumns(texts)
 
 
 def _once(**columns: Column) -> Column:
-    """Select costly columns through a generator, so that later filters do not recompute them."""
+    """Select costly columns through a generator, so that later filters do not recompute them.
+
+    It also splits the generated code into methods that are short enough for the JVM to compile.
+    """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

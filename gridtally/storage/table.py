@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.operators.skew import lookup_side
+from gridtally.operators.skew import is_small
 from gridtally.storage.filesystem import Folder
 
 # So many sub-folders of the same generation are merged into one of the next generation. Readers
@@ -72,7 +72,8 @@ class Table:
         has in the column `span` are skipped, and the rest is not shuffled unless `wanted` is too
         large to broadcast. In a table with a key, `on` and `span` must be part of it.
         """
-        keys = lookup_side(wanted.select(*on).distinct())
+        keys = wanted.select(*on)
+        keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
         candidates = self._all_writes().where(_is_in_range_of(wanted, span))
         return self._standing(candidates.join(keys, list(on), "left_semi"))
 

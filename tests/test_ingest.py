@@ -15,6 +15,7 @@ from gridtally.functions.paths import COUNTRY_FILE_PATTERN, country_code, is_of_
 from gridtally.plans.ingest.export import export
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.plans.reports import annual, monthly
+from gridtally.plans.reports.inputs import FileChoice, LandingFolder
 from gridtally.schema import HEADINGS, STANDARD_HEADER
 from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import CheckedFiles
@@ -82,6 +83,7 @@ def test_files_of_other_countries_are_not_opened(spark, tmp_path):
     (tmp_path / "SE_a.csv.gz").write_text("not compressed")
 
     assert read_text_folder(spark, str(tmp_path), is_of_country("IT")).count() == 2
+    assert LandingFolder(spark, str(tmp_path)).table("csv", ["ts"], FileChoice("IT")).count() == 1
 
 
 def test_only_the_names_that_are_present_are_normalized(spark):

@@ -14,7 +14,7 @@ from gridtally.operators.neighbours import nearest_neighbours
 from gridtally.operators.percentiles import exact_percentiles
 from gridtally.operators.ranking import number_rows
 from gridtally.operators.runs import find_runs
-from gridtally.operators.skew import broadcast_if_small
+from gridtally.operators.skew import broadcast_if_small, gathered_for_writing, join_back
 from gridtally.operators.timeline import with_decayed_mean, with_trailing
 from tests.support import at, frame, plan_of, reading, settings_of, to_pandas, tuples
 
@@ -85,6 +85,30 @@ def test_only_a_measured_small_side_is_broadcast(spark):
         assert "Broadcast" not in plan_of(large.join(broadcast_if_small(side, 1000), "id"))
 
 
+def test_a_hot_key_is_split_when_its_total_is_joined_back(spark):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    }
+
+    with settings_of(spark, small_cluster):
+        assert "skew=true" not in plan_of(rows.join(rows.groupBy("key").count(), "key"))
+        assert "skew=true" in plan_of(join_back(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_a_hot_output_partition_is_written_by_several_tasks(spark):
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("IF(id < 50, 'rare', 'hot') AS part")
+
+    with settings_of(spark, MANY_PARTITIONS):
+        tasks = to_pandas(gathered_for_writing(rows, "part").select("part", F.spark_partition_id()))
+
+    n_tasks = tasks.drop_duplicates().groupby("part").size()
+    assert n_tasks["rare"] == 1 and n_tasks["hot"] > 2
+
+
 def test_long_chains_are_connected_within_their_scope_only(spark):
     chain = random.Random(2).sample(range(60), 60)
     links = [("a", *pair) for pair in zip(chain, chain[1:])] + [("b", 5, 7), ("b", 9, 9)]

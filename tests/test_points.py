@@ -130,6 +130,9 @@ def test_a_client_gets_every_point_in_batches_from_the_executors(spark, tmp_path
     assert max(map(len, batches)) <= 10
     assert len({line for batch in batches for line in batch}) == 25
 
+    backfill(readings, ClientSink(FileClient(tmp_path)), Target("last_day", retention_days=1))
+    assert not any((tmp_path / "last_day").iterdir())
+
 
 def scripted_client(*answers):
     """A client whose requests are recorded and answered from a list; its token is made up."""

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
+from gridtally.functions.paths import country_code
 from gridtally.queries import QUERIES
+from gridtally.sources.csv_lines import CheckedFiles
+from gridtally.sources.warehouse import CSV_LINES
 from tests.support import plan_of
 
+LONGEST_COMPILED_METHOD = 8000
+
 
 def plan(sample, name: str) -> str:
     return plan_of(QUERIES[name](sample.spark, sample.path))
@@ -43,3 +48,17 @@ def test_windows_over_readings_are_split_by_time(sample, name):
     windows = re.findall(r"windowspecdefinition\((\w+)#\d+, (\w+)#", plan(sample, name))
 
     assert set(windows) == {("zone_id", "block")}
+
+
+def test_hourly_outliers_take_a_single_shuffle(sample):
+    assert plan(sample, "hour_of_day_outliers").count("Exchange") == 1
+
+
+def test_the_code_for_validating_lines_is_short_enough_for_the_jvm_to_compile(sample, capsys):
+    rows = CheckedFiles(sample.read(CSV_LINES)).validated().select("*", country_code())
+
+    rows.toArrow()
+    rows.explain("codegen")
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 0.75 * LONGEST_COMPILED_METHOD

@@ -8,7 +8,7 @@ from gridtally.plans.quality.clipping import clip_spikes
 from gridtally.plans.quality.outliers import unusual_for_the_hour
 from gridtally.plans.series.curves import trailing_means
 from gridtally.specification import specification_sql
-from tests.support import assert_same_rows, frame, reading, to_pandas, tuples
+from tests.support import assert_same_rows, at, frame, reading, to_pandas, tuples
 
 
 def test_smoothing_weighs_the_whole_past(warehouse):
@@ -98,3 +98,13 @@ def test_dense_zones_get_the_same_trailing_means(awkward):
     mixed = trailing_means(awkward.read(), max_off_hour_rows=int(off_hour_rows.min()))
 
     assert_same_rows(to_pandas(mixed), awkward.execute(specification_sql("rolling_day_means")))
+
+
+@pytest.mark.parametrize("spike", [9e11, 1e300])
+def test_trailing_means_keep_their_digits_after_a_spike(spark, spike):
+    rows = [reading(at(hour), spike if hour == 0 else 0.01) for hour in range(170)]
+
+    last = trailing_means(frame(spark, rows)).orderBy("ts").tail(1)[0]
+
+    assert (last.n_day, last.n_week, last.carbon_day_max) == (24, 168, 0.01)
+    assert [last.carbon_day_mean, last.carbon_week_mean] == pytest.approx([0.01, 0.01], rel=1e-12)
