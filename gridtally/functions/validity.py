@@ -26,6 +26,12 @@ def finite_or_null(number: ColumnOrName) -> Column:
     return F.when(is_finite(number), as_column(number))
 
 
+def clamped(number: ColumnOrName, limit: float) -> Column:
+    """The number, pulled in to lie between `-limit` and `limit`; null for null."""
+    number = as_column(number)
+    return F.when(number > limit, limit).when(number < -limit, -limit).otherwise(number)
+
+
 def filled_or_null(text: ColumnOrName) -> Column:
     """The text, with the empty text turned into null."""
     return F.when(is_filled(text), as_column(text))

@@ -2,52 +2,79 @@
 
 Spark's own exact percentile holds all of a group's values in one task. Here values are counted per
 narrow band instead. The counts tell which bands hold the wanted positions, and only the distinct
-values of those few bands are sorted.
+values of those few bands are sorted. A band that is still too crowded is cut up in the same way.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.storage.workspace import stage
+from gridtally.operators.skew import MAX_GROUP_ROWS, broadcast_if_small
+from gridtally.storage.workspace import materialize, stage
 
-# Bands are equally wide on a logarithmic scale, about 0.1 % of their value, so they need no
-# knowledge of the data, and all doubles together fill fewer than 1.5 million of them.
-_BANDS_PER_LOG_UNIT = 1024
+# The first bands are equally wide on a logarithmic scale, about 0.1 % of their value, so they need
+# no knowledge of the data, and all doubles together fill fewer than 1.5 million of them.
+_FINENESS = 1024
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    max_band_values: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Per non-null key, `n_rows` and one interpolated percentile of `value` per named fraction."""
-    band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT)
-    counts = stage(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    counts = counts.withColumn("band", band)
     positions = {name: fraction * (F.col("n_rows") - 1) for name, fraction in fractions.items()}
-
-    group = Window.partitionBy(*keys)
-    wanted = [_holds(side(place)) for place in positions.values() for side in (F.floor, F.ceil)]
-    bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("n_rows", F.sum("count").over(group))
-        .withColumn("n_below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
-        .where(F.greatest(*wanted))
-        .drop("count")
+    counts = stage(rows.groupBy(*keys, F.col(value).alias("value")).count()).withColumns(
+        {
+            "n_rows": F.lit(None).cast("long"),
+            "n_below": F.lit(0).cast("long"),
+            "band": F.floor(F.signum("value") * F.log1p(F.abs("value")) * _FINENESS),
+        }
     )
-    in_band = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    finer_band = F.floor(F.expr("coalesce(try_divide(value - low, high - low), 0)") * _FINENESS)
+    is_crowded = True
+    while is_crowded:
+        bands = materialize(_bands_holding(positions.values(), counts, keys))
+        is_crowded = not bands.where(F.col("n_values") > max_band_values).isEmpty()
+        counts = (
+            counts.drop("n_rows")
+            .join(broadcast_if_small(bands), [*keys, "n_below", "band"])
+            .withColumns({"n_below": F.col("band_start"), "band": finer_band})
+            .select(*counts.columns)
+        )
+
+    in_band = Window.partitionBy(*keys, "n_below").orderBy("value")
     return (
-        counts.join(bands, [*keys, "band"])
-        .withColumn("n_below", F.col("n_below") + in_band - F.col("count"))
+        counts.withColumn("start", F.col("n_below") + F.sum("count").over(in_band) - F.col("count"))
         .groupBy(*keys, "n_rows")
         .agg(*(_interpolated(position).alias(name) for name, position in positions.items()))
     )
 
 
+def _bands_holding(
+    positions: Iterable[Column], counts: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """`n_below` counts the group's rows below the range being cut, and so also names that range."""
+    in_range = Window.partitionBy(*keys, "n_below").orderBy("band")
+    bands = counts.groupBy(*keys, "n_rows", "n_below", "band").agg(
+        F.sum("count").alias("count"),
+        F.count("*").alias("n_values"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    placed = bands.withColumn(
+        "n_rows", F.coalesce("n_rows", F.sum("count").over(Window.partitionBy(*keys)))
+    ).withColumn("start", F.col("n_below") + F.sum("count").over(in_range) - F.col("count"))
+    wanted = [_holds(side(position)) for position in positions for side in (F.floor, F.ceil)]
+    return placed.where(F.greatest(*wanted)).withColumnRenamed("start", "band_start").drop("count")
+
+
 def _holds(index: Column) -> Column:
     """Whether the group's value of this index, from 0, is among those that the row counts."""
-    return index.between(F.col("n_below"), F.col("n_below") + F.col("count") - 1)
+    return index.between(F.col("start"), F.col("start") + F.col("count") - 1)
 
 
 def _interpolated(position: Column) -> Column:

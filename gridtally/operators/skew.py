@@ -48,9 +48,10 @@ def join_back(
     """Join an aggregate per key onto rows, lazily, so that a hot key is split over many tasks.
 
     Adaptive execution splits a key only if both sides come straight from a shuffle. An aggregate
-    on the join keys does not, so it is given a shuffle of its own.
+    on the join keys does not, so it is shuffled once more. That goes by the keys' hash and not in
+    turn, because a retried task must send each row the same way even if its sums round otherwise.
     """
-    return rows.join(totals.hint("rebalance"), list(keys), how)
+    return rows.join(totals.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def groups_having(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame | None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.validity import finite_or_null
 from gridtally.operators import stats
 from gridtally.operators.percentiles import exact_percentiles
 from gridtally.operators.readings import current_readings, usable
@@ -52,18 +53,18 @@ def carbon_by_cfe(readings: DataFrame) -> DataFrame:
             F.covar_pop("ci_direct", "cfe_pct").alias("covariance"),
         )
     )
-    slope = """
-        CASE WHEN cfe_min = cfe_max THEN NULL WHEN carbon_min = carbon_max THEN 0
-        ELSE try_divide(covariance, cfe_stddev_pop * cfe_stddev_pop) END
-    """
-    return moments.withColumn("slope", F.expr(slope)).selectExpr(
+    carbon_varies, cfe_varies = F.expr("carbon_min < carbon_max"), F.expr("cfe_min < cfe_max")
+    fitted = F.expr("try_divide(covariance, cfe_stddev_pop * cfe_stddev_pop)")
+    slope = F.when(cfe_varies, F.when(carbon_varies, fitted).otherwise(0))
+    level = F.when(carbon_varies, F.col("carbon_mean")).otherwise(F.col("carbon_min"))
+    correlation = F.expr("try_divide(covariance, carbon_stddev_pop * cfe_stddev_pop)")
+    return moments.select(
         "zone_id",
         "year",
         "n_rows",
-        "slope",
-        "IF(carbon_min = carbon_max, carbon_min, carbon_mean) - slope * cfe_mean AS intercept",
-        """IF(cfe_min < cfe_max AND carbon_min < carbon_max,
-              try_divide(covariance, carbon_stddev_pop * cfe_stddev_pop), NULL) AS correlation""",
+        finite_or_null(slope).alias("slope"),
+        finite_or_null(level - slope * F.col("cfe_mean")).alias("intercept"),
+        F.when(carbon_varies & cfe_varies, finite_or_null(correlation)).alias("correlation"),
     )
 
 

@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.validity import finite_or_null
+from gridtally.functions.validity import clamped, finite_or_null
 from gridtally.operators.readings import DELIVERY_ORDER, STRICT_FIELDS, greatest_per_key, usable
 from gridtally.operators.skew import lookup_side
+from gridtally.plans.models import MAX_MEASURE
 from gridtally.plans.quality.files import plausibility_rules
 from gridtally.schema import MEASURE_NAMES
 from gridtally.sources.warehouse import READINGS
@@ -43,7 +44,8 @@ def score_hours(landed: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
     current = greatest_per_key(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, *STRICT_FIELDS])
     hours = stage(current.select("zone_id", "ts", *MEASURE_NAMES))
 
-    sound = hours.dropna().where(~F.greatest(*plausibility_rules().values()))
+    is_possible = ~F.greatest(*plausibility_rules().values())
+    sound = hours.dropna().where(is_possible & (F.col("ci_lifecycle") < MAX_MEASURE))
     normal = _scored(sound, _fit(sound)).where(F.col("score") <= review_score)
     return _scored(hours, _fit(normal)).select(
         *hours.columns,
@@ -100,7 +102,8 @@ def _precisions(means: pd.Series, covariances: pd.Series, patterns: pd.Series) -
 def _scored(hours: DataFrame, model: DataFrame) -> DataFrame:
     """Add `score` and `worst`. The pulls are the inverse covariance matrix times the offsets."""
     pattern = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(STRICT_FIELDS))
-    offsets = [F.nvl(F.col(MEASURE_NAMES[i]) - F.col(f"mean_{i}"), F.lit(0.0)) for i in _AXES]
+    values = [clamped(name, MAX_MEASURE) for name in MEASURE_NAMES]
+    offsets = [F.coalesce(values[i] - F.col(f"mean_{i}"), F.lit(0.0)) for i in _AXES]
     pulls = {f"pull_{i}": sum(F.col(_precision(i, j)) * offsets[j] for j in _AXES) for i in _AXES}
     squared = sum(offsets[i] * F.col(f"pull_{i}") for i in _AXES)
     worst = F.when(F.isnotnull("mean_0"), F.greatest(*map(_judged_by_the_others, _AXES)))

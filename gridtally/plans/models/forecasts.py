@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import DAY, day_of, epoch_micros, month_label, time_literal
+from gridtally.functions.validity import clamped
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
-from gridtally.plans.models import HOLDOUT_START
+from gridtally.plans.models import HOLDOUT_START, MAX_MEASURE
 from gridtally.sources.warehouse import READINGS
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import stage
 
 # A day-ahead forecast blends the means of so many preceding days.
 LOOKBACK_DAYS = (1, 3, 14)
@@ -35,9 +36,9 @@ def forecast_next_day(series: DataFrame, holdout_start: datetime = HOLDOUT_START
     The forecast starts from the zone's past mean at that time of day. One regression for all
     zones learns how much of the recent days' departure from that mean persists.
     """
-    rows = materialize(_recent_departures(series))
+    rows = stage(_recent_departures(series))
     is_held_out = F.col("ts") >= time_literal(holdout_start)
-    weights = _persistence(rows.where(~is_held_out))
+    weights = _persistence(rows.where(~is_held_out & F.col("is_sound")))
     forecast = sum((F.col("departures")[i] * w for i, w in enumerate(weights)), F.col("usual"))
     return rows.where(is_held_out).select(
         "zone_id", "ts", "actual", "baseline", forecast.alias("forecast")
@@ -48,10 +49,11 @@ def _recent_departures(series: DataFrame) -> DataFrame:
     """A zone has at most one reading a day at a given time of day, which bounds these windows."""
     days = Window.partitionBy("zone_id", "time_of_day").orderBy("day")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    usual = F.avg("ci_direct").over(earlier)
-    reach = F.when(F.count("*").over(earlier) >= 7, 3 * F.stddev_pop("ci_direct").over(earlier))
+    carbon = clamped("ci_direct", MAX_MEASURE)
+    usual = F.avg(carbon).over(earlier)
+    reach = F.when(F.count("*").over(earlier) >= 7, 3 * F.stddev_pop(carbon).over(earlier))
     # A spike says nothing about tomorrow, so it enters the recent means at the edge of the usual.
-    tamed = F.greatest(F.least("ci_direct", usual + reach), usual - reach)
+    tamed = F.greatest(F.least(carbon, usual + reach), usual - reach)
     departures = [
         F.avg("tamed").over(days.rangeBetween(-n, -1)) - F.col("usual") for n in LOOKBACK_DAYS
     ]
@@ -66,6 +68,7 @@ def _recent_departures(series: DataFrame) -> DataFrame:
             F.col("ci_direct").alias("actual"),
             F.first("ci_direct").over(days.rangeBetween(-1, -1)).alias("baseline"),
             "usual",
+            (F.max(F.abs("ci_direct")).over(days) < MAX_MEASURE).alias("is_sound"),
             F.array(*departures).alias("departures"),
         )
         .where("baseline IS NOT NULL")
@@ -78,7 +81,8 @@ def _persistence(training: DataFrame) -> list[float]:
     examples = training.select(
         array_to_vector(F.col("departures")).alias("features"), F.expr("actual - usual AS label")
     )
-    return LinearRegression(solver="normal", regParam=1e-3).fit(examples).coefficients.tolist()
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    return model.coefficients.toArray().tolist()
 
 
 def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFrame:
@@ -94,7 +98,8 @@ def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFra
         outlook = outlook[outlook["month"] // 12 == year].dropna(subset="baseline")
         if outlook.empty:
             return pd.DataFrame()
-        forecast, error = _extend(means[means.index < 12 * year], outlook["month"].to_numpy())
+        history = means[means.index < 12 * year].clip(-MAX_MEASURE, MAX_MEASURE)
+        forecast, error = _extend(history, outlook["month"].to_numpy())
         margin = RANGE_WIDTH * error
         return outlook.assign(forecast=forecast, low=forecast - margin, high=forecast + margin)
 

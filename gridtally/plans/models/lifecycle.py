@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import time_literal
 from gridtally.functions.parsing import parse_flag
-from gridtally.functions.validity import finite_or_null
+from gridtally.functions.validity import clamped, finite_or_null
 from gridtally.operators.readings import usable
 from gridtally.operators.skew import broadcast_if_small
-from gridtally.plans.models import HOLDOUT_START
+from gridtally.plans.models import HOLDOUT_START, MAX_MEASURE
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import materialize
 
@@ -109,7 +109,7 @@ def _labelled(readings: DataFrame) -> DataFrame:
     return usable(readings, "zone_id").select(
         *_RETURNED,
         lifecycle.alias("lifecycle"),
-        is_sound.alias("is_sound"),
+        (is_sound & (lifecycle < MAX_MEASURE)).alias("is_sound"),
         parse_flag("data_estimated").alias("is_estimated"),
     )
 
@@ -127,6 +127,7 @@ def _on_line(lines: DataFrame, direct: Column) -> Column:
         "coalesce(avg(mean_y), 0) AS mean_y",
         "coalesce(try_divide(sum(sxy), sum(sxx)), 1) AS slope",
     ).first()
+    direct = clamped(direct, MAX_MEASURE)
     own_slope = (F.col("sxy") + SLOPE_PRIOR * pooled.slope) / (F.col("sxx") + SLOPE_PRIOR)
     return F.coalesce(
         F.col("mean_y") + own_slope * (direct - F.col("mean_x")),
@@ -137,9 +138,8 @@ def _on_line(lines: DataFrame, direct: Column) -> Column:
 def _departure(expected: Column) -> Column:
     """How far the life-cycle value lies from `expected`, as an index from 0 to `_NO_DEPARTURE`."""
     percent = F.rint(100 * (F.try_divide("lifecycle", expected) - 1))
-    bounded = F.greatest(F.least(percent, F.lit(MAX_DEPARTURE)), F.lit(-MAX_DEPARTURE))
-    is_known = F.isnotnull("lifecycle") & F.isnotnull("mean_x")
-    return F.when(is_known, bounded.cast("int") + MAX_DEPARTURE).otherwise(_NO_DEPARTURE)
+    index = clamped(percent, MAX_DEPARTURE).cast("int") + MAX_DEPARTURE
+    return F.coalesce(F.when(F.isnotnull("mean_x"), index), F.lit(_NO_DEPARTURE))
 
 
 def lifecycle_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from gridtally.functions.calendar import (
 from gridtally.operators.readings import current_readings, with_country_register
 from gridtally.operators.skew import lookup_side
 from gridtally.operators.stats import MEASURES
+from gridtally.plans.models import MAX_MEASURE
 from gridtally.sources.warehouse import COUNTRIES, READINGS
 from gridtally.storage.table import Table
 from gridtally.storage.workspace import run_folder, stage
@@ -229,6 +230,7 @@ def _hours_to_neighbours(hours: np.ndarray, is_known: np.ndarray) -> tuple[np.nd
 
 def _tamed(values: np.ndarray) -> np.ndarray:
     """The values with the outermost ones pulled in, so that spikes do not shape a fit."""
+    values = values.clip(-MAX_MEASURE, MAX_MEASURE)
     return values.clip(*np.nanquantile(values, [0.005, 0.995]))
 
 

@@ -1,16 +1,28 @@
 """Fewer points for charts and long-term storage."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.calendar import day_of, month_label, month_number
+from gridtally.functions.calendar import (
+    day_of,
+    hour_number,
+    is_on_the_hour,
+    month_label,
+    month_number,
+)
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
+from gridtally.operators.skew import hot_groups, treat_hot_apart
 from gridtally.sources.warehouse import READINGS
 
+# Hourly readings are at most 744 a month, so only rows off the hour can make a month too large.
+MAX_OFF_HOUR_ROWS = 100_000
+
+_MONTH = ["zone_id", "month"]
 _CURVE_SCHEMA = (
     "zone_id string, month int, n_readings bigint, starts array<timestamp_ntz>, "
     "levels array<double>"
@@ -31,51 +43,64 @@ def daily_outline(series: DataFrame) -> DataFrame:
     )
 
 
-def step_curves(series: DataFrame, tolerance: float = 10) -> DataFrame:
-    """Per zone and month, the fewest steps that keep every reading within `tolerance` of its level.
+def step_curves(
+    landed: DataFrame, tolerance: float = 10, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS
+) -> DataFrame:
+    """Per zone and month, the fewest steps that keep each current reading within `tolerance`.
 
-    Where a step ends depends on where it began, so a zone's month, which is also one row of the
-    result, is walked in order by one task.
+    Where a step ends depends on where it began, so a month is walked in order by one task. A month
+    that is too large for that is first reduced hour by hour, in parallel. No two neighbouring steps
+    could then be one, so it gets fewer than twice the fewest.
     """
 
-    def curve(key: tuple, readings: pa.Table) -> pa.Table:
-        readings = readings.sort_by("ts")
-        starts, levels = zip(*_steps(readings["ci_direct"].to_numpy().tolist(), tolerance))
-        offsets = [0, len(starts)]
+    def reduce_hours(pieces: DataFrame) -> DataFrame:
+        hours = pieces.groupBy(*_MONTH, hour_number("ts"))
+        return hours.applyInArrow(lambda hour: _merged(hour, tolerance), pieces.schema.toNullable())
+
+    def curve(month: pa.Table) -> pa.Table:
+        steps = _merged(month, tolerance)
+        as_one_row = [0, len(steps)]
         return pa.table(
             {
-                "zone_id": [key[0]],
-                "month": [key[1]],
-                "n_readings": [len(readings)],
-                "starts": pa.ListArray.from_arrays(
-                    offsets, readings["ts"].combine_chunks().take(list(starts))
-                ),
-                "levels": pa.ListArray.from_arrays(offsets, pa.array(levels)),
+                **{key: steps[key][:1] for key in _MONTH},
+                "n_readings": [steps["n"].to_numpy().sum()],
+                "starts": pa.ListArray.from_arrays(as_one_row, steps["ts"].combine_chunks()),
+                "levels": [steps["low"].to_numpy() / 2 + steps["high"].to_numpy() / 2],
             }
         )
 
+    month = month_number("ts").alias("month")
+    off_hour = landed.where(~is_on_the_hour("ts")).select("zone_id", month)
+    hot = hot_groups(off_hour, _MONTH, max_off_hour_rows)
+    pieces = current_readings(landed).select("*", month)
+    pieces = pieces.selectExpr(*_MONTH, "ts", "ci_direct AS low", "ci_direct AS high", "1L AS n")
     return (
-        series.select("zone_id", month_number("ts").alias("month"), "ts", "ci_direct")
-        .groupBy("zone_id", "month")
+        treat_hot_apart(pieces, hot, lambda ordinary: ordinary, reduce_hours)
+        .groupBy(*_MONTH)
         .applyInArrow(curve, _CURVE_SCHEMA)
         .withColumn("month", month_label("month"))
     )
 
 
-def _steps(values: Iterable[float], tolerance: float) -> Iterator[tuple[int, float]]:
-    """Start index and level of each step. Extending a step as far as it goes is optimal."""
-    values = iter(values)
-    start, low = 0, next(values)
-    high = low
-    for index, value in enumerate(values, start=1):
-        if value - low > 2 * tolerance or high - value > 2 * tolerance:
-            yield start, low + (high - low) / 2
-            start, low, high = index, value, value
-        elif value < low:
-            low = value
-        elif value > high:
-            high = value
-    yield start, low + (high - low) / 2
+def _merged(pieces: pa.Table, tolerance: float) -> pa.Table:
+    """Join successive pieces, each `n` readings between `low` and `high`, into the fewest steps."""
+    pieces = pieces.sort_by("ts")
+    starts = list(_step_starts(pieces["low"].to_numpy(), pieces["high"].to_numpy(), 2 * tolerance))
+    steps = pieces.select([*_MONTH, "ts"]).take(starts)
+    for name, combine in (("low", np.minimum), ("high", np.maximum), ("n", np.add)):
+        steps = steps.append_column(name, [combine.reduceat(pieces[name].to_numpy(), starts)])
+    return steps
+
+
+def _step_starts(lows: np.ndarray, highs: np.ndarray, max_range: float) -> Iterator[int]:
+    """The index at which each step starts. Extending a step as far as it goes is optimal."""
+    bottom, top = -np.inf, np.inf
+    for index, (low, high) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True)):
+        if high - bottom > max_range or top - low > max_range:
+            yield index
+            bottom, top = low, high
+        else:
+            bottom, top = min(bottom, low), max(top, high)
 
 
 def dashboard_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +118,4 @@ def compressed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per zone and month. A current reading is represented by the entry of `levels` that
     belongs to the last of `starts` at or before it.
     """
-    return step_curves(current_readings(READINGS.read(spark, data_dir)))
+    return step_curves(READINGS.read(spark, data_dir))

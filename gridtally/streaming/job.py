@@ -42,7 +42,7 @@ class StreamJob(ABC):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch. The result table must be written last."""
-        self.table.add(batch.hint("rebalance"), batch=batch_id)
+        self.table.add(batch, batch=batch_id)
 
     def result(self) -> DataFrame:
         """The result as of the last completed batch."""

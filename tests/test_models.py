@@ -1,7 +1,7 @@
 """Exact models against brute force, and learned ones against held-out data."""
 
 from datetime import datetime
-from itertools import combinations
+from itertools import combinations, cycle
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from gridtally.plans.models.lifecycle import impute_lifecycle, score_estimates
 from gridtally.plans.models.reconstruction import complete_series, period_means
 from gridtally.sources.warehouse import COUNTRIES
 from gridtally.storage.table import Table
-from tests.support import assert_same_rows, at, frame, reading, to_pandas, tuples
+from tests.support import assert_same_rows, at, frame, reading, to_pandas, tuples, write_warehouse
 
 
 def rms(errors) -> float:
@@ -335,3 +335,42 @@ def test_open_models_give_finite_numbers_for_awkward_rows(awkward):
 
     assert np.isfinite(means[["carbon_mean", "cfe_mean"]]).all(axis=None)
     assert np.isfinite(scores.loc[scores["zone_id"] == "IT", "score"]).all()
+
+
+@pytest.fixture(scope="module")
+def absurd(spark, tmp_path_factory):
+    """A sound zone beside one with made-up values at the limits of a double."""
+    extremes = cycle([1e308, 5.0, -1e308, 1e160, 5e-324, 1.7e308, 70.0])
+    rows = []
+    for hour in [*range(24), *range(8660, 8860)]:
+        flag = {"data_estimated": str(hour % 3 == 0)}
+        rows.append(reading(at(hour), 100 + hour % 24, ci_lifecycle=150, **flag))
+        value = next(extremes)
+        rows.append(reading(at(hour), value, hour % 9, zone_id="X", ci_lifecycle=value, **flag))
+    return write_warehouse(spark, tmp_path_factory.mktemp("absurd"), hourly_readings=rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "low", "high"),
+    [
+        ("daily_shape_clusters", "distance", 0, 1),
+        ("day_ahead_forecast", "forecast", 90, 130),
+        ("monthly_outlook", "high", 100, 200),
+        ("lifecycle_imputation", "predicted", 140, 160),
+        ("estimated_flag_classifier", "score", 0, 1),
+        ("learned_anomaly_scores", "score", 0, 3),
+    ],
+)
+def test_absurd_values_neither_fail_a_model_nor_spoil_other_zones(absurd, name, column, low, high):
+    found = absurd.query(name)
+    sound = found.loc[found["zone_id"] == "IT-N", column]
+
+    assert np.isfinite(found[column]).all()
+    assert 0 < len(sound) < len(found) and sound.between(low, high).all()
+
+
+def test_absurd_values_do_not_spread_to_the_outages_of_related_zones(absurd, awkward):
+    series = to_pandas(complete_series(absurd.read(), awkward.read(COUNTRIES)))
+
+    assert np.isfinite(series["ci_direct"]).all()
+    assert series.loc[series["zone_id"] == "IT-N", "ci_direct"].between(90, 130).all()

@@ -51,7 +51,8 @@ def test_a_decayed_mean_remembers_a_spike_for_as_long_as_it_counts(spark):
     assert [mean for _, mean in tuples(means, "ts", "mean")] == pytest.approx([2.0**500, 2, 5])
 
 
-def test_percentiles_are_exact_for_ties_signs_and_crowded_bands(spark):
+@pytest.mark.parametrize("max_band_values", [1, 1000])
+def test_percentiles_are_exact_for_ties_signs_and_crowded_bands(spark, max_band_values):
     chance = np.random.default_rng(1)
     groups = {
         "one": [3.0],
@@ -62,7 +63,7 @@ def test_percentiles_are_exact_for_ties_signs_and_crowded_bands(spark):
     rows = pd.DataFrame([(key, x) for key, xs in groups.items() for x in xs], columns=["key", "x"])
     fractions = {"low": 0.0, "third": 1 / 3, "most": 0.99, "high": 1.0}
 
-    found = exact_percentiles(spark.createDataFrame(rows), ["key"], "x", fractions)
+    found = exact_percentiles(spark.createDataFrame(rows), ["key"], "x", fractions, max_band_values)
 
     assert found.count() == len(groups)
     for key, n_rows, *values in tuples(found):

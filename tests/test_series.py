@@ -1,5 +1,7 @@
 """Series and quality queries that SQL does not state, against brute force."""
 
+from bisect import bisect
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from gridtally.plans.quality.clipping import clip_spikes
 from gridtally.plans.quality.outliers import unusual_for_the_hour
 from gridtally.plans.series.curves import trailing_means
+from gridtally.plans.series.downsampling import step_curves
 from gridtally.specification import specification_sql
 from tests.support import assert_same_rows, at, frame, reading, to_pandas, tuples
 
@@ -47,6 +50,21 @@ def test_step_curves_stay_in_tolerance_with_the_fewest_steps(warehouse):
         assert len(starts) == len(levels) == fewest_steps(values)
 
 
+def test_a_crowded_month_stays_in_tolerance_with_under_twice_the_fewest_steps(spark):
+    values = np.random.default_rng(4).normal(scale=3, size=2000).cumsum()
+    rows = [reading(at(index / 20), value) for index, value in enumerate(values)]
+    rows.append(reading(zone_id="SE"))
+
+    crowded, calm = tuples(step_curves(frame(spark, rows), max_off_hour_rows=100))
+
+    _, _, n_readings, starts, levels = crowded
+    shown = [levels[bisect(starts, row["ts"]) - 1] for row in rows[:-1]]
+    assert (n_readings, starts[0]) == (2000, at(0))
+    assert np.abs(shown - values).max() <= 10 + 1e-9
+    assert len(starts) < 2 * fewest_steps(values)
+    assert calm == ("SE", "2023_01", 1, [at(0)], [100])
+
+
 def clipped_by_hand(rows: pd.DataFrame) -> pd.DataFrame:
     found = []
     for key, group in rows.groupby(["zone_id", "year"]):
