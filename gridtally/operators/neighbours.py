@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.ranking import top_k
-from gridtally.operators.skew import lookup_side
+from gridtally.operators.skew import lookup_side, spread
 from gridtally.storage.workspace import materialize
 
 LEAF_SIZE = 1024
@@ -43,7 +43,7 @@ def nearest_neighbours(
         nodes = _halve(materialize(nodes.withColumn("height", _height(directions))), leaf_size)
 
     schema = "scope int, id string, neighbour_id string, distance double"
-    met = nodes.groupBy(*_NODE).applyInPandas(lambda leaf: _search(leaf, k), schema)
+    met = spread(nodes, *_NODE).groupBy(*_NODE).applyInPandas(lambda leaf: _search(leaf, k), schema)
     distinct = met.groupBy("scope", "id", "neighbour_id").agg(F.min("distance").alias("distance"))
     return top_k(distinct, ["scope", "id"], ["distance", "neighbour_id"], k)
 

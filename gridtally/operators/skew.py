@@ -71,7 +71,7 @@ def treat_hot_apart(
 ) -> DataFrame:
     """Apply `distributed` to the rows of the `hot` groups, and the cheaper `ordinary` to the rest.
 
-    The two steps must give the same result for the same rows.
+    The two steps must return the same columns.
     """
     if hot is None:
         return ordinary(rows)
@@ -79,6 +79,14 @@ def treat_hot_apart(
     return ordinary(others).unionByName(distributed(members))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by key for a step that costs far more than the size of its input suggests.
+
+    Adaptive execution goes by bytes, and would hand all of such work to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def gathered_for_writing(rows: DataFrame, *partitions: str) -> DataFrame:
     """Arrange rows so that a small output partition gets few files and a hot one many tasks.
 

@@ -2,6 +2,6 @@
 
 A module holds the work as a function of DataFrames, followed by the named query: a function of
 `(spark, data_dir)` that runs it on the warehouse tables. Named queries that write something put
-it in a fresh folder under `spark.checkpoint.dir`. Where plain SQL can state a query's result, the
-statement lies beside the module as `<query>.sql`; see `gridtally.specification`.
+it in `output_dir`, or else in a new folder under `spark.checkpoint.dir`. Where plain SQL can state
+a query's result, it lies beside the module as `<query>.sql`; see `gridtally.specification`.
 """

@@ -71,7 +71,7 @@ def cluster_days(series: DataFrame, shapes_path: str, k: int = 8, seed: int = 0)
     """
     days = stage(daily_shapes(series)).withColumn("features", array_to_vector(F.col("shape")))
     if days.isEmpty():
-        labelled = days.withColumn("cluster", F.lit(0))
+        labelled = days.withColumn("cluster", F.lit(None).cast("int"))
     else:
         labelled = KMeans(k=k, seed=seed, predictionCol="cluster").fit(days).transform(days)
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(24)))

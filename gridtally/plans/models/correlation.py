@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import month_number
 from gridtally.operators.components import smallest_connected
 from gridtally.operators.readings import usable, with_country_register
-from gridtally.operators.skew import join_back
+from gridtally.operators.skew import join_back, spread
 from gridtally.sources.warehouse import COUNTRIES, READINGS
 from gridtally.storage.workspace import materialize
 
@@ -24,6 +24,7 @@ MIN_SPAN = 1e-6
 BLOCK_SIZE = 1024
 
 _ZONE = ["grid_area", "zone_id"]
+_BLOCK_PAIR = ["grid_area", "low", "high"]
 
 
 def correlated_groups(
@@ -45,7 +46,8 @@ def correlated_groups(
         .withColumn("block", F.pmod(F.xxhash64("zone_id"), "n_blocks"))
         .withColumn("partner", F.expr("explode(sequence(0L, n_blocks - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("grid_area", "low", "high")
+        .transform(spread, *_BLOCK_PAIR)
+        .groupBy(*_BLOCK_PAIR)
         .applyInPandas(_compare, "grid_area string, zone_id string, n_links long, other string")
     )
     roots = smallest_connected(found.withColumnRenamed("zone_id", "node"), "grid_area")

@@ -13,6 +13,7 @@ from gridtally.functions.calendar import DAY, day_of, epoch_micros, month_label,
 from gridtally.functions.validity import clamped
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
+from gridtally.operators.skew import spread
 from gridtally.plans.models import HOLDOUT_START, MAX_MEASURE
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import stage
@@ -91,43 +92,54 @@ def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFra
     The model is a drifting level plus a yearly cycle, fitted to the zone's monthly means. Months
     that have both an outcome and a baseline (the same month a year earlier) are returned.
     """
+    january = 12 * year
 
-    def project(months: pd.DataFrame) -> pd.DataFrame:
-        means = months.set_index("month")["carbon_mean"].sort_index()
-        outlook = months.assign(baseline=(months["month"] - 12).map(means))
-        outlook = outlook[outlook["month"] // 12 == year].dropna(subset="baseline")
-        if outlook.empty:
-            return pd.DataFrame()
-        history = means[means.index < 12 * year].clip(-MAX_MEASURE, MAX_MEASURE)
-        forecast, error = _extend(history, outlook["month"].to_numpy())
-        margin = RANGE_WIDTH * error
-        return outlook.assign(forecast=forecast, low=forecast - margin, high=forecast + margin)
-
-    schema = (
-        "zone_id string, month int, carbon_mean double, baseline double, "
-        "forecast double, low double, high double"
-    )
-    return (
+    @F.pandas_udf("forecasts array<double>, errors array<double>")
+    def project(months: pd.Series, means: pd.Series) -> pd.DataFrame:
+        ahead = january + np.arange(12)
+        fits = [_extend(*history, ahead) for history in zip(months, means, strict=True)]
+        return pd.DataFrame(fits, columns=["forecasts", "errors"])
+
+    known = F.struct("month", clamped("carbon_mean", MAX_MEASURE).alias("mean"))
+    outlook = (
         stats.monthly_statistics(readings, "zone_id")
-        .select("zone_id", "month", "carbon_mean")
+        .transform(spread, "zone_id")
         .groupBy("zone_id")
-        .applyInPandas(project, schema)
-        .withColumnRenamed("carbon_mean", "actual")
-        .withColumn("month", month_label("month"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("month") < january, known))).alias("history"),
+            F.map_from_entries(F.collect_list(F.struct("month", "carbon_mean"))).alias("means"),
+        )
+        .where(F.size("history") > 0)
+        .withColumn("fit", project("history.month", "history.mean"))
+        .withColumn("month", F.explode(F.sequence(F.lit(january), F.lit(january + 11))))
     )
-
-
-def _extend(history: pd.Series, months: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and standard deviation at `months` of a Gaussian process fitted to `history`."""
-    times = np.concatenate([history.index, months]) - history.index[0]
+    month = F.col("month")
+    forecast = F.col("fit.forecasts")[month - january]
+    margin = RANGE_WIDTH * F.col("fit.errors")[month - january]
+    return outlook.select(
+        "zone_id",
+        month_label(month).alias("month"),
+        F.col("means")[month].alias("actual"),
+        F.col("means")[month - 12].alias("baseline"),
+        forecast.alias("forecast"),
+        (forecast - margin).alias("low"),
+        (forecast + margin).alias("high"),
+    ).where("actual IS NOT NULL AND baseline IS NOT NULL")
+
+
+def _extend(
+    months: np.ndarray, means: np.ndarray, ahead: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation, at the months `ahead`, of a Gaussian process through `means`."""
+    times = np.concatenate([months, ahead]) - months[0]
     apart = np.subtract.outer(times, times)
     covariance = np.eye(len(times)) + LEVEL_VARIANCE
     covariance += LEVEL_STEP_VARIANCE * np.minimum.outer(times, times)
     for harmonic, variance in enumerate(SEASON_VARIANCES, start=1):
         covariance += variance * np.cos(2 * np.pi * harmonic * apart / 12)
 
-    n, mean = len(history), history.mean()
-    centred, cross = history.to_numpy() - mean, covariance[n:, :n]
+    n, mean = len(means), means.mean()
+    centred, cross = means - mean, covariance[n:, :n]
     precision = np.linalg.inv(covariance[:n, :n])
     noise = (centred @ precision @ centred + (PRIOR_NOISE * mean) ** 2) / n
     variance = np.diag(covariance[n:, n:] - cross @ precision @ cross.T)

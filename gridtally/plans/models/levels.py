@@ -10,30 +10,36 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import day_of, month_label
 from gridtally.operators import stats
 from gridtally.operators.readings import usable
+from gridtally.operators.skew import spread
 from gridtally.sources.warehouse import READINGS
 
 
 def level_segments(readings: DataFrame, min_days: int = 14, min_shift: float = 30) -> DataFrame:
     """Cut each zone's daily means by binary segmentation wherever they shift by over `min_shift`.
 
-    Spark reduces the hours to days, so the task that cuts a zone sees one row per calendar day.
+    Spark reduces the hours to days, so the array that is cut has one entry per calendar day.
     """
 
-    def segment(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day", ignore_index=True)
-        zone, dates, means = days["zone_id"][0], days["day"], days["mean"].to_numpy()
-        return pd.DataFrame(
-            (zone, dates[start], dates[stop - 1], stop - start, means[start:stop].mean())
-            for start, stop in _segments(means, min_days, min_shift)
-        )
+    @F.pandas_udf("array<array<int>>")
+    def spans(zones: pd.Series) -> pd.Series:
+        return zones.map(lambda means: list(_segments(means, min_days, min_shift)))
 
-    schema = "zone_id string, first_day date, last_day date, n_days bigint, carbon_mean double"
     return (
         usable(readings, "zone_id")
         .groupBy("zone_id", day_of("ts").alias("day"))
         .agg(F.avg("ci_direct").alias("mean"))
+        .transform(spread, "zone_id")
         .groupBy("zone_id")
-        .applyInPandas(segment, schema)
+        .agg(F.sort_array(F.collect_list(F.struct("day", "mean"))).alias("days"))
+        .withColumn("span", F.explode(spans("days.mean")))
+        .selectExpr("zone_id", "slice(days, span[0] + 1, span[1] - span[0]) AS days")
+        .selectExpr(
+            "zone_id",
+            "array_min(days.day) AS first_day",
+            "array_max(days.day) AS last_day",
+            "bigint(size(days)) AS n_days",
+            "reduce(days.mean, 0D, (total, mean) -> total + mean) / size(days) AS carbon_mean",
+        )
     )
 
 

@@ -30,7 +30,7 @@ from gridtally.functions.calendar import (
     year_of_month,
 )
 from gridtally.operators.readings import current_readings, with_country_register
-from gridtally.operators.skew import lookup_side
+from gridtally.operators.skew import lookup_side, spread
 from gridtally.operators.stats import MEASURES
 from gridtally.plans.models import MAX_MEASURE
 from gridtally.sources.warehouse import COUNTRIES, READINGS
@@ -127,13 +127,11 @@ def _calendar(readings: DataFrame) -> DataFrame:
     first = F.greatest(F.min("first").over(zone), decade_start)
     beyond = F.least(F.max("last").over(zone) + 1, decade_start + _MONTHS_PER_DECADE)
     start, stop = (F.unix_date(month_start(x.cast("int"))) * 24 for x in (first, beyond))
-    # With a fixed number of partitions, Spark does not merge these few rows before they multiply.
-    n_partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         readings.groupBy(*_FIT, "grid_area")
         .agg(F.min("month").alias("first"), F.max("month").alias("last"))
         .withColumns({"start": start, "stop": stop})
-        .repartition(n_partitions, *_FIT)
+        .transform(spread, *_FIT)
         .select(*_FIT, "grid_area", F.expr("explode(sequence(start, stop - 1L)) AS hour"))
     )
 

@@ -20,7 +20,8 @@ class AnnualVersions:
 
     Deliveries are taken in loads, one per calendar year of `landed_at`. A load's versions and the
     landing time it reaches are committed together, so a restart neither skips nor repeats rows.
-    The newest load stays open: files that land later in its year are added to it.
+    The newest load stays open: files that land later in its year are added to it. Files must
+    show up in the order of their `landed_at`; one stamped before the last refresh is not seen.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from gridtally.storage.workspace import is_local
+
+# Spark's default of 200 only adds overhead on a single machine.
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -19,4 +23,7 @@ def build_session(
     builder = SparkSession.builder.appName("gridtally").config(map=_DEFAULTS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

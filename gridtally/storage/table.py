@@ -31,6 +31,7 @@ _NEVER_MERGED = -1
 @dataclass
 class _Manifest:
     version: int = 0
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     generations: list[int] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
@@ -38,7 +39,10 @@ class _Manifest:
 
 
 class Table:
-    """The table at `path`. With a `key`, newer rows replace all older rows of the same key."""
+    """The table at `path`. With a `key`, newer rows replace all older rows of the same key.
+
+    A table remembers its key, so readers need not give it.
+    """
 
     def __init__(
         self,
@@ -47,11 +51,11 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> None:
-        self.key = list(key)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._known = _Manifest()
+        self.key = list(key) or self._manifest().key
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -146,9 +150,8 @@ class Table:
         version = previous.version + 1
         if self._folder.exists(_manifest_name(version)):
             raise RuntimeError(f"another job has written to {self._folder.path} in the meantime")
-        manifest = _Manifest(
-            version, folders, generations, schema.jsonValue(), previous.progress | progress
-        )
+        progress = previous.progress | progress
+        manifest = _Manifest(version, self.key, folders, generations, schema.jsonValue(), progress)
         self._folder.write_json(_manifest_name(version), asdict(manifest))
         self._known = manifest
 

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -16,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gridtally-"))
     return context.getCheckpointDir()

@@ -197,7 +197,7 @@ def stream_silent_zones(
 def stream_estimate_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How far live estimates were from the measurements that followed, to judge their methods.
+    """How far live estimates were from the measurements that followed, to compare methods.
 
     One row per estimate and measurement of the same zone and hour, where the measurement was
     received no earlier than the estimate and at most 72 hours later.

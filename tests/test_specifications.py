@@ -1,10 +1,23 @@
 """Every named query against its SQL statement, and on tables without rows."""
 
+import re
+
 import pytest
 
+from gridtally.operators import skew
 from gridtally.queries import QUERIES
 from gridtally.specification import specification_sql, specified_queries
-from tests.support import assert_same_rows, write_warehouse
+from gridtally.storage import table
+from tests.support import assert_same_rows, settings_of, to_pandas, write_warehouse
+
+QUERIES_THAT_MEASURE_A_SIDE = [
+    "annual_report_text",
+    "annual_report_csv",
+    "csv_to_parquet_ingest",
+    "csv_header_audit",
+    "country_percentiles",
+    "feed_upsert_readings",
+]
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +32,22 @@ def test_query_returns_what_its_statement_says(warehouse, name):
     assert_same_rows(warehouse.query(name), expected, exact_types=True)
 
 
+@pytest.mark.parametrize("name", QUERIES_THAT_MEASURE_A_SIDE)
+def test_query_is_right_when_no_side_fits_a_broadcast(awkward, name, monkeypatch):
+    for module in (skew, table):
+        monkeypatch.setattr(module, "is_small", lambda *_: False)
+
+    with settings_of(awkward.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = awkward.query(name)
+
+    assert_same_rows(found, awkward.execute(specification_sql(name)))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_no_rows_for_empty_tables(empty, name):
-    assert empty.query(name).empty
+def test_query_plans_no_slow_operator_and_gives_no_rows_for_empty_tables(empty, name, capsys):
+    rows = QUERIES[name](empty.spark, empty.path)
+
+    rows.explain()
+
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    assert to_pandas(rows).empty

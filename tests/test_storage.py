@@ -27,6 +27,7 @@ def test_newer_rows_replace_all_older_rows_of_their_key(spark, tmp_path):
     table.add(pairs(spark, ("c", 6), ("c", 7)))
 
     assert tuples(table.read()) == [("a", 4), ("b", 3), ("c", 6), ("c", 7)]
+    assert tuples(Table(spark, str(tmp_path)).read()) == tuples(table.read())
     assert tuples(before) == [("a", 1), ("a", 2), ("b", 3)]
 
 
