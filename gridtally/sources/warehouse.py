@@ -3,13 +3,13 @@
 Schemas are declared, so opening a table costs no job and a wrong type fails loudly.
 """
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridtally import schema
+from gridtally.storage.filesystem import literal_pattern
 
 
 class WarehouseTable(NamedTuple):
@@ -20,7 +20,8 @@ class WarehouseTable(NamedTuple):
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        path = f"{literal_pattern(data_dir)}/{self.name}.parquet"
+        return spark.read.schema(self.schema).parquet(path)
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -30,8 +31,7 @@ class WarehouseTable(NamedTuple):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path only if it is a folder; a pattern may match a file too.
-        literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-        return reader.parquet(f"{literal_dir}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{literal_pattern(data_dir)}/{{{self.name}.parquet}}")
 
 
 READINGS = WarehouseTable("hourly_readings", schema.LANDED_READINGS)

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,6 +11,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and stars in it as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 class Folder:
     """A folder on the cluster's file system. Names are relative to it."""
 
@@ -28,6 +34,10 @@ class Folder:
         """The full path of `name`."""
         return f"{self.path}/{name}"
 
+    def pattern(self, name: str) -> str:
+        """The path of `name` for a reader. `name` may be a glob; the folder's own path never is."""
+        return f"{literal_pattern(self.path)}/{name}"
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._resolve(name))
@@ -35,7 +45,7 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._resolve(pattern)) or []
+        matches = self._fs.globStatus(self._hadoop_path(self.pattern(pattern))) or []
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
