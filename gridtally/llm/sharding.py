@@ -49,28 +49,29 @@ class SlotMap:
         return F.when(by_text.isin(self.scattered), by_id).otherwise(by_text).cast("int")
 
     def rebalanced(self, slot_bytes: np.ndarray, n_shards: int, tolerance: float) -> "SlotMap":
-        """The next version. No slot moves while all shards are within `tolerance` of their share.
+        """The next version. Slots without a shard go to the lightest one, the heaviest first.
 
-        Otherwise the shards over their share give up what they have too much, to the lightest.
+        If any shard then misses its share by more than `tolerance`, slots move from shards above
+        their share to the lightest, as long as that takes neither past it.
         """
         shards = np.array(self.shard_of_slot)
-        shards[shards >= n_shards] = _UNPLACED
-        share = slot_bytes.sum() / n_shards
         heaviest_first = np.argsort(-slot_bytes, kind="stable")
-        is_placed = shards != _UNPLACED
+        is_placed = (shards != _UNPLACED) & (shards < n_shards)
         loads = np.bincount(shards[is_placed], slot_bytes[is_placed], n_shards).astype(float)
-        if np.abs(loads - share).max() > tolerance * share:
-            for slot in heaviest_first[is_placed[heaviest_first]]:
-                if 0 < slot_bytes[slot] < 2 * (loads[shards[slot]] - share):
-                    loads[shards[slot]] -= slot_bytes[slot]
-                    shards[slot] = _UNPLACED
-
-        n_slots = np.bincount(shards[shards != _UNPLACED], minlength=n_shards)
-        for slot in heaviest_first[shards[heaviest_first] == _UNPLACED]:
+        n_slots = np.bincount(shards[is_placed], minlength=n_shards)
+        for slot in heaviest_first[~is_placed[heaviest_first]]:
             # Slots that are empty so far are shared out by number, for the records to come.
             shards[slot] = (loads if slot_bytes[slot] else n_slots).argmin()
             loads[shards[slot]] += slot_bytes[slot]
             n_slots[shards[slot]] += 1
+
+        excess = loads - loads.mean()
+        if np.abs(excess).max() > tolerance * loads.mean():
+            for slot in heaviest_first:
+                giver, taker = shards[slot], excess.argmin()
+                if 0 < slot_bytes[slot] <= min(excess[giver], -excess[taker]):
+                    shards[slot] = taker
+                    excess[[giver, taker]] += -slot_bytes[slot], slot_bytes[slot]
         return SlotMap(self.version + 1, n_shards, shards.tolist(), self.scattered)
 
     def moved_slots(self, earlier: "SlotMap") -> list[int]:
