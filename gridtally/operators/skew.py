@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import materialize_measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -16,21 +16,32 @@ _BYTES_PER_CELL = 16
 _WRITE_SALTS = 16
 
 
-def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure flat, materialized rows, and tell whether they fit `max_bytes`."""
+def total_bytes(rows: DataFrame, only: str = "true") -> Column:
+    """An aggregate: about what those of the flat rows that meet `only` take in memory."""
     text_bytes = [
         f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"
     ]
     row_bytes = " + ".join([str(_BYTES_PER_CELL * len(rows.columns)), *text_bytes])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_bytes
+    return F.expr(f"coalesce(sum(IF({only}, {row_bytes}, 0)), 0)")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark materialized rows for broadcast if they are measured to fit `max_bytes`.
+def is_small(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, n_bytes: int | None = None
+) -> bool:
+    """Whether flat, materialized rows fit `max_bytes`. Without `n_bytes` they are measured."""
+    if n_bytes is None:
+        n_bytes = rows.select(total_bytes(rows)).first()[0]
+    return n_bytes <= max_bytes
+
+
+def broadcast_if_small(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, n_bytes: int | None = None
+) -> DataFrame:
+    """Mark materialized rows for broadcast if `is_small` says so.
 
     Beyond that a join with them is an ordinary one, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
+    return F.broadcast(rows) if is_small(rows, max_bytes, n_bytes) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -39,7 +50,12 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     Spark overestimates an aggregate's size and would shuffle the large table before it learns
     better, so the aggregate is computed and measured first.
     """
-    return broadcast_if_small(materialize(rows))
+    return _measured_side(rows)[0]
+
+
+def _measured_side(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, measured = materialize_measured(rows, n_bytes=total_bytes(rows))
+    return broadcast_if_small(rows, n_bytes=measured["n_bytes"]), measured["n_bytes"]
 
 
 def join_back(
@@ -57,8 +73,8 @@ def join_back(
 def groups_having(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame | None:
     """The keys whose aggregates meet the condition, ready to be joined; None if there are none."""
     found = rows.groupBy(*keys).agg(condition.alias("is_met")).where("is_met")
-    found = materialize(found.select(*keys))
-    return None if found.isEmpty() else broadcast_if_small(found)
+    found, n_bytes = _measured_side(found.select(*keys))
+    return found if n_bytes else None
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:

@@ -66,6 +66,13 @@ class Folder:
         finally:
             self._fs.delete(self._resolve(name), True)
 
+    def scratch(self) -> str:
+        """The name of a new sub-folder, which is removed again when the application ends."""
+        name = f"stage-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._resolve(name))
+        self._fs.deleteOnExit(self._resolve(name))
+        return name
+
     def first_lines(self, name: str, count: int) -> list[str]:
         """Up to `count` lines from the start of a UTF-8 file."""
         stream = self._fs.open(self._resolve(name))
@@ -79,9 +86,13 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Write a small document, which appears whole or not at all."""
+        self.write_line(name, json.dumps(content))
+
+    def write_line(self, name: str, line: str) -> None:
+        """Write a file of one line, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         with closing(self._fs.create(self._resolve(draft), False)) as stream:
-            stream.write(json.dumps(content).encode() + b"\n")
+            stream.write(line.encode() + b"\n")
         self.move(draft, name)
 
     def _rename_over(self, source, target) -> None:

@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from gridtally.storage.filesystem import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,11 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like `materialize`, and take counts or sums over the rows in the same pass."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    stored = materialize(rows.observe(observation, *named))
+    return stored, {name: total or 0 for name, total in observation.get.items()}
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for results about as large as the input.
 
-    They are written as Parquet, so that each later step reads only the columns and rows it needs.
+    They are written as Parquet, so that each later step reads only the columns and rows it needs,
+    into a new folder that is removed when the application ends.
     """
-    path = run_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.scratch()
+    rows.write.parquet(folder.child(f"{name}/rows"))
+    return spark.read.schema(rows.schema).parquet(folder.pattern(f"{name}/rows"))
