@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.paths import is_result_path
-from gridtally.operators import stats
-from gridtally.operators.readings import CORE_FIELDS, usable
-from gridtally.plans.reports.annual import rows_from_text
-from gridtally.sources.csv_lines import CheckedFiles
+from gridtally.operators.readings import CORE_FIELDS
+from gridtally.plans.reports.annual import TEXT_PARSERS
+from gridtally.sources.csv_lines import read_both_ways
 from gridtally.sources.warehouse import CSV_LINES
 
 
 def compare_modes(lines: DataFrame) -> DataFrame:
     """Per input file, the lines that each mode counts and their mean carbon intensity."""
-
-    def counted(rows: DataFrame, mode: str) -> DataFrame:
-        mean = F.avg("ci_direct").alias(f"carbon_{mode}")
-        return rows.groupBy("file_path").agg(stats.row_count(f"n_{mode}"), mean)
-
-    checked = CheckedFiles(lines.where(~is_result_path()))
-    as_table = usable(checked.records(*CORE_FIELDS, "zone_name"), "zone_name")
+    fields = (*CORE_FIELDS, "zone_name")
+    is_usable = F.expr(" AND ".join(f"by_header.{name} IS NOT NULL" for name in fields))
+    as_text, as_table = "by_position.ci_direct", F.when(is_usable, F.col("by_header.ci_direct"))
     return (
-        checked.files.select("file_path", "is_refused")
-        .join(counted(rows_from_text(lines), "text"), "file_path", "left")
-        .join(counted(as_table, "table"), "file_path", "left")
-        .fillna(0, ["n_text", "n_table"])
+        read_both_ways(lines.where(~is_result_path()), TEXT_PARSERS, fields)
+        .groupBy("file_path", "is_refused")
+        .agg(
+            F.count(as_text).alias("n_text"),
+            F.avg(as_text).alias("carbon_text"),
+            F.count(as_table).alias("n_table"),
+            F.avg(as_table).alias("carbon_table"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from gridtally.functions.validity import filled_or_null, finite_or_null
 from gridtally.operators.skew import gathered_for_writing
 from gridtally.schema import FIELD_NAMES, FIELDS, NUMBER, TEXT, TIME, TIME_FORMAT
 from gridtally.sources.columns import canonical_names
-from gridtally.storage.filesystem import Folder
+from gridtally.storage.filesystem import Folder, literal_pattern
 
 # Quoted line breaks keep a CSV file from being split, so its size is what one reader must take.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -53,9 +53,15 @@ class CsvExport:
         """The folder that holds the current export."""
         return self._folder.child(self._folder.read_json(_POINTER)["folder"])
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier exports, which are never removed here and may be cleared."""
+        folders = map(self._folder.child, self._folder.find("export-*"))
+        return sorted(set(folders) - {self.location()})
+
     def read(self) -> DataFrame:
         """The exported readings. A file with another header or a damaged line is an error."""
         schema = StructType([StructField(field.heading, field.type) for field in FIELDS])
         reader = self._spark.read.schema(schema.add("country_code", TEXT).add("year", "integer"))
+        path = literal_pattern(self.location())
         rows = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-        return canonical_names(rows.csv(self.location())).select(*_PARTITIONS, *FIELD_NAMES)
+        return canonical_names(rows.csv(path)).select(*_PARTITIONS, *FIELD_NAMES)

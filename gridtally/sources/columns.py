@@ -24,20 +24,21 @@ def canonical_names(rows: DataFrame) -> DataFrame:
 
 
 def normalize(rows: DataFrame) -> DataFrame:
-    """Give the fields that are present their canonical names and types. No row is dropped."""
-    rows = canonical_names(rows)
-    return rows.withColumns(
-        {
-            column.name: _convert(column.name, column.dataType)
-            for column in rows.schema
-            if column.name in FIELD_TYPES
-        }
-    )
-
-
-def _convert(name: str, stored_as: DataType) -> Column:
+    """Give the fields that are present their canonical names and types. No row is dropped.
+
+    Several spellings of a field, as in a folder of files from different writers, become one column.
+    """
+    spellings: dict[str, list[Column]] = {}
+    for column in rows.schema:
+        name, value = _CANONICAL_NAMES.get(column.name.lower()), F.col(f"`{column.name}`")
+        value = _convert(value, column.dataType, FIELD_TYPES[name]) if name else value
+        spellings.setdefault(name or column.name, []).append(value)
+    return rows.select(*(F.coalesce(*values).alias(name) for name, values in spellings.items()))
+
+
+def _convert(value: Column, stored_as: DataType, wanted: DataType) -> Column:
     if stored_as == TEXT:
-        return parse_as(name, FIELD_TYPES[name])
+        return parse_as(value, wanted)
     if stored_as == TimestampType():
-        return from_epoch_micros(F.unix_micros(name))
-    return F.col(name).cast(FIELD_TYPES[name])
+        return from_epoch_micros(F.unix_micros(value))
+    return value.cast(wanted)

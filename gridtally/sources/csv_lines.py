@@ -12,7 +12,9 @@ back, so the number of ordinary files does not matter either.
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+import operator
+from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import ColumnOrName
 from gridtally.functions.parsing import parse_as
-from gridtally.operators.skew import broadcast_if_small, lookup_side
+from gridtally.operators.skew import broadcast_if_small, lookup_side, total_bytes
 from gridtally.schema import FIELD_NAMES, FIELD_TYPES, STANDARD_HEADER, TEXT
-from gridtally.storage.workspace import materialize
+from gridtally.storage.workspace import materialize_measured, run_folder
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ _FIELD_PATTERN = '(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+'
 # Spark's CSV parser fails the whole job on a line of more fields than this.
 _MAX_PARSED_FIELDS = 20_000
 _MAX_LOGGED_FILES = 100
+_IS_UNUSUAL = "is_refused OR header_line_no != 1"
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
@@ -44,8 +47,10 @@ def without_byte_order_mark(text: ColumnOrName) -> Column:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file: `file_path` and `first_line`."""
-    return lines.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("first_line"))
+    """One row per file: `file_path` and `first_line`. No text is read to find out which it is."""
+    firsts = lookup_side(lines.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
+    found = lines.join(firsts, firsts.columns, "left_semi")
+    return found.select("file_path", F.col("line_text").alias("first_line")).distinct()
 
 
 def split_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
@@ -54,16 +59,34 @@ def split_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
     Each parser gets the text at its field's position, or null where the line is too short. A
     file's first line is taken to be its header and is dropped wherever it recurs.
     """
+    files = lines.groupBy("file_path").agg(_hash_of_headless_start(parsers))
+    hashed = lines.withColumn("line_hash", F.xxhash64("line_text"))
+    body = hashed.join(lookup_side(files.dropna()), files.columns, "left_anti")
+    pieces = body.select("file_path", _once(pieces=F.split(_leading_text(parsers), ",")))
+    return pieces.select("file_path", _once(**_parsed(parsers, "pieces"))).dropna()
 
-    def parsed(rows: DataFrame) -> DataFrame:
-        pieces = rows.select("*", _once(pieces=F.split(_leading_text(parsers), ",")))
-        fields = {name: parse(_piece(name)) for name, parse in parsers.items()}
-        return pieces.select("file_path", "line_text", _once(**fields)).dropna()
 
-    # A real header fails the parsers by itself. Only first lines that pass have to be looked up.
-    headers = first_lines(lines).withColumnRenamed("first_line", "line_text")
-    passing = lookup_side(parsed(headers).select("file_path", "line_text"))
-    return parsed(lines.join(passing, ["file_path", "line_text"], "left_anti")).drop("line_text")
+def read_both_ways(lines: DataFrame, parsers: Parsers, fields: Collection[str]) -> DataFrame:
+    """Every line as `split_by_position` and as `CheckedFiles.records` read it, in one pass.
+
+    Beside `file_path` and `is_refused`, the structs `by_position` and `by_header` have the fields
+    of either reading, and are null where it drops the line.
+    """
+    files = lines.groupBy("file_path").agg(_is_refused(), _hash_of_headless_start(parsers))
+    unusual = lookup_side(files.where("is_refused OR line_hash IS NOT NULL"))
+    cut = lines.join(unusual, "file_path", "left").fillna(False, "is_refused")
+    cut = cut.select("*", _once(cut=F.split(_leading_text(parsers), ",")))
+    by_position = F.struct(*(value.alias(name) for name, value in _parsed(parsers, "cut").items()))
+    parsed = cut.select("*", _once(parsed=by_position))
+    typed = _with_typed(parsed.select("*", _tokens(_leading_text(fields))), fields)
+    is_counted = _are_filled(F.col("parsed")[name] for name in parsers)
+    is_first_line = F.xxhash64("line_text").eqNullSafe(F.col("line_hash"))
+    return typed.select(
+        "file_path",
+        "is_refused",
+        F.when(is_counted & ~is_first_line, F.col("parsed")).alias("by_position"),
+        F.when(~F.col("is_refused") & ~_is_standard_header(), F.struct(*fields)).alias("by_header"),
+    )
 
 
 class CheckedFiles:
@@ -75,20 +98,26 @@ class CheckedFiles:
 
     def __init__(self, lines: DataFrame) -> None:
         self._lines = lines
-        self.files = materialize(
-            lines.groupBy("file_path").agg(
-                F.min("line_no").alias("header_line_no"),
-                F.min_by(~_is_standard_header(), "line_no").alias("is_refused"),
-            )
+        files = lines.groupBy("file_path").agg(
+            F.min("line_no").alias("header_line_no"), _is_refused()
+        )
+        self.files, self._measured = materialize_measured(
+            files,
+            n_refused=F.count_if("is_refused"),
+            refused_bytes=total_bytes(files, "is_refused"),
+            unusual_bytes=total_bytes(files, _IS_UNUSUAL),
         )
 
     def log_refusals(self) -> Self:
-        """Report refused files as errors. `files` has the full list, should the log cut it off."""
-        shown = self._refused().orderBy("file_path").take(_MAX_LOGGED_FILES)
-        for row in shown:
-            logger.error("refused %s: its first line is not the standard header", row.file_path)
-        if len(shown) == _MAX_LOGGED_FILES:
-            logger.error("refused %d files in all", self._refused().count())
+        """Report each refused file as an error. A list too long for the log is written out too."""
+        n_refused = self._measured["n_refused"]
+        if n_refused:
+            for (path,) in self._refused().orderBy("file_path").take(_MAX_LOGGED_FILES):
+                logger.error("refused %s: its first line is not the standard header", path)
+        if n_refused > _MAX_LOGGED_FILES:
+            folder = run_folder(self.files.sparkSession, "refused-files")
+            self._refused().write.text(folder)
+            logger.error("refused %d files in all; every one is named in %s", n_refused, folder)
         return self
 
     def records(self, *fields: str) -> DataFrame:
@@ -96,8 +125,8 @@ class CheckedFiles:
 
         Missing and unreadable fields are null; extra ones are ignored.
         """
-        accepted = self._lines.join(broadcast_if_small(self._refused()), "file_path", "left_anti")
-        body = accepted.where(~_is_standard_header())
+        refused = broadcast_if_small(self._refused(), n_bytes=self._measured["refused_bytes"])
+        body = self._lines.join(refused, "file_path", "left_anti").where(~_is_standard_header())
         tokens = body.select("file_path", _tokens(_leading_text(fields)))
         return _with_typed(tokens, fields).select("file_path", *fields)
 
@@ -106,9 +135,10 @@ class CheckedFiles:
 
         The reason is null for a sound reading, and otherwise names the first fault.
         """
-        unusual = self.files.where("is_refused OR header_line_no != 1")
+        unusual = self.files.where(_IS_UNUSUAL)
+        unusual = broadcast_if_small(unusual, n_bytes=self._measured["unusual_bytes"])
         typed = (
-            self._lines.join(broadcast_if_small(unusual), "file_path", "left")
+            self._lines.join(unusual, "file_path", "left")
             .where("is_refused OR line_no > coalesce(header_line_no, 1)")
             .select("*", _tokens(F.col("line_text")))
             .transform(_with_typed, FIELD_NAMES)
@@ -133,13 +163,35 @@ def _is_standard_header() -> Column:
     return F.col("line_text").isin(STANDARD_HEADER, BYTE_ORDER_MARK + STANDARD_HEADER)
 
 
+def _is_refused() -> Column:
+    return F.min_by(~_is_standard_header(), "line_no").alias("is_refused")
+
+
+def _hash_of_headless_start(parsers: Parsers) -> Column:
+    """An aggregate: the 64-bit hash of a file's first line, if that would pass for a reading.
+
+    A real header fails the parsers by itself, and need not be looked up. Keeping the line's text
+    instead of its hash would make Spark sort all lines.
+    """
+    passes = _are_filled(_parsed(parsers, F.split(_leading_text(parsers), ",")).values())
+    return F.min_by(F.when(passes, F.xxhash64("line_text")), "line_no").alias("line_hash")
+
+
+def _parsed(parsers: Parsers, pieces: ColumnOrName) -> dict[str, Column]:
+    return {name: parse(_piece(name, pieces)) for name, parse in parsers.items()}
+
+
+def _are_filled(values: Iterable[Column]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, values))
+
+
 def _leading_text(fields: Collection[str]) -> Column:
     """The line up to the last of `fields`, if no comma is quoted. The long texts come after."""
     return F.substring_index("line_text", ",", 1 + max(map(FIELD_NAMES.index, fields)))
 
 
-def _piece(field: str) -> Column:
-    return F.get("pieces", FIELD_NAMES.index(field))
+def _piece(field: str, pieces: ColumnOrName = "pieces") -> Column:
+    return F.get(pieces, FIELD_NAMES.index(field))
 
 
 def _tokens(wanted_text: Column) -> Column:
@@ -162,11 +214,9 @@ def _parsable_line() -> Column:
     """
     line = F.col("line_text")
     all_fields = f"(?s)^((?:{_FIELD_PATTERN},){{{len(FIELD_NAMES)}}}).*"
-    return (
-        F.when(F.octet_length(line) > _MAX_PARSED_FIELDS, F.regexp_replace(line, all_fields, "$1"))
-        .when(line.endswith(',"'), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-    )
+    closed = F.when(line.endswith(',"'), F.left(line, F.length(line) - 1)).otherwise(line)
+    is_long = F.octet_length(line) > _MAX_PARSED_FIELDS
+    return F.when(is_long, F.regexp_replace(closed, all_fields, "$1")).otherwise(closed)
 
 
 def _with_typed(tokens: DataFrame, fields: Collection[str]) -> DataFrame:

@@ -15,13 +15,12 @@ from gridtally.sources.columns import normalize
 def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with canonical names and types, and the `file_path` that each one landed in.
 
-    The files of one folder must share their column names and types. Files that already record
-    where their rows came from keep that `file_path`.
+    Each file may spell the names its own way, but one spelling with two types is an error. Files
+    that already record where their rows came from keep that `file_path`.
     """
-    rows = spark.read.parquet(folder)
-    if "file_path" not in rows.columns:
-        rows = rows.withColumn("file_path", _source_path())
-    return normalize(rows)
+    rows = spark.read.option("mergeSchema", True).parquet(folder)
+    recorded = ["file_path"] if "file_path" in rows.columns else []
+    return normalize(rows.withColumn("file_path", F.coalesce(*recorded, _source_path())))
 
 
 def read_text_folder(

@@ -113,6 +113,14 @@ def test_a_line_of_very_many_fields_is_only_a_bad_line(spark):
     assert tuples(checked.records("ci_direct"), "ci_direct") == [(100,)]
 
 
+def test_a_quote_that_opens_at_the_end_is_dropped_from_lines_of_any_length(spark):
+    body = [csv_row(name="N" * length) + '"' for length in (1, 30_000)]
+
+    decoded = CheckedFiles(lines(spark, IT_a=body)).validated()
+
+    assert tuples(decoded, "line_no", "estimation_method") == [(2, None), (3, None)]
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     store = ReadingStore(spark, str(tmp_path))
     store.load(lines(spark, IT_a=[csv_row(), "bad"], IT_b=[csv_row()], SE_c=[csv_row(), ""]))
@@ -197,3 +205,5 @@ def test_an_export_supersedes_the_one_before(spark, tmp_path):
     assert tuples(exported.read(), "country_code", "year") == [("SE", 2023)]
     (path,) = Path(exported.location()).rglob("*.csv")
     assert path.read_text(encoding="utf-8").splitlines()[0] == STANDARD_HEADER
+    (earlier,) = exported.superseded()
+    assert (Path(earlier) / "country_code=IT" / "year=2021").is_dir()
