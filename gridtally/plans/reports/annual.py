@@ -33,10 +33,17 @@ from gridtally.storage.workspace import materialize, run_folder
 FILE_NAME = "query1_%s.csv"
 HEADER = "date,zone_id,carbon_mean,carbon_min,carbon_max,cfe_mean,cfe_min,cfe_max"
 MEASUREMENT = "carbon_data"
-TARGET = Target("Q1")
+TARGET = Target("Q1", is_summary=True)
 # Dashboards expect a year's point on 1 January of the year before.
 YEAR_OFFSET = -1
 
+TEXT_PARSERS = {
+    "ts": parse_leading_year,
+    "zone_id": filled_or_null,
+    "ci_direct": parse_number,
+    "cfe_pct": parse_number,
+}
+
 
 def run(
     spark: SparkSession,
@@ -66,13 +73,7 @@ def run(
 
 def rows_from_text(lines: DataFrame) -> DataFrame:
     """Report input from raw lines. The year is the time's first four digits, valid or not."""
-    parsers = {
-        "ts": parse_leading_year,
-        "zone_id": filled_or_null,
-        "ci_direct": parse_number,
-        "cfe_pct": parse_number,
-    }
-    rows = split_by_position(lines.where(~is_result_path()), parsers)
+    rows = split_by_position(lines.where(~is_result_path()), TEXT_PARSERS)
     return rows.withColumnRenamed("ts", "date")
 
 

@@ -27,6 +27,7 @@ from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
 from gridtally.sources.csv_lines import split_by_position
 from gridtally.sources.warehouse import CSV_LINES, READINGS
+from gridtally.storage.filesystem import Folder
 from gridtally.storage.workspace import materialize, run_folder
 
 # Names and orders that the consumers of the files and the dashboards rely on.
@@ -36,7 +37,7 @@ RANKING_FILE_NAME = "query2_%s_rk.csv"
 HEADER = "date,carbon_intensity,cfe"
 SECTIONS = ["full", "carbon_desc", "carbon_asc", "cfe_desc", "cfe_asc"]
 MEASUREMENT = "monthly_carbon_stats"
-TARGET = Target("Q2")
+TARGET = Target("Q2", is_summary=True)
 
 
 def run(
@@ -63,8 +64,8 @@ def run(
         fields = (*CORE_FIELDS, *STRICT_FIELDS) if strict else CORE_FIELDS
         months = means_from_table(source.table(file_format, fields, files), country, strict)
     if not save_points:
-        return publish(months, result_dir)
-    return publish(months, result_dir, sink or FolderSink(spark, f"{result_dir}/points"))
+        return publish(months, result_dir, country)
+    return publish(months, result_dir, country, sink or FolderSink(spark, f"{result_dir}/points"))
 
 
 def means_from_text(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -131,30 +132,41 @@ def file_rows(report: DataFrame) -> DataFrame:
     )
 
 
-def publish(months: DataFrame, result_dir: str, sink: PointSink | None = None) -> DataFrame:
-    """Write and show the file of all months and the file of rankings."""
+def publish(
+    months: DataFrame, result_dir: str, country: str, sink: PointSink | None = None
+) -> DataFrame:
+    """Write and show the file of all months and the file of rankings.
+
+    Without any month both hold just their header, so that no earlier figures stay published.
+    """
     months = materialize(months)
     if sink is not None:
-        export_points(months, sink)
+        export_points(months, sink, country)
     report = sections(months)
     lines = report_files.lay_out(file_rows(report), "section_no", "position")
-    report_files.show(months.sparkSession, result_dir, report_files.publish(lines, result_dir))
+    names = [FULL_FILE_NAME % country, RANKING_FILE_NAME % country]
+    if not report_files.publish(lines, result_dir):
+        for name in names:
+            Folder(months.sparkSession, result_dir).write_line(name, HEADER)
+    report_files.show(months.sparkSession, result_dir, names)
     return report.selectExpr(
         "section", "position", "date", "carbon_mean AS carbon_intensity", "cfe_mean AS cfe"
     )
 
 
-def export_points(months: DataFrame, sink: PointSink) -> DataFrame:
+def export_points(months: DataFrame, sink: PointSink, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Deliver one country's means as points at the start of each month, and return the points.
 
     A `date` that is no month is stamped with the epoch. Such points replace one another, and the
-    last in the report's order is the one that stays.
+    last in the report's order is the one that stays. The dashboards know the default country's
+    series without a tag; any other country's is tagged with its `country_code`.
     """
     start = parse_month_label("date")
     time = F.when(F.year(start).between(FIRST_YEAR, LAST_YEAR), start).otherwise(
         F.expr("DATE '1970-01-01'")
     )
-    points = as_points(months, MEASUREMENT, [], stats.MEANS, time)
+    tags = [] if country == DEFAULT_COUNTRY else ["country_code"]
+    points = as_points(months, MEASUREMENT, tags, stats.MEANS, time)
     standing = points.groupBy("series", "time_ns").agg(F.max_by("line", "date").alias("line"))
     sink.deliver(TARGET, standing)
     return points.select("date", "time_ns", *stats.MEANS, "line")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.calendar import month_number
 from gridtally.operators import stats
 from gridtally.operators.readings import (
     DELIVERY_ORDER,
@@ -35,10 +36,10 @@ def collapse_deliveries(landed: DataFrame) -> DataFrame:
 
 
 class CurrentReadings:
-    """The stored readings at `path`, into which feed messages are merged."""
+    """The stored readings at `path`, month by month, into which feed messages are merged."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, key=_KEY)
+        self._table = Table(spark, path, key=_KEY, period=month_number("ts"))
 
     def rebuild(self, landed: DataFrame) -> None:
         """Start afresh from the landed files."""

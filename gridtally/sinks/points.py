@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.calendar import epoch_nanos, time_literal
+from gridtally.functions.calendar import epoch_nanos, from_epoch_micros, month_number, time_literal
 from gridtally.functions.formatting import point_line, series_key
 from gridtally.storage.filesystem import Folder
 from gridtally.storage.table import Table
@@ -28,10 +28,14 @@ _START_OF_TIME = datetime(1678, 1, 1)
 
 @dataclass(frozen=True)
 class Target:
-    """A named collection of points. A retention of 0 days keeps them for ever."""
+    """A named collection of points. A retention of 0 days keeps them for ever.
+
+    A folder stores them month by month, unless the target `is_summary` and nothing in it expires.
+    """
 
     name: str
     retention_days: int = 0
+    is_summary: bool = False
 
     def earliest(self, now: datetime | None = None) -> datetime:
         """The time of the oldest point kept at the naive UTC time `now`, by default the clock's."""
@@ -74,9 +78,7 @@ class FolderSink:
 
     def earliest(self, target: Target) -> datetime:
         """The time of the oldest point kept. A target keeps the retention it was created with."""
-        if self._folder.exists(f"{target.name}.json"):
-            target = Target(**self._folder.read_json(f"{target.name}.json"))
-        return target.earliest(self._now)
+        return self._as_created(target).earliest(self._now)
 
     def deliver(self, target: Target, points: DataFrame) -> None:
         """Store the points that are new or changed and have not expired, with all their columns."""
@@ -96,17 +98,29 @@ class FolderSink:
 
     def expire(self, name: str) -> None:
         """Take the points that have outlived the retention period out of a target."""
-        table, is_retained = self._table(name), _is_not_before(self.earliest(Target(name)))
-        points = table.read()
-        if not points.where(~is_retained).isEmpty():
-            table.replace(points.where(is_retained))
+        target = self._as_created(Target(name))
+        if target.retention_days:
+            start = target.earliest(self._now)
+            self._table(name).cut_off(start.year * 12 + start.month - 1, _is_not_before(start))
 
     def read(self, name: str) -> DataFrame:
         """The points of a target."""
         return self._table(name).read()
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a target's expired points, which are never removed here."""
+        return self._table(name).superseded()
+
+    def _as_created(self, target: Target) -> Target:
+        if not self._folder.exists(f"{target.name}.json"):
+            return target
+        return Target(**self._folder.read_json(f"{target.name}.json"))
+
     def _table(self, name: str) -> Table:
-        return Table(self._spark, self._folder.child(name), key=["series", "time_ns"])
+        target, month = self._as_created(Target(name)), None
+        if target.retention_days or not target.is_summary:
+            month = month_number(from_epoch_micros(F.expr("time_ns div 1000")))
+        return Table(self._spark, self._folder.child(name), ["series", "time_ns"], period=month)
 
 
 class PointClient(Protocol):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.sources.folders import read_text_folder
-from gridtally.storage.filesystem import Folder
+from gridtally.storage.filesystem import Folder, literal_pattern
 
 PREVIEW_ROWS = 10
 
@@ -39,6 +39,8 @@ def publish(lines: DataFrame, result_dir: str) -> list[str]:
     with folder.staging() as staging:
         writer = ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
         writer.text(folder.child(staging), compression="none")
+        if not folder.find(staging):
+            raise OSError(f"the files just written to {folder.child(staging)} cannot be listed")
         parts = folder.find(f"{staging}/file_name=*/part-*")
         names = [part.split("/")[1].removeprefix("file_name=") for part in parts]
         if len(set(names)) < len(names):
@@ -55,7 +57,7 @@ def unfinished(lines: DataFrame, result_dir: str, pattern: str) -> DataFrame:
     Only files that match the glob `pattern` are looked at.
     """
     folder = Folder(lines.sparkSession, result_dir)
-    paths = [folder.child(name) for name in folder.find(pattern)]
+    paths = [folder.pattern(literal_pattern(name)) for name in folder.find(pattern)]
     if not paths:
         return lines
     published = read_text_folder(lines.sparkSession, paths).withColumn(

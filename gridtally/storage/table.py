@@ -11,7 +11,7 @@ A table has one writer at a time. Nothing is ever removed; `superseded` tells wh
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.operators.skew import is_small
+from gridtally.operators.skew import gathered_for_writing, is_small
 from gridtally.storage.filesystem import Folder
 
 # So many sub-folders of the same generation are merged into one of the next generation. Readers
 # thus open a logarithmic number of folders, however many small writes a stream has made.
 MERGE_WIDTH = 8
 _NEVER_MERGED = -1
+_PERIOD = "stored_period"
 
 
 @dataclass
@@ -36,12 +37,15 @@ class _Manifest:
     generations: list[int] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    first_periods: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
     """The table at `path`. With a `key`, newer rows replace all older rows of the same key.
 
-    A table remembers its key, so readers need not give it.
+    A table remembers its key, so readers need not give it. `period` numbers a stretch of the
+    calendar, such as the month, in which a row lies; the key, if there is one, must decide it.
+    Files are then kept apart by period, and a look-up opens only the periods that it asks for.
     """
 
     def __init__(
@@ -50,10 +54,12 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        period: Column | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
+        self._period = period
         self._known = _Manifest()
         self.key = list(key) or self._manifest().key
 
@@ -72,13 +78,13 @@ class Table:
     def matching(self, wanted: DataFrame, on: Sequence[str], span: str) -> DataFrame:
         """The rows that agree with some row of the materialized `wanted` in the columns `on`.
 
-        This is how a small batch looks into a large table. Files outside the range that `wanted`
-        has in the column `span` are skipped, and the rest is not shuffled unless `wanted` is too
-        large to broadcast. In a table with a key, `on` and `span` must be part of it.
+        This is how a small batch looks into a large table. Files of other periods, or outside the
+        range that `wanted` has in the column `span`, are skipped. The rest is not shuffled unless
+        `wanted` is too large to broadcast. With a key, `on` and `span` must be part of it.
         """
         keys = wanted.select(*on)
         keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
-        candidates = self._all_writes().where(_is_in_range_of(wanted, span))
+        candidates = self._all_writes().where(self._may_hold(wanted, span))
         return self._standing(candidates.join(keys, list(on), "left_semi"))
 
     def replace(self, rows: DataFrame, **progress: Any) -> DataFrame:
@@ -86,7 +92,7 @@ class Table:
         previous = self._manifest()
         folder = self._write(rows)
         self._publish(previous, [folder], [_NEVER_MERGED], rows.schema, progress)
-        return self._scan(folder, rows.schema)
+        return self._scan(folder, rows.schema).drop(_PERIOD)
 
     def add(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Upsert `rows` by key, or append them if there is no key, and return them as stored."""
@@ -95,23 +101,68 @@ class Table:
         folders, generations = [*previous.folders, added], [*previous.generations, 0]
         while generations[-MERGE_WIDTH:] == [generations[-1]] * MERGE_WIDTH:
             merged = self._standing(self._writes(folders[-MERGE_WIDTH:], rows.schema))
-            folders[-MERGE_WIDTH:] = [self._write(merged.hint("rebalance", *self._partition_by))]
+            if self._period is None:
+                merged = merged.hint("rebalance", *self._partition_by)
+            folders[-MERGE_WIDTH:] = [self._write(merged)]
             generations[-MERGE_WIDTH:] = [generations[-1] + 1]
         self._publish(previous, folders, generations, rows.schema, progress)
-        return self._scan(added, rows.schema)
+        return self._scan(added, rows.schema).drop(_PERIOD)
+
+    def cut_off(self, period: int, is_kept: Column) -> None:
+        """Give up all rows before `period`, and those within it that do not meet `is_kept`.
+
+        Earlier periods are only unlisted, so at most the rest of that one is written again.
+        """
+        previous, writes = self._manifest(), self._all_writes()
+        boundary = self._standing(writes.where(F.col(_PERIOD) == period))
+        folders, generations = list(previous.folders), list(previous.generations)
+        if not boundary.where(~is_kept).isEmpty():
+            folders.append(self._write(boundary.where(is_kept)))
+            generations.append(0)
+            period += 1
+        elif writes.where(F.col(_PERIOD) < period).isEmpty():
+            return
+        firsts = {
+            folder: max(period, previous.first_periods.get(folder, period))
+            for folder in previous.folders
+        }
+        schema = StructType.fromJson(previous.schema)
+        self._publish(replace(previous, first_periods=firsts), folders, generations, schema, {})
 
     def superseded(self) -> list[str]:
         """Paths that the table no longer needs, to be cleared while no job is using it."""
-        unlisted = set(self._folder.find("rows-*")) - set(self._manifest().folders)
+        manifest = self._manifest()
+        unlisted = set(self._folder.find("rows-*")) - set(manifest.folders)
+        for folder, first in manifest.first_periods.items():
+            periods = self._folder.find(f"{folder}/{_PERIOD}=*")
+            unlisted |= {name for name in periods if int(name.rpartition("=")[2]) < first}
         return [self._folder.child(name) for name in sorted(unlisted)]
 
+    def _may_hold(self, wanted: DataFrame, span: str) -> Column:
+        """A filter that reaches the Parquet reader. As text, the ends escape Python's time zone."""
+        # The calendar bounds the set of periods.
+        periods = F.lit(None) if self._period is None else F.collect_set(self._period)
+        ends = F.min(span).cast("string"), F.max(span).cast("string")
+        *ends, periods = wanted.agg(*ends, periods).first()
+        low, high = (F.lit(end).cast(wanted.schema[span].dataType) for end in ends)
+        if periods is None:
+            return F.col(span).between(low, high)
+        return F.col(span).between(low, high) & (F.isnull(_PERIOD) | F.col(_PERIOD).isin(periods))
+
     def _write(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.child(name), partitionBy=self._partition_by)
+        name, partitions = f"rows-{uuid.uuid4().hex}", self._partition_by
+        if self._period is not None:
+            partitions = [_PERIOD, *partitions]
+            rows = gathered_for_writing(rows.withColumn(_PERIOD, self._period), *partitions)
+        rows.write.parquet(self._folder.child(name), partitionBy=partitions)
         return name
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(self._folder.child(folder))
+        """The listed rows of a folder, with their period; null if it is not laid out by one."""
+        schema = StructType(list(schema)).add(_PERIOD, "long")
+        rows = self._spark.read.schema(schema).parquet(self._folder.pattern(folder))
+        if folder in self._known.first_periods:
+            rows = rows.where(F.col(_PERIOD) >= self._known.first_periods[folder])
         return rows.select(*schema.names) if self._partition_by else rows
 
     def _all_writes(self) -> DataFrame:
@@ -131,13 +182,13 @@ class Table:
     def _standing(self, writes: DataFrame) -> DataFrame:
         """The rows that no later write has replaced."""
         if not self.key:
-            return writes.drop("_write")
+            return writes.drop("_write", _PERIOD)
         # Only the keys of later writes are gathered: a large first write is merely filtered.
         later = writes.where("_write > 0").groupBy(*self.key).agg(F.max("_write").alias("_newest"))
         same_key = [F.col(f"rows.{name}") == F.col(f"later.{name}") for name in self.key]
         is_replaced = [*same_key, F.col("_write") < F.col("_newest")]
         standing = writes.alias("rows").join(later.alias("later"), is_replaced, "left_anti")
-        return standing.drop("_write")
+        return standing.drop("_write", _PERIOD)
 
     def _publish(
         self,
@@ -151,7 +202,10 @@ class Table:
         if self._folder.exists(_manifest_name(version)):
             raise RuntimeError(f"another job has written to {self._folder.path} in the meantime")
         progress = previous.progress | progress
-        manifest = _Manifest(version, self.key, folders, generations, schema.jsonValue(), progress)
+        firsts = {name: first for name, first in previous.first_periods.items() if name in folders}
+        manifest = _Manifest(
+            version, self.key, folders, generations, schema.jsonValue(), progress, firsts
+        )
         self._folder.write_json(_manifest_name(version), asdict(manifest))
         self._known = manifest
 
@@ -170,10 +224,3 @@ class Table:
 
 def _manifest_name(version: int) -> str:
     return f"_manifest-{version:010d}.json"
-
-
-def _is_in_range_of(rows: DataFrame, name: str) -> Column:
-    """A filter that reaches the Parquet reader. As text, the ends escape Python's time zone."""
-    ends = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    low, high = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
-    return F.col(name).between(low, high)

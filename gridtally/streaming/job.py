@@ -3,10 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridtally.functions.calendar import month_number
 from gridtally.sources.warehouse import FEED, WarehouseTable
 from gridtally.storage.table import Table
 from gridtally.storage.workspace import materialize, run_folder
@@ -28,7 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.table = Table(spark, f"{path}/result", key=self.key)
+        self.table = Table(spark, f"{path}/result", key=self.key, period=self.period())
 
     @classmethod
     def run(cls, spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -40,6 +41,10 @@ class StreamJob(ABC):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part: from input rows to the rows of each batch."""
 
+    def period(self) -> Column | None:
+        """What the result table is laid out by. A job that looks up its own results needs one."""
+        return None
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch. The result table must be written last."""
         self.table.add(batch, batch=batch_id)
@@ -89,15 +94,15 @@ class MessageJob(StreamJob):
 
     The messages taken so far are kept in the table `messages`. A streaming `dropDuplicates` would
     hold every id on the executors for ever, and would shuffle all copies of a message to one task.
-    Here copies collapse before the shuffle, and since ids rise, the look-up of a batch's ids
-    mostly touches the newest files.
+    Here copies collapse before the shuffle. A copy has the `ts` of its original, so a batch looks
+    for its ids only in the months that it is about.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.messages = Table(spark, f"{path}/messages")
+        self.messages = Table(spark, f"{path}/messages", period=month_number("ts"))
 
     @abstractmethod
     def updates(self, new_messages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live averages from the message feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import day_of, hours, month_label, month_number
@@ -28,6 +28,9 @@ class LiveDailyMeans(MessageJob):
         super().__init__(spark, path)
         self.late = Table(spark, f"{path}/late")
 
+    def period(self) -> Column:
+        return month_number("day")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("ts") + hours(LATE_AFTER_HOURS)
         return usable(stream, "zone_id").select(*_ZONE_MESSAGE, is_late.alias("is_late"))
@@ -62,6 +65,9 @@ class LiveCountryWindows(MessageJob):
 
     key = ("country", "window_start")
 
+    def period(self) -> Column:
+        return month_number("window_start")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return usable(stream, "country").select("message_id", "country", *CORE_FIELDS)
 

@@ -3,18 +3,21 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import HOUR, WEEK, epoch_micros, floor_div, from_epoch_micros
 from gridtally.functions.parsing import parse_flag
 from gridtally.operators.intervals import merge_sessions
 from gridtally.operators.readings import MESSAGE_ORDER, greatest_per_key, usable
+from gridtally.operators.skew import lookup_side, spread
 from gridtally.streaming.job import MessageJob, StreamJob
 
 HIGH_CARBON = 400
 MAX_QUIET = 3 * HOUR
 MAX_MEASUREMENT_DELAY = 72 * HOUR
+# A zone hour with more pairs than this is shared among tasks.
+PAIRS_PER_SHARE = 100_000
 
 
 class LiveBoard(StreamJob):
@@ -39,6 +42,9 @@ class _LiveSessions(StreamJob):
     output_mode = "append"
     summaries: Mapping[str, str] = {}
 
+    def period(self) -> Column:
+        return floor_div("week", 4)
+
     def updated_weeks(self, events: DataFrame) -> DataFrame:
         """All sessions of the weeks in which the events, which have a `start`, fall."""
         merge = partial(merge_sessions, max_gap=MAX_QUIET, summaries=self.summaries, keys=self.key)
@@ -137,16 +143,31 @@ def _pairs(estimates_from: DataFrame, measurements_from: DataFrame) -> DataFrame
 
     Time is cut into periods as long as the allowed delay, so a partner is received in the
     estimate's own period or the next. Joining on the period keeps an hour that is sent again and
-    again from being compared with all its messages.
+    again from being compared with all its messages. Where a period still gives many pairs, its
+    estimates are dealt into shares and each share gets a copy of the measurements. Adaptive
+    execution would not see that, since few bytes go in.
     """
+    key = ["zone_id", "ts", "period"]
     period = floor_div("received", MAX_MEASUREMENT_DELAY)
     estimates = estimates_from.where("is_estimate").withColumn(
         "period", F.explode(F.array(period, period + 1))
     )
     measurements = measurements_from.where("NOT is_estimate").withColumn("period", period)
+    n_pairs = F.count_if("is_estimate").cast("double") * F.count_if(~F.col("is_estimate"))
+    n_tasks = F.lit(int(estimates.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_shares = F.least(F.ceil(n_pairs / PAIRS_PER_SHARE), F.count_if("is_estimate"), n_tasks)
+    sizes = estimates.unionByName(measurements).groupBy(*key).agg(n_shares.alias("n_shares"))
+    heavy = lookup_side(sizes.where("n_shares > 1"))
+
+    def dealt(messages: DataFrame, share: str) -> DataFrame:
+        sized = messages.join(heavy, key, "left").fillna(1, "n_shares")
+        return spread(sized.withColumn("share", F.expr(share)), *key, "share")
+
+    estimates = dealt(estimates, "pmod(xxhash64(message_id), n_shares)")
+    measurements = dealt(measurements, "explode(sequence(0, n_shares - 1))")
     return (
         estimates.alias("estimate")
-        .join(measurements.alias("measurement"), ["zone_id", "ts", "period"])
+        .join(measurements.alias("measurement"), [*key, "share"])
         .where(F.expr("measurement.received - estimate.received").between(0, MAX_MEASUREMENT_DELAY))
         .selectExpr(
             "estimate.message_id AS estimate_id",

@@ -99,6 +99,36 @@ def test_points_expire_by_the_retention_their_target_was_created_with(spark, tmp
     assert tuples(later.read("hours"), "ci_direct") == [(2,)]
 
 
+def test_expiry_rewrites_only_the_month_that_it_cuts_through(spark, tmp_path):
+    days = [0, 40, 45, 70, 100]
+    readings = frame(spark, [reading(at(24 * day), day) for day in days])
+    backfill(readings, FolderSink(spark, str(tmp_path), now=at(2400)), Target("hours", 100))
+    before = set(tmp_path.rglob("*.parquet"))
+    later = FolderSink(spark, str(tmp_path), now=at(24 * 141))
+
+    later.expire("hours")
+    later.expire("hours")
+
+    assert tuples(later.read("hours"), "ci_direct") == [(45,), (70,), (100,)]
+    (written,) = set(tmp_path.rglob("*.parquet")) - before
+    assert tuples(spark.read.parquet(str(written)), "ci_direct") == [(45,)]
+    unlisted = spark.read.parquet(*later.superseded("hours"))
+    assert tuples(unlisted, "ci_direct") == [(0,), (40,), (45,)]
+
+
+def test_the_monthly_points_of_two_countries_stand_side_by_side(spark, tmp_path):
+    readings = frame(spark, [reading(), reading(ci_direct=5, file_path="/in/SE_a.csv")])
+    sink = FolderSink(spark, str(tmp_path))
+
+    for country in ("IT", "SE"):
+        monthly.export_points(monthly.means_from_table(readings, country), sink, country)
+
+    assert [line.rsplit(",", 1)[0] for (line,) in tuples(sink.read("Q2"), "line")] == [
+        "monthly_carbon_stats carbon_mean=100.0",
+        "monthly_carbon_stats,country_code=SE carbon_mean=5.0",
+    ]
+
+
 def test_of_several_points_at_the_epoch_the_last_stays(spark, tmp_path):
     months = spark.createDataFrame(
         [("n/a", 1.0, 2.0), ("?", 3.0, 4.0)], "date string, carbon_mean double, cfe_mean double"

@@ -13,7 +13,7 @@ from gridtally.schema import FIELDS, HEADINGS
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FolderSink
 from gridtally.storage.filesystem import Folder
-from tests.support import as_arrow, csv_row, frame, reading, tuples, write_csv
+from tests.support import as_arrow, csv_row, frame, reading, settings_of, tuples, write_csv
 
 ANNUAL_IT = [
     "date,zone_id,carbon_mean,carbon_min,carbon_max,cfe_mean,cfe_min,cfe_max",
@@ -219,3 +219,51 @@ def test_annual_lines_spell_the_statistics_in_order(warehouse):
         assert label == f"{year},{quoted}"
         assert all(re.fullmatch(r"-?\d+\.\d{6}", number) for number in numbers)
         assert list(map(float, numbers)) == pytest.approx(statistics, abs=5.01e-7)
+
+
+def test_a_folder_may_mix_canonical_and_sanitised_names(spark, tmp_path, out):
+    def land(name, spell, cast=lambda column: column):
+        content = as_arrow([reading()])
+        columns = {spell(field): cast(content[field.name]) for field in FIELDS}
+        pq.write_table(pa.table(columns), tmp_path / "in" / name)
+
+    (tmp_path / "in").mkdir()
+    land("IT_a.parquet", lambda field: field.name)
+    land("SE_b.parquet", lambda field: field.sanitised)
+
+    report = annual.run(spark, str(tmp_path / "in"), str(out), "table", "parquet")
+    assert tuples(report, "country_code", "carbon_mean") == [("IT", 100), ("SE", 100)]
+
+    land("FR_c.parquet", lambda field: field.name, lambda column: column.cast(pa.string()))
+    with pytest.raises(Exception, match="CANNOT_MERGE"):
+        annual.run(spark, str(tmp_path / "in"), str(out), "table", "parquet")
+
+
+def test_every_refused_file_is_named_however_many_there_are(spark, tmp_path, out, caplog):
+    for number in range(150):
+        write_csv(tmp_path / "in" / f"IT_{number}.csv", header="no header")
+
+    annual.run(spark, str(tmp_path / "in"), str(out), "table", "csv")
+
+    (folder,) = re.findall(r"refused 150 files in all; every one is named in (\S+)", caplog.text)
+    assert spark.read.text(folder).distinct().count() == 150
+
+
+def test_brackets_in_the_folder_for_the_files_are_plain_text(spark, csv_dir, tmp_path):
+    for _ in range(2):
+        all_countries.run(spark, csv_dir, "csv", str(tmp_path / "out[1]"))
+
+    assert len(names_in(tmp_path / "out[1]")) == 9
+
+
+def test_a_report_is_replaced_on_a_remote_file_system_even_by_no_rows(spark, csv_dir, tmp_path):
+    mount = {"fs.viewfs.mounttable.reports.link./mounted": tmp_path.as_uri()}
+    write_csv(tmp_path / "none" / "IT_a.csv")
+    full, rankings = (tmp_path / "out" / f"query2_IT_{part}.csv" for part in ("full", "rk"))
+
+    with settings_of(spark, mount):
+        monthly.run(spark, csv_dir, "viewfs://reports/mounted/out", "text")
+        assert len(lines_of(full)) == 5
+        monthly.run(spark, str(tmp_path / "none"), "viewfs://reports/mounted/out", "text")
+
+    assert lines_of(full) == lines_of(rankings) == ["date,carbon_intensity,cfe"]

@@ -10,6 +10,7 @@ from gridtally.queries import STREAMS
 from gridtally.sources.folders import stream_text_folder
 from gridtally.sources.warehouse import CSV_LINES, FEED
 from gridtally.specification import specification_sql
+from gridtally.streaming import monitors
 from gridtally.streaming.landing import LiveIngest
 from gridtally.streaming.means import LiveDailyMeans
 from gridtally.streaming.monitors import LiveEpisodes, LiveEstimateErrors
@@ -131,3 +132,15 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):
     LiveEpisodes(spark, str(tmp_path / "job")).catch_up(FEED.stream(spark, str(tmp_path)))
 
     assert spark.conf.getAll == before
+
+
+def test_the_pairs_of_one_hot_hour_are_made_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "PAIRS_PER_SHARE", 100)
+    land(tmp_path, FEED, [reading(message_id=n, data_estimated=str(n < 60)) for n in range(100)])
+
+    pairs = LiveEstimateErrors.run(spark, str(tmp_path), str(tmp_path / "job"))
+
+    expected = [(one, other) for one in range(60) for other in range(60, 100)]
+    assert tuples(pairs, "estimate_id", "measurement_id") == expected
+    per_task = [pq.read_metadata(path).num_rows for path in pairs.inputFiles()]
+    assert max(per_task) <= len(expected) / 2
