@@ -1,59 +1,59 @@
 """Yearly zone statistics that are brought up to date from new deliveries only."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import time_literal
 from gridtally.operators import stats
 from gridtally.operators.readings import greatest_per_key, usable
+from gridtally.operators.skew import broadcast_if_small
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.table import Table
 from gridtally.storage.workspace import materialize, run_folder
 
 _GROUP = ["year", "zone_id"]
+_DELIVERY = ["file_path", "landed_at"]
 
 
 class AnnualVersions:
     """The log at `path` of every published version of each zone's yearly statistics.
 
-    Deliveries are taken in loads, one per calendar year of `landed_at`. A load's versions and the
-    landing time it reaches are committed together, so a restart neither skips nor repeats rows.
-    The newest load stays open: files that land later in its year are added to it. Files must
-    show up in the order of their `landed_at`; one stamped before the last refresh is not seen.
+    A delivery is a file with its landing time. Deliveries are taken in loads, one per calendar year
+    of `landed_at`. A load's versions and the list of its deliveries are committed together, so each
+    delivery counts exactly once, whenever it shows up and however often a run is stopped. The
+    newest load stays open: it also takes a straggler that is stamped with an earlier year, since
+    the versions of closed loads have been published.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path)
+        self._table = Table(spark, path, partition_by=["kind"])
 
     def applied_loads(self) -> list[int]:
         """The load years merged so far."""
         return self._table.progress().get("loads", [])
 
     def refresh(self, landed: DataFrame) -> None:
-        """Merge what has landed since the last refresh, load by load, reading it once."""
-        if mark := self._table.progress().get("landed_through"):
-            landed = landed.where(F.col("landed_at") > time_literal(datetime.fromisoformat(mark)))
-        pending = materialize(
-            usable(landed, "zone_id")
-            .groupBy(F.year("landed_at").alias("load_year"), F.year("ts").alias("year"), "zone_id")
-            .agg(
-                F.max("landed_at").alias("landed_at"),
-                stats.row_count(),
-                *stats.aggregates("sum", "min", "max"),
-            )
-        )
+        """Merge the new deliveries, load by load. Of the others, only the names are read."""
+        deliveries = landed.select(*_DELIVERY).distinct()
+        if self._table.exists():
+            deliveries = deliveries.join(self._stored("delivery"), _DELIVERY, "left_anti")
+        load_year = F.greatest(F.year("landed_at"), F.lit(max(self.applied_loads(), default=None)))
+        deliveries = materialize(deliveries.withColumn("load_year", load_year))
         # One row per calendar year.
-        loads = pending.groupBy("load_year").agg(F.max("landed_at")).collect()
-        for load_year, landed_through in sorted(loads):
-            self._table.add(
-                self._next_versions(pending.where(F.col("load_year") == load_year)),
-                loads=sorted({*self.applied_loads(), load_year}),
-                landed_through=landed_through.isoformat(),
-            )
+        loads = dict(deliveries.groupBy("load_year").agg(F.min("landed_at")).collect())
+        if self._table.exists():
+            if not loads:
+                return
+            recent = landed.where(F.col("landed_at") >= time_literal(min(loads.values())))
+            landed = recent.join(broadcast_if_small(deliveries), _DELIVERY, "left_semi")
+
+        keys = load_year.alias("load_year"), F.year("ts").alias("year"), "zone_id"
+        pending = materialize(stats.partials(usable(landed, "zone_id"), *keys))
+        for year in sorted(loads):
+            of_load = F.col("load_year") == year
+            self._commit(pending.where(of_load), deliveries.where(of_load), {year})
         if not self._table.exists():
-            self._table.add(self._next_versions(pending))
+            self._commit(pending, deliveries, set())
 
     def versions(self) -> DataFrame:
         """Per load, year and zone: the rows it brought, and the statistics up to and with it."""
@@ -61,9 +61,18 @@ class AnnualVersions:
         last = self._newest(keys, n_new=F.sum("n_new"))
         return stats.finish(last.select(*keys, "n_new", *stats.PARTIALS))
 
+    def _commit(self, load: DataFrame, deliveries: DataFrame, years: set[int]) -> None:
+        versions = self._next_versions(load).withColumn("kind", F.lit("version"))
+        listed = deliveries.withColumn("kind", F.lit("delivery"))
+        rows = versions.unionByName(listed, allowMissingColumns=True)
+        self._table.add(rows, loads=sorted({*self.applied_loads(), *years}))
+
+    def _stored(self, kind: str) -> DataFrame:
+        return self._table.read().where(F.col("kind") == kind)
+
     def _newest(self, keys: list[str], **extras: Column) -> DataFrame:
         """A partial starts with its row count, which rises with every version."""
-        return greatest_per_key(self._table.read(), keys, list(stats.PARTIALS), **extras)
+        return greatest_per_key(self._stored("version"), keys, list(stats.PARTIALS), **extras)
 
     def _next_versions(self, load: DataFrame) -> DataFrame:
         parts = load.selectExpr(*_GROUP, "load_year", "n_rows AS n_new", *stats.PARTIALS)
@@ -83,7 +92,7 @@ def incremental_annual_refresh(
     """Bring the yearly zone statistics up to date, and return every version published so far.
 
     One row per load (a year of landing), year and zone that the load touched: the rows it brought,
-    and the statistics with it. A rerun in the same folder reads only what has landed since.
+    and the statistics with it. A rerun in the same folder merges only the new deliveries.
     """
     log = AnnualVersions(spark, output_dir or run_folder(spark, "annual-versions"))
     log.refresh(READINGS.read(spark, data_dir))

@@ -130,3 +130,33 @@ def test_a_refresh_resumes_after_a_stop_and_extends_the_open_load(spark, tmp_pat
         (2023, 1, 1, 10),
         (2024, 2, 3, 20),
     ]
+
+
+def test_a_late_file_with_the_same_or_an_earlier_stamp_counts_once(spark, tmp_path):
+    stamps = [datetime(2024, 5, 1), datetime(2024, 5, 1), datetime(2023, 5, 1)]
+    rows = [
+        reading(at(n), 100 * n, file_path=f"/in/IT_{n}.parquet", landed_at=stamp)
+        for n, stamp in enumerate(stamps, start=1)
+    ]
+    log = AnnualVersions(spark, str(tmp_path))
+
+    for landed in (rows[:1], rows, rows):
+        log.refresh(frame(spark, landed))
+
+    assert tuples(log.versions(), "load_year", "n_rows", "carbon_mean") == [(2024, 3, 200)]
+
+
+def test_a_batch_opens_only_the_months_that_it_is_about(spark, tmp_path):
+    hours = [datetime(year, 6, 1) for year in range(2021, 2026)]
+    stored = CurrentReadings(spark, str(tmp_path))
+    stored.rebuild(frame(spark, [reading(hour) for hour in hours]))
+    between = {path: path.read_bytes() for path in sorted(tmp_path.rglob("*.parquet"))[1:-1]}
+    for path in between:
+        path.write_text("made up to fail if it is opened")
+
+    stored.merge(frame(spark, [reading(hours[0], 1), reading(hours[-1], 2)], FEED))
+
+    for path, content in between.items():
+        path.write_bytes(content)
+    assert len(between) == 3
+    assert [x for _, x in tuples(stored.read(), "ts", "ci_direct")] == [1, 100, 100, 100, 2]
