@@ -17,18 +17,23 @@ from gridtally.operators.skew import lookup_side, spread
 from gridtally.storage.workspace import materialize
 
 LEAF_SIZE = 1024
-N_TREES = 4
+# Every cut can part two neighbours, so each level of the trees calls for so many more of them.
+TREES_PER_LEVEL = 3
 
 _NODE = ["scope", "tree", "node"]
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, leaf_size: int = LEAF_SIZE, n_trees: int = N_TREES, seed: int = 0
+    points: DataFrame,
+    k: int,
+    leaf_size: int = LEAF_SIZE,
+    trees_per_level: int = TREES_PER_LEVEL,
+    seed: int = 0,
 ) -> DataFrame:
     """For points (`scope` int, `id` string, `vector`), the `k` nearest others of the same scope.
 
     Returns `scope`, `id`, `position`, `neighbour_id` and the true Euclidean `distance`. A scope
-    of at most `leaf_size` points is searched exactly.
+    of at most `leaf_size` points is a single leaf, and so is searched exactly.
     """
     if leaf_size < 4 * (k + 1):
         raise ValueError("leaves must be large enough to keep k others after being halved")
@@ -37,7 +42,8 @@ def nearest_neighbours(
     largest, dimensions = scopes.agg(F.max("count"), F.max("dimensions")).first()
     depth = math.ceil(math.log2(max(largest or 0, leaf_size) / leaf_size))
 
-    trees = list(range(n_trees if depth else 1))
+    n_trees = 1 + trees_per_level * depth
+    trees = list(range(n_trees))
     nodes = points.withColumn("tree", F.explode(F.lit(trees))).withColumn("node", F.expr("1L"))
     for directions in np.random.default_rng(seed).normal(size=(depth, n_trees, dimensions or 0)):
         nodes = _halve(materialize(nodes.withColumn("height", _height(directions))), leaf_size)

@@ -4,6 +4,3 @@ from datetime import datetime
 
 # Models that are judged on held-out data are fitted on the readings before this time.
 HOLDOUT_START = datetime(2024, 1, 1)
-# No real measure comes near this size. Learned models take a larger one as this, so that a single
-# absurd reading can neither overflow their arithmetic nor spoil the fit for other zones.
-MAX_MEASURE = 20_000.0

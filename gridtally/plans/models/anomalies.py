@@ -4,6 +4,9 @@ A zone's normal behaviour is the mean and covariance of its measures, and an hou
 Mahalanobis distance from them. That catches values which are each in range but contradict one
 another. The model is fitted on physically possible rows and then once more without the hours that
 the first fit found unusual, so that faults do not widen the normal.
+
+Measures are taken as multiples of their typical size in the zone. In those terms all zones together
+give a pooled model, which stands in where a zone has too few hours of its own.
 """
 
 from itertools import combinations_with_replacement
@@ -13,18 +16,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.validity import clamped, finite_or_null
+from gridtally.functions.validity import finite_or_null
 from gridtally.operators.readings import DELIVERY_ORDER, STRICT_FIELDS, greatest_per_key, usable
 from gridtally.operators.skew import lookup_side
-from gridtally.plans.models import MAX_MEASURE
+from gridtally.plans.models import scale
 from gridtally.plans.quality.files import plausibility_rules
 from gridtally.schema import MEASURE_NAMES
 from gridtally.sources.warehouse import READINGS
-from gridtally.storage.workspace import stage
+from gridtally.storage.workspace import materialize, stage
 
 REVIEW_SCORE = 6.0
 MIN_TRAINING_HOURS = 24
-# Every measure may be off by this much, absolutely and relative to its mean, without surprise.
+# Every measure may be off by this much, absolutely and relative to its size, without surprise.
 # It keeps the covariance invertible for zones whose measures are constant or proportional.
 ABSOLUTE_NOISE = 0.5
 RELATIVE_NOISE = 0.01
@@ -32,50 +35,84 @@ RELATIVE_NOISE = 0.01
 _AXES = range(len(MEASURE_NAMES))
 _PAIRS = list(combinations_with_replacement(_AXES, 2))
 _OPTIONAL_AXES = [MEASURE_NAMES.index(name) for name in STRICT_FIELDS]
+_SIZES = [f"size_{i}" for i in _AXES]
+_MULTIPLES = [f"x_{i}" for i in _AXES]
 
 
 def score_hours(landed: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Every current reading with its `score`, and whether it `needs_review`.
 
     `suspect` names the measure that the others explain least, and `expected` is the value they
-    suggest for it. All three are null for a zone with too few sound hours to learn from.
+    suggest for it. An hour is judged on the measures that it has. All three are null only if no
+    zone at all has a sound hour with those; the hour then needs review.
     """
     rows = usable(landed, "zone_id").withColumns({x: finite_or_null(x) for x in STRICT_FIELDS})
     current = greatest_per_key(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, *STRICT_FIELDS])
-    hours = stage(current.select("zone_id", "ts", *MEASURE_NAMES))
+    readings = stage(current.select("zone_id", "ts", *MEASURE_NAMES))
+
+    typical = (scale.typical_size(name).alias(_SIZES[i]) for i, name in enumerate(MEASURE_NAMES))
+    multiples = {_MULTIPLES[i]: F.col(MEASURE_NAMES[i]) / F.col(_SIZES[i]) for i in _AXES}
+    pattern = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(STRICT_FIELDS))
+    hours = (
+        readings.join(lookup_side(readings.groupBy("zone_id").agg(*typical)), "zone_id")
+        .withColumns(multiples | {"pattern": pattern})
+        .withColumn("peak", F.greatest(F.lit(1.0), *map(F.abs, _MULTIPLES)))
+    )
 
-    is_possible = ~F.greatest(*plausibility_rules().values())
-    sound = hours.dropna().where(is_possible & (F.col("ci_lifecycle") < MAX_MEASURE))
-    normal = _scored(sound, _fit(sound)).where(F.col("score") <= review_score)
-    return _scored(hours, _fit(normal)).select(
-        *hours.columns,
+    is_impossible = F.greatest(*plausibility_rules().values())
+    is_sound = ~is_impossible & (F.col("peak") <= scale.MAX_MULTIPLE)
+    first = _scored(hours, _fit(hours, is_sound))
+    return _scored(hours, _fit(first, is_sound & (F.col("score") <= review_score))).select(
+        *readings.columns,
         "score",
-        F.coalesce(F.col("score") > review_score, F.lit(False)).alias("needs_review"),
+        F.coalesce(F.col("score") > review_score, F.lit(True)).alias("needs_review"),
         "worst.suspect",
         "worst.expected",
     )
 
 
-def _fit(hours: DataFrame) -> DataFrame:
-    """Per zone and `pattern`, the measures' means and the inverse of their covariance matrix.
+def _moments(hours: DataFrame, is_training: Column) -> DataFrame:
+    """Per zone and `pattern`, the number `n` of hours to learn from, and their sums and products.
 
-    A pattern has a bit for each optional measure that a row lacks, and its model leaves those out.
+    A pattern has a bit for each optional measure that a row lacks. It learns from all rows that
+    lack no other: those of the zone, or if they are too few, those of all zones.
     """
-    covariances = (F.covar_pop(MEASURE_NAMES[i], MEASURE_NAMES[j]) for i, j in _PAIRS)
-    moments = hours.groupBy("zone_id").agg(
-        F.count("*").alias("n_hours"),
-        F.array(*map(F.avg, MEASURE_NAMES)).alias("means"),
-        F.array(*covariances).alias("covariances"),
+    terms = {"n": "1D"} | {f"sum_{i}": f"x_{i}" for i in _AXES}
+    terms |= {f"sum_{i}_{j}": f"x_{i} * x_{j}" for i, j in _PAIRS}
+    merged = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in terms]
+    served = F.explode(F.lit(list(range(2 ** len(STRICT_FIELDS)))))
+    zones = materialize(
+        hours.withColumn("counts", is_training)
+        .groupBy("zone_id", *_SIZES, F.col("pattern").alias("lacks"))
+        .agg(*(F.expr(f"sum(IF(counts, {term}, 0)) AS {name}") for name, term in terms.items()))
+        .withColumn("pattern", served)
+        .where("(lacks | pattern) = pattern")
+        .groupBy("zone_id", *_SIZES, "pattern")
+        .agg(*merged)
     )
+    # One row per pattern.
+    pooled = zones.groupBy("pattern").agg(F.struct(*merged).alias("pooled"))
+    chosen = F.when(F.col("n") >= MIN_TRAINING_HOURS, F.struct(*terms)).otherwise(F.col("pooled"))
+    both = zones.join(F.broadcast(pooled), "pattern").withColumn("chosen", chosen)
+    return both.select("zone_id", *_SIZES, "pattern", "chosen.*").where("n > 0")
+
+
+def _fit(hours: DataFrame, is_training: Column) -> DataFrame:
+    """Per zone and `pattern`, the measures' means and the inverse of their covariance matrix."""
+    means = {f"mean_{i}": F.expr(f"sum_{i} / n") for i in _AXES}
+    covariances = {(i, j): F.expr(f"sum_{i}_{j} / n - mean_{i} * mean_{j}") for i, j in _PAIRS}
+    for i in _AXES:
+        absolute = ABSOLUTE_NOISE / F.coalesce(_SIZES[i], F.lit(1.0))
+        covariances[i, i] += absolute**2 + RELATIVE_NOISE**2
     invert = F.pandas_udf(_precisions, "array<double>")
     return lookup_side(
-        moments.where(F.col("n_hours") >= MIN_TRAINING_HOURS)
-        .withColumn("pattern", F.explode(F.lit(list(range(2 ** len(STRICT_FIELDS))))))
-        .withColumn("inverse", invert("means", "covariances", "pattern"))
+        _moments(hours, is_training)
+        .withColumns(means)
+        .withColumn("inverse", invert(F.array(*covariances.values()), "pattern"))
         .select(
             "zone_id",
             "pattern",
-            *(F.col("means")[i].alias(f"mean_{i}") for i in _AXES),
+            *means,
             *(F.col("inverse")[n].alias(_precision(i, j)) for n, (i, j) in enumerate(_PAIRS)),
         )
     )
@@ -86,42 +123,47 @@ def _precision(i: int, j: int) -> str:
     return f"precision_{min(i, j)}_{max(i, j)}"
 
 
-def _precisions(means: pd.Series, covariances: pd.Series, patterns: pd.Series) -> pd.Series:
+def _precisions(covariances: pd.Series, patterns: pd.Series) -> pd.Series:
     rows, columns = np.transpose(_PAIRS)
-    matrices = np.zeros((len(means), len(_AXES), len(_AXES)))
+    matrices = np.zeros((len(patterns), len(_AXES), len(_AXES)))
     matrices[:, rows, columns] = matrices[:, columns, rows] = np.stack(covariances)
-    is_present = np.ones((len(means), len(_AXES)), dtype=bool)
+    is_present = np.ones((len(patterns), len(_AXES)), dtype=bool)
     for bit, axis in enumerate(_OPTIONAL_AXES):
         is_present[:, axis] = patterns.to_numpy() >> bit & 1 == 0
     both_present = is_present[:, :, None] & is_present[:, None, :]
-    matrices *= both_present
-    matrices[:, _AXES, _AXES] += ABSOLUTE_NOISE**2 + (RELATIVE_NOISE * np.stack(means)) ** 2
+    matrices = np.where(both_present, matrices, np.eye(len(_AXES)))
     return pd.Series(list((np.linalg.inv(matrices) * both_present)[:, rows, columns]))
 
 
 def _scored(hours: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `score` and `worst`. The pulls are the inverse covariance matrix times the offsets."""
-    pattern = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(STRICT_FIELDS))
-    values = [clamped(name, MAX_MEASURE) for name in MEASURE_NAMES]
-    offsets = [F.coalesce(values[i] - F.col(f"mean_{i}"), F.lit(0.0)) for i in _AXES]
-    pulls = {f"pull_{i}": sum(F.col(_precision(i, j)) * offsets[j] for j in _AXES) for i in _AXES}
-    squared = sum(offsets[i] * F.col(f"pull_{i}") for i in _AXES)
+    """Add `score` and `worst`. The pulls are the inverse covariance matrix times the offsets.
+
+    Offsets are divided by the row's `peak` while they are squared, so that none can overflow.
+    """
+    offsets = {f"offset_{i}": F.expr(f"coalesce((x_{i} - mean_{i}) / peak, 0)") for i in _AXES}
+    pulls = {
+        f"pull_{i}": sum(F.col(_precision(i, j)) * F.col(f"offset_{j}") for j in _AXES)
+        for i in _AXES
+    }
+    squared = sum(F.col(f"offset_{i}") * F.col(f"pull_{i}") for i in _AXES)
     worst = F.when(F.isnotnull("mean_0"), F.greatest(*map(_judged_by_the_others, _AXES)))
     return (
-        hours.withColumn("pattern", pattern)
-        .join(model, ["zone_id", "pattern"], "left")
+        hours.join(model, ["zone_id", "pattern"], "left")
+        .withColumns(offsets)
         .withColumns(pulls)
-        .select(*hours.columns, F.sqrt(F.abs(squared)).alias("score"), worst.alias("worst"))
+        .withColumn("score", F.sqrt(F.abs(squared)) * F.col("peak"))
+        .select(*hours.columns, scale.representable("score").alias("score"), worst.alias("worst"))
     )
 
 
 def _judged_by_the_others(axis: int) -> Column:
-    """How many standard deviations a measure lies from the value that the others suggest."""
+    """How far a measure lies from the value that the others suggest, and that value."""
     name, pull, precision = MEASURE_NAMES[axis], f"pull_{axis}", _precision(axis, axis)
+    excess = F.try_divide(pull, precision) * F.col("peak") * F.col(_SIZES[axis])
     return F.struct(
         F.try_divide(F.abs(pull), F.sqrt(precision)).alias("surprise"),
         F.lit(name).alias("suspect"),
-        (F.col(name) - F.try_divide(pull, precision)).alias("expected"),
+        (F.col(name) - excess).alias("expected"),
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import day_of, is_on_the_hour
 from gridtally.functions.formatting import as_published
-from gridtally.functions.validity import clamped
 from gridtally.operators import stats
 from gridtally.operators.kmeans import cluster_from
 from gridtally.operators.ranking import number_rows
@@ -19,8 +18,6 @@ from gridtally.storage.workspace import materialize, run_folder, stage
 # Grams per kWh that count as much as one percentage point of carbon-free energy.
 CARBON_SCALE = 10
 
-_LARGEST_SQUARABLE = 1e150
-
 
 def classify_zone_years(readings: DataFrame, n_classes: int = 4, max_passes: int = 50) -> DataFrame:
     """Cluster zone years by their two means.
@@ -50,18 +47,24 @@ def daily_shapes(series: DataFrame) -> DataFrame:
     """Per zone and complete day that is not flat, its 24 carbon values as standard scores."""
     days = (
         series.where(is_on_the_hour("ts"))
-        .withColumn("value", clamped("ci_direct", _LARGEST_SQUARABLE))
         .groupBy("zone_id", day_of("ts").alias("day"))
         .agg(
-            F.expr("sort_array(collect_list(struct(ts, value))).value AS values"),
+            F.expr("sort_array(collect_list(struct(ts, ci_direct))).ci_direct AS shape"),
             F.avg("ci_direct").alias("carbon_mean"),
-            F.avg("value").alias("centre"),
-            F.stddev_pop("value").alias("deviation"),
         )
-        .where("size(values) = 24 AND array_min(values) < array_max(values) AND deviation > 0")
+        .where("size(shape) = 24 AND array_min(shape) < array_max(shape)")
     )
-    shape = "transform(values, value -> (value - centre) / deviation) AS shape"
-    return days.selectExpr("zone_id", "day", "carbon_mean", shape)
+    # A day is first taken relative to its largest value, so that no square can overflow.
+    steps = {
+        "x / by": "greatest(array_max(shape), -array_min(shape))",
+        "x - by": "reduce(shape, 0D, (sum, x) -> sum + x) / 24",
+        "x / sqrt(by)": "reduce(shape, 0D, (sum, x) -> sum + x * x) / 24",
+    }
+    for change, by in steps.items():
+        # A generator keeps Spark from working `by` out again for every hour.
+        days = days.withColumn("by", F.expr(f"explode(array({by}))"))
+        days = days.withColumn("shape", F.expr(f"transform(shape, x -> {change})"))
+    return days.select("zone_id", "day", "carbon_mean", "shape")
 
 
 def cluster_days(series: DataFrame, shapes_path: str, k: int = 8, seed: int = 0) -> DataFrame:

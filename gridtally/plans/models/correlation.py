@@ -1,18 +1,20 @@
 """Groups of zones within a grid area whose monthly carbon intensity moves together.
 
-Exact link counts need every two zones of an area compared, but no pair ever becomes a row. Zones
-are dealt into blocks of bounded size, and each task correlates two blocks by matrix products. It
-returns one row per zone: its number of links, and one zone it is connected to. Those few edges
+Link counts are exact, but no pair of zones ever becomes a row. Zones are sorted by their calendar
+and the direction of their series and cut into blocks of bounded size. Two blocks meet only if a
+safe bound leaves a link between them possible, and a task then correlates them by matrix products.
+It returns one row per zone: its number of links, and one zone it is connected to. Those few edges
 connect the same groups as all the links would.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import month_number
 from gridtally.operators.components import smallest_connected
+from gridtally.operators.ranking import number_rows
 from gridtally.operators.readings import usable, with_country_register
 from gridtally.operators.skew import join_back, spread
 from gridtally.sources.warehouse import COUNTRIES, READINGS
@@ -22,8 +24,11 @@ MIN_SHARED_MONTHS = 6
 MIN_CORRELATION = 0.8
 MIN_SPAN = 1e-6
 BLOCK_SIZE = 1024
+# A series' direction is told by the side that it takes of so many random planes.
+N_PLANES = 12
 
 _ZONE = ["grid_area", "zone_id"]
+_BLOCK = ["grid_area", "block"]
 _BLOCK_PAIR = ["grid_area", "low", "high"]
 
 
@@ -31,21 +36,22 @@ def correlated_groups(
     readings: DataFrame, countries: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Per grid area and zone: its links, and the name and size of its group."""
-    zones = materialize(
+    series = materialize(
         with_country_register(usable(readings, "zone_id"), countries)
         .groupBy(*_ZONE, month_number("ts").alias("month"))
         .agg(F.avg("ci_direct").alias("mean"))
         .groupBy(*_ZONE)
-        .agg(F.collect_list(F.struct("month", "mean")).alias("series"))
-        .selectExpr(*_ZONE, "series.month AS months", "series.mean AS means")
+        .agg(F.expr("sort_array(collect_list(struct(month, mean))) AS series"), F.avg("mean"))
+        .toDF(*_ZONE, "series", "level")
+        .select(*_ZONE, "series.month", "series.mean", _direction())
+        .toDF(*_ZONE, "months", "means", "direction")
     )
-    # There are no more grid areas than rows in the register.
-    areas = zones.groupBy("grid_area").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    zones = number_rows(series, "grid_area", "months", "direction", "zone_id").select(
+        *_ZONE, "months", "means", F.expr(f"row_no div {block_size:d} AS block")
+    )
+    either = F.explode(F.array_distinct(F.array("low", "high")))
     found = materialize(
-        zones.join(F.broadcast(areas), "grid_area")
-        .withColumn("block", F.pmod(F.xxhash64("zone_id"), "n_blocks"))
-        .withColumn("partner", F.expr("explode(sequence(0L, n_blocks - 1))"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        zones.join(block_meetings(zones).withColumn("block", either), _BLOCK)
         .transform(spread, *_BLOCK_PAIR)
         .groupBy(*_BLOCK_PAIR)
         .applyInPandas(_compare, "grid_area string, zone_id string, n_links long, other string")
@@ -63,13 +69,55 @@ def correlated_groups(
     )
 
 
-def _compare(zones: pd.DataFrame) -> pd.DataFrame:
-    """Link the zones of two blocks, or those of one block among themselves."""
-    zones = zones.sort_values("zone_id", ignore_index=True)
+def block_meetings(zones: DataFrame) -> DataFrame:
+    """Per `grid_area`, each block with itself, and the blocks `low` and `high` that may be linked.
+
+    They need enough months in common. If all their zones have the very same months, a correlation
+    is the cosine of an angle, and the cones around the two blocks must also come close enough.
+    """
+    schema = "grid_area string, block long, months array<int>, axis array<double>, radius double"
+    cones = materialize(spread(zones, *_BLOCK).groupBy(*_BLOCK).applyInPandas(_cone, schema))
+    cosine = "reduce(zip_with(low.axis, high.axis, (x, y) -> x * y), 0D, (sum, xy) -> sum + xy)"
+    gap = f"acos(greatest(-1, least(1, {cosine}))) - low.radius - high.radius"
+    may_link = f"""size(array_intersect(low.months, high.months)) >= {MIN_SHARED_MONTHS}
+        AND (low.months != high.months OR {gap} <= acos({MIN_CORRELATION}) + 1e-4)"""
+    return (
+        cones.alias("low")
+        .join(cones.alias("high"), "grid_area")
+        .where(f"low.block = high.block OR (low.block < high.block AND {may_link})")
+        .selectExpr("grid_area", "low.block AS low", "high.block AS high")
+    )
+
+
+def _direction() -> Column:
+    along = "(point.mean - level) * sign(xxhash64(point.month, plane))"
+    side = f"reduce(series, 0D, (sum, point) -> sum + {along}) > 0"
+    return F.expr(f"transform(sequence(1, {N_PLANES}), plane -> {side})")
+
+
+def _as_matrix(zones: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All months of the zones, and a row of means per zone; NaN marks a missing month."""
     calendar, columns = np.unique(np.concatenate(zones["months"]), return_inverse=True)
     means = np.full((len(zones), len(calendar)), np.nan)
     means[zones.index.repeat(zones["months"].map(len)), columns] = np.concatenate(zones["means"])
+    return calendar, means
+
+
+def _cone(zones: pd.DataFrame) -> pd.DataFrame:
+    """A block's months, and a cone that holds its centred series: all space if any is unusual."""
+    calendar, means = _as_matrix(zones)
+    with np.errstate(all="ignore"):
+        centred = means - means.mean(axis=1, keepdims=True)
+        directions = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+        axis = directions.sum(axis=0) / np.linalg.norm(directions.sum(axis=0))
+        radius = np.nan_to_num(np.arccos((directions @ axis).clip(-1, 1)).max(), nan=np.pi)
+    return zones[_BLOCK][:1].assign(months=[calendar], axis=[np.nan_to_num(axis)], radius=radius)
+
 
+def _compare(zones: pd.DataFrame) -> pd.DataFrame:
+    """Link the zones of two blocks, or those of one block among themselves."""
+    zones = zones.sort_values("zone_id", ignore_index=True)
+    _, means = _as_matrix(zones)
     left, right = (np.flatnonzero(zones["block"] == zones[side]) for side in ("low", "high"))
     links = np.zeros((len(zones), len(zones)), dtype=bool)
     links[np.ix_(left, right)] = _links(means[left], means[right])
@@ -92,20 +140,25 @@ def _links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     varies = (np.nanmax(side, 1) - np.nanmin(side, 1) >= MIN_SPAN for side in (left, right))
     is_candidate = (n >= MIN_SHARED_MONTHS) & np.outer(*varies)
     # Sums of squares lose their digits where the shared months are nearly flat. Those pairs, and
-    # the ones right at the threshold, are worked out again one by one.
+    # the ones right at the threshold, are worked out again from their shared months alone.
     is_clear = np.abs(correlation - MIN_CORRELATION) > 1e-6
     for spread, squares in ((spread_x, squares_x), (spread_y, squares_y)):
         is_clear &= spread > 1e-6 * squares + n * MIN_SPAN**2
     links = is_candidate & (correlation >= MIN_CORRELATION)
-    for i, j in np.argwhere(is_candidate & ~is_clear):
-        links[i, j] = _is_linked(left[i], right[j])
+    is_unclear = is_candidate & ~is_clear
+    for row in np.flatnonzero(is_unclear.any(axis=1)):
+        links[row, is_unclear[row]] = _exact_links(left[row], right[is_unclear[row]])
     return links
 
 
-def _is_linked(x: np.ndarray, y: np.ndarray) -> bool:
-    shared = np.isfinite(x) & np.isfinite(y)
-    x, y = x[shared], y[shared]
-    return min(np.ptp(x), np.ptp(y)) >= MIN_SPAN and np.corrcoef(x, y)[0, 1] >= MIN_CORRELATION
+def _exact_links(series: np.ndarray, others: np.ndarray) -> np.ndarray:
+    is_shared = np.isfinite(series) & np.isfinite(others)
+    sides = [np.where(is_shared, side, np.nan) for side in (series, others)]
+    spans = [np.nanmax(side, 1) - np.nanmin(side, 1) for side in sides]
+    x, y = (np.nan_to_num(side - np.nanmean(side, 1, keepdims=True)) for side in sides)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        correlation = (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
+    return (np.minimum(*spans) >= MIN_SPAN) & (correlation >= MIN_CORRELATION)
 
 
 def _first_connected(links: np.ndarray) -> np.ndarray:

@@ -4,8 +4,6 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +12,14 @@ from gridtally.functions.validity import clamped
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
 from gridtally.operators.skew import spread
-from gridtally.plans.models import HOLDOUT_START, MAX_MEASURE
+from gridtally.plans.models import HOLDOUT_START, scale
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import stage
 
 # A day-ahead forecast blends the means of so many preceding days.
 LOOKBACK_DAYS = (1, 3, 14)
+# How firmly that blend starts from repeating yesterday, as a sum of squared relative departures.
+PERSISTENCE_PRIOR = 1e-6
 
 # Variances in the monthly model, relative to that of one month's noise.
 LEVEL_VARIANCE = 100.0
@@ -30,6 +30,8 @@ PRIOR_NOISE = 0.1
 # Standard deviations on each side of a 90 % range.
 RANGE_WIDTH = 1.645
 
+_OUTLOOK = ["forecast", "low", "high"]
+
 
 def forecast_next_day(series: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """Forecast each reading from `holdout_start` on that has one exactly 24 hours earlier.
@@ -39,22 +41,27 @@ def forecast_next_day(series: DataFrame, holdout_start: datetime = HOLDOUT_START
     """
     rows = stage(_recent_departures(series))
     is_held_out = F.col("ts") >= time_literal(holdout_start)
-    weights = _persistence(rows.where(~is_held_out & F.col("is_sound")))
-    forecast = sum((F.col("departures")[i] * w for i, w in enumerate(weights)), F.col("usual"))
-    return rows.where(is_held_out).select(
-        "zone_id", "ts", "actual", "baseline", forecast.alias("forecast")
-    )
+    weights = _persistence(rows.where(~is_held_out))
+    blend = sum((F.col("departures")[i] * w for i, w in enumerate(weights)), F.col("usual"))
+    forecast = scale.representable(blend * F.col("unit")).alias("forecast")
+    return rows.where(is_held_out).select("zone_id", "ts", "actual", "baseline", forecast)
 
 
 def _recent_departures(series: DataFrame) -> DataFrame:
-    """A zone has at most one reading a day at a given time of day, which bounds these windows."""
+    """A zone has at most one reading a day at a given time of day, which bounds these windows.
+
+    All but `actual` and `baseline` is counted in `unit`. That only keeps squares from overflowing:
+    as a power of two it changes no digit, and so tells a forecast nothing about later readings.
+    """
     days = Window.partitionBy("zone_id", "time_of_day").orderBy("day")
-    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    carbon = clamped("ci_direct", MAX_MEASURE)
-    usual = F.avg(carbon).over(earlier)
-    reach = F.when(F.count("*").over(earlier) >= 7, 3 * F.stddev_pop(carbon).over(earlier))
+    so_far, earlier = (days.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    always = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unit = F.pow(2, F.floor(F.log2(1 + F.max(F.abs("ci_direct")).over(always)) * 0.6))
+    carbon = F.col("size") * clamped(F.expr("ci_direct / unit / size"), scale.MAX_MULTIPLE)
+    usual = F.avg("carbon").over(earlier)
+    reach = F.when(F.count("*").over(earlier) >= 7, 3 * F.stddev_pop("carbon").over(earlier))
     # A spike says nothing about tomorrow, so it enters the recent means at the edge of the usual.
-    tamed = F.greatest(F.least(carbon, usual + reach), usual - reach)
+    tamed = F.greatest(F.least("carbon", usual + reach), usual - reach)
     departures = [
         F.avg("tamed").over(days.rangeBetween(-n, -1)) - F.col("usual") for n in LOOKBACK_DAYS
     ]
@@ -62,14 +69,18 @@ def _recent_departures(series: DataFrame) -> DataFrame:
         series.withColumns(
             {"day": F.unix_date(day_of("ts")), "time_of_day": F.pmod(epoch_micros("ts"), DAY)}
         )
+        .withColumns({"unit": unit, "size": scale.typical_size("ci_direct", so_far)})
+        .withColumn("size", F.col("size") / F.col("unit"))
+        .withColumn("carbon", carbon)
         .withColumns({"usual": usual, "tamed": tamed})
         .select(
             "zone_id",
             "ts",
             F.col("ci_direct").alias("actual"),
             F.first("ci_direct").over(days.rangeBetween(-1, -1)).alias("baseline"),
+            "unit",
+            "size",
             "usual",
-            (F.max(F.abs("ci_direct")).over(days) < MAX_MEASURE).alias("is_sound"),
             F.array(*departures).alias("departures"),
         )
         .where("baseline IS NOT NULL")
@@ -77,13 +88,19 @@ def _recent_departures(series: DataFrame) -> DataFrame:
 
 
 def _persistence(training: DataFrame) -> list[float]:
-    if training.isEmpty():
-        return [1.0]
-    examples = training.select(
-        array_to_vector(F.col("departures")).alias("features"), F.expr("actual - usual AS label")
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    return model.coefficients.toArray().tolist()
+    """Least-squares weights of the departures, through the origin. Yesterday's alone by default.
+
+    Each row is taken relative to its zone's size, or to its own if that is larger, so that neither
+    a zone nor a spike can dominate the fit.
+    """
+    n = len(LOOKBACK_DAYS)
+    terms = [*(F.col("departures")[i] for i in range(n)), F.expr("actual / unit - usual")]
+    sized = training.withColumn("size", F.greatest("size", *map(F.abs, terms)))
+    relative = sized.select([(term / F.col("size")).alias(f"x{i}") for i, term in enumerate(terms)])
+    sums = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i in range(n) for j in range(n + 1)]
+    products = np.nan_to_num(np.array(relative.agg(*sums).first(), dtype=float)).reshape(n, n + 1)
+    prior = PERSISTENCE_PRIOR * np.eye(n)
+    return np.linalg.solve(products[:, :n] + prior, products[:, n] + prior[0]).tolist()
 
 
 def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFrame:
@@ -94,13 +111,13 @@ def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFra
     """
     january = 12 * year
 
-    @F.pandas_udf("forecasts array<double>, errors array<double>")
+    @F.pandas_udf("forecast array<double>, low array<double>, high array<double>")
     def project(months: pd.Series, means: pd.Series) -> pd.DataFrame:
         ahead = january + np.arange(12)
         fits = [_extend(*history, ahead) for history in zip(months, means, strict=True)]
-        return pd.DataFrame(fits, columns=["forecasts", "errors"])
+        return pd.DataFrame(fits, columns=_OUTLOOK)
 
-    known = F.struct("month", clamped("carbon_mean", MAX_MEASURE).alias("mean"))
+    known = F.struct("month", F.col("carbon_mean").alias("mean"))
     outlook = (
         stats.monthly_statistics(readings, "zone_id")
         .transform(spread, "zone_id")
@@ -114,23 +131,18 @@ def project_year(readings: DataFrame, year: int = HOLDOUT_START.year) -> DataFra
         .withColumn("month", F.explode(F.sequence(F.lit(january), F.lit(january + 11))))
     )
     month = F.col("month")
-    forecast = F.col("fit.forecasts")[month - january]
-    margin = RANGE_WIDTH * F.col("fit.errors")[month - january]
     return outlook.select(
         "zone_id",
         month_label(month).alias("month"),
         F.col("means")[month].alias("actual"),
         F.col("means")[month - 12].alias("baseline"),
-        forecast.alias("forecast"),
-        (forecast - margin).alias("low"),
-        (forecast + margin).alias("high"),
+        *(F.col("fit")[name][month - january].alias(name) for name in _OUTLOOK),
     ).where("actual IS NOT NULL AND baseline IS NOT NULL")
 
 
-def _extend(
-    months: np.ndarray, means: np.ndarray, ahead: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and standard deviation, at the months `ahead`, of a Gaussian process through `means`."""
+def _extend(months: np.ndarray, means: np.ndarray, ahead: np.ndarray) -> list[np.ndarray]:
+    """The mean and its range, at the months `ahead`, of a Gaussian process through `means`."""
+    means, size = scale.in_multiples(means)
     times = np.concatenate([months, ahead]) - months[0]
     apart = np.subtract.outer(times, times)
     covariance = np.eye(len(times)) + LEVEL_VARIANCE
@@ -143,7 +155,8 @@ def _extend(
     precision = np.linalg.inv(covariance[:n, :n])
     noise = (centred @ precision @ centred + (PRIOR_NOISE * mean) ** 2) / n
     variance = np.diag(covariance[n:, n:] - cross @ precision @ cross.T)
-    return mean + cross @ precision @ centred, np.sqrt(noise * variance)
+    forecast, margin = mean + cross @ precision @ centred, RANGE_WIDTH * np.sqrt(noise * variance)
+    return [scale.from_multiples(forecast + side * margin, size) for side in (0, -1, 1)]
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from gridtally.functions.calendar import time_literal
 from gridtally.functions.parsing import parse_flag
 from gridtally.functions.validity import clamped, finite_or_null
 from gridtally.operators.readings import usable
-from gridtally.operators.skew import broadcast_if_small
-from gridtally.plans.models import HOLDOUT_START, MAX_MEASURE
+from gridtally.operators.skew import lookup_side
+from gridtally.plans.models import HOLDOUT_START, scale
 from gridtally.sources.warehouse import READINGS
-from gridtally.storage.workspace import materialize
 
 # A zone's slope leans on the pooled slope as if that were backed by this sum of squares, in g².
 SLOPE_PRIOR = 1000.0
@@ -40,24 +39,24 @@ def impute_lifecycle(readings: DataFrame, holdout_start: datetime = HOLDOUT_STAR
     a spike or negative, the one that the carbon-free share implies is used instead.
     """
     keys = ["zone_id", "is_estimated"]
-    rows = _labelled(readings).fillna(False, "is_estimated")
     is_training = (F.col("ts") < time_literal(holdout_start)) & F.isnotnull("lifecycle")
-    lines = materialize(
+    rows = _labelled(readings, is_training).fillna(False, "is_estimated")
+    lines = lookup_side(
         rows.where(is_training & F.col("is_sound"))
         .groupBy(*keys)
         .agg(
-            *_line_moments(F.col("lifecycle")),
-            F.max("ci_direct").alias("highest"),
-            F.regr_slope("ci_direct", "cfe_pct").alias("per_cfe"),
-            F.regr_intercept("ci_direct", "cfe_pct").alias("at_no_cfe"),
+            *_line_moments(F.col("y")),
+            F.max("x").alias("highest"),
+            F.regr_slope("x", "cfe_pct").alias("per_cfe"),
+            F.regr_intercept("x", "cfe_pct").alias("at_no_cfe"),
         )
     )
-    is_faulty = ~F.col("ci_direct").between(0, SPIKE_FACTOR * F.col("highest"))
+    is_faulty = ~F.col("x").between(0, SPIKE_FACTOR * F.col("highest"))
     implied = F.expr("greatest(0, at_no_cfe + per_cfe * cfe_pct)")
-    direct = F.when(is_faulty & F.isnotnull("per_cfe"), implied).otherwise(F.col("ci_direct"))
+    direct = F.when(is_faulty & F.isnotnull("per_cfe"), implied).otherwise(F.col("x"))
     return (
         rows.where(~is_training)
-        .join(broadcast_if_small(lines), keys, "left")
+        .join(lines, keys, "left")
         .select(
             *_RETURNED,
             F.when(F.isnull("lifecycle"), "missing").otherwise("test").alias("role"),
@@ -73,15 +72,16 @@ def score_estimates(readings: DataFrame, holdout_start: datetime = HOLDOUT_START
     Naive Bayes on two facts: how often the zone sends estimates, and how far the row lies from the
     line of the zone's measured rows. Both are plain counts, so fitting takes two scans.
     """
-    rows, is_estimated = _labelled(readings), F.col("is_estimated")
+    is_estimated = F.col("is_estimated")
     is_training = (F.col("ts") < time_literal(holdout_start)) & is_estimated.isNotNull()
+    rows = _labelled(readings, is_training)
     class_sizes = [F.count_if(is_estimated).alias("n_yes"), F.count_if(~is_estimated).alias("n_no")]
-    measured = F.when(~is_estimated & F.col("is_sound"), F.col("lifecycle"))
-    zones = materialize(
+    measured = F.when(~is_estimated & F.col("is_sound"), F.col("y"))
+    zones = lookup_side(
         rows.where(is_training).groupBy("zone_id").agg(*class_sizes, *_line_moments(measured))
     )
-    rows = rows.join(broadcast_if_small(zones), "zone_id", "left").withColumn(
-        "departure", _departure(_on_line(zones, F.col("ci_direct")))
+    rows = rows.join(zones, "zone_id", "left").withColumn(
+        "departure", _departure(_on_line(zones, F.col("x")))
     )
 
     # One row for each of the few sizes of departure.
@@ -103,36 +103,42 @@ def score_estimates(readings: DataFrame, holdout_start: datetime = HOLDOUT_START
     )
 
 
-def _labelled(readings: DataFrame) -> DataFrame:
+def _labelled(readings: DataFrame, is_training: Column) -> DataFrame:
+    """The rows, with both intensities as multiples `x` and `y` of their zone's typical `size`."""
     lifecycle = finite_or_null("ci_lifecycle")
-    is_sound = F.col("ci_direct").between(0, lifecycle) & F.col("cfe_pct").between(0, 100)
-    return usable(readings, "zone_id").select(
+    is_possible = F.col("ci_direct").between(0, lifecycle) & F.col("cfe_pct").between(0, 100)
+    rows = usable(readings, "zone_id").select(
         *_RETURNED,
         lifecycle.alias("lifecycle"),
-        (is_sound & (lifecycle < MAX_MEASURE)).alias("is_sound"),
+        is_possible.alias("is_possible"),
         parse_flag("data_estimated").alias("is_estimated"),
     )
+    zones = rows.where(is_training & F.col("is_possible")).groupBy("zone_id")
+    sizes = lookup_side(zones.agg(scale.typical_size("lifecycle").alias("size")))
+    return (
+        rows.join(sizes, "zone_id", "left")
+        .fillna(1.0, "size")
+        .withColumns({"x": F.expr("ci_direct / size"), "y": F.expr("lifecycle / size")})
+        .withColumn("is_sound", F.col("is_possible") & (F.col("y") <= scale.MAX_MULTIPLE))
+    )
 
 
-def _line_moments(lifecycle: Column) -> list[Column]:
-    """What it takes to fit a line through the rows where `lifecycle` is not null."""
+def _line_moments(y: Column) -> list[Column]:
+    """What it takes to fit a line through the rows where `y` is not null."""
     moments = {"mean_x": F.regr_avgx, "mean_y": F.regr_avgy, "sxx": F.regr_sxx, "sxy": F.regr_sxy}
-    return [moment(lifecycle, "ci_direct").alias(name) for name, moment in moments.items()]
-
-
-def _on_line(lines: DataFrame, direct: Column) -> Column:
-    """The line's value at `direct`, in rows joined with `lines`; the pooled line's without one."""
-    pooled = lines.selectExpr(
-        "coalesce(avg(mean_x), 0) AS mean_x",
-        "coalesce(avg(mean_y), 0) AS mean_y",
-        "coalesce(try_divide(sum(sxy), sum(sxx)), 1) AS slope",
-    ).first()
-    direct = clamped(direct, MAX_MEASURE)
-    own_slope = (F.col("sxy") + SLOPE_PRIOR * pooled.slope) / (F.col("sxx") + SLOPE_PRIOR)
-    return F.coalesce(
-        F.col("mean_y") + own_slope * (direct - F.col("mean_x")),
-        pooled.mean_y + pooled.slope * (direct - pooled.mean_x),
-    )
+    named = (moment(y, "x").alias(name) for name, moment in moments.items())
+    return [*named, F.max("size").alias("line_size")]
+
+
+def _on_line(lines: DataFrame, x: Column) -> Column:
+    """The line's value in grams, in rows joined with `lines`; the pooled line's without one."""
+    slope = lines.selectExpr("coalesce(try_divide(sum(sxy), sum(sxx)), 1)").first()[0]
+    intercepts = (F.col("mean_y") - slope * F.col("mean_x")) * F.col("line_size")
+    intercept = lines.agg(F.percentile_approx(intercepts, 0.5)).first()[0] or 0.0
+    prior = SLOPE_PRIOR / F.col("size") / F.col("size")
+    own_slope = F.try_divide(F.col("sxy") + prior * slope, F.col("sxx") + prior)
+    own = F.col("size") * (F.col("mean_y") + own_slope * (x - F.col("mean_x")))
+    return scale.representable(F.coalesce(own, intercept + slope * x * F.col("size")))
 
 
 def _departure(expected: Column) -> Column:

@@ -9,10 +9,13 @@ A missing hour of a long outage is the sum of four parts:
 * the zone's last and next departures, which fade over a day or so.
 
 Spark sums up the related zones per hour, so zones are never paired. Each decade of a zone is then
-fitted by itself: a task sees at most 87,672 hours, however long the history is and however often
-its hours were delivered. A decade without any reading has nothing to be rebuilt from.
+fitted by one task, which also gets the nearest year of readings on either side, however far away.
+It thus sees at most twelve years of hours, whatever the length of the history. Readings are first
+averaged per clock hour.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,19 +26,18 @@ from gridtally.functions.calendar import (
     floor_div,
     from_epoch_micros,
     hour_number,
-    is_on_the_hour,
     month_number,
     month_start,
     period_label,
     year_of_month,
 )
 from gridtally.operators.readings import current_readings, with_country_register
-from gridtally.operators.skew import lookup_side, spread
+from gridtally.operators.skew import broadcast_if_small, lookup_side, spread
 from gridtally.operators.stats import MEASURES
-from gridtally.plans.models import MAX_MEASURE
+from gridtally.plans.models import scale
 from gridtally.sources.warehouse import COUNTRIES, READINGS
 from gridtally.storage.table import Table
-from gridtally.storage.workspace import run_folder, stage
+from gridtally.storage.workspace import materialize, run_folder, stage
 
 METHODS = ["reported", "interpolated", "from_related", "from_season"]
 
@@ -63,11 +65,13 @@ def complete_series(landed: DataFrame, countries: DataFrame) -> DataFrame:
     areas = readings.dropna(subset="grid_area").groupBy("grid_area", "hour")
     totals = (F.sum(f"{name}_score").alias(f"{name}_total") for name in _UPPER_LIMITS)
     area_hours = lookup_side(areas.agg(F.count("*").alias("n_zones"), *totals))
-    calendar = _calendar(readings).join(area_hours, ["grid_area", "hour"], "left")
+    decades = materialize(_decades(readings))
+    calendar = _calendar(decades).join(area_hours, ["grid_area", "hour"], "left")
     # Naming the columns anew tells them apart from the readings' own, which they derive from.
     calendar = calendar.toDF(*calendar.columns)
 
-    hours, known = (rows.drop("grid_area", "month").groupBy(*_FIT) for rows in (calendar, readings))
+    sides = calendar, _with_context(readings, decades)
+    hours, known = (rows.drop("grid_area", "month").groupBy(*_FIT) for rows in sides)
     schema = "zone_id string, hour long, ci_direct double, cfe_pct double, method int"
     return (
         hours.cogroup(known)
@@ -108,48 +112,71 @@ def period_means(series: DataFrame) -> DataFrame:
 
 def _standardised(landed: DataFrame, countries: DataFrame) -> DataFrame:
     """Hourly readings with their zone's usual `grid_area`, and a score for each measure."""
-    readings = current_readings(landed.where(is_on_the_hour("ts")), country=F.max("country"))
-    hours = with_country_register(readings, countries, "left").select(
-        "zone_id",
-        floor_div(month_number("ts"), _MONTHS_PER_DECADE).alias("decade"),
-        "grid_area",
-        month_number("ts").alias("month"),
-        hour_number("ts").alias("hour"),
-        *_UPPER_LIMITS,
+    month = month_number("ts")
+    keys = floor_div(month, _MONTHS_PER_DECADE).alias("decade"), month.alias("month")
+    means = (scale.representable(F.avg(name)).alias(name) for name in _UPPER_LIMITS)
+    readings = (
+        with_country_register(current_readings(landed, country=F.max("country")), countries, "left")
+        .groupBy("zone_id", *keys, hour_number("ts").alias("hour"))
+        .agg(F.max("grid_area").alias("grid_area"), *means)
     )
-    schema = hours.withColumns({f"{name}_score": F.col(name) for name in _UPPER_LIMITS}).schema
-    return hours.groupBy(*_FIT).applyInPandas(_score, schema)
+    schema = readings.withColumns({f"{name}_score": F.col(name) for name in _UPPER_LIMITS}).schema
+    return spread(readings, *_FIT).groupBy(*_FIT).applyInPandas(_score, schema)
 
 
-def _calendar(readings: DataFrame) -> DataFrame:
+def _decades(readings: DataFrame) -> DataFrame:
+    """Per decade with readings: their extent, and the zone's nearest such decades on both sides."""
+    in_time = Window.partitionBy("zone_id").orderBy("decade")
+    ends = (F.expr(f"{end}({x}) AS {end}_{x}") for end in ("min", "max") for x in ("month", "hour"))
+    return (
+        readings.groupBy(*_FIT, "grid_area")
+        .agg(*ends)
+        .withColumn("earlier", F.lag("decade").over(in_time))
+        .withColumn("later", F.lead("decade").over(in_time))
+    )
+
+
+def _calendar(decades: DataFrame) -> DataFrame:
     """The hours that each fit must cover. They are made where they are used, never shuffled."""
-    zone, decade_start = Window.partitionBy("zone_id"), F.col("decade") * _MONTHS_PER_DECADE
-    first = F.greatest(F.min("first").over(zone), decade_start)
-    beyond = F.least(F.max("last").over(zone) + 1, decade_start + _MONTHS_PER_DECADE)
+    decade_start = F.col("decade") * _MONTHS_PER_DECADE
+    first = F.greatest(F.expr("IF(earlier IS NULL, min_month, NULL)"), decade_start)
+    beyond = F.expr("IF(later IS NULL, max_month + 1, NULL)")
+    beyond = F.least(beyond, decade_start + _MONTHS_PER_DECADE)
     start, stop = (F.unix_date(month_start(x.cast("int"))) * 24 for x in (first, beyond))
+    with_empty_ones = F.expr("explode(sequence(decade, coalesce(later - 1, decade)))")
     return (
-        readings.groupBy(*_FIT, "grid_area")
-        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        decades.withColumn("decade", with_empty_ones)
         .withColumns({"start": start, "stop": stop})
         .transform(spread, *_FIT)
         .select(*_FIT, "grid_area", F.expr("explode(sequence(start, stop - 1L)) AS hour"))
     )
 
 
+def _with_context(readings: DataFrame, decades: DataFrame) -> DataFrame:
+    """The readings, with copies of a decade's first and last year up to its nearest neighbours."""
+    reach = f"""explode(sequence(
+        coalesce(IF(hour < min_hour + {_HOURS_PER_YEAR}, earlier, NULL), decade),
+        coalesce(IF(hour > max_hour - {_HOURS_PER_YEAR}, later, NULL), decade)))"""
+    bordering = decades.where("earlier IS NOT NULL OR later IS NOT NULL").drop("grid_area")
+    placed = readings.join(broadcast_if_small(bordering), _FIT, "left")
+    return placed.withColumn("decade", F.expr(reach)).select(*readings.columns)
+
+
 def _score(zone: pd.DataFrame) -> pd.DataFrame:
     """A score is how many standard deviations a reading lies from the zone's cycle and level."""
     hours = zone["hour"].to_numpy()
     patterns = _patterns(hours)
     for name in _UPPER_LIMITS:
-        values = zone[name].to_numpy()
+        values, _ = scale.in_multiples(zone[name].to_numpy())
         departure = _tamed(values - _regress(patterns, values))
         departure -= _level(hours, departure)
-        zone[f"{name}_score"] = (departure / (departure.std() + 1e-6)).clip(-MAX_SCORE, MAX_SCORE)
+        zone[f"{name}_score"] = (departure / (departure.std() + 1e-8)).clip(-MAX_SCORE, MAX_SCORE)
     return zone.assign(grid_area=zone["grid_area"].mode().get(0))
 
 
 def _complete(calendar: pd.DataFrame, readings: pd.DataFrame) -> pd.DataFrame:
-    zone = calendar.merge(readings.drop(columns=_FIT), "left", "hour", sort=True)
+    """Fill the calendar. Readings beyond it take part in the fit and are not returned."""
+    zone = calendar.merge(readings.drop(columns=_FIT), "outer", "hour", sort=True)
     hours, is_known = zone["hour"].to_numpy(), zone["ci_direct"].notna().to_numpy()
     patterns = _patterns(hours)
     is_short = sum(_hours_to_neighbours(hours, is_known)) <= MAX_INTERPOLATED_STEP
@@ -159,12 +186,13 @@ def _complete(calendar: pd.DataFrame, readings: pd.DataFrame) -> pd.DataFrame:
         values = zone[name].to_numpy()
         others = zone[f"{name}_total"] - zone[f"{name}_score"].fillna(0)
         related = (others / (n_related + AREA_PRIOR)).fillna(0).to_numpy()
-        rebuilt = _rebuilt(hours, values, patterns, related).clip(0, upper_limit)
-        straight = np.interp(hours, hours[is_known], values[is_known])
-        zone[name] = np.where(is_short, straight, rebuilt)
+        multiples, size = scale.in_multiples(values)
+        rebuilt = scale.from_multiples(_rebuilt(hours, multiples, patterns, related), size)
+        straight = np.nan_to_num(np.interp(hours, hours[is_known], values[is_known]))
+        zone[name] = np.where(is_short, straight, rebuilt.clip(0, upper_limit))
 
     zone["method"] = np.select([is_known, is_short, n_related > 0], [0, 1, 2], 3).astype("int32")
-    return zone[["zone_id", "hour", *_UPPER_LIMITS, "method"]]
+    return zone.loc[zone["decade"].notna(), ["zone_id", "hour", *_UPPER_LIMITS, "method"]]
 
 
 def _rebuilt(
@@ -201,13 +229,19 @@ def _regress(features: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _level(hours: np.ndarray, departures: np.ndarray) -> np.ndarray:
     """For every hour, the mean of the known departures, weighted by how many days away they are."""
-    days, is_known = hours // 24 - hours.min() // 24, ~np.isnan(departures)
-    kernel = np.exp(-np.abs(np.arange(-days.max(), days.max() + 1)) / LEVEL_DAYS)
-    total, weight = (
-        np.convolve(np.bincount(days, terms), kernel, "valid")
-        for terms in (np.nan_to_num(departures), is_known)
-    )
-    return (total / (weight + LEVEL_PRIOR))[days]
+    days, day_of_hour = np.unique(hours // 24, return_inverse=True)
+    # A day's sum and count travel together, as the two parts of a complex number.
+    own = np.bincount(day_of_hour, np.nan_to_num(departures))
+    own = own + 1j * np.bincount(day_of_hour, ~np.isnan(departures))
+    fades = np.exp(-np.diff(days) / LEVEL_DAYS)
+
+    def carried(terms: np.ndarray, fades: np.ndarray) -> np.ndarray:
+        steps = zip(fades.tolist(), terms[:-1].tolist(), strict=True)
+        sums = accumulate(steps, lambda total, step: step[0] * (total + step[1]), initial=0j)
+        return np.array(list(sums))
+
+    nearby = own + carried(own, fades) + carried(own[::-1], fades[::-1])[::-1]
+    return (nearby.real / (nearby.imag + LEVEL_PRIOR))[day_of_hour]
 
 
 def _fading(hours: np.ndarray, departures: np.ndarray) -> np.ndarray:
@@ -228,7 +262,6 @@ def _hours_to_neighbours(hours: np.ndarray, is_known: np.ndarray) -> tuple[np.nd
 
 def _tamed(values: np.ndarray) -> np.ndarray:
     """The values with the outermost ones pulled in, so that spikes do not shape a fit."""
-    values = values.clip(-MAX_MEASURE, MAX_MEASURE)
     return values.clip(*np.nanquantile(values, [0.005, 0.995]))
 
 

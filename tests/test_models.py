@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridtally.operators.readings import current_readings
 from gridtally.plans.models.anomalies import score_hours
 from gridtally.plans.models.clusters import classify_zone_years, cluster_days
-from gridtally.plans.models.correlation import correlated_groups
+from gridtally.plans.models.correlation import block_meetings, correlated_groups
 from gridtally.plans.models.forecasts import forecast_next_day, project_year
 from gridtally.plans.models.levels import level_segments
 from gridtally.plans.models.lifecycle import impute_lifecycle, score_estimates
@@ -256,11 +256,25 @@ def test_values_that_contradict_each_other_need_review(spark):
 
     scores = score_hours(frame(spark, rows))
 
-    assert tuples(scores.where("needs_review"), "ts", "suspect", "expected") == [
+    flagged = scores.where("needs_review AND zone_id = 'IT-N'")
+    assert tuples(flagged, "ts", "suspect", "expected") == [
         (at(10), "ci_direct", pytest.approx(360, rel=0.01)),
         (at(20), "re_pct", pytest.approx(40, rel=0.01)),
     ]
-    assert tuples(scores.where("score IS NULL"), "zone_id") == [("NEW",)]
+    assert scores.where("score IS NULL").isEmpty()
+
+
+def test_a_zone_is_scored_on_the_measures_it_has_and_a_young_one_like_all_zones(spark):
+    def hours(zone, count, factor):
+        shape = [(at(n), factor * (100 + n % 20), 60 - n % 20) for n in range(count)]
+        shape[5] = at(5), 8 * shape[5][1], shape[5][2]
+        return [reading(*row, zone_id=zone, re_pct=None, ci_lifecycle=None) for row in shape]
+
+    scores = score_hours(frame(spark, hours("OLD", 501, 300) + hours("YOUNG", 20, 1)))
+
+    assert scores.where("score IS NULL").isEmpty()
+    assert tuples(scores.where("score > 50"), "zone_id", "ts") == [("OLD", at(5)), ("YOUNG", at(5))]
+    assert tuples(scores.where("needs_review AND zone_id = 'OLD'"), "ts") == [(at(5),)]
 
 
 def test_spikes_need_review_and_few_other_hours_do(sample):
@@ -317,16 +331,64 @@ def test_a_complete_series_keeps_readings_and_covers_every_hour(awkward):
 
 
 def test_an_outage_across_the_end_of_a_decade_is_rebuilt_from_both_sides(awkward):
-    rows = [reading(datetime(2019, 12, 20), 10), reading(datetime(2020, 1, 5), 30)]
+    year = pd.date_range("2019-01-01", "2019-12-24", freq="h").to_pydatetime()
+    rows = [*(reading(hour, 100) for hour in year), reading(datetime(2020, 1, 2), 150)]
 
     series = complete_series(frame(awkward.spark, rows), awkward.read(COUNTRIES))
 
-    assert tuples(period_means(series), "period", "n_hours", "carbon_mean") == [
-        ("2019", 744, 10),
-        ("2019_12", 744, 10),
-        ("2020", 744, 30),
-        ("2020_01", 744, 30),
-    ]
+    carbon = to_pandas(series).set_index("ts")["ci_direct"].sort_index()
+    assert len(carbon) == 8760 + 744 and 100 < carbon["2020-01"].mean() < 110
+
+
+def test_a_decade_without_readings_is_rebuilt_from_its_neighbours(awkward):
+    rows = [reading(datetime(2009, 12, 20), 10), reading(datetime(2020, 1, 5), 30)]
+
+    means = period_means(complete_series(frame(awkward.spark, rows), awkward.read(COUNTRIES)))
+
+    years = tuples(means.where("length(period) = 4"), "period", "n_hours", "carbon_mean")
+    assert sum(n_hours for _, n_hours, _ in years) == 744 + 87_648 + 744
+    carbon = [mean for _, _, mean in years]
+    assert carbon == sorted(carbon) and 10 < carbon[0] < 15 and 25 < carbon[-1] < 30
+
+
+def test_readings_off_the_hour_are_averaged_into_clock_hours(awkward):
+    rows = [reading(at(hour + part), 100 * part) for hour in range(200) for part in (0.25, 0.75)]
+
+    means = period_means(complete_series(frame(awkward.spark, rows), awkward.read(COUNTRIES)))
+
+    assert tuples(means, "n_hours", "n_reported", "carbon_mean")[0] == (744, 200, pytest.approx(50))
+
+
+def test_models_follow_a_zone_of_any_size(awkward):
+    rows = [reading(at(hour), 30_000, ci_lifecycle=33_000) for hour in range(0, 9000, 12)]
+    readings = frame(awkward.spark, rows)
+    series = complete_series(readings, awkward.read(COUNTRIES))
+
+    assert np.allclose(to_pandas(forecast_next_day(current_readings(readings)))["forecast"], 30_000)
+    assert np.allclose(to_pandas(project_year(readings))["forecast"], 30_000)
+    assert np.allclose(to_pandas(impute_lifecycle(readings))["predicted"], 33_000)
+    assert np.allclose(to_pandas(series)["ci_direct"], 30_000)
+
+
+@pytest.mark.parametrize("has_spike", [False, True])
+def test_a_steady_fall_is_forecast_better_than_by_yesterday(spark, has_spike):
+    rows = [reading(at(24 * day), 900 - 2 * day) for day in range(400)]
+    rows[10]["ci_direct"] = 25_000 if has_spike else 880
+
+    found = to_pandas(forecast_next_day(current_readings(frame(spark, rows))))
+
+    assert len(found) == 35 and (found["forecast"] - found["actual"]).abs().mean() < 2
+
+
+def test_blocks_that_cannot_be_linked_never_meet(spark):
+    rising, months = np.arange(8.0), list(range(8))
+    blocks = [(months, rising), (months, rising**1.2), (months, -rising), (months[5:], rising[5:])]
+    rows = [("grid", n, when, values.tolist()) for n, (when, values) in enumerate(blocks)]
+    schema = "grid_area string, block long, months array<int>, means array<double>"
+
+    meetings = block_meetings(spark.createDataFrame(rows, schema))
+
+    assert tuples(meetings, "low", "high") == [(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)]
 
 
 def test_open_models_give_finite_numbers_for_awkward_rows(awkward):

@@ -147,3 +147,16 @@ def test_the_forest_finds_near_neighbours_even_among_many_copies(spark):
     assert np.allclose(found["distance"], distances[found["id"], found["neighbour_id"]])
     best = np.sort(distances)[found["id"], found["position"] - 1]
     assert (found["distance"] <= 1.2 * best + 1e-6).mean() >= 0.95
+
+
+def test_neighbours_keep_their_bound_with_many_leaves(spark):
+    vectors = np.random.default_rng(7).normal(size=(20_000, 24))
+    rows = [(1, str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, "scope int, id string, vector array<double>")
+
+    found = to_pandas(nearest_neighbours(points, k=3)).astype({"id": int})
+
+    checked = found[found["id"] < 300].sort_values(["id", "position"])
+    best = [np.sort(np.linalg.norm(vectors - vector, axis=1))[1:4] for vector in vectors[:300]]
+    assert len(found) == 60_000
+    assert (checked["distance"] <= 1.2 * np.ravel(best) + 1e-6).mean() >= 0.99
