@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import WEEK, epoch_micros, floor_div
+from gridtally.operators.readings import DELIVERY_ORDER, current_readings, usable
+from gridtally.operators.skew import MAX_GROUP_ROWS, hot_groups, treat_hot_apart
 
 MAX_EXACT_VALUE = 1e12
 
+_BLOCK = ["zone_id", "block"]
 _HALF_LIVES_PER_BLOCK = 32
 # Across this many blocks a weight falls below the smallest double, so older ones add exactly 0.
 _BLOCKS_TO_UNDERFLOW = 34
@@ -34,9 +37,33 @@ def in_blocks(series: DataFrame, before: int = 0, after: int = 0, length: int =
     return spread.withColumn("is_home", F.col("block") == home)
 
 
+def without_crowds(landed: DataFrame, max_block_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """The usable deliveries, with those of any week too crowded for one task collapsed already."""
+    weeks = in_blocks(landed)
+    crowded = hot_groups(weeks.dropna(subset=_BLOCK), _BLOCK, max_block_rows)
+    return treat_hot_apart(weeks, crowded, _deliveries, current_readings)
+
+
+def current_in_blocks(
+    landed: DataFrame, before: int = 0, after: int = 0, length: int = WEEK
+) -> DataFrame:
+    """The current readings as `in_blocks` gives them, chosen in the shuffle that windows then use.
+
+    All deliveries of a block meet in one task, so their number must be known to be moderate, as
+    after `without_crowds`.
+    """
+    next_at = F.lead("at").over(Window.partitionBy(*_BLOCK).orderBy("at", *DELIVERY_ORDER))
+    blocks = in_blocks(_deliveries(landed), before, after, length).withColumn("next_at", next_at)
+    return blocks.where("NOT at <=> next_at").drop("next_at", "landed_at")
+
+
+def _deliveries(landed: DataFrame) -> DataFrame:
+    return usable(landed, "zone_id").select("zone_id", "ts", *DELIVERY_ORDER)
+
+
 def block_order() -> WindowSpec:
     """Time order within one block of one zone."""
-    return Window.partitionBy("zone_id", "block").orderBy("at")
+    return Window.partitionBy(*_BLOCK).orderBy("at")
 
 
 def value_at(column: str, offset: int) -> Column:

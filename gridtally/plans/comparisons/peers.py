@@ -1,6 +1,6 @@
 """Zones against their neighbours and countries against a base, over the same hours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import month_label, month_number
@@ -11,41 +11,69 @@ from gridtally.operators.skew import join_back
 from gridtally.plans.reports.monthly import DEFAULT_COUNTRY
 from gridtally.sources.warehouse import READINGS
 
+# Values within this factor of each other lose at most five digits when one is taken from their sum.
+_MAGNITUDE_STEP = 100_000
+
 
 def gap_to_peers(landed: DataFrame) -> DataFrame:
     """Per zone and year, its readings against those of the country's other zones at the same time.
 
     No pairs of zones are formed. Each country's hour is summed up once; a zone's peers are that
     sum less the zone itself, and it is strictly cleanest if no other zone shares the minimum.
+    Values of the hour's highest magnitude are summed apart, so that a spike is taken out of a sum
+    of its like and does not swallow the digits of its peers.
     """
     rows = usable(landed, "country", "zone_id")
-    readings = greatest_per_key(rows, ["country", "ts", "zone_id"], DELIVERY_ORDER)
-    hours = readings.groupBy("country", "ts").agg(
-        stats.row_count("n_zones"),
-        F.sum("ci_direct").alias("total"),
-        _sole_lowest_zone(F.col("ci_direct")).alias("cleanest"),
-        _sole_lowest_zone(-F.col("ci_direct")).alias("dirtiest"),
+    readings = greatest_per_key(rows, ["country", "ts", "zone_id"], DELIVERY_ORDER).withColumn(
+        "magnitude", F.expr(f"floor(log({_MAGNITUDE_STEP}, 1 + abs(ci_direct)))")
     )
+    # Of the zones with the lowest and with the highest value, the first and the last.
+    ends = {
+        "first_lowest": ("min", "ci_direct"),
+        "last_lowest": ("max", "-ci_direct"),
+        "first_highest": ("min", "-ci_direct"),
+        "last_highest": ("max", "ci_direct"),
+    }
+    hours = (
+        readings.groupBy("country", "ts", "magnitude")
+        .agg(
+            stats.row_count("n_zones"),
+            F.sum("ci_direct").alias("total"),
+            *(F.expr(f"{pick}(struct({x}, zone_id)) AS {end}") for end, (pick, x) in ends.items()),
+        )
+        .groupBy("country", "ts")
+        .agg(
+            F.expr("sum(n_zones) AS n_zones"),
+            F.expr("sort_array(collect_list(struct(magnitude, total)), false) AS sums"),
+            *(F.expr(f"{pick}({end}).zone_id AS {end}") for end, (pick, _) in ends.items()),
+        )
+        .where("n_zones > 1")
+        .selectExpr(
+            "country",
+            "ts",
+            "n_zones",
+            "sums[0] AS top",
+            "reduce(slice(sums.total, 2, size(sums)), 0D, (sum, total) -> sum + total) AS rest",
+            "IF(first_lowest = last_lowest, first_lowest, NULL) AS cleanest",
+            "IF(first_highest = last_highest, first_highest, NULL) AS dirtiest",
+        )
+    )
+    of_peers = """
+        IF(magnitude = top.magnitude, top.total - ci_direct + rest, rest - ci_direct + top.total)
+    """
     return (
-        join_back(readings, hours.where("n_zones > 1"), ["country", "ts"])
+        join_back(readings, hours, ["country", "ts"])
         .groupBy("country", "zone_id", F.year("ts").alias("year"))
         .agg(
             stats.row_count("n_readings"),
             F.expr("avg(ci_direct) AS carbon_mean"),
-            F.expr("avg((total - ci_direct) / (n_zones - 1)) AS peer_carbon_mean"),
+            F.expr(f"avg({of_peers} / (n_zones - 1)) AS peer_carbon_mean"),
             F.expr("count_if(zone_id = cleanest) AS n_cleanest"),
             F.expr("count_if(zone_id = dirtiest) AS n_dirtiest"),
         )
     )
 
 
-def _sole_lowest_zone(value: Column) -> Column:
-    """Of the zones with the lowest value, the first, provided that it is also the last."""
-    first = F.min(F.struct(value, "zone_id"))["zone_id"]
-    last = F.max(F.struct(-value, "zone_id"))["zone_id"]
-    return F.when(first == last, first)
-
-
 def against_base(readings: DataFrame, base: str = DEFAULT_COUNTRY) -> DataFrame:
     """Per country and month, its means and the base's over only the times that both have.
 

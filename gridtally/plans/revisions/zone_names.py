@@ -6,20 +6,35 @@ from pyspark.sql import functions as F
 from gridtally.functions.validity import has_fields
 from gridtally.operators.readings import greatest_per_key
 from gridtally.operators.runs import find_runs
+from gridtally.operators.timeline import block_order, in_blocks
 from gridtally.sources.warehouse import READINGS
+from gridtally.storage.workspace import stage
 
 
 def name_versions(landed: DataFrame) -> DataFrame:
-    """Each zone's names with their periods of validity. A name that returns is a new version."""
+    """Each zone's names with their periods of validity. A name that returns is a new version.
+
+    A name may change with every reading. Versions are therefore numbered within blocks of time, and
+    only one row per block is ordered across the zone.
+    """
     named = landed.where(has_fields("ts", "zone_id", "zone_name"))
     names = greatest_per_key(named, ["zone_id", "ts"], ["landed_at", "zone_name"])
-    versions = Window.partitionBy("zone_id").orderBy("start_ts")
-    return find_runs(names, ["zone_name"], hourly=False).select(
+    runs = find_runs(names, ["zone_name"], hourly=False).withColumnRenamed("start_ts", "ts")
+    versions = stage(in_blocks(runs))
+
+    in_zone = Window.partitionBy("zone_id").orderBy("block")
+    blocks = (
+        versions.groupBy("zone_id", "block")
+        .agg(F.count("*").alias("n_versions"), F.min("ts").alias("first_ts"))
+        .withColumn("n_before", F.sum("n_versions").over(in_zone) - F.col("n_versions"))
+        .withColumn("next_block_ts", F.lead("first_ts").over(in_zone))
+    )
+    return versions.join(blocks.hint("merge"), ["zone_id", "block"]).select(
         "zone_id",
-        F.row_number().over(versions).alias("version"),
+        (F.col("n_before") + F.row_number().over(block_order())).cast("int").alias("version"),
         "zone_name",
-        F.col("start_ts").alias("valid_from"),
-        F.lead("start_ts").over(versions).alias("valid_to"),
+        F.col("ts").alias("valid_from"),
+        F.coalesce(F.lead("ts").over(block_order()), "next_block_ts").alias("valid_to"),
         F.col("length").alias("n_times"),
     )
 

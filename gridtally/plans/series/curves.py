@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.calendar import DAY, HOUR, WEEK, from_epoch_micros, is_on_the_hour
-from gridtally.operators.readings import current_readings, usable
-from gridtally.operators.skew import groups_having, treat_hot_apart
+from gridtally.operators.readings import DELIVERY_ORDER, current_readings, usable
+from gridtally.operators.skew import MAX_GROUP_ROWS, groups_having, treat_hot_apart
 from gridtally.operators.timeline import (
     MAX_EXACT_VALUE,
     block_order,
+    current_in_blocks,
     in_blocks,
     trailing_count,
     trailing_sum,
     with_decayed_mean,
     with_trailing,
+    without_crowds,
 )
 from gridtally.sources.warehouse import READINGS
 
@@ -28,15 +30,18 @@ _TRAILING_BLOCK = 13 * WEEK
 def trailing_means(landed: DataFrame, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS) -> DataFrame:
     """For every current reading, statistics of the day and the week that end with it.
 
-    Missing hours shrink a span; they are not filled. An hourly zone takes a single window. Zones
-    that report much more often, or that hold absurd values, take a slower way that suits any rows.
+    Missing hours shrink a span; they are not filled. An hourly zone takes a single shuffle. Zones
+    that deliver much more often, or that hold absurd values, take a slower way that suits any rows.
     """
     is_absurd = F.greatest(F.abs("ci_direct"), F.abs("cfe_pct")) >= MAX_EXACT_VALUE
-    odd_rows = usable(landed, "zone_id").where(~is_on_the_hour("ts") | is_absurd)
-    is_irregular = (F.count("*") > max_off_hour_rows) | F.bool_or(is_absurd)
-    irregular = groups_having(odd_rows, ["zone_id"], is_irregular)
-    series = current_readings(landed).drop("landed_at")
-    return treat_hot_apart(series, irregular, _hourly_totals, _general_totals).selectExpr(
+    rows = in_blocks(usable(landed, "zone_id"), length=_TRAILING_BLOCK)
+    blocks = rows.groupBy("zone_id", "block").agg(
+        F.count_if(~is_on_the_hour("ts")).alias("n_off_hour"),
+        (F.bool_or(is_absurd) | (F.count("*") > MAX_GROUP_ROWS)).alias("is_odd"),
+    )
+    is_irregular = (F.sum("n_off_hour") > max_off_hour_rows) | F.bool_or("is_odd")
+    irregular = groups_having(blocks, ["zone_id"], is_irregular)
+    return treat_hot_apart(landed, irregular, _hourly_totals, _general_totals).selectExpr(
         "zone_id",
         "ts",
         "n_day",
@@ -48,7 +53,7 @@ def trailing_means(landed: DataFrame, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS
     )
 
 
-def _hourly_totals(series: DataFrame) -> DataFrame:
+def _hourly_totals(landed: DataFrame) -> DataFrame:
     totals = {
         "n_day": trailing_count(DAY),
         "carbon_day": trailing_sum("ci_direct", DAY),
@@ -57,15 +62,16 @@ def _hourly_totals(series: DataFrame) -> DataFrame:
         "n_week": trailing_count(WEEK),
         "carbon_week": trailing_sum("ci_direct", WEEK),
     }
-    blocks = in_blocks(series, before=WEEK, length=_TRAILING_BLOCK)
-    return blocks.withColumns(totals).where("is_home").select(*series.columns, *totals)
+    blocks = current_in_blocks(landed, before=WEEK, length=_TRAILING_BLOCK)
+    return blocks.withColumns(totals).where("is_home").select("zone_id", "ts", *totals)
 
 
-def _general_totals(series: DataFrame) -> DataFrame:
+def _general_totals(landed: DataFrame) -> DataFrame:
     carbon = F.col("ci_direct")
     day_sums = {"n_day": F.lit(1), "carbon_day": carbon, "cfe_day": F.col("cfe_pct")}
-    days = with_trailing(series, DAY, day_sums, {"carbon_day_max": carbon})
-    return with_trailing(days, WEEK, {"n_week": F.lit(1), "carbon_week": carbon})
+    days = with_trailing(current_readings(landed), DAY, day_sums, {"carbon_day_max": carbon})
+    weeks = with_trailing(days, WEEK, {"n_week": F.lit(1), "carbon_week": carbon})
+    return weeks.drop(*DELIVERY_ORDER)
 
 
 def smooth(series: DataFrame, half_life_hours: int = 24) -> DataFrame:
@@ -76,12 +82,12 @@ def smooth(series: DataFrame, half_life_hours: int = 24) -> DataFrame:
     )
 
 
-def fill_short_gaps(series: DataFrame, max_step_hours: int = 7) -> DataFrame:
+def fill_short_gaps(landed: DataFrame, max_step_hours: int = 7) -> DataFrame:
     """The on-the-hour readings, plus interpolated hours where two are at most so far apart."""
     longest = max_step_hours * HOUR
     following = F.lead(F.struct("at", "ci_direct", "cfe_pct")).over(block_order())
     steps = (
-        in_blocks(series.where(is_on_the_hour("ts")), after=longest)
+        current_in_blocks(without_crowds(landed.where(is_on_the_hour("ts"))), after=longest)
         .withColumn("next", following)
         .where("is_home")
         .withColumn("n", F.expr(f"IF(next.at - at <= {longest}, (next.at - at) div {HOUR}, 1)"))
@@ -122,4 +128,4 @@ def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     It has the current on-the-hour readings, and straight lines across outages of up to six hours,
     marked `is_filled`. Longer outages stay empty; see `long_gap_reconstruction` for those.
     """
-    return fill_short_gaps(current_readings(READINGS.read(spark, data_dir)))
+    return fill_short_gaps(READINGS.read(spark, data_dir))

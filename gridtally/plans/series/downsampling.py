@@ -16,12 +16,9 @@ from gridtally.functions.calendar import (
 )
 from gridtally.operators import stats
 from gridtally.operators.readings import current_readings
-from gridtally.operators.skew import hot_groups, treat_hot_apart
+from gridtally.operators.skew import spread
 from gridtally.sources.warehouse import READINGS
 
-# Hourly readings are at most 744 a month, so only rows off the hour can make a month too large.
-MAX_OFF_HOUR_ROWS = 100_000
-
 _MONTH = ["zone_id", "month"]
 _CURVE_SCHEMA = (
     "zone_id string, month int, n_readings bigint, starts array<timestamp_ntz>, "
@@ -43,19 +40,18 @@ def daily_outline(series: DataFrame) -> DataFrame:
     )
 
 
-def step_curves(
-    landed: DataFrame, tolerance: float = 10, max_off_hour_rows: int = MAX_OFF_HOUR_ROWS
-) -> DataFrame:
-    """Per zone and month, the fewest steps that keep each current reading within `tolerance`.
+def step_curves(landed: DataFrame, tolerance: float = 10) -> DataFrame:
+    """Per zone and month, few steps that keep each current reading within `tolerance`.
 
-    Where a step ends depends on where it began, so a month is walked in order by one task. A month
-    that is too large for that is first reduced hour by hour, in parallel. No two neighbouring steps
-    could then be one, so it gets fewer than twice the fewest.
+    Where a step ends depends on where it began, so a month is walked in order by one task. Only
+    readings between the full hours can make a month large, and they are first joined hour by hour,
+    in parallel. With at most one of them an hour, the steps are the fewest possible. Otherwise no
+    two neighbouring steps could be one, so they are fewer than twice that.
     """
 
-    def reduce_hours(pieces: DataFrame) -> DataFrame:
-        hours = pieces.groupBy(*_MONTH, hour_number("ts"))
-        return hours.applyInArrow(lambda hour: _merged(hour, tolerance), pieces.schema.toNullable())
+    def pieces(rows: DataFrame) -> DataFrame:
+        readings = current_readings(rows).withColumn("month", month_number("ts"))
+        return readings.selectExpr(*_MONTH, "ts", "ci_direct low", "ci_direct high", "1L n")
 
     def curve(month: pa.Table) -> pa.Table:
         steps = _merged(month, tolerance)
@@ -69,13 +65,14 @@ def step_curves(
             }
         )
 
-    month = month_number("ts").alias("month")
-    off_hour = landed.where(~is_on_the_hour("ts")).select("zone_id", month)
-    hot = hot_groups(off_hour, _MONTH, max_off_hour_rows)
-    pieces = current_readings(landed).select("*", month)
-    pieces = pieces.selectExpr(*_MONTH, "ts", "ci_direct AS low", "ci_direct AS high", "1L AS n")
+    between = pieces(landed.where(~is_on_the_hour("ts")))
+    hours = spread(between.withColumn("hour", hour_number("ts")), "zone_id", "hour")
+    joined = hours.groupBy("zone_id", "hour").applyInArrow(
+        lambda hour: _merged(hour, tolerance), between.schema.toNullable()
+    )
     return (
-        treat_hot_apart(pieces, hot, lambda ordinary: ordinary, reduce_hours)
+        pieces(landed.where(is_on_the_hour("ts")))
+        .union(joined)
         .groupBy(*_MONTH)
         .applyInArrow(curve, _CURVE_SCHEMA)
         .withColumn("month", month_label("month"))

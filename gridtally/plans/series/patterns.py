@@ -7,18 +7,18 @@ from gridtally.functions.calendar import HOUR, day_of, month_label, month_number
 from gridtally.functions.formatting import as_published
 from gridtally.operators.readings import current_readings
 from gridtally.operators.runs import find_runs
-from gridtally.operators.timeline import in_blocks, value_at
+from gridtally.operators.timeline import current_in_blocks, value_at, without_crowds
 from gridtally.sources.warehouse import READINGS
 
 
-def cleanest_slots(series: DataFrame, slot_hours: int = 4) -> DataFrame:
+def cleanest_slots(landed: DataFrame, slot_hours: int = 4) -> DataFrame:
     """Per zone and day, the unbroken slot with the lowest mean carbon; ties go to the earliest.
 
     A slot belongs to the day it starts in and may run past midnight.
     """
     later = [value_at("ci_direct", step * HOUR) for step in range(1, slot_hours)]
     slots = (
-        in_blocks(series, after=slot_hours * HOUR)
+        current_in_blocks(without_crowds(landed), after=slot_hours * HOUR)
         .withColumn("mean", sum(later, F.col("ci_direct")) / slot_hours)
         .where("is_home")
     )
@@ -53,10 +53,10 @@ def clean_streaks(series: DataFrame, min_cfe_pct: float = 90) -> DataFrame:
     )
 
 
-def monthly_ramps(series: DataFrame) -> DataFrame:
+def monthly_ramps(landed: DataFrame) -> DataFrame:
     """Per zone and month, the typical and the extreme changes from one hour to the next."""
     ramps = (
-        in_blocks(series, before=HOUR)
+        current_in_blocks(without_crowds(landed), before=HOUR)
         .withColumn("previous", value_at("ci_direct", -HOUR))
         .where("is_home AND previous IS NOT NULL")
         .withColumn("ramp", as_published(F.col("ci_direct") - F.col("previous")))
@@ -78,7 +78,7 @@ def cleanest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per zone and UTC day on which four successive hourly readings start, with the slot's
     mean beside the whole day's.
     """
-    return cleanest_slots(current_readings(READINGS.read(spark, data_dir)))
+    return cleanest_slots(READINGS.read(spark, data_dir))
 
 
 def carbon_free_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +96,4 @@ def steepest_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     A ramp is the change since the reading exactly one hour earlier. One row per zone and month has
     their mean size, and the sharpest rise and fall with the time of each.
     """
-    return monthly_ramps(current_readings(READINGS.read(spark, data_dir)))
+    return monthly_ramps(READINGS.read(spark, data_dir))

@@ -8,6 +8,7 @@ from gridtally.functions.paths import country_code
 from gridtally.queries import QUERIES
 from gridtally.sources.csv_lines import CheckedFiles
 from gridtally.sources.warehouse import CSV_LINES
+from gridtally.storage import workspace
 from tests.support import plan_of
 
 LONGEST_COMPILED_METHOD = 8000
@@ -62,3 +63,35 @@ def test_the_code_for_validating_lines_is_short_enough_for_the_jvm_to_compile(sa
 
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 0.75 * LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("name", ["rolling_day_means", "gap_filled_series", "steepest_ramps"])
+def test_series_are_shuffled_and_sorted_once(sample, name):
+    text = plan(sample, name)
+
+    keys = re.findall(r"Exchange hashpartitioning\(zone_id#\d+, (\w+)", text)
+    assert [key for key in keys if "group" not in key] == ["block"]
+    assert len(re.findall(r"Sort \[zone_id#\d+ ASC NULLS FIRST, (?:block|ts)#", text)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["annual_report_text", "monthly_points_export", "report_mode_differences"]
+)
+def test_finding_first_lines_sorts_no_text(sample, name, monkeypatch):
+    plans, materialize = [], workspace.materialize
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(workspace, "materialize", recorded)
+    QUERIES[name](sample.spark, sample.path)
+
+    (text,) = plans
+    assert "partial_min_by" in text and "Sort" not in text
+
+
+def test_name_versions_are_numbered_within_blocks_of_time(sample):
+    text = plan(sample, "zone_name_history")
+
+    assert re.findall(r"row_number\(\) windowspecdefinition\(\w+#\d+, (\w+)", text) == ["block"]

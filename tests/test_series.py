@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gridtally.operators.timeline import current_in_blocks, without_crowds
 from gridtally.plans.quality.clipping import clip_spikes
 from gridtally.plans.quality.outliers import unusual_for_the_hour
 from gridtally.plans.series.curves import trailing_means
@@ -55,7 +56,7 @@ def test_a_crowded_month_stays_in_tolerance_with_under_twice_the_fewest_steps(sp
     rows = [reading(at(index / 20), value) for index, value in enumerate(values)]
     rows.append(reading(zone_id="SE"))
 
-    crowded, calm = tuples(step_curves(frame(spark, rows), max_off_hour_rows=100))
+    crowded, calm = tuples(step_curves(frame(spark, rows)))
 
     _, _, n_readings, starts, levels = crowded
     shown = [levels[bisect(starts, row["ts"]) - 1] for row in rows[:-1]]
@@ -126,3 +127,12 @@ def test_trailing_means_keep_their_digits_after_a_spike(spark, spike):
 
     assert (last.n_day, last.n_week, last.carbon_day_max) == (24, 168, 0.01)
     assert [last.carbon_day_mean, last.carbon_week_mean] == pytest.approx([0.01, 0.01], rel=1e-12)
+
+
+def test_a_hot_hour_is_collapsed_before_its_block_is_gathered(spark):
+    rows = [*(reading(at(0), value) for value in range(300)), *[reading(zone_id="SE")] * 2]
+
+    thinned = without_crowds(frame(spark, rows), max_block_rows=100)
+
+    assert tuples(thinned, "zone_id", "ci_direct") == [("IT-N", 299), ("SE", 100), ("SE", 100)]
+    assert tuples(current_in_blocks(thinned), "ci_direct") == [(100,), (299,)]
