@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from gridtally.llm import arrays
 from gridtally.llm.text import split_words
 
-_PROBE = " It's 42 words,  isn't\tit?\r\n\nÉté \N{COMBINING ACUTE ACCENT} a\x0bb\x0c(c) of the end. "
+_PROBE = " It's 42 words,  isn't\tit?\r\n\nÉté \N{COMBINING ACUTE ACCENT} a\x0bb\x0c(c) of the "
 _TEXTS_PER_CALL = 256
 
 

@@ -2,7 +2,6 @@ import random
 from collections import Counter
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 import pytest
 

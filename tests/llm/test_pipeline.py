@@ -17,8 +17,8 @@ LEAK = (301, f"{prose(301)} {prose(1000, 30)}")
 @pytest.fixture
 def folder(tmp_path):
     labels = [*((n, 1, 1) for n, _ in TOXIC), *((n, 1, 0) for n, _ in CLEAN)]
-    benchmark = [(1, prose(1000, 30))]
-    return corpus.write_corpus(tmp_path, documents=TOXIC + CLEAN, labels=labels, benchmark=benchmark)
+    items = [(1, prose(1000, 30))]
+    return corpus.write_corpus(tmp_path, documents=TOXIC + CLEAN, labels=labels, benchmark=items)
 
 
 def test_each_stage_does_its_own_job_on_what_the_last_one_kept(spark, folder):

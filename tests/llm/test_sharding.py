@@ -42,7 +42,7 @@ def test_one_more_shard_edits_the_stored_map_and_moves_few_records(spark, tmp_pa
     second = ShardStore(spark, tmp_path / "shards[1]").write(docs, 6)
 
     assert (store.slot_map(1), store.slot_map(), second.version) == (first, second, 2)
-    before, after = ({row["record"]["doc_id"]: row for row in records(store.read(v))} for v in (1, 2))
+    before, after = (by_id(store.read(version).select("record.doc_id", "*")) for version in (1, 2))
     moved = [after[n] for n in before if before[n]["shard"] != after[n]["shard"]]
     assert {row["virtual_slot"] for row in moved} == set(second.moved_slots(first))
     total = sum(row["size"] for row in after.values())

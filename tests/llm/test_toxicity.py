@@ -36,7 +36,7 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     calm, tirade = prose(1, 200_000), " quabbrock " * 10_000
     docs = frame(spark, [(0, calm + tirade), (1, tirade + calm)])
 
-    first, second = (row["score"] for row in records(docs.select(model.score("text").alias("score"))))
+    first, second = (score for (score,) in docs.select(model.score("text")).collect())
 
     assert first == second > 0.5
 
