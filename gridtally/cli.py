@@ -68,6 +68,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     store.ledger().groupBy("is_refused").sum("n_loaded", "n_rejected").show()
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair what can be repaired in the quarantine of a Parquet store, and count what is left."""
+    store = ReadingStore(spark, args.input)
+    store.recover()
+    store.quarantine().groupBy("reason").count().show()
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV files that a Parquet store has not seen yet, once or at intervals."""
     job = LiveIngest(spark, args.output)
@@ -166,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", choices=[kind.value for kind in Format], default="csv")
 
     command("ingest", _ingest)
+    command("recover", _recover, has_output=False)
     watch, stream = command("watch", _watch), command("stream", _stream)
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
     for sub in (watch, stream):

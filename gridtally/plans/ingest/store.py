@@ -9,6 +9,7 @@ from gridtally.functions.paths import country_code
 from gridtally.operators.skew import gathered_for_writing, lookup_side
 from gridtally.schema import FIELD_NAMES
 from gridtally.sources.csv_lines import CheckedFiles
+from gridtally.sources.csv_repair import repair
 from gridtally.sources.warehouse import CSV_LINES
 from gridtally.storage.table import Table
 from gridtally.storage.workspace import run_folder
@@ -59,17 +60,33 @@ class ReadingStore:
         entries = self._ledger_entries(checked.files, written).withColumn("load_no", F.lit(load_no))
         self._ledger.add(entries, load_no=load_no, stopped_loads=stopped, **progress)
 
+    def recover(self) -> None:
+        """Turn the quarantined lines that can be repaired into readings.
+
+        They keep their reason and their load's number. That one write thus takes them out of the
+        quarantine too, and loading their file again replaces them like its other rows.
+        """
+        repaired = repair(self._rejected()).withColumns(
+            {"line_text": F.lit(None).cast("string"), "country_code": country_code()}
+        )
+        rows = repaired.select(*self._lines.read().columns)
+        self._lines.add(gathered_for_writing(rows, "country_code"), has_recovered=True)
+
     def readings(self) -> DataFrame:
         """The accepted lines, typed. A filter on `country_code` opens that country's files only."""
-        rows = self._current().where(F.col("country_code") != _REJECTED)
-        return rows.select("file_path", "line_no", "country_code", *FIELD_NAMES)
+        return self._accepted().select("file_path", "line_no", "country_code", *FIELD_NAMES)
+
+    def recovered(self) -> DataFrame:
+        """The readings that came out of the quarantine, with the reason they were in it."""
+        rows = self._accepted().where("reason IS NOT NULL")
+        return rows.select("file_path", "line_no", "reason", *FIELD_NAMES)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, unchanged, with their place and the reason."""
-        return self._current().where(F.col("country_code") == _REJECTED).select(*QUARANTINE_COLUMNS)
+        return self._rejected().select(*QUARANTINE_COLUMNS)
 
     def ledger(self) -> DataFrame:
-        """Per file: whether it was refused, its line counts, and the times it covers."""
+        """Per file, as of its load: whether it was refused, its line counts and its times."""
         return self._ledger.read().drop("is_reload", "load_no")
 
     def _ledger_entries(self, files: DataFrame, written: DataFrame) -> DataFrame:
@@ -90,6 +107,15 @@ class ReadingStore:
             .fillna({"n_loaded": 0, "n_rejected": 0, "is_reload": False})
         )
 
+    def _accepted(self) -> DataFrame:
+        return self._current().where(F.col("country_code") != _REJECTED)
+
+    def _rejected(self) -> DataFrame:
+        rejected = self._current().where(F.col("country_code") == _REJECTED)
+        if not self._lines.progress().get("has_recovered"):
+            return rejected
+        return rejected.join(self.recovered(), ["file_path", "line_no"], "left_anti")
+
     def _current(self) -> DataFrame:
         """The lines that count. Only files loaded more than once have to be looked up for this."""
         lines, done = self._lines.read(), self.progress()
@@ -133,3 +159,19 @@ def csv_line_quarantine(
     """
     path = output_dir or run_folder(spark, "quarantine")
     return quarantine(CSV_LINES.read(spark, data_dir), path)
+
+
+def csv_quarantine_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair quarantined CSV lines and add them to the typed store, so that fewer hours are lost.
+
+    Returns one row per recovered line, with the `reason` it had been rejected for. Lines of files
+    with another header or none, short and long lines, ISO and day-first times, decimal commas and
+    percent signs are recovered; the rest stay quarantined. A missing store is first loaded.
+    """
+    store = ReadingStore(spark, output_dir or run_folder(spark, "reading-store"))
+    if not store.exists():
+        store.load(CSV_LINES.read(spark, data_dir))
+    store.recover()
+    return store.recovered()

@@ -46,6 +46,7 @@ SUBJECTS = {
     "Ingest and export": (
         store.csv_to_parquet_ingest,
         store.csv_line_quarantine,
+        store.csv_quarantine_recovery,
         folders.converted_parquet_normalize,
         folders.file_country_inventory,
         folders.mixed_source_annual_stats,

@@ -47,10 +47,22 @@ def without_byte_order_mark(text: ColumnOrName) -> Column:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file: `file_path` and `first_line`. No text is read to find out which it is."""
+    """Per `file_path`, `first_line_no` and `first_line`. Finding the number reads no text."""
     firsts = lookup_side(lines.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
     found = lines.join(firsts, firsts.columns, "left_semi")
-    return found.select("file_path", F.col("line_text").alias("first_line")).distinct()
+    named = found.selectExpr("file_path", "line_no AS first_line_no", "line_text AS first_line")
+    return named.distinct()
+
+
+def all_fields(line: Column) -> Column:
+    """The unquoted fields of a line, however many they are."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field, r'\A"([^"]*+(?:""[^"]*+)*+)"?', "$1")
+        return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD_PATTERN})"))
+    return F.transform(fields, unquoted)
 
 
 def split_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
@@ -62,8 +74,8 @@ def split_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
     files = lines.groupBy("file_path").agg(_hash_of_headless_start(parsers))
     hashed = lines.withColumn("line_hash", F.xxhash64("line_text"))
     body = hashed.join(lookup_side(files.dropna()), files.columns, "left_anti")
-    pieces = body.select("file_path", _once(pieces=F.split(_leading_text(parsers), ",")))
-    return pieces.select("file_path", _once(**_parsed(parsers, "pieces"))).dropna()
+    pieces = body.select("file_path", once(pieces=F.split(_leading_text(parsers), ",")))
+    return pieces.select("file_path", once(**_parsed(parsers, "pieces"))).dropna()
 
 
 def read_both_ways(lines: DataFrame, parsers: Parsers, fields: Collection[str]) -> DataFrame:
@@ -75,9 +87,9 @@ def read_both_ways(lines: DataFrame, parsers: Parsers, fields: Collection[str])
     files = lines.groupBy("file_path").agg(_is_refused(), _hash_of_headless_start(parsers))
     unusual = lookup_side(files.where("is_refused OR line_hash IS NOT NULL"))
     cut = lines.join(unusual, "file_path", "left").fillna(False, "is_refused")
-    cut = cut.select("*", _once(cut=F.split(_leading_text(parsers), ",")))
+    cut = cut.select("*", once(cut=F.split(_leading_text(parsers), ",")))
     by_position = F.struct(*(value.alias(name) for name, value in _parsed(parsers, "cut").items()))
-    parsed = cut.select("*", _once(parsed=by_position))
+    parsed = cut.select("*", once(parsed=by_position))
     typed = _with_typed(parsed.select("*", _tokens(_leading_text(fields))), fields)
     is_counted = _are_filled(F.col("parsed")[name] for name in parsers)
     is_first_line = F.xxhash64("line_text").eqNullSafe(F.col("line_hash"))
@@ -153,7 +165,7 @@ class CheckedFiles:
             .when(F.isnull("zone_id"), "no_zone")
             .when(F.isnull("ci_direct") | F.isnull("cfe_pct"), "bad_number")
         )
-        return typed.select(*self._lines.columns, *FIELD_NAMES, _once(reason=reason))
+        return typed.select(*self._lines.columns, *FIELD_NAMES, once(reason=reason))
 
     def _refused(self) -> DataFrame:
         return self.files.where("is_refused").select("file_path")
@@ -200,7 +212,7 @@ def _tokens(wanted_text: Column) -> Column:
     Most lines have none, and cutting at commas costs a third of what the CSV parser does.
     """
     has_quote = wanted_text.contains('"')
-    return _once(
+    return once(
         pieces=F.when(~has_quote, F.split(wanted_text, ",", len(FIELD_NAMES) + 1)),
         quoted=F.when(has_quote, F.from_csv(_parsable_line(), _TEXT_SCHEMA, _CSV_OPTIONS)),
     )
@@ -213,23 +225,23 @@ def _parsable_line() -> Column:
     very end, which the parser would take for text, is dropped.
     """
     line = F.col("line_text")
-    all_fields = f"(?s)^((?:{_FIELD_PATTERN},){{{len(FIELD_NAMES)}}}).*"
+    known_fields = f"(?s)^((?:{_FIELD_PATTERN},){{{len(FIELD_NAMES)}}}).*"
     closed = F.when(line.endswith(',"'), F.left(line, F.length(line) - 1)).otherwise(line)
     is_long = F.octet_length(line) > _MAX_PARSED_FIELDS
-    return F.when(is_long, F.regexp_replace(closed, all_fields, "$1")).otherwise(closed)
+    return F.when(is_long, F.regexp_replace(closed, known_fields, "$1")).otherwise(closed)
 
 
 def _with_typed(tokens: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Add the fields. Only times and numbers are costly enough to need `_once`."""
+    """Add the fields. Only times and numbers are costly enough to need `once`."""
     columns = {
         name: parse_as(F.coalesce(_piece(name), F.col("quoted")[name]), FIELD_TYPES[name])
         for name in fields
     }
     texts = {name: columns.pop(name) for name in fields if FIELD_TYPES[name] == TEXT}
-    return (tokens.select("*", _once(**columns)) if columns else tokens).withColumns(texts)
+    return (tokens.select("*", once(**columns)) if columns else tokens).withColumns(texts)
 
 
-def _once(**columns: Column) -> Column:
+def once(**columns: Column) -> Column:
     """Select costly columns through a generator, so that later filters do not recompute them.
 
     It also splits the generated code into methods that are short enough for the JVM to compile.
