@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # The few functions that run Python on executors travel inside their tasks, so the package has to be
 # installed only where a job is started.
