@@ -142,7 +142,8 @@ def publish(
     months = materialize(months)
     if sink is not None:
         export_points(months, sink, country)
-    report = sections(months)
+    # One task writes all months anyway, and in one partition they are ranked without a shuffle.
+    report = sections(months.coalesce(1))
     lines = report_files.lay_out(file_rows(report), "section_no", "position")
     names = [FULL_FILE_NAME % country, RANKING_FILE_NAME % country]
     if not report_files.publish(lines, result_dir):
