@@ -86,6 +86,20 @@ class PieceCodec:
         """
         return text_function(self._encode, "array<int>")(text, F.xxhash64(F.lit(seed), key))
 
+    def round_trip(self, text: Column | str, key: Column | str, seed: int = 0) -> Column:
+        """A struct of the `piece_ids` of `encode`, and whether decoding them is `lossless`.
+
+        Chaining the two would take a second Python worker per task, and its memory.
+        """
+
+        def there_and_back(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+            ids = self._encode(texts, seeds)
+            is_same = pc.equal(self._decode(ids), texts.cast(pa.binary())).fill_null(True)
+            return arrays.to_struct(piece_ids=ids, lossless=is_same)
+
+        checked = text_function(there_and_back, "piece_ids array<int>, lossless boolean")
+        return checked(text, F.xxhash64(F.lit(seed), key))
+
     def decode(self, piece_ids: Column | str) -> Column:
         """The text of an array of ids; null for null.
 

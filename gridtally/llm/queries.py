@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.decontamination import find_contamination, flag_contaminated
 from gridtally.llm.near_duplicates import near_duplicate_groups
 from gridtally.llm.perspectives import rotate_perspectives
-from gridtally.llm.piece_sampling import PieceCodec, encode_pieces
+from gridtally.llm.piece_sampling import PieceCodec
 from gridtally.llm.quality_classifier import score_quality
 from gridtally.llm.quality_rules import apply_quality_rules
 from gridtally.llm.secret_scan import SHAPES, find_secrets
@@ -50,10 +50,11 @@ def sampled_pieces(
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """All rows with `piece_ids`, `n_pieces` and `lossless`, replacing columns of those names."""
     codec = PieceCodec(_tokenizer_file(tokenizer_dir, PIECE_MODEL))
-    return encode_pieces(docs, codec).withColumns(
+    return docs.withColumn("piece_ids", codec.round_trip("text", "doc_id")).withColumns(
         {
-            "n_pieces": F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long"),
-            "lossless": codec.decode("piece_ids").eqNullSafe(F.col("text").cast("string")),
+            "piece_ids": F.col("piece_ids.piece_ids"),
+            "n_pieces": F.coalesce(F.array_size("piece_ids.piece_ids"), F.lit(0)).cast("long"),
+            "lossless": F.col("piece_ids.lossless"),
         }
     )
 
