@@ -55,8 +55,8 @@ def find_contamination(
 
     A seed is `seed_words` words whose chance of meeting is at most 2 ** -`min_seed_bits`, or too
     small to expect them once in the corpus. Texts and items with fewer words, null ones included,
-    match nothing. Rows that share an id, or have none, count as one document or item. Other columns
-    are ignored.
+    match nothing. Rows that share an id, or have none, count as one document or item. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), as_text(text_col).alias("text"))
     items = _read_items(benchmark, item_id_col, item_text_col, seed_words)

@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     A text without words, or null, is linked with nothing. So is a row without an id, whose
     component is null and which is kept. Repeated rows are each returned, and different texts under
-    one id can be connected through it. Other columns are ignored.
+    one id can be connected through it. Texts of any length are compared whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketch = minhash.sketch("text", shingle_words, bands, band_bins).alias("sketch")
@@ -72,10 +73,12 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, groups: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The kept document of each of the `groups`, with all its columns.
 
-    Of rows that share an id one stays, if any of them is kept. All rows without an id stay.
+    If any row of an id is kept, each of its texts stays once. All rows without an id stay.
     """
     verdicts = groups.where(F.col(id_col).isNotNull()).groupBy(id_col)
     verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -88,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame, id_col: str = "doc_
     untouched, repeated = matching(affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(matching(repeated, "left_semi").dropDuplicates([id_col]))
+    return untouched.union(matching(repeated, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def _is_similar(

@@ -55,9 +55,9 @@ def rotate_perspectives(
     Messages are ordered by turn, ties by speaker and text, nulls first. A row that repeats another
     in all four columns is rendered once. System speakers keep their role, and a null speaker is
     the user `unknown`; neither has a perspective, so a conversation of only those gives no row.
-    White space in a name becomes `_`. A null text is empty. Texts are never altered, so trust the
-    positions and not the marks in them. Rows without a conversation form one of their own. Other
-    columns are ignored.
+    White space in a name becomes `_`. A null text is empty. Texts are never cut or altered, so
+    trust the positions and not the marks in them. Rows without a conversation form one of their
+    own. Other columns are ignored, and an empty table gives no rows.
     """
     # Within a struct, a null id joins like any other.
     messages = turns.select(

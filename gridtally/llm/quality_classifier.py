@@ -72,9 +72,10 @@ def score_quality(
 ) -> DataFrame:
     """The id and `score` of each row, by a model that `fit_quality` trains with `settings`.
 
-    The score depends on the text alone; a null text scores as an empty one. Repeated rows are each
-    returned and other columns are ignored. Labels other than 0 and 1, or without a document, are
-    ignored too. With none left every score is 0.5, and with one class only it is that class.
+    The score depends on the whole text alone; a null text scores as an empty one. Repeated rows and
+    rows without an id are each returned, other columns are ignored, and an empty table gives no
+    rows. Labels other than 0 and 1, or without a document, are ignored. With none left every score
+    is 0.5, and with one class only it is that class.
     """
     measured = measure_documents(docs, id_col, text_col)
     model = fit_quality(measured, binary_labels(labels, id_col, label_col), **settings)

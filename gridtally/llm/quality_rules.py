@@ -101,7 +101,8 @@ def apply_quality_rules(
 
     The trees grow on `n_trees * tree_rows` rows, drawn by hash from all that pass the base rules.
     Small trees keep a large cluster of similar junk from passing for ordinary. Equal texts get
-    equal verdicts, repeated rows are each returned, and other columns are ignored.
+    equal verdicts, and repeated rows and rows without an id are each returned. Texts of any length
+    are measured whole. Null labels and other columns are ignored; an empty table gives no rows.
     """
     repeats_too_much = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = measure_documents(docs, id_col, text_col).withColumn(

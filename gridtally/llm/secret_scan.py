@@ -5,7 +5,8 @@ candidate, and a window slides over it: where its Shannon entropy is about that
 characters of the class, there is a secret, unless the allow list knows the run to be harmless.
 
 Texts are scanned whole and each on its own, so nothing is shuffled. Positions count code points,
-and ends are exclusive. A null text is scanned as an empty one.
+and ends are exclusive. A null text is scanned as an empty one. Every row is returned, repeated or
+not, with its other columns; an empty table stays empty.
 """
 
 import math

@@ -59,8 +59,8 @@ class TokenFiles:
     ) -> None:
         """Encode every text, append `end_id` to each, and write all in ascending order of id.
 
-        The texts are shuffled once, into ranges of ids, and each range becomes a part. A null text
-        is an empty one, which leaves just the end id. Rows without an id come first. Rows that
+        The texts are shuffled once, into ranges of ids, and each range becomes a part. No text is
+        cut; a null or empty one leaves just the end id. Rows without an id come first. Rows that
         share an id are all written, in an order that their texts fix. Other columns are ignored.
         An empty table gives a corpus without tokens. The folder must not hold a corpus yet.
         """

@@ -120,7 +120,11 @@ def fit_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", threshold: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, whose text scores below `threshold`."""
+    """The rows, with all their columns, whose text scores below `threshold`.
+
+    Each row is judged by its text alone, so repeated rows share a verdict, ids may be null, other
+    columns may have any names, and an empty table stays empty.
+    """
     return docs.where(model.score(text_col) < threshold)
 
 

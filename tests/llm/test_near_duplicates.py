@@ -66,11 +66,11 @@ def test_densified_bins_agree_as_often_as_the_sets_overlap(n_words):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    staying = [(1, None), (2, None), (3, ""), (4, prose(4)), (20, prose(20)), (None, prose(4))]
+    staying = [(1, None), (2, None), (3, ""), (4, prose(4)), (None, prose(4)), *UNKEYED_ROWS[1:]]
     docs = frame(spark, [*staying, *UNKEYED_ROWS[:2], (5, prose(4).upper()), (5, prose(4))])
 
     groups = near_duplicate_groups(docs)
 
-    assert groups.count() == 10
+    assert groups.count() == 13
     kept = records(drop_near_duplicates(docs, groups))
     assert sorted(kept, key=str) == sorted(records(frame(spark, staying)), key=str)
