@@ -3,16 +3,20 @@
 1. Documents with equal sets collapse into the one with the smallest id, by an aggregate.
 2. In each bucket the smallest id is the hub, and only the edges from the hub to the others are
    compared. A bucket of n documents thus costs n - 1 comparisons, spread over any number of tasks.
-3. Two members of a star may resemble each other and not the hub. Stars whose members the confirmed
-   edges leave in several components are therefore finished exactly, see `_links_within_stars`.
+3. Two members of a star may resemble each other and not the hub. Where members are left in several
+   components, they are regrouped into tighter stars by their rarest shingles, of which any linked
+   pair must share one. The hub is now the most central member.
+4. What even these stars leave apart is compared exactly, in tiles of bounded size.
 
 No pair that shares a bucket is lost. With the default 32 bands of 4 bins, a pair at a similarity of
 0.75 shares none with a chance of 5 in a million, and one at 0.8 with 5 in a hundred million.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm import arrays, minhash
@@ -58,12 +62,17 @@ def near_duplicate_groups(
     shingles = minhash.shingle_set("text", shingle_words).alias("shingles")
     sets = stage(texts.join(in_stars, "id", "left_semi").select("id", shingles).distinct())
 
-    by_hubs = _roots(_links_to_hubs(stars, sets, min_percent))
+    by_hubs = _roots(_links_to_hubs(stars, sets, min_percent).select("hub", "id"))
     members = _follow(stars.withColumn("component", F.col("id")), by_hubs)
-    by_rest = _roots(_links_within_stars(members, sets, min_percent, block_shingles))
+    tight = stage(_tighter_stars(_in_mixed_stars(members), sets, min_percent))
+    confirmed = _links_to_hubs(tight.where("component != hub_component"), sets, min_percent)
+    by_centres = _roots(confirmed.select("hub_component", "component"))
+    members = _follow(tight, by_centres)
+    by_tiles = _roots(_links_by_tiles(members, sets, min_percent, block_shingles))
 
     components = originals.select("digest", F.col("id").alias("component"))
-    placed = sketches.join(_follow(_follow(components, by_hubs), by_rest), "digest", "left")
+    components = reduce(_follow, (by_hubs, by_centres, by_tiles), components)
+    placed = sketches.join(components, "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return placed.select(
         F.col("id").alias(id_col),
@@ -113,7 +122,7 @@ def _links_to_hubs(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     pairs = stars.join(sets, "id").join(sets.toDF("hub", "hub_shingles"), "hub")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
-    return pairs.where(_is_similar(common, sizes, min_percent)).select("hub", "id")
+    return pairs.where(_is_similar(common, sizes, min_percent))
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -127,21 +136,55 @@ def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return moved.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
-def _links_within_stars(
+def _in_mixed_stars(members: DataFrame) -> DataFrame:
+    """(`id`, `component`) of those who share a star with a member of another component."""
+    mixed = members.groupBy("hub").agg(F.expr("min(component) != max(component) AS is_mixed"))
+    found = join_back(members, mixed.where("is_mixed"), ["hub"], "left_semi")
+    return stage(found.select("id", "component").distinct())
+
+
+def _tighter_stars(documents: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Stars that hold every linked pair of the documents, by prefix filtering (Xiao et al., 2008).
+
+    With shingles ordered from rare to frequent, two sets have at most as many in common as are
+    `left` in either from their first common one on. A document joins the star of each shingle at
+    which that would still do for a link. In a family of near copies the edits come first, so a copy
+    with too many of them meets only those with the same edit, and the least edited is the hub.
+    """
+    size, left = F.col("size"), F.col("left")
+    sized = sets.join(documents, "id").withColumn("size", F.size("shingles").cast("long"))
+    held = sized.select("id", "component", "size", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").count().where("count > 1")
+    frequent_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
+    prefixes = stage(
+        join_back(held, shared, ["shingle"])
+        .withColumn("left", F.row_number().over(frequent_first).cast("long"))
+        .where(_is_similar(left, size + left, min_percent))
+    )
+
+    centre = F.min(F.struct((size - left).alias("n_rarer"), "size", "id", "component"))
+    hubs = prefixes.groupBy("shingle").agg(
+        centre["id"].alias("hub"),
+        centre["component"].alias("hub_component"),
+        F.min("size").alias("smallest"),
+        F.expr("min(component) != max(component) AS is_mixed"),
+    )
+    # At best, a partner has all that is left and is no larger than it must be.
+    may_link = _is_similar(left, size + F.greatest("left", "smallest"), min_percent)
+    edges = join_back(prefixes, hubs.where("is_mixed"), ["shingle"]).where(may_link)
+    return edges.where("id != hub").select("hub", "hub_component", "id", "component").distinct()
+
+
+def _links_by_tiles(
     members: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int
 ) -> DataFrame:
     """Links between the components of each star's members, enough to connect all that belong.
 
-    Members outside a star's heaviest component are its strays. Each becomes the hub of a further
-    star over the same members. Strays and members are dealt into blocks, and a tile of one block
-    of each is the unit of work. Members that cannot have any link are ruled out first, which
-    leaves few strays even where boilerplate fills a bucket.
+    Members outside a star's heaviest component are its strays, and each is compared with the whole
+    star. Strays and members are dealt into blocks; a tile of one block of each is the unit of work.
     """
-    mixed = members.groupBy("hub").agg(F.expr("min(component) != max(component) AS is_mixed"))
-    members = stage(join_back(members, mixed.where("is_mixed").select("hub"), ["hub"]))
-    sets = sets.join(members, "id", "left_semi")
-    members = stage(_hopeful_members(members, sets, min_percent))
-    tiles = _tiles(members, block_shingles).join(sets, "id")
+    sizes = sets.select("id", F.size("shingles").alias("size"))
+    tiles = _tiles(stage(members.join(sizes, "id")), block_shingles).join(sets, "id")
     tiles = tiles.select("hub", "component", "shingles", F.inline("tiles"))
     id_type = dict(members.dtypes)["component"]
     return tiles.groupBy("hub", "stray_block", "block").applyInArrow(
@@ -149,23 +192,6 @@ def _links_within_stars(
     )
 
 
-def _hopeful_members(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The members, with their `size`, that share enough shingles with the others as a whole."""
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    holders = sized.select("id", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(*map(F.expr, ("min(id) AS id", "min(size) AS size", "count(*) AS n")))
-    losses = holders.where("n = 1").select("id", "size", F.lit(-1).alias("change"))
-    changes = losses.union(sized.select("id", "size", "size"))
-    reach = changes.groupBy("id", "size").agg(F.sum("change").alias("shared"))
-
-    # At best, a partner has all the shared shingles and is no larger than it must be.
-    size, shared = F.col("size"), F.col("shared")
-    members = members.join(reach.where(_is_similar(shared, size + shared, min_percent)), "id")
-    smallest = members.groupBy("hub").agg(F.min("size").alias("smallest"))
-    may_link = _is_similar(shared, size + F.greatest("shared", "smallest"), min_percent)
-    return join_back(members, smallest, ["hub"]).where(may_link).drop("shared", "smallest")
-
-
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """The members of stars with strays, with the `tiles` that each goes to and whether it leads."""
     weight = F.sum(F.col("size") + _SHINGLES_PER_DOCUMENT).alias("weight")

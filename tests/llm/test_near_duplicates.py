@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-from gridtally.llm import minhash
+from gridtally.llm import minhash, near_duplicates
 from gridtally.llm.near_duplicates import _star_edges, drop_near_duplicates, near_duplicate_groups
 from gridtally.llm.queries import near_duplicate_components
 from gridtally.llm.specifications import NEAR_DUPLICATE_COMPONENTS_SQL
@@ -41,13 +42,51 @@ def test_links_that_pass_by_the_hubs_are_found_across_small_blocks(spark):
     rows = [*enumerate([*hubs, *variants, *chain])]
     expected = by_all_pairs(rows)
 
-    found = by_id(near_duplicate_groups(frame(spark, rows), block_shingles=40_000))
+    found = by_id(near_duplicate_groups(frame(spark, rows), block_shingles=5000))
 
     sizes = Counter(row["component_id"] for row in expected.values())
     assert sizes[130] == len(chain) and len(sizes) > 60 and sorted(sizes.values())[-2] > 10
     assert found == expected
 
 
+def test_sets_drawn_from_few_words_are_grouped_exactly_through_the_tiles(spark, monkeypatch):
+    """With one-word shingles out of fifteen, no shingle is rare and no hub is central."""
+    draw, n_links = random.Random(1), []
+    sets = [set(draw.sample(range(15), draw.randint(8, 10))) for _ in range(160)]
+    expected = list(range(len(sets)))
+    for one, other in combinations(range(len(sets)), 2):
+        if 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other]):
+            joined = expected[one], expected[other]
+            expected = [min(joined) if group in joined else group for group in expected]
+    roots = near_duplicates._roots
+
+    def counted(links):
+        n_links.append(links.count())
+        return roots(links)
+
+    monkeypatch.setattr(near_duplicates, "_roots", counted)
+    docs = frame(spark, [(n, " ".join(map(str, words))) for n, words in enumerate(sets)])
+    found = by_id(near_duplicate_groups(docs, shingle_words=1, block_shingles=20_000))
+
+    assert [found[n]["component_id"] for n in range(len(sets))] == expected
+    assert len(set(expected)) > 20 and n_links[-1] > 10
+
+
+def test_a_large_family_of_near_copies_leaves_little_to_the_tiles(spark, monkeypatch):
+    draw, tiles, n_placed = random.Random(2), near_duplicates._tiles, []
+    edits = [draw.sample(range(100), draw.choice([1, 2, 3, 6, 9])) for _ in range(2000)]
+    texts = [edited(prose(7, 100), *places, mark=f"e{draw.randrange(60)}_") for places in edits]
+
+    def counted(*arguments):
+        n_placed.extend(tiles(*arguments).selectExpr("sum(size(tiles))").first())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    near_duplicate_groups(frame(spark, [*enumerate(texts)]), block_shingles=40_000)
+
+    assert n_placed[0] < 3 * len(texts)
+
+
 def test_a_full_bucket_costs_one_edge_per_member(spark):
     originals = spark.range(1, 1001).selectExpr("id", "array(0L, -1L, id) AS buckets")
 
