@@ -6,10 +6,12 @@ number is a hash of the row's key and the position, so a retried task, or the sa
 partition, draws the very same pieces.
 
 No piece reaches across the start of a word. The lattice is therefore built and filtered once per
-distinct word of a chunk, and only the sampling is done for each occurrence.
+distinct word of a chunk, and only the sampling is done for each occurrence. A long text is worked
+through in sections that no piece reaches across, which bounds the memory and changes no piece.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm import arrays
-from gridtally.llm.text import CHUNK_BYTES, byte_sizes, code_points, joined_bytes, text_function
+from gridtally.llm.text import (
+    CHUNK_BYTES,
+    byte_sizes,
+    code_points,
+    joined_bytes,
+    text_function,
+    text_slices,
+)
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _CODE_POINT_BITS = 21
 # The lowest code points that take two, three and four bytes of UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
+_UTF8_CONTINUATIONS = slice(0x80, 0xC0)
 # In place of a piece id: a character to be spelt in byte pieces, and no edge at all.
 _IN_BYTES, _NO_PIECE = -2, -1
 
@@ -49,10 +59,11 @@ class PieceCodec:
     probabilities of its pieces. A BPE model has only their ranks, so Zipf's law stands in.
 
     Texts are not normalised, so decoding returns them exactly, even with a literal U+2581. The
-    model is read where the job starts and travels with the tasks.
+    model is read where the job starts and travels with the tasks. A lattice covers about
+    `section_bytes` of text and takes some sixty times as much; any value gives the same pieces.
     """
 
-    def __init__(self, model_path: str, alpha: float = 0.5) -> None:
+    def __init__(self, model_path: str, alpha: float = 0.5, section_bytes: int = 2**18) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=str(model_path))
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         if not all(map(model.is_byte, self._byte_ids.tolist())):
@@ -72,6 +83,8 @@ class PieceCodec:
         self.log_weights[list(self.spellings)] = weights
         self.log_weights[_IN_BYTES] = 2 * weights.min()
         self._steps, self._piece_at = _trie(self.spellings)
+        self._section_bytes = section_bytes
+        self._is_inseparable = _inseparable_bytes(self.spellings)
 
         surfaces = {piece: spelling.encode() for piece, spelling in self.spellings.items()}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self._byte_ids.tolist())}
@@ -115,8 +128,36 @@ class PieceCodec:
 
     def _encode(self, texts: pa.Array, seeds: pa.Array) -> pa.Array:
         prefixed = pc.binary_join_element_wise(self._prefix, texts, "")
-        prefixed = pc.if_else(byte_sizes(texts) > 0, prefixed, "")
-        spellings, codes, rows = _spaced_words(prefixed)
+        sections, firsts = self._sections(pc.if_else(byte_sizes(texts) > 0, prefixed, ""))
+        # Each section takes up its text's random stream at its own first character.
+        rows = arrays.row_numbers(np.diff(firsts))
+        starts = arrays.offsets_of(pc.utf8_length(sections).to_numpy())
+        places = starts[:-1] - starts[firsts[rows]]
+        streams = seeds.to_numpy().view(np.uint64)[rows] + _in_steps(places)
+
+        groups = text_slices(sections, self._section_bytes)
+        sampled = pa.concat_arrays([self._sample(sections[some], streams[some]) for some in groups])
+        offsets = sampled.offsets.take(firsts)
+        return pa.ListArray.from_arrays(offsets, sampled.values, mask=texts.is_null())
+
+    def _sections(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The sections of all texts, and where those of each text start and the last ones end."""
+        content = joined_bytes(texts)
+        text_starts = arrays.offsets_of(byte_sizes(texts))
+        cuts = []
+        for row in np.flatnonzero(np.diff(text_starts) > self._section_bytes):
+            text = np.frombuffer(content, np.uint8)[text_starts[row] : text_starts[row + 1]]
+            for start in range(self._section_bytes, len(text), self._section_bytes):
+                ahead = text[start - 1 : start + self._section_bytes]
+                free = np.flatnonzero(~self._is_inseparable[ahead[:-1], ahead[1:]])
+                cuts.extend(text_starts[row] + start + free[:1])
+        bounds = np.sort(np.append(text_starts, cuts)).astype(np.int32)
+        sections = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
+        return sections, np.arange(len(text_starts)) + np.searchsorted(cuts, text_starts)
+
+    def _sample(self, texts: pa.Array, streams: np.ndarray) -> pa.ListArray:
+        """The ids of each text, drawn from the random stream that starts in the given state."""
+        spellings, codes, rows = _spaced_words(texts)
         points, sizes = code_points(spellings)
         word_starts = arrays.offsets_of(sizes)
         lattice = self._filter_forward(self._fitting_pieces(points, word_starts))
@@ -126,8 +167,8 @@ class PieceCodec:
         n_stretches = np.diff(first_stretches)[codes]
         stretches = arrays.ranges(first_stretches[codes], n_stretches)
         shifts = np.repeat(arrays.offsets_of(sizes[codes])[:-1] - word_starts[codes], n_stretches)
-        text_starts = arrays.offsets_of(pc.utf8_length(prefixed).to_numpy())
-        streams = seeds.to_numpy().view(np.uint64) - _in_steps(text_starts[:-1])
+        text_starts = arrays.offsets_of(pc.utf8_length(texts).to_numpy())
+        streams = streams - _in_steps(text_starts[:-1])
         streams = np.repeat(streams[rows], n_stretches) + _in_steps(shifts)
 
         ending_at = np.full(text_starts[-1], _NO_PIECE, np.int32)
@@ -138,7 +179,7 @@ class PieceCodec:
         ends = np.flatnonzero(ending_at != _NO_PIECE)
         ids, n_ids = self._spell_out(ending_at[ends], point_at[ends])
         offsets = arrays.offsets_of(n_ids)[np.searchsorted(ends, text_starts)]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def _fitting_pieces(self, points: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
         """Walk the trie from all positions at once, one character a step."""
@@ -237,6 +278,15 @@ def _trie(spellings: dict[int, str]) -> tuple[pd.Index, np.ndarray]:
     return pd.Index(list(steps)), piece_at
 
 
+def _inseparable_bytes(spellings: dict[int, str]) -> np.ndarray:
+    """For any two bytes, whether a piece or a character can hold the one right before the other."""
+    is_inseparable = np.zeros((256, 256), dtype=bool)
+    is_inseparable[:, _UTF8_CONTINUATIONS] = True
+    for pair in {pair for spelling in spellings.values() for pair in pairwise(spelling.encode())}:
+        is_inseparable[pair] = True
+    return is_inseparable
+
+
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Words with the spaces before them: the distinct ones, and per word its code and its text."""
     content = joined_bytes(texts)

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -71,6 +72,29 @@ def test_each_occurrence_of_a_word_is_sampled_by_itself(codec):
     assert len(set(ids)) > 10
 
 
+@pytest.mark.parametrize("section_bytes", [1, 7, 300])
+def test_the_size_of_the_sections_changes_no_piece(codec, section_bytes):
+    texts = pa.array([*corpus.ODD_TEXTS[:-1], prose(1, 200), "東京タワー😀" * 40, "a" + " " * 50, ""])
+    seeds = pa.array(range(len(texts)))
+    cutting = PieceCodec(corpus.tokenizer_file(PIECE_MODEL), 0.2, section_bytes)
+
+    assert len(cutting._sections(texts.fill_null(""))[0]) > len(texts)
+    assert cutting._encode(texts, seeds) == codec._encode(texts, seeds)
+
+
+@pytest.mark.parametrize("separator", [" ", "。"])
+def test_a_long_text_needs_little_more_memory_than_its_pieces(codec, separator):
+    texts = pa.array([prose(1, 1_000_000).replace(" ", separator)])
+
+    tracemalloc.start()
+    ids = codec._encode(texts, pa.array([1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < ids.nbytes + 64 * 2**20
+    assert codec._decode(ids) == texts.cast(pa.binary())
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.none() | st.text(st.sampled_from(" \nthe▁é") | st.characters(codec="utf-8"))))
 def test_any_texts_survive_the_round_trip(codec, texts):
