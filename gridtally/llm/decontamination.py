@@ -4,8 +4,10 @@
    of rare words become its seeds. Rarity goes by the words and not by the n-gram itself, so an item
    that leaked into a great many documents does not thereby lose its seeds.
 2. A second pass cuts out the passages around possible seeds, which a Bloom filter of fixed size
-   tells. Only these are shuffled, and the seeds join them to their items.
-3. Smith-Waterman alignment scores each pair, allowing for replaced, added and dropped words.
+   tells. Only these are shuffled, and the seeds join them to their items. Items fall into classes
+   by their length, so that a long one does not widen the passages around the seeds of short ones.
+3. Smith-Waterman alignment scores each pair, allowing for replaced, added and dropped words. A
+   passage that many documents share is shuffled and aligned as one.
 
 Words are compared without case and punctuation. The benchmark is only ever joined, so it may be of
 any size.
@@ -30,6 +32,9 @@ from gridtally.storage.workspace import stage
 _MIN_SEED_SHARE = 0.25
 # A filter has 2**20 cells of 64 bits (8 MiB). A hash sets one bit for each of these fields of it.
 _CELL_BITS, _BIT_FIELDS = 20, (0, 6, 12, 18)
+_CELL_SHIFT = 64 - _CELL_BITS
+# The first class has the items of up to so many words, and each further one twice as long ones.
+_FIRST_CLASS_WORDS = 128
 
 
 def find_contamination(
@@ -63,10 +68,11 @@ def find_contamination(
     seeds = stage(_rare_seeds(items, _word_counts(texts, items), seed_words, min_seed_bits))
 
     # An alignment with a positive score is never three times as long as its item.
-    reach = 3 * (items.agg(F.max(F.size("item_words"))).first()[0] or 1)
-    passages = _seeded_passages(texts, _bloom_filter(seeds.select("ngram")), seed_words, reach)
-    hits = passages.select("passage", F.explode("ngrams").alias("ngram"))
-    pairs = hits.join(seeds, "ngram").select("passage", "item").distinct()
+    reaches = dict(items.groupBy("length_class").agg(3 * F.max(F.size("item_words"))).collect())
+    found = _seeded_passages(texts, _bloom_filter(seeds.select("seed")), seed_words, reaches)
+    passages = found.select("passage", "words").distinct()
+    hits = found.select("passage", F.explode("seeds").alias("seed")).distinct()
+    pairs = hits.join(seeds, "seed").select("passage", "item").distinct()
     aligned = _aligned(pairs.join(items, "item").join(passages, "passage"))
 
     verbatim = MATCH * F.col("item_size")
@@ -74,12 +80,13 @@ def find_contamination(
     held = aligned.where(F.col("score") >= F.least(needed, verbatim, F.lit(MATCH * sure_words)))
     match = F.struct(
         (-F.col("score")).alias("rank"),
-        "word_start",
-        "word_end",
+        (F.col("first_word") + F.col("start")).alias("word_start"),
+        (F.col("first_word") + F.col("end")).alias("word_end"),
         "score",
         (F.col("score") / verbatim).alias("similarity"),
     )
-    best = held.groupBy("id", "item_id").agg(F.min(match).alias("best"))
+    placed = join_back(found.select("id", "first_word", "passage"), held, ["passage"])
+    best = placed.groupBy("id", "item_id").agg(F.min(match).alias("best"))
     fields = (f"best.{name}" for name in ("score", "similarity", "word_start", "word_end"))
     return best.select(F.col("id").alias(id_col), "item_id", *fields)
 
@@ -106,7 +113,7 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id
 
 
 def _read_items(benchmark: DataFrame, id_col: str, text_col: str, seed_words: int) -> DataFrame:
-    """Per item: a key, the hashes of its words, and that of the n-gram which starts at each."""
+    """Per item: a key, its class, the hashes of its words, and those of the n-grams they start."""
 
     def hashed(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -117,10 +124,12 @@ def _read_items(benchmark: DataFrame, id_col: str, text_col: str, seed_words: in
 
     places = text_function(hashed, "array<struct<word:long,ngram:long>>")(text_col)
     items = benchmark.select(F.col(id_col).alias("item_id"), places.alias("places")).distinct()
+    doublings = F.ceil(F.log2(F.size("places") / _FIRST_CLASS_WORDS))
     return stage(
         items.where(F.size("places") >= seed_words).select(
             F.xxhash64("item_id", "places").alias("item"),
             "item_id",
+            F.greatest(doublings, F.lit(0)).alias("length_class"),
             F.col("places.word").alias("item_words"),
             "places",
         )
@@ -144,16 +153,19 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, counts: DataFrame, seed_words: int, min_bits: float) -> DataFrame:
-    """(`ngram`, `item`). An n-gram that many items share, as from a template, must be rarer."""
+    """(`seed`, `item`). An n-gram that many items share, as from a template, must be rarer.
+
+    A seed is the n-gram's hash, moved to another cell of a filter for each class of items.
+    """
     n_words = (counts.agg(F.max("n")).first()[0] or 0) + 1
-    places = items.select("item", F.size("places").alias("size"), F.posexplode("places"))
-    words = places.select("item", "size", "pos", "col.*").join(counts, "word", "left")
+    places = items.selectExpr("item", "length_class", "size(places) AS size", "posexplode(places)")
+    words = places.select("*", "col.*").join(counts, "word", "left")
     word_bits = F.log2(n_words / (F.coalesce("n", F.lit(0)) + 1))
     of_ngram = Window.partitionBy("item").orderBy("pos").rowsBetween(0, seed_words - 1)
     ngrams = (
         words.withColumn("bits", F.sum(word_bits).over(of_ngram))
         .where(F.col("pos") + seed_words <= F.col("size"))
-        .select("item", "ngram", "bits")
+        .select("item", "length_class", "ngram", "bits")
         .distinct()
     )
     sharing = ngrams.groupBy("ngram").agg(F.count("*").alias("n_items"))
@@ -161,29 +173,36 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, seed_words: int, min_bits:
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy(bits.desc()))
     is_seed = (bits >= min(min_bits, float(np.log2(n_words)))) | (rank <= _MIN_SEED_SHARE)
     marked = join_back(ngrams, sharing, ["ngram"]).withColumn("is_seed", is_seed)
-    return marked.where("is_seed").select("ngram", "item")
+    seed = F.col("ngram").bitwiseXOR(F.shiftleft("length_class", _CELL_SHIFT))
+    return marked.where("is_seed").select(seed.alias("seed"), "item")
 
 
-def _seeded_passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    schema = f"id {texts.dtypes[0][1]}, first_word long, words array<long>, ngrams array<long>"
-    passages = map_chunks(texts, partial(_cut_passages, seeds, seed_words, reach), schema)
-    return stage(passages.withColumn("passage", F.xxhash64("id", "first_word", "words")))
+def _seeded_passages(
+    texts: DataFrame, seeds: Broadcast, seed_words: int, reaches: dict[int, int]
+) -> DataFrame:
+    """(`id`, `first_word`, `words`, `seeds`), and the key `passage`, which equal ones share."""
+    schema = f"id {texts.dtypes[0][1]}, first_word long, words array<long>, seeds array<long>"
+    passages = map_chunks(texts, partial(_cut_passages, seeds, seed_words, reaches), schema)
+    return stage(passages.withColumn("passage", F.xxhash64("words", "seeds")))
 
 
 def _cut_passages(
-    seeds: Broadcast, seed_words: int, reach: int, chunk: pa.RecordBatch
+    seeds: Broadcast, seed_words: int, reaches: dict[int, int], chunk: pa.RecordBatch
 ) -> pa.RecordBatch:
-    """For every `reach` words of a text that hold possible seeds: these, and the words around."""
+    """The possible seeds of a class in each stretch as long as its reach, and the words around."""
     words = plain_words(chunk["text"])
     hashes, text_starts = words.hashes(), arrays.offsets_of(words.counts)
-    ngrams = arrays.window_hashes(hashes, seed_words)
-    hits = _may_hold(seeds.value, ngrams)
-    hits = hits[words.rows[hits] == words.rows[hits + seed_words - 1]]
+    marks = np.array(list(reaches), np.uint64) << np.uint64(_CELL_SHIFT)
+    candidates = marks[:, None] ^ arrays.window_hashes(hashes, seed_words)
+    classes, hits = np.divmod(_may_hold(seeds.value, candidates.ravel()), candidates.shape[1])
+    is_inside = words.rows[hits] == words.rows[hits + seed_words - 1]
+    classes, hits = classes[is_inside], hits[is_inside]
     places = hits - text_starts[words.rows[hits]]
+    reach = np.array(list(reaches.values()), np.int64)[classes]
 
-    firsts = np.flatnonzero(arrays.is_run_start(words.rows[hits], places // reach))
+    firsts = np.flatnonzero(arrays.is_run_start(classes, words.rows[hits], places // reach))
     n_hits = np.diff(firsts, append=len(hits))
-    rows = words.rows[hits[firsts]]
+    rows, reach = words.rows[hits[firsts]], reach[firsts]
     starts = np.maximum(places[firsts] - reach, 0)
     sizes = np.minimum(places[firsts + n_hits - 1] + reach, words.counts[rows]) - starts
     content = hashes[arrays.ranges(text_starts[rows] + starts, sizes)]
@@ -192,23 +211,21 @@ def _cut_passages(
             "id": chunk["id"].take(rows),
             "first_word": starts,
             "words": arrays.to_lists(content.view(np.int64), sizes),
-            "ngrams": arrays.to_lists(ngrams[hits].view(np.int64), n_hits),
+            "seeds": arrays.to_lists(candidates[classes, hits].view(np.int64), n_hits),
         }
     )
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("item_size", F.size("item_words"))
-    pairs = pairs.select("id", "item_id", "item_size", "first_word", "item_words", "words")
-    schema = pairs.schema[:3].add("score", "long").add("word_start", "long").add("word_end", "long")
+    pairs = pairs.select("passage", "item_id", "item_size", "item_words", "words")
+    schema = pairs.schema[:3].add("score", "long").add("start", "long").add("end", "long")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = (batch[side].to_numpy(zero_copy_only=False) for side in ("item_words", "words"))
-            scores, starts, ends = np.array(list(map(align, *sides)), np.int64).reshape(-1, 3).T
-            shifts = batch["first_word"].to_numpy()
-            columns = [*batch.columns[:3], scores, starts + shifts, ends + shifts]
-            yield pa.record_batch(columns, schema.names)
+            alignments = np.array(list(map(align, *sides)), np.int64).reshape(-1, 3)
+            yield pa.record_batch([*batch.columns[:3], *alignments.T], schema.names)
 
     return pairs.mapInArrow(of_batches, schema)
 
@@ -216,7 +233,7 @@ def _aligned(pairs: DataFrame) -> DataFrame:
 def _bloom_filter(hashes: DataFrame) -> Broadcast:
     """A filter of the hashes in the only column. Its size is fixed; more hashes only blur it."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_FIELDS)
-    cell = F.shiftrightunsigned("hash", 64 - _CELL_BITS).alias("cell")
+    cell = F.shiftrightunsigned("hash", _CELL_SHIFT).alias("cell")
     filled = hashes.toDF("hash").groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     cells = np.zeros(2**_CELL_BITS, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
@@ -225,7 +242,7 @@ def _bloom_filter(hashes: DataFrame) -> Broadcast:
 
 def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The indices of the hashes that pass a filter."""
-    bits = cells[(hashes >> np.uint64(64 - _CELL_BITS)).view(np.int64)]
+    bits = cells[(hashes >> np.uint64(_CELL_SHIFT)).view(np.int64)]
     found = np.flatnonzero(bits)
     for field in _BIT_FIELDS:
         bit = (hashes[found] >> np.uint64(field)) & np.uint64(63)

@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from gridtally.llm import decontamination
 from gridtally.llm.alignment import align
 from gridtally.llm.decontamination import drop_contaminated, find_contamination, flag_contaminated
 from gridtally.llm.queries import benchmark_contamination
@@ -21,6 +23,18 @@ def best_local_score(item, passage):
     return cells.max()
 
 
+@pytest.fixture
+def aligned_pairs(monkeypatch):
+    pairs, aligned = [], decontamination._aligned
+
+    def recording(rows):
+        pairs.extend(records(rows))
+        return aligned(rows)
+
+    monkeypatch.setattr(decontamination, "_aligned", recording)
+    return pairs
+
+
 @given(SEQUENCES, SEQUENCES)
 def test_alignment_equals_the_full_matrix(item, passage):
     score, start, end = align(np.array(item), np.array(passage))
@@ -74,6 +88,28 @@ def test_an_edited_item_in_a_third_of_the_corpus_keeps_its_seeds(spark):
     assert sorted(by_id(matches)) == list(range(0, 300, 3))
 
 
+def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark, aligned_pairs):
+    short, long = prose(1000, 20), prose(1001, 3000)
+    rows = [(1, f"{prose(1, 5000)} {short} {prose(2, 5000)}"), (2, f"{prose(3, 50)} {long}")]
+    benchmark = frame(spark, [(1, short), (2, long)], "benchmark")
+
+    matches = find_contamination(frame(spark, rows), benchmark)
+
+    found = sorted(tuple(row.values()) for row in records(matches))
+    assert found == [(1, 1, 40, 1.0, 5000, 5020), (2, 2, 6000, 1.0, 50, 3050)]
+    assert max(len(pair["words"]) for pair in aligned_pairs if pair["item_id"] == 1) <= 7 * 20
+
+
+def test_a_passage_that_many_documents_share_is_aligned_once(spark, aligned_pairs):
+    item = prose(1000, 20)
+    rows = [(n, f"{'filler ' * 60 * n} {prose(1, 70)} {item} {prose(2, 70)}") for n in range(50)]
+
+    matches = by_id(find_contamination(frame(spark, rows), frame(spark, [(1, item)], "benchmark")))
+
+    assert [matches[n]["word_start"] for n in range(50)] == [60 * n + 70 for n in range(50)]
+    assert len(aligned_pairs) == 1
+
+
 def test_the_sample_is_flagged_wherever_it_holds_an_item(spark):
     items = corpus.sample_rows("benchmark")
 
@@ -87,3 +123,4 @@ def test_the_sample_is_flagged_wherever_it_holds_an_item(spark):
 
 def test_empty_tables_match_nothing(spark, tmp_path):
     assert benchmark_contamination(spark, corpus.write_corpus(tmp_path)).count() == 0
+    assert find_contamination(frame(spark, ODD_ROWS), frame(spark, [], "benchmark")).count() == 0
