@@ -48,9 +48,14 @@ def statistics(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.groupBy(*keys).agg(row_count(), *aggregates("mean", "min", "max"))
 
 
+def partial_state() -> list[Column]:
+    """The aggregates of readings that make up a partial."""
+    return [row_count(), *aggregates("sum", "min", "max")]
+
+
 def partials(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Per key, the mergeable state behind the statistics."""
-    return rows.groupBy(*keys).agg(row_count(), *aggregates("sum", "min", "max"))
+    return rows.groupBy(*keys).agg(*partial_state())
 
 
 def merge(parts: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.formatting import csv_line
 from gridtally.functions.parsing import parse_leading_year, parse_number
-from gridtally.functions.paths import is_result_path
-from gridtally.functions.validity import filled_or_null, is_filled
+from gridtally.functions.paths import country_code, is_result_path
+from gridtally.functions.validity import filled_or_null, has_fields, is_filled
 from gridtally.operators import stats
 from gridtally.operators.ranking import top_k
 from gridtally.operators.readings import CORE_FIELDS, usable
@@ -25,7 +25,7 @@ from gridtally.plans.reports.inputs import (
 )
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
-from gridtally.sources.csv_lines import split_by_position
+from gridtally.sources.csv_summaries import Summary, summarize_by_position
 from gridtally.sources.warehouse import READINGS
 from gridtally.storage.workspace import materialize, run_folder
 
@@ -62,19 +62,28 @@ def run(
     """
     source, files = as_input(spark, source), FileChoice(skip_results=True)
     if is_text_mode(mode, file_format):
-        rows, zone = rows_from_text(source.lines(files)), "zone_id"
+        by_file, zone = partials_from_text(source.lines(files)), "zone_id"
     else:
-        fields = [*CORE_FIELDS, "zone_name", *(["zone_id"] if save_points else [])]
-        rows, zone = rows_from_table(source.table(file_format, fields, files)), "zone_name"
+        # Points are always tagged by id. Finer partials serve them and the files from one scan.
+        zones = ["zone_name", "zone_id"] if save_points else ["zone_name"]
+        by_file = source.summarized(file_format, [*CORE_FIELDS, *zones], files, by_year(*zones))
+        zone = "zone_name"
     if not save_points:
-        return publish(rows, zone, result_dir)
-    return publish(rows, zone, result_dir, sink or FolderSink(spark, f"{result_dir}/points"))
+        return publish(by_file, zone, result_dir)
+    return publish(by_file, zone, result_dir, sink or FolderSink(spark, f"{result_dir}/points"))
+
 
+def by_year(*zones: str) -> Summary:
+    """The partials of typed readings per file, year (`date`) and the columns `zones`."""
+    keys = {"date": F.year("ts")} | {zone: F.col(zone) for zone in zones}
+    return Summary(keys, stats.partial_state(), has_fields(*CORE_FIELDS))
 
-def rows_from_text(lines: DataFrame) -> DataFrame:
-    """Report input from raw lines. The year is the time's first four digits, valid or not."""
-    rows = split_by_position(lines.where(~is_result_path()), TEXT_PARSERS)
-    return rows.withColumnRenamed("ts", "date")
+
+def partials_from_text(lines: DataFrame) -> DataFrame:
+    """Like `by_year`, from raw lines. The year is the time's first four digits, valid or not."""
+    keys = {"date": F.col("ts"), "zone_id": F.col("zone_id")}
+    summary = Summary(keys, stats.partial_state(), F.lit(True))
+    return summarize_by_position(lines, TEXT_PARSERS, summary)
 
 
 def rows_from_table(readings: DataFrame) -> DataFrame:
@@ -83,19 +92,18 @@ def rows_from_table(readings: DataFrame) -> DataFrame:
 
 
 def publish(
-    rows: DataFrame, zone: str, result_dir: str, sink: PointSink | None = None
+    by_file: DataFrame, zone: str, result_dir: str, sink: PointSink | None = None
 ) -> DataFrame:
-    """Write and show each country's file, with the column `zone` naming the zones."""
+    """From partials per landed file, write and show each country's file. `zone` names the zones."""
     if sink is None:
-        parts = stats.country_partials(rows, "date", zone)
+        parts = stats.merge(by_file, country_code(), "date", zone)
     else:
-        # Points are always tagged by id. Finer partials serve them and the files from one scan.
-        fine = materialize(stats.country_partials(rows, "date", *sorted({zone, "zone_id"})))
+        fine = materialize(stats.merge(by_file, country_code(), "date", *sorted({zone, "zone_id"})))
         sink.deliver(TARGET, points(fine))
         parts = stats.merge(fine, "country_code", "date", zone)
     report = materialize(stats.finish(parts.where(is_filled(zone))).drop("n_rows"))
     lines = report_files.lay_out(file_rows(report, zone), "date", zone)
-    report_files.show(rows.sparkSession, result_dir, report_files.publish(lines, result_dir))
+    report_files.show(report.sparkSession, result_dir, report_files.publish(lines, result_dir))
     return report
 
 

@@ -12,6 +12,7 @@ from gridtally.functions.paths import is_of_country, is_result_path
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import CheckedFiles
+from gridtally.sources.csv_summaries import Summary, summarize_by_header
 from gridtally.sources.folders import read_parquet_folder, scan_text_folder
 from gridtally.sources.warehouse import CONVERTED, CSV_LINES, READINGS
 
@@ -70,6 +71,14 @@ class HourlyInput(ABC):
             return csv_as_table(self.lines(files), fields)
         return self.readings(files).select("file_path", *fields)
 
+    def summarized(
+        self, file_format: str, fields: Sequence[str], files: FileChoice, summary: Summary
+    ) -> DataFrame:
+        """The summary of `table`, for which even CSV files are read only once."""
+        if Format(file_format) is Format.CSV:
+            return summarize_by_header(self.lines(files), fields, summary)
+        return summary.of(self.readings(files))
+
 
 @dataclass(frozen=True)
 class LandingFolder(HourlyInput):

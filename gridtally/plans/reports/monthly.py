@@ -10,7 +10,7 @@ from gridtally.functions.calendar import month_label, month_number
 from gridtally.functions.formatting import csv_line
 from gridtally.functions.parsing import parse_month_label, parse_number, parse_time
 from gridtally.functions.paths import is_of_country
-from gridtally.functions.validity import filled_or_null
+from gridtally.functions.validity import filled_or_null, has_fields
 from gridtally.operators import stats
 from gridtally.operators.ranking import TOP_K, extreme_months
 from gridtally.operators.readings import CORE_FIELDS, STRICT_FIELDS, usable
@@ -25,7 +25,7 @@ from gridtally.plans.reports.inputs import (
 )
 from gridtally.sinks import report_files
 from gridtally.sinks.points import FIRST_YEAR, LAST_YEAR, FolderSink, PointSink, Target, as_points
-from gridtally.sources.csv_lines import split_by_position
+from gridtally.sources.csv_summaries import Summary, summarize_by_header, summarize_by_position
 from gridtally.sources.warehouse import CSV_LINES, READINGS
 from gridtally.storage.filesystem import Folder
 from gridtally.storage.workspace import materialize, run_folder
@@ -60,9 +60,10 @@ def run(
     source, files = as_input(spark, source), FileChoice(country)
     if is_text_mode(mode, file_format):
         months = means_from_text(source.lines(files), country)
+    elif Format(file_format) is Format.CSV:
+        months = means_from_csv(source.lines(files), country, strict)
     else:
-        fields = (*CORE_FIELDS, *STRICT_FIELDS) if strict else CORE_FIELDS
-        months = means_from_table(source.table(file_format, fields, files), country, strict)
+        months = means_from_table(source.readings(files), country, strict)
     if not save_points:
         return publish(months, result_dir, country)
     return publish(months, result_dir, country, sink or FolderSink(spark, f"{result_dir}/points"))
@@ -80,11 +81,21 @@ def means_from_text(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFra
 
     parsers = {"ts": month_or_raw, "ci_direct": parse_number, "cfe_pct": parse_number}
     parsers |= dict.fromkeys(STRICT_FIELDS, filled_or_null)
-    return (
-        split_by_position(lines.where(is_of_country(country)), parsers)
-        .groupBy(F.col("ts").alias("date"))
-        .agg(*stats.aggregates("mean"))
-        .select(F.lit(country).alias("country_code"), "*")
+    summary = Summary({"date": F.col("ts")}, stats.partial_state(), F.lit(True))
+    by_file = summarize_by_position(lines.where(is_of_country(country)), parsers, summary)
+    months = stats.finish(stats.merge(by_file, "date"))
+    return months.select(F.lit(country).alias("country_code"), "date", *stats.MEANS)
+
+
+def means_from_csv(
+    lines: DataFrame, country: str = DEFAULT_COUNTRY, strict: bool = False
+) -> DataFrame:
+    """Like `means_from_table`, from the CSV files that have the standard header."""
+    fields = (*CORE_FIELDS, *STRICT_FIELDS) if strict else CORE_FIELDS
+    summary = Summary({"month": month_number("ts")}, stats.partial_state(), has_fields(*fields))
+    by_file = summarize_by_header(lines.where(is_of_country(country)), fields, summary)
+    return stats.finish(stats.merge(by_file, "month")).select(
+        F.lit(country).alias("country_code"), month_label("month").alias("date"), *stats.MEANS
     )
 
 

@@ -2,13 +2,14 @@
 
 There are three readings of the same text, from lenient to strict:
 
-* `split_by_position` trusts the column order and cuts at every comma (the reports' text mode);
+* `read_by_position` trusts the column order and cuts at every comma (the reports' text mode);
 * `CheckedFiles.records` needs the standard header and honours quotes (their table mode);
 * `CheckedFiles.validated` also gives every line that is not a sound reading a reason.
 
 Lines are never gathered by file, so a huge file is spread over as many tasks as any other text of
 its size. A first pass finds the files that start in an unusual way, and only that list is joined
-back, so the number of ordinary files does not matter either.
+back, so the number of ordinary files does not matter either. Jobs that want only aggregates do
+without that pass; see `csv_summaries`.
 """
 
 import logging
@@ -65,21 +66,39 @@ def all_fields(line: Column) -> Column:
     return F.transform(fields, unquoted)
 
 
-def split_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
-    """`file_path` and the named fields of the lines for which every parser gives a value.
+def read_by_position(lines: DataFrame, parsers: Parsers) -> DataFrame:
+    """Every line with the named fields, and `is_reading` if each of them has a value.
 
-    Each parser gets the text at its field's position, or null where the line is too short. A
-    file's first line is taken to be its header and is dropped wherever it recurs.
+    Each parser gets the text at its field's position, or null where the line is too short.
     """
-    files = lines.groupBy("file_path").agg(_hash_of_headless_start(parsers))
-    hashed = lines.withColumn("line_hash", F.xxhash64("line_text"))
-    body = hashed.join(lookup_side(files.dropna()), files.columns, "left_anti")
-    pieces = body.select("file_path", once(pieces=F.split(_leading_text(parsers), ",")))
-    return pieces.select("file_path", once(**_parsed(parsers, "pieces"))).dropna()
+    pieces = lines.select("*", once(pieces=F.split(_leading_text(parsers), ",")))
+    parsed = pieces.select(*lines.columns, once(**_parsed(parsers, "pieces")))
+    return parsed.withColumn("is_reading", _are_filled(map(F.col, parsers)))
+
+
+def read_by_header(lines: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Every line with the named fields, typed, and `is_reading` unless it is the standard header.
+
+    Missing and unreadable fields are null; extra ones are ignored.
+    """
+    marked = lines.withColumn("is_reading", ~_is_standard_header())
+    tokens = marked.select("*", _tokens(_leading_text(fields)))
+    return _with_typed(tokens, fields).select(*marked.columns, *fields)
+
+
+def log_refused(paths: DataFrame, n_refused: int) -> None:
+    """Report each refused file as an error. A list too long for the log is written out too."""
+    if n_refused:
+        for (path,) in paths.orderBy("file_path").take(_MAX_LOGGED_FILES):
+            logger.error("refused %s: its first line is not the standard header", path)
+    if n_refused > _MAX_LOGGED_FILES:
+        folder = run_folder(paths.sparkSession, "refused-files")
+        paths.write.text(folder)
+        logger.error("refused %d files in all; every one is named in %s", n_refused, folder)
 
 
 def read_both_ways(lines: DataFrame, parsers: Parsers, fields: Collection[str]) -> DataFrame:
-    """Every line as `split_by_position` and as `CheckedFiles.records` read it, in one pass.
+    """Every line as the reports' text mode and as their table mode read it, side by side.
 
     Beside `file_path` and `is_refused`, the structs `by_position` and `by_header` have the fields
     of either reading, and are null where it drops the line.
@@ -121,26 +140,15 @@ class CheckedFiles:
         )
 
     def log_refusals(self) -> Self:
-        """Report each refused file as an error. A list too long for the log is written out too."""
-        n_refused = self._measured["n_refused"]
-        if n_refused:
-            for (path,) in self._refused().orderBy("file_path").take(_MAX_LOGGED_FILES):
-                logger.error("refused %s: its first line is not the standard header", path)
-        if n_refused > _MAX_LOGGED_FILES:
-            folder = run_folder(self.files.sparkSession, "refused-files")
-            self._refused().write.text(folder)
-            logger.error("refused %d files in all; every one is named in %s", n_refused, folder)
+        """Report each refused file as an error."""
+        log_refused(self._refused(), self._measured["n_refused"])
         return self
 
     def records(self, *fields: str) -> DataFrame:
-        """`file_path` and the named fields, typed, for each line below a standard header.
-
-        Missing and unreadable fields are null; extra ones are ignored.
-        """
+        """`file_path` and the fields of `read_by_header`, for each line below a standard header."""
         refused = broadcast_if_small(self._refused(), n_bytes=self._measured["refused_bytes"])
-        body = self._lines.join(refused, "file_path", "left_anti").where(~_is_standard_header())
-        tokens = body.select("file_path", _tokens(_leading_text(fields)))
-        return _with_typed(tokens, fields).select("file_path", *fields)
+        rows = read_by_header(self._lines.join(refused, "file_path", "left_anti"), fields)
+        return rows.where("is_reading").select("file_path", *fields)
 
     def validated(self) -> DataFrame:
         """Every line except accepted headers, with its typed fields and a `reason`.

@@ -148,7 +148,7 @@ def test_saving_points_leaves_the_files_as_they_are(spark, csv_dir, out, mode):
 def test_preview_shows_ten_rows_of_a_long_file(spark, out, capsys):
     rows = [reading(zone_id=f"Z{number:02}") for number in range(30)]
 
-    annual.publish(annual.rows_from_table(frame(spark, rows)), "zone_id", str(out))
+    annual.publish(annual.by_year("zone_id").of(frame(spark, rows)), "zone_id", str(out))
 
     assert re.findall(r"Z\d+", capsys.readouterr().out) == [f"Z{n:02}" for n in range(10)]
 
