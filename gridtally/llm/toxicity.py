@@ -8,6 +8,7 @@ Only n-grams that clearly lean towards the toxic texts get a vector; all others
 words decide toxicity, and without this step the model would memorise the thousands around them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm import arrays
-from gridtally.llm.text import as_text, code_points, map_chunks, plain_words, text_function
+from gridtally.llm.text import as_text, code_points, plain_words, text_function, text_slices
 from gridtally.llm.training import binary_labels, bounded_sample
 from gridtally.operators.skew import spread
 from gridtally.storage.workspace import stage
@@ -32,6 +33,8 @@ _PADDING = 200
 _MIN_RATIO, _MIN_EVIDENCE = 8, 20
 # For that test a word counts at most so often per text, so that one stuttering text proves nothing.
 _MAX_REPEATS = 3
+# N-grams take over a hundred bytes a character, so they are made for so many characters at a time.
+_CHARACTERS_PER_STEP = 2**18
 _LEARNING_RATE, _MOMENTUM, _SMOOTHING, _WEIGHT_DECAY = 0.1, 0.9, 0.99, 1e-8
 
 
@@ -128,35 +131,40 @@ def drop_toxic(
     return docs.where(model.score(text_col) < threshold)
 
 
-def _ngrams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of `<word>` for all spellings, as (index of the spelling, hash)."""
+def _ngrams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of `<word>` for all spellings, in steps of (indices of the spellings, hashes)."""
     points, sizes = code_points(pc.binary_join_element_wise("<", spellings, ">", ""))
-    owner_at, hash_at = arrays.row_numbers(sizes), arrays.mix(points.astype(np.uint64))
-    owners, hashes = [], []
-    for size in NGRAM_SIZES:
-        windows = arrays.window_hashes(hash_at, size)
-        is_inside = owner_at[: len(windows)] == owner_at[size - 1 :]
-        owners.append(owner_at[size - 1 :][is_inside])
-        hashes.append(windows[is_inside])
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
-
-
-def _count_ngrams(examples: pa.RecordBatch) -> pa.RecordBatch:
-    words = plain_words(examples["text"])
-    uses, counts = np.unique(words.rows << 32 | words.codes, return_counts=True)
-    by_class = np.zeros((len(words.spellings), 2))
-    labels = examples["label"].to_numpy()[uses >> 32]
-    np.add.at(by_class, (uses.astype(np.int32), labels), np.minimum(counts, _MAX_REPEATS))
-    owners, hashes = _ngrams(words.spellings)
-    ngrams = pa.array(hashes).dictionary_encode()
-    totals = _sum_by(ngrams.indices.to_numpy(), by_class[owners], len(ngrams.dictionary))
-    return pa.record_batch([ngrams.dictionary, *totals.T], ["ngram", "clean", "toxic"])
+    all_owners = arrays.row_numbers(sizes)
+    for start in range(0, len(points) + 1, _CHARACTERS_PER_STEP):
+        reached = slice(start, start + _CHARACTERS_PER_STEP + max(NGRAM_SIZES))
+        owner_at, hash_at = all_owners[reached], arrays.mix(points[reached].astype(np.uint64))
+        owners, hashes = [], []
+        for size in NGRAM_SIZES:
+            windows = arrays.window_hashes(hash_at, size)[:_CHARACTERS_PER_STEP]
+            at_start, at_end = (owner_at[shift:][: len(windows)] for shift in (0, size - 1))
+            is_inside = at_start == at_end
+            owners.append(at_start[is_inside])
+            hashes.append(windows[is_inside])
+        yield np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for examples in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words = plain_words(examples["text"])
+        uses, counts = np.unique(words.rows << 32 | words.codes, return_counts=True)
+        by_class = np.zeros((len(words.spellings), 2))
+        labels = examples["label"].to_numpy()[uses >> 32]
+        np.add.at(by_class, (uses.astype(np.int32), labels), np.minimum(counts, _MAX_REPEATS))
+        for owners, hashes in _ngrams(words.spellings):
+            ngrams = pa.array(hashes).dictionary_encode()
+            totals = _sum_by(ngrams.indices.to_numpy(), by_class[owners], len(ngrams.dictionary))
+            yield pa.record_batch([ngrams.dictionary, *totals.T], ["ngram", "clean", "toxic"])
 
 
 def _leaning_ngrams(examples: DataFrame, limit: int) -> np.ndarray:
     """The hashes of up to `limit` n-grams with the most evidence of leaning towards toxic texts."""
     sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    counted = map_chunks(examples, _count_ngrams, "ngram long, clean double, toxic double")
+    counted = examples.mapInArrow(_count_ngrams, "ngram long, clean double, toxic double")
     counts = stage(counted.groupBy("ngram").agg(*sums))
     all_clean, all_toxic = ((total or 0) + 1 for total in counts.agg(*sums).first())
     share = all_toxic / (all_clean + all_toxic)
@@ -171,19 +179,31 @@ def _leaning_ngrams(examples: DataFrame, limit: int) -> np.ndarray:
     return leaning.orderBy(-evidence, "ngram").limit(limit).toArrow()["ngram"].to_numpy()
 
 
+def _known_ngrams(vocabulary: np.ndarray, spellings: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """Per spelling: the places of its n-grams in the vocabulary, and how many it has in all."""
+    n_ngrams, known = np.zeros(len(spellings), np.int64), []
+    for owners, hashes in _ngrams(spellings):
+        n_ngrams += np.bincount(owners, minlength=len(spellings))
+        places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        known.append(np.stack([owners[places >= 0], places[places >= 0]]))
+    owners, places = np.hstack(known)
+    n_known = np.bincount(owners, minlength=len(spellings))
+    return arrays.to_lists(places[np.argsort(owners)], n_known), n_ngrams
+
+
 def _bags(vocabulary: np.ndarray, texts: pa.Array) -> Bags:
     words = plain_words(texts)
-    owners, hashes = _ngrams(words.spellings)
-    n_ngrams = words.total(np.bincount(owners, minlength=len(words.spellings))) + _PADDING
-
-    places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    owners, places = owners[places >= 0], places[places >= 0]
-    n_known = np.bincount(owners, minlength=len(words.spellings))
-    of_words = arrays.ranges(arrays.offsets_of(n_known)[words.codes], n_known[words.codes])
-    ngrams = places[np.argsort(owners)][of_words]
-    rows = np.repeat(words.rows, n_known[words.codes])
-    cells, counts = np.unique(rows << 32 | ngrams, return_counts=True)
-    return Bags(cells >> 32, cells.astype(np.int32), counts / n_ngrams[cells >> 32], len(texts))
+    known, per_spelling = _known_ngrams(vocabulary, words.spellings)
+    n_ngrams = words.total(per_spelling) + _PADDING
+
+    has_known = arrays.list_sizes(known)[words.codes] > 0
+    uses, repeats = np.unique((words.rows << 32 | words.codes)[has_known], return_counts=True)
+    ngrams = known.take(uses.astype(np.int32))
+    of_use = arrays.row_numbers(arrays.list_sizes(ngrams))
+    rows = uses[of_use] >> 32
+    cells, of_cell = np.unique(rows << 32 | ngrams.flatten().to_numpy(), return_inverse=True)
+    shares = np.bincount(of_cell, repeats[of_use]) / n_ngrams[cells >> 32]
+    return Bags(cells >> 32, cells.astype(np.int32), shares, len(texts))
 
 
 def _bag_per_text(vocabulary: np.ndarray, texts: pa.Array) -> pa.Array:

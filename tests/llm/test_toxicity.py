@@ -1,8 +1,11 @@
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gridtally.llm import toxicity
 from gridtally.llm.queries import toxicity_scores
 from gridtally.llm.toxicity import drop_toxic, fit_toxicity
 from gridtally.llm.training import bounded_sample
@@ -41,6 +44,26 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert first == second > 0.5
 
 
+def test_the_size_of_a_step_changes_no_score(model, monkeypatch):
+    texts = pa.array([*corpus.ODD_TEXTS[:-1], f"{prose(1)} {INSULTS[0]}", INSULTS[1] * 9])
+    whole = model._score_texts(texts)
+
+    monkeypatch.setattr(toxicity, "_CHARACTERS_PER_STEP", 5)
+
+    assert model._score_texts(texts) == whole
+
+
+def test_one_huge_word_is_scored_in_little_memory(model):
+    texts = pa.array([np.random.default_rng(0).bytes(2**22).hex()])
+
+    tracemalloc.start()
+    (score,) = model._score_texts(texts).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert 0 <= score <= 1 and peak < 25 * texts.nbytes
+
+
 def test_dropping_keeps_all_clean_rows_however_odd(spark, model):
     clean = [*ODD_ROWS, *UNKEYED_ROWS]
 
