@@ -7,11 +7,14 @@ partition, draws the very same pieces.
 
 No piece reaches across the start of a word. The lattice is therefore built and filtered once per
 distinct word of a chunk, and only the sampling is done for each occurrence. A long text is worked
-through in sections that no piece reaches across, which bounds the memory and changes no piece.
+through in sections that no piece reaches across, which bounds the memory and changes no piece. A
+long run without any such place, like a line of dashes, is filtered block after block.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm import arrays
-from gridtally.llm.text import (
-    CHUNK_BYTES,
-    byte_sizes,
-    code_points,
-    joined_bytes,
-    text_function,
-    text_slices,
-)
+from gridtally.llm.text import CHUNK_BYTES, byte_sizes, code_points, joined_bytes, text_function
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -40,6 +36,8 @@ _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _UTF8_CONTINUATIONS = slice(0x80, 0xC0)
 # In place of a piece id: a character to be spelt in byte pieces, and no edge at all.
 _IN_BYTES, _NO_PIECE = -2, -1
+# A run of more bytes than this is sampled on its own, in blocks of so many characters.
+_LONG_RUN_BYTES, _RUN_BLOCK = 512, 2**13
 
 
 class _Lattice(NamedTuple):
@@ -83,6 +81,7 @@ class PieceCodec:
         self.log_weights[list(self.spellings)] = weights
         self.log_weights[_IN_BYTES] = 2 * weights.min()
         self._steps, self._piece_at = _trie(self.spellings)
+        self._longest = max(map(len, self.spellings.values()))
         self._section_bytes = section_bytes
         self._is_inseparable = _inseparable_bytes(self.spellings)
 
@@ -128,32 +127,41 @@ class PieceCodec:
 
     def _encode(self, texts: pa.Array, seeds: pa.Array) -> pa.Array:
         prefixed = pc.binary_join_element_wise(self._prefix, texts, "")
-        sections, firsts = self._sections(pc.if_else(byte_sizes(texts) > 0, prefixed, ""))
+        sections, firsts, is_run = self._sections(pc.if_else(byte_sizes(texts) > 0, prefixed, ""))
         # Each section takes up its text's random stream at its own first character.
         rows = arrays.row_numbers(np.diff(firsts))
         starts = arrays.offsets_of(pc.utf8_length(sections).to_numpy())
         places = starts[:-1] - starts[firsts[rows]]
         streams = seeds.to_numpy().view(np.uint64)[rows] + _in_steps(places)
 
-        groups = text_slices(sections, self._section_bytes)
-        sampled = pa.concat_arrays([self._sample(sections[some], streams[some]) for some in groups])
+        alone = np.where(is_run, np.arange(len(sections)), -1)
+        together = arrays.offsets_of(byte_sizes(sections))[:-1] // self._section_bytes
+        groups = [*np.flatnonzero(arrays.is_run_start(alone, together)), len(sections)]
+        parts = []
+        for first, end in pairwise(groups):
+            sample = self._sample_run if is_run[first] else self._sample
+            parts.append(sample(sections[first:end], streams[first:end]))
+        sampled = pa.concat_arrays(parts)
         offsets = sampled.offsets.take(firsts)
         return pa.ListArray.from_arrays(offsets, sampled.values, mask=texts.is_null())
 
-    def _sections(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The sections of all texts, and where those of each text start and the last ones end."""
+    def _sections(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The sections of all texts, the offsets of each text's, and which ones are long runs."""
         content = joined_bytes(texts)
         text_starts = arrays.offsets_of(byte_sizes(texts))
-        cuts = []
-        for row in np.flatnonzero(np.diff(text_starts) > self._section_bytes):
-            text = np.frombuffer(content, np.uint8)[text_starts[row] : text_starts[row + 1]]
-            for start in range(self._section_bytes, len(text), self._section_bytes):
-                ahead = text[start - 1 : start + self._section_bytes]
-                free = np.flatnonzero(~self._is_inseparable[ahead[:-1], ahead[1:]])
-                cuts.extend(text_starts[row] + start + free[:1])
+        values = np.frombuffer(content, np.uint8)
+        is_tied = np.zeros(len(content) + 1, dtype=bool)
+        is_tied[1:-1] = self._is_inseparable[values[:-1], values[1:]]
+        is_tied[text_starts] = False
+        ties = is_tied.tobytes()
+
+        runs = list(_long_runs(ties))
+        by_size = (ties.find(0, at) for at in range(0, len(content), self._section_bytes))
+        cuts = np.setdiff1d(np.fromiter(chain(by_size, *runs), np.int64), text_starts)
         bounds = np.sort(np.append(text_starts, cuts)).astype(np.int32)
         sections = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
-        return sections, np.arange(len(text_starts)) + np.searchsorted(cuts, text_starts)
+        is_run = np.isin(bounds[:-1], [start for start, _ in runs]) & (np.diff(bounds) > 0)
+        return sections, np.arange(len(text_starts)) + np.searchsorted(cuts, text_starts), is_run
 
     def _sample(self, texts: pa.Array, streams: np.ndarray) -> pa.ListArray:
         """The ids of each text, drawn from the random stream that starts in the given state."""
@@ -181,6 +189,32 @@ class PieceCodec:
         offsets = arrays.offsets_of(n_ids)[np.searchsorted(ends, text_starts)]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
+    def _sample_run(self, run: pa.Array, stream: np.ndarray) -> pa.ListArray:
+        """Like `_sample`, for one long run, of whose lattice only a block is held at a time.
+
+        The draw at a position does not depend on the path after it. So the piece that would end
+        there is drawn while filtering, and the way back only follows these choices.
+        """
+        points, _ = code_points(run)
+        lengths, ending_at = np.zeros(len(points), np.uint16), np.zeros(len(points), np.int32)
+        log_masses = [0.0] * self._longest
+        for start in range(0, len(points), _RUN_BLOCK):
+            lead = min(start, self._longest - 1)
+            block = points[start - lead : start + _RUN_BLOCK]
+            pieces = self._fitting_pieces(block, np.array([0, len(block)]))[:, lead:]
+            paths, log_masses = _filter_in_turn(self.log_weights[pieces], log_masses)
+            mass = np.exp(paths - paths.max(axis=0)).cumsum(axis=0)
+            at = np.arange(pieces.shape[1])
+            drawn = (_draws(stream, start + at) >= mass / mass[-1]).sum(axis=0)
+            lengths[start + at], ending_at[start + at] = drawn + 1, pieces[drawn, at]
+
+        is_end, end = np.zeros(len(points), dtype=bool), len(points) - 1
+        while end >= 0:
+            is_end[end] = True
+            end -= lengths.item(end)
+        ids, _ = self._spell_out(ending_at[is_end], points[is_end])
+        return arrays.to_lists(ids, [len(ids)])
+
     def _fitting_pieces(self, points: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
         """Walk the trie from all positions at once, one character a step."""
         is_last = np.zeros(len(points), dtype=bool)
@@ -287,6 +321,29 @@ def _inseparable_bytes(spellings: dict[int, str]) -> np.ndarray:
     return is_inseparable
 
 
+def _long_runs(ties: bytes) -> Iterator[tuple[int, int]]:
+    """The start and end of each long run, given a 1 for every byte tied to the one before it."""
+    opening, end = b"\0" + b"\1" * _LONG_RUN_BYTES, 0
+    while (start := ties.find(opening, end)) >= 0:
+        end = ties.find(0, start + 1)
+        yield start, end
+
+
+def _filter_in_turn(log_weights: np.ndarray, before: list[float]) -> tuple[np.ndarray, list[float]]:
+    """The log weight of all paths that end in each piece of a block, and the next one's `before`.
+
+    `before` has the log masses at the last boundaries up to the block's start. With one position a
+    step, plain floats are many times faster than arrays.
+    """
+    masses = list(before)
+    for weights in log_weights.T.tolist():
+        paths = list(map(add, weights, reversed(masses)))
+        best = max(paths)
+        masses.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+    reaches, ends = np.indices(log_weights.shape, sparse=True)
+    return log_weights + np.take(masses, len(before) - 1 + ends - reaches), masses[-len(before) :]
+
+
 def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Words with the spaces before them: the distinct ones, and per word its code and its text."""
     content = joined_bytes(texts)
@@ -317,6 +374,11 @@ def _in_steps(positions: np.ndarray) -> np.ndarray:
     return positions.view(np.uint64) * arrays.GOLDEN
 
 
+def _draws(streams: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The random numbers, from 0 up to 1, that streams have at these positions."""
+    return (arrays.mix(streams + _in_steps(positions)) >> np.uint64(11)) * 2.0**-53
+
+
 def _sample_backward(
     lattice: _Lattice, stretches: np.ndarray, streams: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -325,7 +387,7 @@ def _sample_backward(
     starts = lattice.stretch_starts[stretches]
     at = starts + lattice.stretch_sizes[stretches] - 1
     while len(which):
-        draws = (arrays.mix(streams[which] + _in_steps(at)) >> np.uint64(11)) * 2.0**-53
+        draws = _draws(streams[which], at)
         lengths = np.zeros(len(which), np.int64)
         longer, length = np.flatnonzero(draws >= lattice.shares_so_far[0][at]), 1
         while len(longer):

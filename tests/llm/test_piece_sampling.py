@@ -8,6 +8,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridtally.llm import piece_sampling
 from gridtally.llm.piece_sampling import PieceCodec, decode_pieces, encode_pieces
 from gridtally.llm.queries import PIECE_MODEL, sampled_pieces
 from tests.llm import corpus
@@ -95,6 +96,32 @@ def test_a_long_text_needs_little_more_memory_than_its_pieces(codec, separator):
     assert codec._decode(ids) == texts.cast(pa.binary())
 
 
+@pytest.mark.parametrize(("run_bytes", "block"), [(1, 1), (3, 7), (40, 100)])
+def test_runs_get_the_same_pieces_block_by_block(codec, monkeypatch, run_bytes, block):
+    runs = ["", " " * 300, "=" * 200 + "ha" * 100, "so " + "о" * 150 + " 😀" + "-" * 99 + "7", None]
+    texts, seeds = pa.array([*runs, *corpus.ODD_TEXTS[:-2]]), pa.array(range(14))
+    whole = codec._encode(texts, seeds)
+    assert not codec._sections(texts.fill_null(""))[2].any()
+
+    monkeypatch.setattr(piece_sampling, "_LONG_RUN_BYTES", run_bytes)
+    monkeypatch.setattr(piece_sampling, "_RUN_BLOCK", block)
+
+    assert codec._sections(texts.fill_null(""))[2].sum() >= 4
+    assert codec._encode(texts, seeds) == whole
+
+
+def test_a_run_that_cannot_be_cut_is_never_held_as_one_lattice(codec):
+    texts = pa.array(["x" * 400_000])
+
+    tracemalloc.start()
+    ids = codec._encode(texts, pa.array([1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < 40 * texts.nbytes
+    assert codec._decode(ids) == texts.cast(pa.binary())
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.none() | st.text(st.sampled_from(" \nthe▁é") | st.characters(codec="utf-8"))))
 def test_any_texts_survive_the_round_trip(codec, texts):
