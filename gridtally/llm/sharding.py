@@ -2,12 +2,14 @@
 
 A record is hashed into a slot, and a small map gives each slot its shard. The map is stored in
 versions. When the data or the number of shards changes, it is edited and not drawn anew, so most
-records stay in their shard and only the slots that moved have to be fetched again.
+records stay in their shard and only the slots that moved have to be fetched again. Small slots share
+a file and a large one is cut into several, so that no task's work grows with a slot.
 
     <target>/map-000001.json     a version exists once its map does
     <target>/<data>/shard=<n>/   its Parquet files; the map names the folder
 """
 
+import math
 import uuid
 from dataclasses import asdict, dataclass, replace
 
@@ -18,10 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.llm import arrays
+from gridtally.operators.skew import groups_having, treat_hot_apart
 from gridtally.storage.filesystem import Folder
+from gridtally.storage.workspace import stage
 
 RECORD_OVERHEAD = 16
 _UNPLACED = -1
+# Files grow beyond the size asked for rather than beyond so many, which bounds their layout.
+_MAX_FULL_FILES = 2**19
 
 
 @dataclass(frozen=True)
@@ -42,10 +48,11 @@ class SlotMap:
         """The map before the first version."""
         return cls(0, 0, [_UNPLACED] * n_slots, [])
 
-    def slot(self, record_id: Column, text: Column) -> Column:
-        """The virtual slot of a record."""
+    def slot(self, record_id: Column, text: Column, *ties: Column) -> Column:
+        """The virtual slot of a record. `ties` that are not null tell repeated records apart."""
         n_slots = F.lit(len(self.shard_of_slot))
-        by_text, by_id = (F.pmod(F.xxhash64(*key), n_slots) for key in ([text], [text, record_id]))
+        keys = [text], [text, record_id, *ties]
+        by_text, by_id = (F.pmod(F.xxhash64(*key), n_slots) for key in keys)
         return F.when(by_text.isin(self.scattered), by_id).otherwise(by_text).cast("int")
 
     def rebalanced(self, slot_bytes: np.ndarray, n_shards: int, tolerance: float) -> "SlotMap":
@@ -100,33 +107,36 @@ class ShardStore:
         """Write all rows as the next version, by the last version's map as edited to fit them.
 
         A record's size is the UTF-8 bytes of its text, none for a null, plus `RECORD_OVERHEAD`.
-        `n_slots` is fixed by the first version; take at least a hundred per shard, and enough for
-        one task to sort a slot. A file holds whole slots, about `file_bytes` of them.
+        `n_slots` is fixed by the first version; take at least a hundred per shard. Each task writes
+        a file of about `file_bytes`.
 
         All rows are kept, with any ids, texts and other columns. Rows equal in id and text stay
-        side by side. An empty table gives a full map and empty shards.
+        side by side, unless they outweigh a file or a shard; their place in the input then stands
+        in for their id. An empty table gives a full map and empty shards.
         """
         earlier = self.slot_map() or SlotMap.blank(n_slots)
-        record_id, text = F.col(id_col), F.col(text_col).cast("string")
-        size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_OVERHEAD
-
-        def slotted(slot_map: SlotMap) -> DataFrame:
-            return docs.select(
-                slot_map.slot(record_id, text).alias("virtual_slot"),
-                size.alias("size"),
-                F.xxhash64(record_id, text).alias("order"),
-                F.struct("*").alias("record"),
-            )
-
-        slot_bytes, slot_rows = _slot_totals(slotted(earlier), earlier)
-        too_heavy = np.flatnonzero((slot_bytes * n_shards > slot_bytes.sum()) & (slot_rows > 1))
-        if len(too_heavy):
-            earlier = replace(earlier, scattered=sorted({*earlier.scattered, *too_heavy.tolist()}))
-            slot_bytes, slot_rows = _slot_totals(slotted(earlier), earlier)
+        keyed = docs.select(
+            F.col(id_col).alias("id"),
+            F.col(text_col).cast("string").alias("text"),
+            F.lit(None).cast("long").alias("copy"),
+            F.struct("*").alias("record"),
+        )
+        slot_bytes, slot_rows = _slot_totals(keyed, earlier)
+        share = slot_bytes.sum() / n_shards
+        file_bytes = max(file_bytes, math.ceil(slot_bytes.sum() / _MAX_FULL_FILES))
+
+        max_bytes = min(share, file_bytes)
+        is_crowded = slot_bytes > min(share, np.median(slot_bytes) + max_bytes)
+        crowded = np.flatnonzero(is_crowded & (slot_rows > 1))
+        if len(crowded):
+            keyed = _copies_numbered(keyed, earlier, crowded.tolist(), float(max_bytes))
+            too_heavy = crowded[slot_bytes[crowded] > share].tolist()
+            earlier = replace(earlier, scattered=sorted({*earlier.scattered, *too_heavy}))
+            slot_bytes, slot_rows = _slot_totals(keyed, earlier)
         slot_map = earlier.rebalanced(slot_bytes, n_shards, tolerance)
 
-        layout = _file_layout(slot_map, slot_bytes, slot_rows, file_bytes)
-        records = _in_file_order(slotted(slot_map), layout)
+        placed, n_files = _in_files(keyed, slot_map, slot_bytes, slot_rows, file_bytes)
+        records = _in_file_order(placed, n_files)
         data = f"data-{slot_map.version:06d}-{uuid.uuid4().hex}"
         records.write.partitionBy("shard").parquet(self._folder.child(data))
         self._folder.write_json(
@@ -160,30 +170,96 @@ def _map_name(version: int) -> str:
     return f"map-{version:06d}.json"
 
 
-def _slot_totals(slotted: DataFrame, slot_map: SlotMap) -> np.ndarray:
-    """The bytes and the rows of every slot."""
-    totals = np.zeros((2, len(slot_map.shard_of_slot)), np.int64)
-    for slot, *sums in slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
-        totals[:, slot] = sums
+def _slotted(keyed: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """Each `record` with its `virtual_slot`, its `size`, and a hash that is its `order` there."""
+    return keyed.select(
+        slot_map.slot(F.col("id"), F.col("text"), F.col("copy")).alias("virtual_slot"),
+        _size().alias("size"),
+        F.xxhash64("id", "text", "copy").alias("order"),
+        "record",
+    )
+
+
+def _size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
+
+
+def _slot_totals(keyed: DataFrame, slot_map: SlotMap) -> np.ndarray:
+    return _totals(_slotted(keyed, slot_map), "virtual_slot", len(slot_map.shard_of_slot))
+
+
+def _totals(slotted: DataFrame, key: str, n_keys: int) -> np.ndarray:
+    """The bytes and the rows of every slot, or of every segment."""
+    sums = slotted.groupBy(key).agg(F.sum("size"), F.count("*")).toArrow()
+    keys, *values = (column.to_numpy() for column in sums.columns)
+    totals = np.zeros((2, n_keys), np.int64)
+    totals[:, keys] = values
     return totals
 
 
+def _copies_numbered(
+    keyed: DataFrame, slot_map: SlotMap, crowded: list[int], max_bytes: float
+) -> DataFrame:
+    """Give a `copy` number to rows of `crowded` slots that are repeated beyond `max_bytes`.
+
+    The numbers are stored, so that every later pass and every retried task sees the same ones.
+    """
+    hashed = keyed.withColumn("content", F.xxhash64("id", "text"))
+    suspects = hashed.where(slot_map.slot(F.col("id"), F.col("text")).isin(crowded))
+    hot = groups_having(suspects, ["content"], (F.count("*") > 1) & (F.sum(_size()) > max_bytes))
+
+    def numbered(copies: DataFrame) -> DataFrame:
+        return stage(copies.withColumn("copy", F.monotonically_increasing_id()))
+
+    return treat_hot_apart(hashed, hot, lambda others: others, numbered).drop("content")
+
+
+def _in_files(
+    keyed: DataFrame,
+    slot_map: SlotMap,
+    slot_bytes: np.ndarray,
+    slot_rows: np.ndarray,
+    file_bytes: int,
+) -> tuple[DataFrame, int]:
+    """The slotted records with the columns of `_file_layout`, and the number of files.
+
+    A slot larger than a file is cut into segments, which are equal ranges of its `order`.
+    """
+    n_segments = np.maximum(-(-slot_bytes // file_bytes), 1)
+    firsts = arrays.offsets_of(n_segments)
+    slots = np.arange(len(n_segments), dtype=np.int32)
+    cuts = pa.table({"virtual_slot": slots, "first_segment": firsts[:-1], "n_segments": n_segments})
+    in_slot = F.shiftright((F.shiftright("order", 32) + 2**31) * F.col("n_segments"), 32)
+    segmented = _looked_up(_slotted(keyed, slot_map), cuts)
+    segmented = segmented.withColumn("segment", F.col("first_segment") + in_slot)
+
+    is_cut = firsts[-1] > len(slots)
+    totals = _totals(segmented, "segment", firsts[-1]) if is_cut else (slot_bytes, slot_rows)
+    layout = _file_layout(np.repeat(slot_map.shard_of_slot, n_segments), *totals, file_bytes)
+    return _looked_up(segmented, layout), layout["file"][-1].as_py() + 1
+
+
+def _looked_up(rows: DataFrame, table: pa.Table) -> DataFrame:
+    """Join on the table's first column. It has a row per slot, and up to `_MAX_FULL_FILES` more."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), table.column_names[0])
+
+
 def _file_layout(
-    slot_map: SlotMap, slot_bytes: np.ndarray, slot_rows: np.ndarray, file_bytes: int
+    shard_of: np.ndarray, n_bytes: np.ndarray, n_rows: np.ndarray, file_bytes: int
 ) -> pa.Table:
-    """Per slot: its shard, its file, and the position in the shard at which that file starts."""
-    slots = np.argsort(slot_map.shard_of_slot, kind="stable")
-    shards = np.take(slot_map.shard_of_slot, slots)
+    """Per segment: its shard, its file, and the position in the shard at which that file starts."""
+    segments = np.argsort(shard_of, kind="stable")
+    shards = shard_of[segments]
     shard_starts = np.searchsorted(shards, shards)
     bytes_before, rows_before = (
         offsets[:-1] - offsets[shard_starts]
-        for offsets in map(arrays.offsets_of, (slot_bytes[slots], slot_rows[slots]))
+        for offsets in map(arrays.offsets_of, (n_bytes[segments], n_rows[segments]))
     )
     starts_file = arrays.is_run_start(shards, bytes_before // file_bytes)
     files = np.cumsum(starts_file) - 1
     return pa.table(
         {
-            "virtual_slot": slots.astype(np.int32),
+            "segment": segments,
             "shard": shards.astype(np.int32),
             "file": files.astype(np.int32),
             "first_position": rows_before[starts_file][files],
@@ -191,11 +267,9 @@ def _file_layout(
     )
 
 
-def _in_file_order(slotted: DataFrame, layout: pa.Table) -> DataFrame:
+def _in_file_order(placed: DataFrame, n_files: int) -> DataFrame:
     """The records, shuffled once so that each task has one file, and numbered."""
-    # The layout has one row per slot, whatever the size of the data.
-    placed = slotted.join(F.broadcast(slotted.sparkSession.createDataFrame(layout)), "virtual_slot")
-    by_file = placed.repartitionById(layout["file"][-1].as_py() + 1, "file")
+    by_file = placed.repartitionById(n_files, "file")
     in_file = Window.partitionBy("shard", "file").orderBy("virtual_slot", "order")
     position = F.col("first_position") + F.row_number().over(in_file) - 1
     return by_file.select("record", "virtual_slot", "size", position.alias("position"), "shard")

@@ -2,6 +2,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from gridtally.llm.queries import balanced_shards
 from gridtally.llm.sharding import ShardStore, SlotMap
@@ -16,6 +18,10 @@ def assert_gapless(places):
     assert all(sorted(found) == list(range(len(found))) for found in positions.values())
 
 
+def bytes_per(key, store, version=None):
+    return [total for _, total in store.read(version).groupBy(key).agg(F.sum("size")).collect()]
+
+
 def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark, tmp_path):
     sample = corpus.sample_rows()
     rows = [*sample, *((5000 + n, prose(0, 300)) for n in range(500)), (-1, None), (-2, "é😀")]
@@ -34,6 +40,32 @@ def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark, tmp_pa
     assert_gapless((row["shard"], row["slot"]) for row in found.values())
 
 
+def test_a_slot_larger_than_a_file_is_cut_and_no_record_changes_its_place(spark, tmp_path):
+    docs = frame(spark, [(n, prose(n if n % 3 else 0, 20)) for n in range(3000)])
+    store = ShardStore(spark, tmp_path)
+
+    store.write(docs, 2, n_slots=64)
+    store.write(docs, 2, file_bytes=20_000)
+
+    whole, cut = (by_id(store.read(version).select("record.doc_id", "*")) for version in (1, 2))
+    assert cut == whole and len({cut[n]["shard"] for n in range(0, 3000, 3)}) == 1
+    assert max(bytes_per("virtual_slot", store)) > 150_000
+    assert max(bytes_per("_metadata.file_path", store)) < 2.2 * 20_000
+
+
+@pytest.mark.parametrize("repeated", [(7, prose(7, 20)), (None, None)])
+def test_one_row_repeated_beyond_a_shard_is_spread_over_all(spark, tmp_path, repeated):
+    rows = [*((n, prose(n, 5)) for n in range(2000)), *[repeated] * 1000]
+    store = ShardStore(spark, tmp_path)
+
+    store.write(frame(spark, rows), 10)
+
+    stored, loads = records(store.read()), bytes_per("shard", store)
+    assert Counter(tuple(row["record"].values())[:2] for row in stored) == Counter(rows)
+    assert len(loads) == 10 and max(loads) < 1.02 * min(loads)
+    assert_gapless((row["shard"], row["position"]) for row in stored)
+
+
 def test_one_more_shard_edits_the_stored_map_and_moves_few_records(spark, tmp_path):
     docs = frame(spark, [(n, prose(n, 5 + n % 40)) for n in range(3000)])
     store = ShardStore(spark, tmp_path / "shards[1]")
