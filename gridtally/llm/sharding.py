@@ -2,8 +2,8 @@
 
 A record is hashed into a slot, and a small map gives each slot its shard. The map is stored in
 versions. When the data or the number of shards changes, it is edited and not drawn anew, so most
-records stay in their shard and only the slots that moved have to be fetched again. Small slots share
-a file and a large one is cut into several, so that no task's work grows with a slot.
+records stay in their shard and only the slots that moved have to be fetched again. Small slots
+share a file and a large one is cut into several, so that no task's work grows with a slot.
 
     <target>/map-000001.json     a version exists once its map does
     <target>/<data>/shard=<n>/   its Parquet files; the map names the folder
