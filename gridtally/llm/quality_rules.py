@@ -1,11 +1,13 @@
 """Quality rules: two fixed ones, and an isolation forest (Liu et al., ICDM 2008) for the rest.
 
 Random splits of the rule statistics isolate an odd document in fewer steps than an ordinary one.
-The forest needs no labels; they only set the score from which a document is rejected.
+Forests grow without labels; these only choose the size of the trees and the score to reject from.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +15,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.text_statistics import COUNTS, feature_matrix, measure_documents
-from gridtally.llm.training import binary_labels, bounded_sample
+from gridtally.llm.training import binary_labels
+from gridtally.storage.workspace import stage
 
 _THRESHOLD_STEPS = 4096
+_HASH_RANGE = 2**40
 
 
 @dataclass(frozen=True)
-class IsolationForest:
-    """Complete binary trees, one per row of each array. Node i has the children 2i and 2i + 1.
+class IsolationTree:
+    """One entry per node, the root first. `lows` and `highs` span the rows that reached a node.
 
-    A branch that ends early has infinite thresholds below it, which lead on to a single leaf.
+    A node's children are `children` and `children + 1`. A leaf has 0 there, and in `further_splits`
+    the splits that its rows would still take.
     """
 
     features: np.ndarray
     thresholds: np.ndarray
-    path_lengths: np.ndarray
+    children: np.ndarray
+    further_splits: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def grow(cls, points: np.ndarray, random: np.random.Generator) -> "IsolationTree":
+        """Split one or more points at random, down to the height of a balanced tree."""
+        height = math.ceil(math.log2(len(points)))
+        reached, nodes = [(0, points)], []
+        while len(nodes) < len(reached):
+            depth, rows = reached[len(nodes)]
+            lows, highs = rows.min(axis=0), rows.max(axis=0)
+            varying = np.flatnonzero(lows < highs)
+            if depth == height or not len(varying):
+                nodes.append((0, np.inf, 0, _mean_depth(len(rows)), lows, highs))
+                continue
+            feature = random.choice(varying)
+            threshold = np.float64(random.uniform(lows[feature], highs[feature]))
+            nodes.append((feature, threshold, len(reached), 0.0, lows, highs))
+            is_above = rows[:, feature] > threshold
+            reached += [(depth + 1, rows[~is_above]), (depth + 1, rows[is_above])]
+        return cls(*map(np.array, zip(*nodes, strict=True)))
+
+    def path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """The splits expected to isolate each point, had it been among the rows of the tree.
+
+        A point beyond a node's rows widens the range that the split is drawn from, and a split in
+        the gap isolates it. So junk too rare for any sample does not pass for the edge of the rest.
+        """
+        lengths, ones = np.zeros(len(points)), np.ones(points.shape[1], points.dtype)
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), int)
+        not_isolated = np.ones(len(points))
+        while len(rows):
+            is_split = self.children[nodes] > 0
+            lengths[rows] += not_isolated * (is_split + self.further_splits[nodes])
+            rows, nodes, not_isolated = rows[is_split], nodes[is_split], not_isolated[is_split]
+            values = points.take(rows, axis=0)
+            lows, highs = self.lows.take(nodes, axis=0), self.highs.take(nodes, axis=0)
+            widths = np.maximum(highs, values) - np.minimum(lows, values)
+            gap_shares = (widths - (highs - lows)) / (widths + (widths == 0))
+            not_isolated *= 1 - (gap_shares @ ones) / ((widths > 0) @ ones)
+            is_above = points[rows, self.features[nodes]] > self.thresholds[nodes]
+            nodes = self.children[nodes] + is_above
+        return lengths
+
+
+@dataclass(frozen=True)
+class IsolationForest:
+    """Trees of one size, and the path length of an ordinary point in them."""
+
+    trees: Sequence[IsolationTree]
     usual_length: float
 
     @classmethod
@@ -35,41 +91,19 @@ class IsolationForest:
         """Grow each tree on `tree_rows` of the points, or on all if there are fewer."""
         random = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(points))
-        height = math.ceil(math.log2(max(tree_rows, 2)))
-        shape = n_trees, 2**height
-        forest = cls(
-            np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape), _mean_depth(tree_rows)
-        )
-        for tree in range(n_trees):
-            pending = [(1, 0, random.choice(points, tree_rows, replace=False))]
-            while pending:
-                node, depth, rows = pending.pop()
-                varying = np.flatnonzero((rows != rows[:1]).any(axis=0))
-                if depth == height or not len(varying):
-                    leaf = (node << height - depth) - 2**height
-                    forest.path_lengths[tree, leaf] = depth + _mean_depth(len(rows))
-                    continue
-                feature = random.choice(varying)
-                threshold = random.uniform(rows[:, feature].min(), rows[:, feature].max())
-                forest.features[tree, node], forest.thresholds[tree, node] = feature, threshold
-                is_above = rows[:, feature] > threshold
-                pending.append((2 * node, depth + 1, rows[~is_above]))
-                pending.append((2 * node + 1, depth + 1, rows[is_above]))
-        return forest
+        if tree_rows < 2:
+            return cls([], 0.0)
+        samples = (random.choice(points, tree_rows, replace=False) for _ in range(n_trees))
+        trees = [IsolationTree.grow(rows.astype(np.float32), random) for rows in samples]
+        return cls(trees, _mean_depth(tree_rows))
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
-        """Near 1 for a point that is isolated at once, 0.5 or less for an ordinary one."""
-        n_trees, n_leaves = self.path_lengths.shape
-        if not self.usual_length:
+        """Near 1 for a point that is isolated at once, about 0.5 or less for an ordinary one."""
+        if not self.trees:
             return np.full(len(points), 0.5)
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for tree in range(n_trees):
-            nodes = np.ones(len(points), int)
-            for _ in range(n_leaves.bit_length() - 1):
-                values = points[rows, self.features[tree][nodes]]
-                nodes = 2 * nodes + (values > self.thresholds[tree][nodes])
-            total += self.path_lengths[tree][nodes - n_leaves]
-        return 2 ** (-total / n_trees / self.usual_length)
+        points = points.astype(np.float32)
+        total = sum(tree.path_lengths(points) for tree in self.trees)
+        return 2 ** (-total / len(self.trees) / self.usual_length)
 
     def score(self, features: Column | str) -> Column:
         """`anomaly_scores` for a column of the `features` of `text_statistics`."""
@@ -90,7 +124,7 @@ def apply_quality_rules(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     n_trees: int = 256,
-    tree_rows: int = 32,
+    tree_sizes: Sequence[int] = (32, 256, 4096),
     seed: int = 0,
 ) -> DataFrame:
     """Judge each row: its id, the five `COUNTS`, `base_failed`, `kept` and `anomaly_score`.
@@ -99,22 +133,26 @@ def apply_quality_rules(
     over `max_repeat_percent` of its words in repeated windows. Any other is kept if its score is
     at most the threshold that `calibrate_threshold` finds, which is returned as `threshold`.
 
-    The trees grow on `n_trees * tree_rows` rows, drawn by hash from all that pass the base rules.
-    Small trees keep a large cluster of similar junk from passing for ordinary. Equal texts get
-    equal verdicts, and repeated rows and rows without an id are each returned. Texts of any length
-    are measured whole. Null labels and other columns are ignored; an empty table gives no rows.
+    One forest grows for each of `tree_sizes`, the rows per tree, and the first with the fewest
+    errors on all labelled rows judges. Small trees keep a large cluster of similar junk from
+    passing for ordinary; large ones tell rare junk from rare good texts. The rows are drawn from
+    the distinct statistics of all texts that pass the base rules, so copies cannot fill a tree.
+
+    Equal texts get equal verdicts, and repeated rows and rows without an id are each returned.
+    Texts of any length are measured whole. Null labels and other columns are ignored; an empty
+    table gives no rows.
     """
     repeats_too_much = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = measure_documents(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < min_words) | repeats_too_much
     )
     passed = measured.where("NOT base_failed").select("id", "features")
-    sample = bounded_sample(passed, passed.count(), n_trees * tree_rows, seed).toArrow()
-    points = feature_matrix(sample["features"].combine_chunks())
-    score = IsolationForest.grow(points, n_trees, tree_rows, seed).score("features")
+    points = _distinct_points(passed, n_trees * max(tree_sizes), seed)
+    sizes = dict.fromkeys(min(size, len(points)) for size in tree_sizes)
+    forests = [IsolationForest.grow(points, n_trees, size, seed) for size in sizes]
 
     labelled = passed.join(binary_labels(labels, id_col, label_col), "id")
-    threshold = calibrate_threshold(labelled.select(score.alias("score"), "label"))
+    score, threshold = _best_score(labelled, [forest.score("features") for forest in forests])
     return measured.withColumn("anomaly_score", score).select(
         F.col("id").alias(id_col),
         *COUNTS,
@@ -143,6 +181,29 @@ def calibrate_threshold(labelled: DataFrame) -> float:
     return float(best[len(best) // 2] / _THRESHOLD_STEPS)
 
 
+def _distinct_points(measured: DataFrame, n_points: int, seed: int) -> np.ndarray:
+    """About `n_points` of the distinct `features`, or all if fewer, drawn and ordered by hash."""
+    distinct = stage(measured.select("features").distinct())
+    hashed = distinct.withColumn("hash", F.xxhash64(F.lit(seed), "features"))
+    share = n_points / max(distinct.count(), 1)
+    drawn = hashed.where(F.pmod("hash", F.lit(_HASH_RANGE)) < share * _HASH_RANGE).toArrow()
+    return feature_matrix(drawn.sort_by("hash")["features"].combine_chunks())
+
+
+def _best_score(labelled: DataFrame, scores: Sequence[Column]) -> tuple[Column, float]:
+    """The first of the scores that goes against the fewest labels, and its threshold."""
+    scored = stage(labelled.select(F.array(*scores).alias("scores"), "label"))
+    outcomes = []
+    for place in range(len(scores)):
+        rows = scored.select(F.col("scores")[place].alias("score"), "label")
+        threshold = calibrate_threshold(rows)
+        n_errors = rows.where((F.col("score") <= threshold) != (F.col("label") == 1)).count()
+        outcomes.append((n_errors, place, threshold))
+    _, place, threshold = min(outcomes)
+    return scores[place], threshold
+
+
+@cache
 def _mean_depth(n_rows: int) -> float:
     """The splits that it takes on average to isolate one of `n_rows` points."""
     return 2 * sum(1 / rank for rank in range(2, n_rows + 1))

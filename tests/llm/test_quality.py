@@ -68,6 +68,30 @@ def test_a_far_point_is_isolated_soonest():
     assert scores.argmax() == 0 and scores[0] > 0.8 and np.median(scores) < 0.5
 
 
+def test_a_point_unlike_any_that_the_trees_saw_is_isolated_soonest():
+    points = np.random.default_rng(0).random((500, 3)) * [1, 1, 0]
+    forest = IsolationForest.grow(points, 100, 256, seed=0)
+
+    unseen = forest.anomaly_scores(np.array([[0.5, 0.5, 1], [0.5, 30, 0]]))
+
+    assert unseen.min() > forest.anomaly_scores(points).max()
+
+
+@pytest.mark.parametrize(("n_junk", "n_copies"), [(50, 0), (10, 0), (10, 20_000)])
+def test_rare_junk_is_rejected_even_beside_a_large_group_of_copies(spark, n_junk, n_copies):
+    # The corrupted texts are made up for the test.
+    texts = [corpus.prose(n, 20 + n % 400) for n in range(10_000)]
+    texts = [text.replace(" ", ", ", n % 3) for n, text in enumerate(texts)]
+    texts[:n_junk] = [corpus.prose(n, 200 + n).replace("a", "#") for n in range(n_junk)]
+    docs = frame(spark, [*enumerate(texts + texts[:1] * n_copies)])
+    labels = frame(spark, [(n, int(n >= n_junk), 0) for n in range(0, len(texts), 2)], "labels")
+
+    rejected = set(by_id(apply_quality_rules(docs, labels).where("NOT kept AND NOT base_failed")))
+
+    junk = {*range(n_junk), *range(len(texts), len(texts) + n_copies)}
+    assert len(junk - rejected) == 0 and len(rejected - junk) <= 3
+
+
 def test_the_threshold_lies_amid_those_with_the_fewest_errors(spark):
     rows = [(0.25, 1), (0.3, 0), (0.4, 1), (0.5, 1), (0.75, 0), (0.8, 0)]
 
