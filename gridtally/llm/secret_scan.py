@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.text import text_function
 
+MIN_RUN_LENGTH = 20
+
 
 class Shape(NamedTuple):
     """A pattern whose last group is a secret, if that has at least `min_length` characters."""
@@ -33,17 +35,27 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """Characters that secrets are written in, and the entropy of a suspicious window of them."""
+    """Characters that secrets are written in, and the entropy of a suspicious window of them.
+
+    A run that is wholly the pattern `narrower` is left to the class of that smaller alphabet.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    narrower: str = ""
 
     @property
     def run(self) -> str:
         """The pattern of a candidate."""
-        return f"[{self.characters}]{{{self.window},}}"
+        return f"[{self.characters}]{{{min(self.window, MIN_RUN_LENGTH)},}}"
+
+    def fitted(self, length: int) -> "CharacterClass":
+        """A run shorter than the window is judged whole, by the same share of its possible bits."""
+        if length >= self.window:
+            return self
+        return self._replace(window=length, min_bits=self.min_bits * math.log(length, self.window))
 
 
 class Span(NamedTuple):
@@ -68,13 +80,16 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", 24, 3.0),
     CharacterClass("entropy_base36", "A-Z0-9", 20, 3.5),
+    CharacterClass("entropy_base36_lower", "a-z0-9", 20, 3.4, narrower="[0-9a-f]+"),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 3.95),
 )
 
 # A candidate is harmless if one of these patterns is found in it.
 ALLOW_LIST = (
-    # Names, paths and numbers: nothing but words, digits and separators.
-    r"^(?:[A-Za-z][a-z]{2,}|(?<![A-Za-z0-9])(?:[A-Z]+(?![a-z])|[A-Za-z]{1,2})|[0-9+/_-])++$",
+    # Names, paths and numbers: nothing but words, digits and separators. Small letters with
+    # several groups of digits and no separator are not a name, as many random keys read like that.
+    r"^(?![a-z]*+(?:[0-9]++[a-z]*+){2,}+$)"
+    r"(?:[A-Za-z][a-z]{2,}|(?<![A-Za-z0-9])(?:[A-Z]+(?![a-z])|[A-Za-z]{1,2})|[0-9+/_-])++$",
     # Placeholders and alphabets.
     r"(?i:example|placeholder|changeme|dummy|abcdefgh|01234567|12345678)",
     # UUIDs, and the integrity hashes of packages.
@@ -135,8 +150,10 @@ class SecretScanner:
     def _random_looking(self, text: str) -> Iterator[Span]:
         for alphabet in self.character_classes:
             for run in re.finditer(alphabet.run, text):
+                if re.fullmatch(alphabet.narrower, run[0]):
+                    continue
                 if not any(re.search(allowed, run[0]) for allowed in self.allow_list):
-                    for start, end in _high_entropy_stretches(run[0], alphabet):
+                    for start, end in _high_entropy_stretches(run[0], alphabet.fitted(len(run[0]))):
                         yield Span(alphabet.kind, run.start() + start, run.start() + end)
 
     def _blank(self, text: str, marker: str) -> str:

@@ -1,7 +1,9 @@
 import hashlib
 import math
+import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
 from hypothesis import given
@@ -82,6 +84,24 @@ def test_entropy_finds_unnamed_secrets_even_inside_a_dull_run(spark):
     assert found[2]["secrets"][0] == {"kind": "entropy_hex", "start": 0, "end": 40}
 
 
+@pytest.mark.parametrize("letters", [ascii_lowercase, ascii_letters], ids=["small", "mixed"])
+@pytest.mark.parametrize("length", [20, 23, 24, 32])
+def test_random_keys_from_twenty_characters_on_are_blanked(letters, length):
+    # The keys are made up for the test.
+    keys = ["".join(random.Random(n).choices(letters + digits, k=length)) for n in range(1000)]
+
+    blanked = [SecretScanner()._blank(f"use {key} here", "_") for key in keys]
+
+    assert blanked.count("use _ here") >= 960
+
+
+def test_long_words_names_and_numbers_are_not_blanked():
+    text = "donaudampfschifffahrtskapitaen quarterlybudgetwork2024 QuickBrownFoxJumpsOver"
+    text += " 9081726354019283746509 backup_2024_q3_final_v2"
+
+    assert SecretScanner()._blank(text, "_") == text
+
+
 def test_the_allow_list_suppresses_entropy_but_never_a_shape(spark):
     harmless = [
         "7c9e6679-7425-40de-944b-e07fc1f90ae7",
