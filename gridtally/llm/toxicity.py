@@ -83,15 +83,14 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_rows_per_class: int = 5000,
-    vocabulary_size: int = 4096,
     dimensions: int = 16,
     epochs: int = 300,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most `max_rows_per_class` labelled rows of each class.
 
-    Spark picks the rows by hash, counts their n-grams and builds their bags. Only the bags, of at
-    most `vocabulary_size` entries each, are collected, and weighted back to the classes' true
+    Spark picks the rows by hash, counts their n-grams and builds their bags. Only the bags, of all
+    n-grams that lean towards toxic texts, are collected, and weighted back to the classes' true
     shares. Labels other than 0 and 1, or without a document, are ignored, and equal texts with
     equal labels count once. With no labelled row at all, the model finds nothing toxic.
     """
@@ -105,7 +104,7 @@ def fit_toxicity(
     picked = texts.join(F.broadcast(clean.union(toxic)), "id").drop("id")
     examples = stage(spread(picked.distinct(), "text"))
 
-    vocabulary = _leaning_ngrams(examples, vocabulary_size)
+    vocabulary = _leaning_ngrams(examples)
     bags, targets = _collect_bags(examples, vocabulary)
     class_weights = [max(size / max_rows_per_class, 1) for size in class_sizes.values()]
     model = ToxicityModel(
@@ -161,8 +160,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([ngrams.dictionary, *totals.T], ["ngram", "clean", "toxic"])
 
 
-def _leaning_ngrams(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of up to `limit` n-grams with the most evidence of leaning towards toxic texts."""
+def _leaning_ngrams(examples: DataFrame) -> np.ndarray:
+    """The hashes of all n-grams that lean towards toxic texts, by falling evidence."""
     sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     counted = examples.mapInArrow(_count_ngrams, "ngram long, clean double, toxic double")
     counts = stage(counted.groupBy("ngram").agg(*sums))
@@ -176,7 +175,8 @@ def _leaning_ngrams(examples: DataFrame, limit: int) -> np.ndarray:
     )
     ratio = (toxic / share + 2) / (clean / (1 - share) + 2)
     leaning = counts.where((ratio >= _MIN_RATIO) & (evidence >= _MIN_EVIDENCE))
-    return leaning.orderBy(-evidence, "ngram").limit(limit).toArrow()["ngram"].to_numpy()
+    found = leaning.select("ngram", evidence.alias("evidence")).toArrow()
+    return found.sort_by([("evidence", "descending"), ("ngram", "ascending")])["ngram"].to_numpy()
 
 
 def _known_ngrams(vocabulary: np.ndarray, spellings: pa.Array) -> tuple[pa.ListArray, np.ndarray]:

@@ -1,5 +1,7 @@
+import random
 import tracemalloc
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,21 @@ def test_unseen_misspellings_share_the_vectors_of_the_insult(spark, model):
     assert [scores[n]["score"] > 0.5 for n in range(5)] == [True, True, True, True, False]
 
 
+def test_every_one_of_hundreds_of_insults_is_learned(spark):
+    # The insults are made up for the test.
+    insults = ["".join(random.Random(n).choices(ascii_lowercase, k=10)) for n in range(400)]
+    uses = insults[:200] * 5 + insults[200:] * 4
+    toxic = [prose(n, 10) + f" {insult}" * 3 for n, insult in enumerate(uses)]
+    texts = [*toxic, *(prose(n) for n in range(2000, 3600))]
+    labels = frame(spark, [(n, 1, int(n < len(toxic))) for n in range(len(texts))], "labels")
+    unseen = [(n, prose(4000 + n, 10) + f" {insult}" * 3) for n, insult in enumerate(insults)]
+
+    model = fit_toxicity(frame(spark, [*enumerate(texts)]), labels)
+
+    assert drop_toxic(frame(spark, unseen), model).count() == 0
+    assert drop_toxic(frame(spark, UNKEYED_ROWS), model).count() == len(UNKEYED_ROWS)
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     calm, tirade = prose(1, 200_000), " quabbrock " * 10_000
     docs = frame(spark, [(0, calm + tirade), (1, tirade + calm)])
