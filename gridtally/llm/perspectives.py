@@ -50,7 +50,8 @@ def rotate_perspectives(
 
     A conversation is the single part 0 unless it has over `max_messages` messages; a longer one is
     cut into parts of that many, without ever being gathered in one task. Every participant gets
-    every part.
+    every part. The system messages that open a conversation are repeated, not learned, at the start
+    of each later part, on top of its own messages; together they must fit a task.
 
     Messages are ordered by turn, ties by speaker and text, nulls first. A row that repeats another
     in all four columns is rendered once. System speakers keep their role, and a null speaker is
@@ -69,7 +70,9 @@ def rotate_perspectives(
         ).alias("message"),
     )
     long = hot_groups(messages, ["conversation"], max_messages)
-    views = treat_hot_apart(messages, long, _whole, lambda rows: _in_parts(rows, max_messages))
+    views = treat_hot_apart(
+        messages, long, _whole, lambda rows: _in_parts(rows, system_speakers, max_messages)
+    )
     views = views.where(F.col("perspective").isNotNull())
     views = views.where(~F.col("perspective").isin(*system_speakers))
     return _render(views, system_speakers, template).select(
@@ -92,11 +95,20 @@ def _whole(messages: DataFrame) -> DataFrame:
     return _gathered(messages, "conversation").select("conversation", part, "messages", speaker)
 
 
-def _in_parts(messages: DataFrame, max_messages: int) -> DataFrame:
+def _in_parts(messages: DataFrame, system_speakers: Sequence[str], max_messages: int) -> DataFrame:
     numbered = number_rows(messages.distinct(), "conversation", "message")
-    firsts = numbered.groupBy("conversation").agg(F.min("row_no").alias("first_no"))
+    is_system = F.col("message.speaker").isin(*system_speakers).eqNullSafe(True)
+    firsts = numbered.groupBy("conversation").agg(
+        F.min("row_no").alias("first_no"),
+        F.min(F.when(~is_system, F.col("row_no"))).alias("first_spoken_no"),
+    )
+    placed = join_back(numbered, firsts, ["conversation"])
+    openings = _gathered(placed.where(is_system).where("row_no < first_spoken_no"), "conversation")
+    openings = openings.withColumnRenamed("messages", "opening")
     part = F.expr(f"(row_no - first_no) div {max_messages:d}").alias("part")
-    parts = _gathered(join_back(numbered, firsts, ["conversation"]), "conversation", part)
+    parts = join_back(_gathered(placed, "conversation", part), openings, ["conversation"], "left")
+    earlier = F.filter(F.coalesce("opening", F.array()), lambda one: one < F.col("messages")[0])
+    parts = parts.select("conversation", "part", F.concat(earlier, "messages").alias("messages"))
     speakers = numbered.select("conversation", F.col("message.speaker").alias("perspective"))
     return parts.join(speakers.distinct(), "conversation")
 

@@ -2,22 +2,29 @@
 
 CHAT_PERSPECTIVES_SQL = r"""
 WITH messages AS (
-    SELECT *, (row_number() OVER in_order - 1) AS place
+    SELECT *, (row_number() OVER in_order - 1) AS place,
+        bool_and(speaker IS NOT DISTINCT FROM 'system') OVER in_order AS is_opening
     FROM (SELECT DISTINCT conv_id, turn, role AS speaker, coalesce(text, '') AS content
           FROM conversations)
     WINDOW in_order AS (
         PARTITION BY conv_id ORDER BY turn NULLS FIRST, speaker NULLS FIRST, content)
+), parted AS (
+    SELECT *, place // 1000 AS part FROM messages
+    UNION ALL
+    SELECT m.*, head.place // 1000
+    FROM messages m JOIN messages head ON m.conv_id IS NOT DISTINCT FROM head.conv_id
+    WHERE m.is_opening AND head.place % 1000 = 0 AND m.place < head.place
 ), participants AS (
     SELECT DISTINCT conv_id, speaker AS perspective FROM messages WHERE speaker <> 'system'
 ), recast AS (
-    SELECT m.conv_id, perspective, place // 1000 AS part, place, turn,
+    SELECT m.conv_id, perspective, part, place, turn,
         CASE speaker WHEN perspective THEN 'assistant' WHEN 'system' THEN 'system' ELSE 'user' END
             AS role,
         CASE role WHEN 'user' THEN regexp_replace(coalesce(speaker, 'unknown'), '\s', '_', 'g') END
             AS name,
         content || '<|im_end|>' AS body,
         concat('<|im_start|>', role, ' name=' || name, chr(10), body, chr(10)) AS block
-    FROM messages m JOIN participants p ON m.conv_id IS NOT DISTINCT FROM p.conv_id
+    FROM parted m JOIN participants p ON m.conv_id IS NOT DISTINCT FROM p.conv_id
 ), placed AS (
     SELECT *, (sum(length(block)) OVER in_part - 1)::INTEGER AS stop,
         (stop - length(body))::INTEGER AS start

@@ -63,6 +63,26 @@ def test_sample_odd_and_overlong_conversations_match_the_statement(spark, tmp_pa
     assert not any(node in plan_of(views) for node in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
+def test_every_part_starts_with_the_opening_system_messages(spark):
+    # The chat turns are made up for the test.
+    rules = {0: "Be brief.", 1: "Be kind.", 7: "Bo is typing."}
+    turns = [(1, n, "system" if n in rules else "al", rules.get(n, "Hi")) for n in range(2002)]
+    database = duckdb.connect()
+    database.register("conversations", corpus.table(turns, "conversations"))
+    expected = database.sql(CHAT_PERSPECTIVES_SQL).order("part").to_arrow_table().to_pylist()
+
+    views = records(rotate_perspectives(frame(spark, turns, "conversations")))
+    views.sort(key=lambda view: view["part"])
+
+    assert [[one["turn"] for one in view["messages"]] for view in views] == [
+        [*range(1000)],
+        [0, 1, *range(1000, 2000)],
+        [0, 1, 2000, 2001],
+    ]
+    assert [one["learned"] for one in views[2]["messages"]] == [False, False, True, True]
+    assert views == expected
+
+
 def test_ties_nulls_and_repeats_have_a_fixed_order(spark):
     views = records(rotate_perspectives(frame(spark, ODD_TURNS[:7], "conversations")))
     (view,) = (view for view in views if view["perspective"] == "bo")
