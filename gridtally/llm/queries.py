@@ -16,7 +16,7 @@ from gridtally.llm.perspectives import rotate_perspectives
 from gridtally.llm.piece_sampling import PieceCodec
 from gridtally.llm.quality_classifier import score_quality
 from gridtally.llm.quality_rules import apply_quality_rules
-from gridtally.llm.secret_scan import SHAPES, find_secrets
+from gridtally.llm.secret_scan import SHAPES, SecretScanner, find_secrets
 from gridtally.llm.sharding import ShardStore
 from gridtally.llm.token_files import TokenFiles
 from gridtally.llm.toxicity import ToxicityModel, fit_toxicity
@@ -114,8 +114,12 @@ def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the secrets of each known shape, a digest of their spans, and all spans."""
-    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Per document: the secrets of each known shape, a digest of their spans, and all spans.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(documents, SecretScanner(whole_matches=True))
     kinds = [shape.kind for shape in SHAPES]
     return found.select(
         "doc_id",

@@ -102,11 +102,16 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """What counts as a secret. The allow list applies to entropy only, never to a shape."""
+    """What counts as a secret. The allow list applies to entropy only, never to a shape.
+
+    The span of a shape is its secret alone, or with `whole_matches` all that the pattern matched,
+    such as an assignment from its keyword on.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     character_classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: Column | str) -> Column:
         """An array of (`kind`, `start`, `end`), by start and then in the order of the kinds.
@@ -143,9 +148,9 @@ class SecretScanner:
     def _shaped(self, text: str) -> Iterator[Span]:
         for kind, pattern, min_length in self.shapes:
             for match in re.finditer(pattern, text, re.ASCII):
-                start, end = match.span(match.re.groups)
-                if end - start >= min_length:
-                    yield Span(kind, start, end)
+                secret = match.re.groups
+                if match.end(secret) - match.start(secret) >= min_length:
+                    yield Span(kind, *match.span(0 if self.whole_matches else secret))
 
     def _random_looking(self, text: str) -> Iterator[Span]:
         for alphabet in self.character_classes:

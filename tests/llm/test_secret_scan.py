@@ -42,7 +42,7 @@ def shapes_in(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,7 +55,7 @@ def test_known_shapes_match_a_plain_search(spark, tmp_path):
 
     found = by_id(secret_spans(spark, corpus.write_corpus(tmp_path, documents=[*enumerate(texts)])))
 
-    assert found[0]["spans"].startswith("assign:13:53,hex:13:53,entropy_hex:13:53,assign:67:87,acc")
+    assert found[0]["spans"].startswith("assign:4:53,hex:13:53,entropy_hex:13:53,assign:59:87,acc")
     for doc_id, text in enumerate(texts):
         row, expected = found[doc_id], shapes_in(text)
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
@@ -64,6 +64,16 @@ def test_known_shapes_match_a_plain_search(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
+def test_a_reported_assignment_starts_at_its_keyword_but_is_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    documents = [(0, "é my_password = 'hunter2222'"), (1, "password = 'hunter2'")]
+
+    found = by_id(secret_spans(spark, corpus.write_corpus(tmp_path, documents=documents)))
+
+    assert [found[doc_id]["spans"] for doc_id in (0, 1)] == ["assign:5:27", ""]
+    assert found[0]["base_sha256"] == hashlib.sha256(b"assign:5:27").hexdigest()
+
+
 @given(st.text("abcde", max_size=40), st.integers(1, 12))
 def test_incremental_entropy_equals_counting_each_window(text, window):
     def entropy(part):
