@@ -1,11 +1,12 @@
 """Which rows count as readings, and which of several deliveries of an hour stands."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.validity import has_fields
+from gridtally.operators.skew import aggregate_in_portions
 
 # No statistic can use a row that lacks one of these.
 CORE_FIELDS = ("ts", "ci_direct", "cfe_pct")
@@ -29,15 +30,30 @@ def greatest_per_key(
 
     This is an aggregate rather than a window, so copies collapse before they are shuffled.
     """
-    greatest = F.max(F.struct(*order)).alias("greatest")
+    return rows.groupBy(*keys).agg(*_greatest(order, extras)).select(*keys, "greatest.*", *extras)
+
+
+def greatest_in_portions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column
+) -> DataFrame:
+    """Like `greatest_per_key`, for a large table in which most keys occur once.
+
+    Calling this counts the rows. The result comes in portions of bounded size, which also bounds
+    whatever runs in the same tasks, such as the sort for a top list.
+    """
+    found = aggregate_in_portions(rows, keys, *_greatest(order, extras))
+    return found.select(*keys, "greatest.*", *extras)
+
+
+def _greatest(order: Sequence[str], extras: Mapping[str, Column]) -> list[Column]:
     named = [aggregate.alias(name) for name, aggregate in extras.items()]
-    return rows.groupBy(*keys).agg(greatest, *named).select(*keys, "greatest.*", *extras)
+    return [F.max(F.struct(*order)).alias("greatest"), *named]
 
 
 def current_readings(landed: DataFrame, *scope: str, **extras: Column) -> DataFrame:
     """One reading per zone and time (within `scope`): the usable one that landed last."""
     rows = usable(landed, *scope, "zone_id")
-    return greatest_per_key(rows, [*scope, "zone_id", "ts"], DELIVERY_ORDER, **extras)
+    return greatest_in_portions(rows, [*scope, "zone_id", "ts"], DELIVERY_ORDER, **extras)
 
 
 def current_messages(feed: DataFrame, **extras: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Decisions that depend on how large something really is."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 48 * 2**20
 MAX_GROUP_ROWS = 1_000_000
+PORTION_ROWS = 500_000
 
 _BYTES_PER_CELL = 16
+_KEY_BUCKETS = 4096
 _WRITE_SALTS = 16
 
 
@@ -95,6 +98,32 @@ def treat_hot_apart(
     return ordinary(others).unionByName(distributed(members))
 
 
+def aggregate_in_portions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by keys that seldom repeat, in tasks of about `PORTION_ROWS` rows at most.
+
+    Combining such rows before the shuffle saves nothing and holds a whole input split in memory,
+    and adaptive execution sizes the tasks after it by compressed bytes. So the rows are counted,
+    now, and shuffled as they are into as many tasks as they need. The count goes by hash bucket
+    and thereby finds the keys too frequent for one task, whose copies are still combined first.
+    """
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    if n_rows <= PORTION_ROWS:
+        return aggregated(rows)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_rows / PORTION_ROWS), n_cores)
+    hot = [number for number, size in sizes.items() if size > n_rows / _KEY_BUCKETS + PORTION_ROWS]
+    if not hot:
+        return aggregated(rows.repartition(n_tasks, *keys))
+    others = rows.where(~bucket.isin(hot)).repartition(n_tasks, *keys)
+    return aggregated(others).unionByName(aggregated(rows.where(bucket.isin(hot))))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by key for a step that costs far more than the size of its input suggests.
 

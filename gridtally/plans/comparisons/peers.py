@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.calendar import month_label, month_number
 from gridtally.functions.paths import country_code
 from gridtally.operators import stats
-from gridtally.operators.readings import DELIVERY_ORDER, greatest_per_key, usable
+from gridtally.operators.readings import DELIVERY_ORDER, greatest_in_portions, usable
 from gridtally.operators.skew import join_back
 from gridtally.plans.reports.monthly import DEFAULT_COUNTRY
 from gridtally.sources.warehouse import READINGS
@@ -24,7 +24,7 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
     of its like and does not swallow the digits of its peers.
     """
     rows = usable(landed, "country", "zone_id")
-    readings = greatest_per_key(rows, ["country", "ts", "zone_id"], DELIVERY_ORDER).withColumn(
+    readings = greatest_in_portions(rows, ["country", "ts", "zone_id"], DELIVERY_ORDER).withColumn(
         "magnitude", F.expr(f"floor(log({_MAGNITUDE_STEP}, 1 + abs(ci_direct)))")
     )
     # Of the zones with the lowest and with the highest value, the first and the last.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.validity import finite_or_null
-from gridtally.operators.readings import DELIVERY_ORDER, STRICT_FIELDS, greatest_per_key, usable
+from gridtally.operators.readings import DELIVERY_ORDER, STRICT_FIELDS, greatest_in_portions, usable
 from gridtally.operators.skew import lookup_side
 from gridtally.plans.models import scale
 from gridtally.plans.quality.files import plausibility_rules
@@ -47,7 +47,7 @@ def score_hours(landed: DataFrame, review_score: float = REVIEW_SCORE) -> DataFr
     zone at all has a sound hour with those; the hour then needs review.
     """
     rows = usable(landed, "zone_id").withColumns({x: finite_or_null(x) for x in STRICT_FIELDS})
-    current = greatest_per_key(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, *STRICT_FIELDS])
+    current = greatest_in_portions(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, *STRICT_FIELDS])
     readings = stage(current.select("zone_id", "ts", *MEASURE_NAMES))
 
     typical = (scale.typical_size(name).alias(_SIZES[i]) for i, name in enumerate(MEASURE_NAMES))

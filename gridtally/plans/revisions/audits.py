@@ -10,7 +10,7 @@ from gridtally.operators.readings import (
     DELIVERY_ORDER,
     MESSAGE_ORDER,
     current_readings,
-    greatest_per_key,
+    greatest_in_portions,
     usable,
 )
 from gridtally.operators.stats import MEASURES, row_count
@@ -82,7 +82,7 @@ def standing_by_file(landed: DataFrame) -> DataFrame:
     Of equal deliveries, the one with the greatest path stands, so two copies are never both spare.
     """
     rows = usable(landed, "zone_id")
-    current = greatest_per_key(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, "file_path"])
+    current = greatest_in_portions(rows, ["zone_id", "ts"], [*DELIVERY_ORDER, "file_path"])
     return (
         rows.groupBy("file_path")
         .agg(row_count("n_usable"))

@@ -12,6 +12,7 @@ from gridtally.operators.readings import (
     greatest_per_key,
     usable,
 )
+from gridtally.operators.skew import aggregate_in_portions
 from gridtally.sources.warehouse import FEED, READINGS
 from gridtally.storage.table import Table
 from gridtally.storage.workspace import materialize, run_folder
@@ -24,10 +25,11 @@ def collapse_deliveries(landed: DataFrame) -> DataFrame:
 
     Rows are first counted per value, so no set of values is ever held for a key.
     """
-    values = (
-        usable(landed, "zone_id")
-        .groupBy(*_KEY, "ci_direct", "cfe_pct")
-        .agg(F.max("landed_at").alias("landed_at"), stats.row_count())
+    values = aggregate_in_portions(
+        usable(landed, "zone_id"),
+        [*_KEY, "ci_direct", "cfe_pct"],
+        F.max("landed_at").alias("landed_at"),
+        stats.row_count(),
     )
     latest = greatest_per_key(
         values, _KEY, DELIVERY_ORDER, n_rows=F.sum("n_rows"), n_values=F.count("*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.validity import has_fields
-from gridtally.operators.readings import greatest_per_key
+from gridtally.operators.readings import greatest_in_portions
 from gridtally.operators.runs import find_runs
 from gridtally.operators.timeline import block_order, in_blocks
 from gridtally.sources.warehouse import READINGS
@@ -18,7 +18,7 @@ def name_versions(landed: DataFrame) -> DataFrame:
     only one row per block is ordered across the zone.
     """
     named = landed.where(has_fields("ts", "zone_id", "zone_name"))
-    names = greatest_per_key(named, ["zone_id", "ts"], ["landed_at", "zone_name"])
+    names = greatest_in_portions(named, ["zone_id", "ts"], ["landed_at", "zone_name"])
     runs = find_runs(names, ["zone_name"], hourly=False).withColumnRenamed("start_ts", "ts")
     versions = stage(in_blocks(runs))
 
