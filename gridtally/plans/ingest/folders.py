@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.paths import country_code, is_result_path
 from gridtally.operators import stats
 from gridtally.operators.readings import CORE_FIELDS, usable
+from gridtally.operators.skew import aggregate_in_portions
 from gridtally.plans.reports.inputs import csv_as_table
 from gridtally.plans.reports.monthly import DEFAULT_COUNTRY
 from gridtally.sources.columns import normalize
@@ -46,17 +47,15 @@ def reconcile(csv: DataFrame, parquet: DataFrame) -> DataFrame:
     """Per zone and year, how many readings both sides hold and how many only one does.
 
     The sides are compared as bags. Counting each distinct reading per side takes one shuffle,
-    where a join would multiply the repeats.
+    where a join would multiply the repeats. Nearly all readings are distinct, so they are counted
+    in portions of bounded size.
     """
-    counts = (
-        usable(_stack({"csv": csv, "parquet": parquet}, *_COMPARED_FIELDS), "zone_id")
-        .groupBy(*_COMPARED_FIELDS)
-        .agg(
-            F.expr("count_if(source_table = 'csv') AS n_csv"),
-            F.expr("count_if(source_table = 'parquet') AS n_parquet"),
-        )
-        .withColumn("n_both", F.least("n_csv", "n_parquet"))
-    )
+    counts = aggregate_in_portions(
+        usable(_stack({"csv": csv, "parquet": parquet}, *_COMPARED_FIELDS), "zone_id"),
+        _COMPARED_FIELDS,
+        F.expr("count_if(source_table = 'csv') AS n_csv"),
+        F.expr("count_if(source_table = 'parquet') AS n_parquet"),
+    ).withColumn("n_both", F.least("n_csv", "n_parquet"))
     return counts.groupBy("zone_id", F.year("ts").alias("year")).agg(
         F.expr("sum(n_both) AS n_matched"),
         F.expr("sum(n_csv - n_both) AS n_only_csv"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import skew
 from gridtally.operators.readings import current_readings
 from gridtally.plans.comparisons.rankings import extreme_hours
+from gridtally.plans.ingest.folders import reconcile
 from gridtally.specification import specification_sql
 from tests.support import assert_same_rows, at, frame, plan_of, reading, tuples
 
@@ -61,3 +62,16 @@ def test_the_copies_of_a_frequent_key_never_meet_in_one_task(spark):
 )
 def test_portions_change_no_result(awkward, name):
     assert_same_rows(awkward.query(name), awkward.execute(specification_sql(name)))
+
+
+def test_readings_are_reconciled_in_portions(spark):
+    both = [reading(at(hour)) for hour in range(1, 499)]
+    csv = frame(spark, [*both, reading(at(0), -0.0), reading(at(1))])
+    parquet = frame(spark, [*both, reading(at(0), 0.0), reading(at(1), 7)])
+
+    reconciled = reconcile(csv, parquet)
+
+    assert tuples(reconciled) == [("IT-N", 2023, 499, 1, 1)]
+    *_, first_shuffle = plan_of(reconciled).split("Exchange")
+    assert f", {1000 // PORTION}), REPARTITION" in first_shuffle
+    assert "Aggregate" not in first_shuffle
