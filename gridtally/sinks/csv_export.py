@@ -1,6 +1,8 @@
 """Hourly readings as CSV files with the standard header that read back without loss."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,11 @@ from gridtally.storage.filesystem import Folder, literal_pattern
 
 # Quoted line breaks keep a CSV file from being split, so its size is what one reader must take.
 MAX_ROWS_PER_FILE = 1_000_000
+# Rows are written where they are read unless that takes smaller files, or more of them per task.
+MIN_MEAN_ROWS_PER_FILE = 2_000
+MAX_OPEN_FILES = 512
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _PARTITIONS = ("country_code", "year")
 _POINTER = "current.json"
 _CLEANERS = {TIME: F.col, NUMBER: finite_or_null, TEXT: filled_or_null}
@@ -44,9 +50,9 @@ class CsvExport:
         """Export readings that have `country_code` and `year`. Times lose their fractions."""
         name = f"export-{uuid.uuid4().hex}"
         fields = [_CLEANERS[field.type](field.name).alias(field.heading) for field in FIELDS]
-        rows = gathered_for_writing(readings.select(*fields, *_PARTITIONS), *_PARTITIONS)
-        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
-        writer.partitionBy(*_PARTITIONS).csv(self._folder.child(name))
+        with _arranged(readings.select(*fields, *_PARTITIONS)) as rows:
+            writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
+            writer.partitionBy(*_PARTITIONS).csv(self._folder.child(name))
         self._folder.write_json(_POINTER, {"folder": name})
 
     def location(self) -> str:
@@ -65,3 +71,35 @@ class CsvExport:
         path = literal_pattern(self.location())
         rows = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
         return canonical_names(rows.csv(path)).select(*_PARTITIONS, *FIELD_NAMES)
+
+
+@contextmanager
+def _arranged(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, to be written within the block: as they lie if that suits, or else gathered.
+
+    Rows that stay where they are need neither a shuffle nor a sort, because for the length of the
+    block the session lets a task keep a file open for each of its folders.
+    """
+    if not _can_stay_in_place(rows):
+        yield gathered_for_writing(rows, *_PARTITIONS)
+        return
+    conf = rows.sparkSession.conf
+    before = conf.get(_OPEN_FILES_SETTING)
+    # Spark starts to sort as soon as the limit is reached.
+    conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES + 1)
+    try:
+        yield rows
+    finally:
+        conf.set(_OPEN_FILES_SETTING, before)
+
+
+def _can_stay_in_place(rows: DataFrame) -> bool:
+    """Whether the input splits keep half the cores busy, and each fills few and sizeable files."""
+    files = rows.withColumn("split", F.spark_partition_id()).groupBy("split", *_PARTITIONS).count()
+    splits = files.groupBy("split").agg(F.count("*").alias("n_files"), F.sum("count").alias("size"))
+    suits = (
+        (2 * F.count("*") >= rows.sparkSession.sparkContext.defaultParallelism)
+        & (F.max("n_files") <= MAX_OPEN_FILES)
+        & (F.sum("size") >= MIN_MEAN_ROWS_PER_FILE * F.sum("n_files"))
+    )
+    return bool(splits.select(suits).first()[0])

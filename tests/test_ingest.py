@@ -10,19 +10,22 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gridtally.functions.paths import COUNTRY_FILE_PATTERN, country_code, is_of_country
 from gridtally.plans.ingest.export import export
 from gridtally.plans.ingest.store import ReadingStore
 from gridtally.plans.reports import annual, monthly
 from gridtally.plans.reports.inputs import FileChoice, LandingFolder
-from gridtally.schema import HEADINGS, STANDARD_HEADER
+from gridtally.schema import FIELD_NAMES, HEADINGS, STANDARD_HEADER
+from gridtally.sinks import csv_export
 from gridtally.sources.columns import normalize
 from gridtally.sources.csv_lines import CheckedFiles
 from gridtally.sources.folders import read_text_folder
 from gridtally.sources.warehouse import CSV_LINES
 from gridtally.storage.table import Table
-from tests.support import at, csv_row, frame, reading, settings_of, tuples, write_csv
+from tests.support import at, csv_row, frame, plan_of, reading, settings_of, tuples, write_csv
 
 TRICKY = st.sampled_from(' ,"\\#\t\'é東\U0001f50c')
 PATH_PARTS = st.sampled_from(["/", "/IT_", "SE_", "it_", "É", "x", "\n", ".csv", ".parquet"])
@@ -197,6 +200,32 @@ def test_any_text_and_number_survives_the_export(spark, tmp_path_factory, values
     assert [record[2] for record in sorted(records)] == [text for text, _ in values]
 
 
+@pytest.mark.parametrize("max_open_files", [2, 1])
+def test_a_large_export_is_shuffled_only_if_a_task_would_open_too_many_files(
+    spark, tmp_path, monkeypatch, max_open_files
+):
+    n_splits = spark.sparkContext.defaultParallelism
+    numbers = spark.range(0, 4000 * n_splits, numPartitions=n_splits)
+    rows = numbers.crossJoin(F.broadcast(frame(spark, [reading(zone_name=' a,"b"\n')])))
+    path = F.expr("IF(id % 2 = 0, '/in/IT_a.csv', '/in/SE_a.csv')")
+    rows = rows.withColumns({"ci_direct": F.col("id") / 7, "file_path": path})
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    writes, write = [], DataFrameWriter.csv
+
+    def recorded(writer, folder):
+        writes.append(("hashpartitioning" in plan_of(writer._df), spark.conf.get(setting)))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", recorded)
+    monkeypatch.setattr(csv_export, "MAX_OPEN_FILES", max_open_files, raising=False)
+    exported = export(rows, str(tmp_path))
+
+    assert writes == [(False, "3") if max_open_files == 2 else (True, "0")]
+    assert spark.conf.get(setting) == "0"
+    expected = tuples(rows.select(country_code(), F.year("ts"), *FIELD_NAMES))
+    assert tuples(exported.read()) == expected
+
+
 def test_an_export_supersedes_the_one_before(spark, tmp_path):
     export(frame(spark, [reading(datetime(2021, 1, 1))]), str(tmp_path))
 
