feed_upsert_readings: choose and store the readings in one shuffle

Symptom: Storing the readings and merging the feed shuffled over four times the size of the input.
Evidence: On 0.10 GB the readings were shuffled once to choose the current ones (119 MB) and again only to gather them by month for writing (106 MB).
Fix: Choose them in ranges of month, zone and time and write straight from those tasks; a large month still spreads over many tasks, and copies of a much-repeated hour still collapse first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1338 -> 1057 s, shuffle 6.48 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5406 -> 3730 s, shuffle 42.17 -> 18.36 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 15.98 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1284 -> 1013 s, shuffle 6.39 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.64 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -34,14 +34,19 @@ def greatest_per_key(
 
 
 def greatest_in_portions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    in_ranges: bool = False,
+    **extras: Column,
 ) -> DataFrame:
     """Like `greatest_per_key`, for a large table in which most keys occur once.
 
     Calling this counts the rows. The result comes in portions of bounded size, which also bounds
     whatever runs in the same tasks, such as the sort for a top list.
     """
-    found = aggregate_in_portions(rows, keys, *_greatest(order, extras))
+    found = aggregate_in_portions(rows, keys, *_greatest(order, extras), in_ranges=in_ranges)
     return found.select(*keys, "greatest.*", *extras)
 
 
@@ -50,10 +55,19 @@ def _greatest(order: Sequence[str], extras: Mapping[str, Column]) -> list[Column
     return [F.max(F.struct(*order)).alias("greatest"), *named]
 
 
-def current_readings(landed: DataFrame, *scope: str, **extras: Column) -> DataFrame:
-    """One reading per zone and time (within `scope`): the usable one that landed last."""
-    rows = usable(landed, *scope, "zone_id")
-    return greatest_in_portions(rows, [*scope, "zone_id", "ts"], DELIVERY_ORDER, **extras)
+def current_readings(
+    landed: DataFrame, *scope: str, period: Column | None = None, **extras: Column
+) -> DataFrame:
+    """One reading per zone and time (within `scope`): the usable one that landed last.
+
+    `period` is a named expression of the time, such as its month. It becomes the first column, and
+    the readings come gathered by it, ready to be written.
+    """
+    rows, keys = usable(landed, *scope, "zone_id"), [*scope, "zone_id", "ts"]
+    if period is not None:
+        rows = rows.select(period, "*")
+        keys = [rows.columns[0], *keys]
+    return greatest_in_portions(rows, keys, DELIVERY_ORDER, in_ranges=period is not None, **extras)
 
 
 def current_messages(feed: DataFrame, **extras: Column) -> DataFrame:

@@ -98,29 +98,40 @@ def treat_hot_apart(
     return ordinary(others).unionByName(distributed(members))
 
 
-def aggregate_in_portions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def aggregate_in_portions(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, in_ranges: bool = False
+) -> DataFrame:
     """Aggregate by keys that seldom repeat, in tasks of about `PORTION_ROWS` rows at most.
 
     Combining such rows before the shuffle saves nothing and holds a whole input split in memory,
     and adaptive execution sizes the tasks after it by compressed bytes. So the rows are counted,
     now, and shuffled as they are into as many tasks as they need. The count goes by hash bucket
     and thereby finds the keys too frequent for one task, whose copies are still combined first.
+
+    With `in_ranges` each task gets a range of the keys, whose ends Spark finds in one more scan.
+    The result can then be written into a folder per value of the first key without a shuffle.
     """
 
     def aggregated(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*aggregates)
 
+    def dealt(part: DataFrame, n_tasks: int) -> DataFrame:
+        return (part.repartitionByRange if in_ranges else part.repartition)(n_tasks, *keys)
+
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     n_rows = sum(sizes.values())
     if n_rows <= PORTION_ROWS:
-        return aggregated(rows)
+        return aggregated(rows.repartition(keys[0]) if in_ranges else rows)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(n_rows / PORTION_ROWS), n_cores)
     hot = [number for number, size in sizes.items() if size > n_rows / _KEY_BUCKETS + PORTION_ROWS]
     if not hot:
-        return aggregated(rows.repartition(n_tasks, *keys))
-    others = rows.where(~bucket.isin(hot)).repartition(n_tasks, *keys)
+        return aggregated(dealt(rows, n_tasks))
+    if in_ranges:
+        # A union has no order, so its writer sorts each task's rows again and needs room for that.
+        n_tasks *= 2
+    others = dealt(rows.where(~bucket.isin(hot)), n_tasks)
     return aggregated(others).unionByName(aggregated(rows.where(bucket.isin(hot))))
 
 

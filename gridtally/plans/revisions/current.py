@@ -44,12 +44,10 @@ class CurrentReadings:
         self._table = Table(spark, path, key=_KEY, period=month_number("ts"))
 
     def rebuild(self, landed: DataFrame) -> None:
-        """Start afresh from the landed files."""
+        """Start afresh from the landed files. One shuffle both chooses and gathers the readings."""
         self._table.replace(
-            current_readings(landed).selectExpr(
-                *_KEY,
-                "ci_direct",
-                "cfe_pct",
+            current_readings(landed, period=self._table.period_column()).selectExpr(
+                "* EXCEPT (landed_at)",
                 "landed_at AS updated_at",
                 "'kept' AS action",
                 "CAST(NULL AS BIGINT) AS message_id",

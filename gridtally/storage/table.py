@@ -87,12 +87,19 @@ class Table:
         candidates = self._all_writes().where(self._may_hold(wanted, span))
         return self._standing(candidates.join(keys, list(on), "left_semi"))
 
+    def period_column(self) -> Column:
+        """The table's `period`, under the name that its files are kept apart by."""
+        return self._period.alias(_PERIOD)
+
     def replace(self, rows: DataFrame, **progress: Any) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        previous = self._manifest()
+        """Make `rows` the whole table, and return them as stored.
+
+        Rows that bring the `period_column` count as gathered by it, and are written as they lie.
+        """
+        previous, schema = self._manifest(), rows.drop(_PERIOD).schema
         folder = self._write(rows)
-        self._publish(previous, [folder], [_NEVER_MERGED], rows.schema, progress)
-        return self._scan(folder, rows.schema).drop(_PERIOD)
+        self._publish(previous, [folder], [_NEVER_MERGED], schema, progress)
+        return self._scan(folder, schema).drop(_PERIOD)
 
     def add(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Upsert `rows` by key, or append them if there is no key, and return them as stored."""
@@ -153,7 +160,8 @@ class Table:
         name, partitions = f"rows-{uuid.uuid4().hex}", self._partition_by
         if self._period is not None:
             partitions = [_PERIOD, *partitions]
-            rows = gathered_for_writing(rows.withColumn(_PERIOD, self._period), *partitions)
+            if _PERIOD not in rows.columns:
+                rows = gathered_for_writing(rows.withColumn(_PERIOD, self._period), *partitions)
         rows.write.parquet(self._folder.child(name), partitionBy=partitions)
         return name
 

@@ -1,14 +1,19 @@
 """Aggregates by nearly unique keys hold a bounded number of rows in each task."""
 
+import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridtally.operators import skew
 from gridtally.operators.readings import current_readings
 from gridtally.plans.comparisons.rankings import extreme_hours
 from gridtally.plans.ingest.folders import reconcile
+from gridtally.plans.revisions.current import CurrentReadings
+from gridtally.sources.warehouse import FEED
 from gridtally.specification import specification_sql
 from tests.support import assert_same_rows, at, frame, plan_of, reading, tuples
 
@@ -58,6 +63,7 @@ def test_the_copies_of_a_frequent_key_never_meet_in_one_task(spark):
         "superseded_files",
         "zone_name_history",
         "latest_readings_table",
+        "feed_upsert_readings",
     ],
 )
 def test_portions_change_no_result(awkward, name):
@@ -75,3 +81,52 @@ def test_readings_are_reconciled_in_portions(spark):
     *_, first_shuffle = plan_of(reconciled).split("Exchange")
     assert f", {1000 // PORTION}), REPARTITION" in first_shuffle
     assert "Aggregate" not in first_shuffle
+
+
+@pytest.mark.parametrize("n_days", [PORTION, 8 * PORTION])
+def test_readings_are_chosen_and_stored_in_one_shuffle(spark, tmp_path, monkeypatch, n_days):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    stored = CurrentReadings(spark, str(tmp_path))
+    stored.rebuild(frame(spark, [reading(at(24 * day)) for day in range(n_days)]))
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert stored.read().count() == n_days
+
+
+def test_a_large_month_is_stored_by_many_tasks_and_a_small_one_by_few(spark, tmp_path):
+    rows = [reading(at(24 * day)) for day in range(365)]
+    rows += [reading(zone_id=f"Z{number}") for number in range(435)]
+
+    CurrentReadings(spark, str(tmp_path)).rebuild(frame(spark, rows))
+
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 2 * PORTION
+    assert len(sizes) < 12 + max(len(rows) / PORTION, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("n_copies", [1, PORTION // 3, 3 * PORTION])
+def test_repeated_and_unusable_rows_do_not_disturb_an_upsert(spark, tmp_path, n_copies):
+    unusable = [reading(None), reading(zone_id=None), reading(zone_id="")]
+    unusable += [reading(at(0), value) for value in (None, math.nan, math.inf)]
+    landed = [reading(at(0), 1), reading(at(0), 9, landed_at=at(1)), reading(at(-500_000.5), 2)]
+    landed += [reading(at(800), 3, country=None)]
+    feed = [reading(at(0), 7, received_at=at(2)), reading(at(800), 4), reading(at(801), 5)]
+    stored = CurrentReadings(spark, str(tmp_path))
+
+    stored.rebuild(frame(spark, (landed + unusable) * n_copies))
+    stored.merge(frame(spark, (feed + unusable) * 2, FEED))
+
+    assert stored.read().columns == "zone_id ts ci_direct cfe_pct updated_at action".split()
+    assert tuples(stored.read(), "ts", "ci_direct", "action") == [
+        (at(-500_000.5), 2, "kept"),
+        (at(0), 1, "kept"),
+        (at(800), 4, "updated"),
+        (at(801), 5, "inserted"),
+    ]
