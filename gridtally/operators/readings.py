@@ -39,15 +39,20 @@ def greatest_in_portions(
     order: Sequence[str],
     *,
     in_ranges: bool = False,
+    together: Sequence[str] = (),
     **extras: Column,
 ) -> DataFrame:
     """Like `greatest_per_key`, for a large table in which most keys occur once.
 
     Calling this counts the rows. The result comes in portions of bounded size, which also bounds
-    whatever runs in the same tasks, such as the sort for a top list.
+    whatever runs in the same tasks, such as the sort for a top list. `in_ranges` and `together`
+    are those of `aggregate_in_portions`.
     """
-    found = aggregate_in_portions(rows, keys, *_greatest(order, extras), in_ranges=in_ranges)
-    return found.select(*keys, "greatest.*", *extras)
+    found = aggregate_in_portions(
+        rows, keys, *_greatest(order, extras), in_ranges=in_ranges, together=together
+    )
+    marks = ["is_crowded"] if together else []
+    return found.select(*keys, "greatest.*", *extras, *marks)
 
 
 def _greatest(order: Sequence[str], extras: Mapping[str, Column]) -> list[Column]:

@@ -16,6 +16,8 @@ PORTION_ROWS = 500_000
 
 _BYTES_PER_CELL = 16
 _KEY_BUCKETS = 4096
+# Groups that stay whole must be small beside a portion, as chance can deal several to one task.
+_MIN_GROUPS_PER_PORTION = 10
 _WRITE_SALTS = 16
 
 
@@ -99,7 +101,11 @@ def treat_hot_apart(
 
 
 def aggregate_in_portions(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, in_ranges: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    in_ranges: bool = False,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate by keys that seldom repeat, in tasks of about `PORTION_ROWS` rows at most.
 
@@ -110,29 +116,38 @@ def aggregate_in_portions(
 
     With `in_ranges` each task gets a range of the keys, whose ends Spark finds in one more scan.
     The result can then be written into a folder per value of the first key without a shuffle.
+
+    Rows that agree in `together`, which names some of the keys, go to the same task, so a window
+    over them needs no shuffle. Groups that may be too large for that are dealt by all keys, and
+    the added column `is_crowded` is true for all of their rows.
     """
+    dealt_by = together or keys
 
     def aggregated(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(*aggregates)
+        found = part.groupBy(*keys).agg(*aggregates)
+        return found.withColumn("is_crowded", F.lit(False)) if together else found
 
     def dealt(part: DataFrame, n_tasks: int) -> DataFrame:
-        return (part.repartitionByRange if in_ranges else part.repartition)(n_tasks, *keys)
+        return (part.repartitionByRange if in_ranges else part.repartition)(n_tasks, *dealt_by)
 
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*dealt_by), F.lit(_KEY_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     n_rows = sum(sizes.values())
-    if n_rows <= PORTION_ROWS:
+    if n_rows <= PORTION_ROWS and not together:
         return aggregated(rows.repartition(keys[0]) if in_ranges else rows)
+    max_rows = PORTION_ROWS / _MIN_GROUPS_PER_PORTION if together else PORTION_ROWS
+    hot = [number for number, size in sizes.items() if size > n_rows / _KEY_BUCKETS + max_rows]
+    # Room is left for a second sort: that of a window, or that of the writer of a union.
+    portion = PORTION_ROWS / 2 if together or (in_ranges and hot) else PORTION_ROWS
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(n_rows / PORTION_ROWS), n_cores)
-    hot = [number for number, size in sizes.items() if size > n_rows / _KEY_BUCKETS + PORTION_ROWS]
+    n_tasks = max(math.ceil(n_rows / portion), n_cores)
     if not hot:
         return aggregated(dealt(rows, n_tasks))
-    if in_ranges:
-        # A union has no order, so its writer sorts each task's rows again and needs room for that.
-        n_tasks *= 2
-    others = dealt(rows.where(~bucket.isin(hot)), n_tasks)
-    return aggregated(others).unionByName(aggregated(rows.where(bucket.isin(hot))))
+    others, members = dealt(rows.where(~bucket.isin(hot)), n_tasks), rows.where(bucket.isin(hot))
+    if together:
+        crowded = aggregate_in_portions(members, keys, *aggregates)
+        return aggregated(others).unionByName(crowded.withColumn("is_crowded", F.lit(True)))
+    return aggregated(others).unionByName(aggregated(members))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -14,6 +14,10 @@ from gridtally.sources.warehouse import READINGS
 # Values within this factor of each other lose at most five digits when one is taken from their sum.
 _MAGNITUDE_STEP = 100_000
 
+_HOUR = ["country", "ts"]
+_READING = [*_HOUR, "zone_id", "ci_direct", "magnitude"]
+_TOTALS = ["n_zones", "top_magnitude", "top_total", "rest"]
+
 
 def gap_to_peers(landed: DataFrame) -> DataFrame:
     """Per zone and year, its readings against those of the country's other zones at the same time.
@@ -24,9 +28,59 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
     of its like and does not swallow the digits of its peers.
     """
     rows = usable(landed, "country", "zone_id")
-    readings = greatest_in_portions(rows, ["country", "ts", "zone_id"], DELIVERY_ORDER).withColumn(
+    current = greatest_in_portions(rows, [*_HOUR, "zone_id"], DELIVERY_ORDER, together=_HOUR)
+    readings = current.withColumn(
         "magnitude", F.expr(f"floor(log({_MAGNITUDE_STEP}, 1 + abs(ci_direct)))")
     )
+    of_peers = """
+        IF(magnitude = top_magnitude, top_total - ci_direct + rest, rest - ci_direct + top_total)
+    """
+    return (
+        _compared_in_place(readings.where("NOT is_crowded"))
+        .unionByName(_compared_by_join(readings.where("is_crowded")))
+        .groupBy("country", "zone_id", F.year("ts").alias("year"))
+        .agg(
+            stats.row_count("n_readings"),
+            F.expr("avg(ci_direct) AS carbon_mean"),
+            F.expr(f"avg({of_peers} / (n_zones - 1)) AS peer_carbon_mean"),
+            F.expr("count_if(is_cleanest) AS n_cleanest"),
+            F.expr("count_if(is_dirtiest) AS n_dirtiest"),
+        )
+    )
+
+
+def _compared_in_place(readings: DataFrame) -> DataFrame:
+    """The readings that have peers, with the totals of their hour, which lies in one task."""
+    # Large values are added first, so that spikes which cancel take no digits from small ones.
+    largest_first = Window.partitionBy(*_HOUR).orderBy(F.desc("magnitude"))
+    hour = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {
+        "n_zones": "count(*)",
+        "top_magnitude": "max(magnitude)",
+        "lowest": "min(ci_direct)",
+        "highest": "max(ci_direct)",
+    }
+    sums = {
+        "top_total": "sum(IF(magnitude = top_magnitude, ci_direct, 0))",
+        "rest": "sum(IF(magnitude < top_magnitude, ci_direct, 0))",
+        "n_lowest": "count_if(ci_direct = lowest)",
+        "n_highest": "count_if(ci_direct = highest)",
+    }
+    return (
+        readings.withColumns({name: F.expr(end).over(hour) for name, end in ends.items()})
+        .where("n_zones > 1")
+        .withColumns({name: F.expr(total).over(hour) for name, total in sums.items()})
+        .selectExpr(
+            *_READING,
+            *_TOTALS,
+            "ci_direct = lowest AND n_lowest = 1 AS is_cleanest",
+            "ci_direct = highest AND n_highest = 1 AS is_dirtiest",
+        )
+    )
+
+
+def _compared_by_join(readings: DataFrame) -> DataFrame:
+    """Like `_compared_in_place`, for hours of any size, at the cost of several shuffles."""
     # Of the zones with the lowest and with the highest value, the first and the last.
     ends = {
         "first_lowest": ("min", "ci_direct"),
@@ -35,13 +89,13 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
         "last_highest": ("max", "ci_direct"),
     }
     hours = (
-        readings.groupBy("country", "ts", "magnitude")
+        readings.groupBy(*_HOUR, "magnitude")
         .agg(
             stats.row_count("n_zones"),
             F.sum("ci_direct").alias("total"),
             *(F.expr(f"{pick}(struct({x}, zone_id)) AS {end}") for end, (pick, x) in ends.items()),
         )
-        .groupBy("country", "ts")
+        .groupBy(*_HOUR)
         .agg(
             F.expr("sum(n_zones) AS n_zones"),
             F.expr("sort_array(collect_list(struct(magnitude, total)), false) AS sums"),
@@ -49,28 +103,20 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
         )
         .where("n_zones > 1")
         .selectExpr(
-            "country",
-            "ts",
+            *_HOUR,
             "n_zones",
-            "sums[0] AS top",
+            "sums[0].magnitude AS top_magnitude",
+            "sums[0].total AS top_total",
             "reduce(slice(sums.total, 2, size(sums)), 0D, (sum, total) -> sum + total) AS rest",
             "IF(first_lowest = last_lowest, first_lowest, NULL) AS cleanest",
             "IF(first_highest = last_highest, first_highest, NULL) AS dirtiest",
         )
     )
-    of_peers = """
-        IF(magnitude = top.magnitude, top.total - ci_direct + rest, rest - ci_direct + top.total)
-    """
-    return (
-        join_back(readings, hours, ["country", "ts"])
-        .groupBy("country", "zone_id", F.year("ts").alias("year"))
-        .agg(
-            stats.row_count("n_readings"),
-            F.expr("avg(ci_direct) AS carbon_mean"),
-            F.expr(f"avg({of_peers} / (n_zones - 1)) AS peer_carbon_mean"),
-            F.expr("count_if(zone_id = cleanest) AS n_cleanest"),
-            F.expr("count_if(zone_id = dirtiest) AS n_dirtiest"),
-        )
+    return join_back(readings, hours, _HOUR).selectExpr(
+        *_READING,
+        *_TOTALS,
+        "zone_id = cleanest AS is_cleanest",
+        "zone_id = dirtiest AS is_dirtiest",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators import skew
 from gridtally.operators.readings import current_readings
+from gridtally.plans.comparisons.peers import gap_to_peers
 from gridtally.plans.comparisons.rankings import extreme_hours
 from gridtally.plans.ingest.folders import reconcile
 from gridtally.plans.revisions.current import CurrentReadings
@@ -130,3 +131,60 @@ def test_repeated_and_unusable_rows_do_not_disturb_an_upsert(spark, tmp_path, n_
         (at(800), 4, "updated"),
         (at(801), 5, "inserted"),
     ]
+
+
+def test_a_group_stays_in_one_task_unless_it_is_crowded(spark):
+    rows = spark.range(0, 2000, numPartitions=4).selectExpr("IF(id < 400, -1, id div 2) AS g", "id")
+
+    counts = skew.aggregate_in_portions(rows, ["g", "id"], F.count("*"), together=["g"])
+
+    places = counts.select("g", "is_crowded", F.spark_partition_id()).distinct()
+    groups = places.groupBy("g", "is_crowded").count()
+    assert tuples(groups.where("count > 1 AND NOT is_crowded")) == []
+    assert tuples(groups.where("count > 2"), "g", "is_crowded") == [(-1, True)]
+    assert groups.where("is_crowded").count() < 50
+    assert tuples(counts, "g", "id") == tuples(rows)
+    assert largest_task(counts) < 2 * PORTION
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_zones_compare_alike_in_ordinary_and_crowded_hours(spark, monkeypatch, is_crowded):
+    monkeypatch.setattr(skew, "PORTION_ROWS", 5 if is_crowded else 500)
+    hours = [
+        {"a": 10, "b": 10, "c": 40},
+        {"a": 0.0, "b": -0.0},
+        {"a": 1e300, "b": 1e18, "c": 60.3, "d": -1e18},
+        {"a": 5, "b": None, "c": math.nan, "d": math.inf, "": 1, None: 1},
+    ]
+    rows = [
+        reading(at(0).replace(year=year), value, zone_id=zone)
+        for year, hour in enumerate(hours, start=2020)
+        for zone, value in hour.items()
+    ]
+    rows += [rows[0] | {"ci_direct": 1, "landed_at": at(0)}]
+    for gap in ({"ts": None}, {"country": None}, {"country": ""}):
+        rows += [reading(zone_id=zone) | gap for zone in "ab"]
+
+    gaps = gap_to_peers(frame(spark, rows * 2))
+
+    assert ("Join" in plan_of(gaps)) == is_crowded
+    assert tuples(gaps.drop("country")) == [
+        ("a", 2020, 1, 10, 25, 0, 0),
+        ("a", 2021, 1, 0, 0, 0, 0),
+        ("a", 2022, 1, 1e300, 60.3 / 3, 0, 1),
+        ("b", 2020, 1, 10, 25, 0, 0),
+        ("b", 2021, 1, 0, 0, 0, 0),
+        ("b", 2022, 1, 1e18, 1e300 / 3, 0, 0),
+        ("c", 2020, 1, 40, 10, 0, 1),
+        ("c", 2022, 1, 60.3, 1e300 / 3, 0, 0),
+        ("d", 2022, 1, -1e18, 1e300 / 3, 1, 0),
+    ]
+
+
+def test_a_zone_year_adds_up_its_crowded_and_its_ordinary_hours(spark):
+    rows = [reading(at(0), number, zone_id=f"Z{number}") for number in range(201)]
+    rows += [reading(at(1), 30, zone_id="Z0"), reading(at(1), 9.5, zone_id="Z1")]
+
+    gaps = gap_to_peers(frame(spark, rows))
+
+    assert tuples(gaps)[0] == ("Ardia", "Z0", 2023, 2, 15, 55, 1, 1)

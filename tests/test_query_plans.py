@@ -55,6 +55,13 @@ def test_hourly_outliers_take_a_single_shuffle(sample):
     assert plan(sample, "hour_of_day_outliers").count("Exchange") == 1
 
 
+def test_zones_are_compared_in_the_shuffle_that_chooses_their_readings(sample):
+    text = re.sub(r"#\d+", "", plan(sample, "zone_vs_country_gap"))
+
+    assert re.findall(r"Exchange hashpartitioning\(country, (\w+)", text) == ["zone_id", "ts"]
+    assert text.count("Exchange") == 2
+
+
 def test_the_code_for_validating_lines_is_short_enough_for_the_jvm_to_compile(sample, capsys):
     rows = CheckedFiles(sample.read(CSV_LINES)).validated().select("*", country_code())
 
