feed_upsert_readings: compare the messages where they were chosen

Symptom: Merging the feed shuffled every current message a second time, by the key it was already dealt by.
Evidence: On 0.10 GB, choosing the messages shuffled 25 MB and joining them to the stored readings another 22 MB, because a checkpoint forgets its partitioning.
Fix: Keep the chosen messages in a disk cache for the length of the merge, which stays partitioned and sorted, and checkpoint only their keys for the look-up.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1338 -> 1057 s, shuffle 6.48 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5406 -> 3730 s, shuffle 42.17 -> 18.36 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 15.98 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1284 -> 1013 s, shuffle 6.39 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.64 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -1,5 +1,6 @@
 """The table of current readings: one row per zone and time, kept up to date from the feed."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +60,21 @@ class CurrentReadings:
 
         A message wins a tie against a file, but not against itself, so a repeat changes nothing.
         """
-        messages = materialize(current_messages(feed))
-        stored = self._table.matching(messages, _KEY, span="ts").selectExpr(
+        # Unlike a checkpoint, a cache stays partitioned by key, which spares the join a shuffle.
+        messages = current_messages(feed).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._table.add(self._winners(messages))
+        finally:
+            messages.unpersist()
+
+    def read(self) -> DataFrame:
+        """The readings; `action` tells what the feed last did to each."""
+        return self._table.read().drop("message_id")
+
+    def _winners(self, messages: DataFrame) -> DataFrame:
+        """The messages that are newer than what is stored, as rows of the table."""
+        keys = materialize(messages.select(*_KEY))
+        stored = self._table.matching(keys, _KEY, span="ts").selectExpr(
             *_KEY, "updated_at", "message_id AS stored_id"
         )
         is_newer = """
@@ -68,21 +82,15 @@ class CurrentReadings:
             OR (received_at = updated_at AND (stored_id IS NULL OR message_id > stored_id))
         """
         winners = messages.join(stored, _KEY, "left").where(is_newer)
-        self._table.add(
-            winners.selectExpr(
-                *_KEY,
-                "ci_direct",
-                "cfe_pct",
-                "received_at AS updated_at",
-                "IF(updated_at IS NULL, 'inserted', 'updated') AS action",
-                "message_id",
-            )
+        return winners.selectExpr(
+            *_KEY,
+            "ci_direct",
+            "cfe_pct",
+            "received_at AS updated_at",
+            "IF(updated_at IS NULL, 'inserted', 'updated') AS action",
+            "message_id",
         )
 
-    def read(self) -> DataFrame:
-        """The readings; `action` tells what the feed last did to each."""
-        return self._table.read().drop("message_id")
-
 
 def latest_readings_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that keep them current."""
 
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -11,7 +12,18 @@ from gridtally.plans.revisions.refresh import AnnualVersions
 from gridtally.sources.warehouse import FEED
 from gridtally.storage.table import MERGE_WIDTH, Table
 from gridtally.storage.workspace import shared_folder
-from tests.support import assert_same_rows, at, frame, plan_of, reading, to_pandas, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    plan_of,
+    reading,
+    settings_of,
+    to_pandas,
+    tuples,
+)
+
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def pairs(spark, *rows):
@@ -106,6 +118,32 @@ def test_the_feed_can_be_merged_in_any_order_and_again(awkward, tmp_path):
     assert_same_rows(once.drop(columns="action"), whole.drop(columns="action"))
 
 
+def test_a_merge_compares_the_messages_where_they_were_chosen(spark, tmp_path, monkeypatch):
+    plans, add = [], Table.add
+
+    def recorded(table, rows):
+        plans.append(plan_of(rows))
+        add(table, rows)
+
+    monkeypatch.setattr(Table, "add", recorded)
+    stored = CurrentReadings(spark, str(tmp_path))
+    stored.rebuild(frame(spark, [reading(at(0)), reading(at(1))]))
+    feed = [reading(at(1), 1), reading(at(2), 2), reading(None), reading(zone_id=None)]
+    spark.catalog.clearCache()
+
+    with settings_of(spark, NO_AUTOMATIC_BROADCAST):
+        stored.merge(frame(spark, feed * 2, FEED))
+
+    (messages,) = re.findall(r"SortMergeJoin.*LeftOuter\n(?:.*Sort .*\n)?(.*)", plans[0])
+    assert "Shuffle" not in messages
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert tuples(stored.read(), "ci_direct", "action") == [
+        (1, "updated"),
+        (2, "inserted"),
+        (100, "kept"),
+    ]
+
+
 def test_a_refresh_resumes_after_a_stop_and_extends_the_open_load(spark, tmp_path, monkeypatch):
     landings = [datetime(2023, 2, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)]
     rows = [reading(at(n), 10 * n, landed_at=time) for n, time in enumerate(landings, start=1)]
