feed_upsert_readings: shuffle only the zone days that the feed touches

Symptom: Reading the table after a merge shuffled and sorted every stored reading, only to take out the few that were replaced; so did a look-up too large to broadcast.
Evidence: On 0.10 GB the read made 120 of the 280 MB shuffled, moving 6.4 million rows to meet 457,050 changed keys.
Fix: List the hash buckets of the touched zone days, of which there are 2,097,152 at most at any size, and join only the rows in them; the other rows and the newest write go straight through, and with three quarters of the buckets taken the plain join is used.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1338 -> 1057 s, shuffle 6.48 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5406 -> 3730 s, shuffle 42.17 -> 18.36 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 15.98 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1284 -> 1013 s, shuffle 6.39 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.64 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions import ColumnOrName
 from gridtally.storage.workspace import materialize_measured
 
 Step = Callable[[DataFrame], DataFrame]
@@ -13,12 +14,16 @@ Step = Callable[[DataFrame], DataFrame]
 MAX_BROADCAST_BYTES = 48 * 2**20
 MAX_GROUP_ROWS = 1_000_000
 PORTION_ROWS = 500_000
+# A list of all these bucket numbers is within `MAX_BROADCAST_BYTES`.
+MATCH_BUCKETS = 2**21
 
 _BYTES_PER_CELL = 16
 _KEY_BUCKETS = 4096
 # Groups that stay whole must be small beside a portion, as chance can deal several to one task.
 _MIN_GROUPS_PER_PORTION = 10
 _WRITE_SALTS = 16
+# With more of the buckets taken, too few rows would be set aside to pay for a second scan.
+_MAX_TAKEN_SHARE = 0.75
 
 
 def total_bytes(rows: DataFrame, only: str = "true") -> Column:
@@ -100,6 +105,23 @@ def treat_hot_apart(
     return ordinary(others).unionByName(distributed(members))
 
 
+def split_possible_matches(
+    rows: DataFrame, others: DataFrame, by: Sequence[ColumnOrName]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of `others` in `by`, and the rest, which surely do not.
+
+    Neither part is shuffled, so a join with `others` need move only the first. The hash buckets
+    that `others` take are listed, now, and broadcast; their number has a fixed bound.
+    """
+    bucket = F.pmod(F.xxhash64(*by), F.lit(MATCH_BUCKETS))
+    taken = others.select(bucket.alias("_taken")).distinct()
+    taken, measured = materialize_measured(taken, n_taken=F.count("*"))
+    if measured["n_taken"] > _MAX_TAKEN_SHARE * MATCH_BUCKETS:
+        return rows, rows.limit(0)
+    taken, is_taken = F.broadcast(taken), bucket == F.col("_taken")
+    return rows.join(taken, is_taken, "left_semi"), rows.join(taken, is_taken, "left_anti")
+
+
 def aggregate_in_portions(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.calendar import month_number
+from gridtally.functions.calendar import day_of, month_number
 from gridtally.operators import stats
 from gridtally.operators.readings import (
     DELIVERY_ORDER,
@@ -42,7 +42,8 @@ class CurrentReadings:
     """The stored readings at `path`, month by month, into which feed messages are merged."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, key=_KEY, period=month_number("ts"))
+        zone_day = ["zone_id", day_of("ts")]
+        self._table = Table(spark, path, key=_KEY, period=month_number("ts"), block=zone_day)
 
     def rebuild(self, landed: DataFrame) -> None:
         """Start afresh from the landed files. One shuffle both chooses and gathers the readings."""

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.operators.skew import gathered_for_writing, is_small
+from gridtally.functions import ColumnOrName
+from gridtally.operators.skew import gathered_for_writing, is_small, split_possible_matches
 from gridtally.storage.filesystem import Folder
 
 # So many sub-folders of the same generation are merged into one of the next generation. Readers
@@ -46,6 +47,9 @@ class Table:
     A table remembers its key, so readers need not give it. `period` numbers a stretch of the
     calendar, such as the month, in which a row lies; the key, if there is one, must decide it.
     Files are then kept apart by period, and a look-up opens only the periods that it asks for.
+
+    `block` is a coarser form of the key, such as zone and day. Reads and look-ups then need not
+    shuffle the rows of blocks that no later write and no wanted key falls into.
     """
 
     def __init__(
@@ -55,11 +59,13 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         period: Column | None = None,
+        block: Sequence[ColumnOrName] = (),
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._period = period
+        self._block = list(block)
         self._known = _Manifest()
         self.key = list(key) or self._manifest().key
 
@@ -73,18 +79,30 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned frame."""
-        return self._standing(self._all_writes())
+        writes = self._all_writes()
+        last = len(self._known.folders) - 1
+        if not self._block or not last:
+            return self._standing(writes)
+        first, later = writes.where("_write = 0"), writes.where("_write > 0")
+        touched, untouched = split_possible_matches(first, later, self._block)
+        doubtful = touched.union(later.where(F.col("_write") < last))
+        settled = untouched.union(later.where(F.col("_write") == last))
+        return self._standing(writes, among=doubtful).union(settled.drop("_write", _PERIOD))
 
     def matching(self, wanted: DataFrame, on: Sequence[str], span: str) -> DataFrame:
         """The rows that agree with some row of the materialized `wanted` in the columns `on`.
 
         This is how a small batch looks into a large table. Files of other periods, or outside the
         range that `wanted` has in the column `span`, are skipped. The rest is not shuffled unless
-        `wanted` is too large to broadcast. With a key, `on` and `span` must be part of it.
+        `wanted` is too large to broadcast. With a key, `on` and `span` must be part of it, and
+        with a block, `on` must decide it.
         """
         keys = wanted.select(*on)
-        keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
+        can_broadcast = is_small(keys)
         candidates = self._all_writes().where(self._may_hold(wanted, span))
+        if self._block and not can_broadcast:
+            candidates, _ = split_possible_matches(candidates, keys, self._block)
+        keys = F.broadcast(keys) if can_broadcast else keys.distinct()
         return self._standing(candidates.join(keys, list(on), "left_semi"))
 
     def period_column(self) -> Column:
@@ -187,15 +205,16 @@ class Table:
         )
         return reduce(DataFrame.union, scans)
 
-    def _standing(self, writes: DataFrame) -> DataFrame:
-        """The rows that no later write has replaced."""
+    def _standing(self, writes: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The rows that no later write has replaced, of all or only of those in `among`."""
+        rows = writes if among is None else among
         if not self.key:
-            return writes.drop("_write", _PERIOD)
+            return rows.drop("_write", _PERIOD)
         # Only the keys of later writes are gathered: a large first write is merely filtered.
         later = writes.where("_write > 0").groupBy(*self.key).agg(F.max("_write").alias("_newest"))
         same_key = [F.col(f"rows.{name}") == F.col(f"later.{name}") for name in self.key]
         is_replaced = [*same_key, F.col("_write") < F.col("_newest")]
-        standing = writes.alias("rows").join(later.alias("later"), is_replaced, "left_anti")
+        standing = rows.alias("rows").join(later.alias("later"), is_replaced, "left_anti")
         return standing.drop("_write", _PERIOD)
 
     def _publish(

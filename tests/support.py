@@ -90,6 +90,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles of the plan write when it is run."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        n_rows = sum(below(children.apply(number)) for number in range(children.size()))
+        if node.nodeName() == "Exchange":
+            n_rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return n_rows
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings that the test session leaves at their defaults."""

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.operators import skew
 from gridtally.plans.revisions.current import CurrentReadings
 from gridtally.plans.revisions.refresh import AnnualVersions
 from gridtally.sources.warehouse import FEED
@@ -19,6 +20,7 @@ from tests.support import (
     plan_of,
     reading,
     settings_of,
+    shuffled_rows,
     to_pandas,
     tuples,
 )
@@ -144,6 +146,46 @@ def test_a_merge_compares_the_messages_where_they_were_chosen(spark, tmp_path, m
     ]
 
 
+def test_reading_shuffles_only_the_zone_days_that_the_feed_touched(spark, tmp_path):
+    stored = CurrentReadings(spark, str(tmp_path))
+    stored.rebuild(frame(spark, [reading(at(n), zone_id=z) for n in range(240) for z in "ab"]))
+    stored.merge(frame(spark, [reading(at(n), 1, zone_id="a") for n in (30, 300)], FEED))
+
+    with settings_of(spark, NO_AUTOMATIC_BROADCAST):
+        assert shuffled_rows(stored.read()) == 24 + 2
+
+    actions = stored.read().groupBy("action").count()
+    assert tuples(actions) == [("inserted", 1), ("kept", 479), ("updated", 1)]
+
+
+def test_a_large_look_up_shuffles_only_the_blocks_that_it_asks_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridtally.storage.table.is_small", lambda rows: False)
+    table = Table(spark, str(tmp_path), key=["k"], block=[F.substring("k", 1, 1)])
+    table.replace(pairs(spark, *((f"{block}{n}", n) for block in "abcdef" for n in range(10))))
+
+    with settings_of(spark, NO_AUTOMATIC_BROADCAST):
+        found = table.matching(pairs(spark, ("a0", 0), ("f9", 0), ("f9", 0)), ["k"], span="k")
+        assert shuffled_rows(found) <= 20 + 2
+
+    assert tuples(found) == [("a0", 0), ("f9", 9)]
+
+
+@pytest.mark.parametrize("n_buckets", [1, 8, 2**21])
+def test_blocks_change_no_rows_however_they_share_buckets(spark, tmp_path, monkeypatch, n_buckets):
+    monkeypatch.setattr(skew, "MATCH_BUCKETS", n_buckets)
+    table = Table(spark, str(tmp_path), key=["k"], block=[F.substring("k", 1, 1)])
+    others = [(key, 0) for key in "cdefghijklmn"]
+    table.replace(pairs(spark, ("a", 1), ("a", 1), ("ab", 2), (None, 3), ("", 4), *others))
+
+    table.add(pairs(spark))
+    assert table.read().count() == 5 + len(others)
+    table.add(pairs(spark, ("a", 5), ("b", 6), (None, 7)))
+    table.add(pairs(spark, ("b", 8), ("b", 8), ("", 9)))
+
+    assert [v for (v,) in tuples(table.read(), "v")] == [0] * len(others) + [2, 3, 5, 7, 8, 8, 9]
+    assert tuples(table.read(), "v") == tuples(Table(spark, str(tmp_path)).read(), "v")
+
+
 def test_a_refresh_resumes_after_a_stop_and_extends_the_open_load(spark, tmp_path, monkeypatch):
     landings = [datetime(2023, 2, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)]
     rows = [reading(at(n), 10 * n, landed_at=time) for n, time in enumerate(landings, start=1)]
