zone_vs_country_gap: shuffle narrower rows

Symptom: Comparing zones shuffled nearly twice the size of the input.
Evidence: On 0.07 GB, 127 of the 128 MB were the one shuffle that brings a country's hour together; it carried cfe_pct, which only chooses among deliveries with the same carbon intensity and so cannot change the result.
Fix: Still filter on cfe_pct, but shuffle only the five columns that matter, with those that repeat from row to row side by side so that they compress better.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1027 -> 566 s, shuffle 5.93 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 340 -> 537 MB; at 6 GB of input CPU 5160 -> 2324 s, shuffle 35.34 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.01 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1079 -> 504 s, shuffle 5.93 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 340 -> 537 MB.

@@ -14,6 +14,9 @@ from gridtally.sources.warehouse import READINGS
 # Values within this factor of each other lose at most five digits when one is taken from their sum.
 _MAGNITUDE_STEP = 100_000
 
+# The rest of the order only chooses among deliveries that have the same carbon intensity.
+_CARBON_ORDER = DELIVERY_ORDER[: DELIVERY_ORDER.index("ci_direct") + 1]
+
 _HOUR = ["country", "ts"]
 _READING = [*_HOUR, "zone_id", "ci_direct", "magnitude"]
 _TOTALS = ["n_zones", "top_magnitude", "top_total", "rest"]
@@ -27,8 +30,9 @@ def gap_to_peers(landed: DataFrame) -> DataFrame:
     Values of the hour's highest magnitude are summed apart, so that a spike is taken out of a sum
     of its like and does not swallow the digits of its peers.
     """
-    rows = usable(landed, "country", "zone_id")
-    current = greatest_in_portions(rows, [*_HOUR, "zone_id"], DELIVERY_ORDER, together=_HOUR)
+    # Columns that repeat from row to row compress best in the shuffle if they stand side by side.
+    rows = usable(landed, "country", "zone_id").select("country", "zone_id", *_CARBON_ORDER, "ts")
+    current = greatest_in_portions(rows, [*_HOUR, "zone_id"], _CARBON_ORDER, together=_HOUR)
     readings = current.withColumn(
         "magnitude", F.expr(f"floor(log({_MAGNITUDE_STEP}, 1 + abs(ci_direct)))")
     )

@@ -188,3 +188,15 @@ def test_a_zone_year_adds_up_its_crowded_and_its_ordinary_hours(spark):
     gaps = gap_to_peers(frame(spark, rows))
 
     assert tuples(gaps)[0] == ("Ardia", "Z0", 2023, 2, 15, 55, 1, 1)
+
+
+def test_the_carbon_free_share_decides_only_whether_a_delivery_is_compared(spark):
+    rows = [reading(at(0), *values, zone_id="a") for values in [(30, 1), (30, 2), (20, 99)]]
+    rows += [reading(at(0), 70, share, zone_id="a") for share in (None, math.nan, math.inf)]
+    rows += [reading(at(0), 80, 99, zone_id="a", landed_at=time) for time in (at(1), None)]
+    rows += [reading(at(0), *values, zone_id="b") for values in [(0.0, 1), (-0.0, 2)]]
+    rows += [reading(at(0), 500, None, zone_id="c")]
+
+    gaps = gap_to_peers(frame(spark, rows * 2))
+
+    assert tuples(gaps.drop("country", "year")) == [("a", 1, 30, 0, 0, 1), ("b", 1, 0, 30, 1, 0)]

@@ -62,6 +62,13 @@ def test_zones_are_compared_in_the_shuffle_that_chooses_their_readings(sample):
     assert text.count("Exchange") == 2
 
 
+def test_zones_are_compared_without_shuffling_the_carbon_free_share(sample):
+    text = re.sub(r"#\d+", "", plan(sample, "zone_vs_country_gap"))
+
+    shuffled = re.findall(r"Exchange hashpartitioning\(country, ts.*\n.*Project \[(.*)\]", text)
+    assert shuffled == ["country, zone_id, landed_at, ci_direct, ts"]
+
+
 def test_the_code_for_validating_lines_is_short_enough_for_the_jvm_to_compile(sample, capsys):
     rows = CheckedFiles(sample.read(CSV_LINES)).validated().select("*", country_code())
 
